@@ -1,5 +1,7 @@
 """The jobs and reports, one package per subject.
 
-Each package's `queries` module runs its jobs over a folder of input tables. Its `sql` folder
-states in plain SQL what they return, wherever SQL can, and the tests hold them to that.
+Each package's `queries` module runs its jobs over `sf_dir`, a folder of input tables. A job that
+keeps tables takes the folder of its `store`: run again with the same one, it carries on from what
+is there, and without one it works in scratch space. The package's `sql` folder states in plain SQL
+what the queries return, wherever SQL can, and the tests hold them to that.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.sources.store import Store, StoredTable
@@ -51,8 +51,8 @@ def trailing_activity(log: DataFrame, days: int) -> DataFrame:
 class ActivitySketches:
     """One stored HyperLogLog sketch of the active employees per day."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.store = Store(spark, path)
+    def __init__(self, store: Store) -> None:
+        self.store = store
 
     def summarise(self, log: DataFrame) -> None:
         """Sketch the days in `log`, which must hold each of them whole. Other days are kept."""

@@ -21,11 +21,23 @@ from rowsmith.plans.logins.stored_log import LoginLog
 from rowsmith.plans.logins.tables import EMPLOYEE_LOG, EMPLOYEES, LOGIN_CONTENT
 from rowsmith.sources.catalog import scratch_namespace
 from rowsmith.sources.inputs import input_path, read_input, read_inputs
-from rowsmith.sources.scratch import scratch_folder
+from rowsmith.sources.store import Store
 
 
-def _scratch_log(spark: SparkSession) -> LoginLog:
-    return LoginLog(spark, scratch_folder(spark, "login_log"))
+def _adopted_log(spark: SparkSession, sf_dir: str, store: str | None) -> LoginLog:
+    """The log in `store`. On first use it starts as a copy that shares the input's files."""
+    log = LoginLog(Store(spark, store))
+    if log.store.is_new():
+        log.adopt(input_path(sf_dir, "employee_log"))
+    return log
+
+
+def _sorted_log(spark: SparkSession, sf_dir: str, store: str | None) -> LoginLog:
+    """The log in `store`. On first use it is written from the input in key order."""
+    log = LoginLog(Store(spark, store))
+    if log.store.is_new():
+        log.load(read_input(spark, sf_dir, "employee_log"))
+    return log
 
 
 def number_series(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,36 +147,36 @@ def row_checksum(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def login_log_checked_append(
-    spark: SparkSession, sf_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, sf_dir: str, load_time: datetime = LOAD_TIME, store: str | None = None
 ) -> DataFrame:
     """Append the feed's valid new logins to a copy of the log, and return the appended rows."""
-    log = _scratch_log(spark)
-    log.adopt(input_path(sf_dir, "employee_log"))
+    log = _adopted_log(spark, sf_dir, store)
     return log.append(*read_inputs(spark, sf_dir, "login_feed", "employees"), load_time)
 
 
-def login_log_merge(spark: SparkSession, sf_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def login_log_merge(
+    spark: SparkSession, sf_dir: str, load_time: datetime = LOAD_TIME, store: str | None = None
+) -> DataFrame:
     """Merge the feed's valid inserts and updates into a copy of the log, and return all of it."""
-    log = _scratch_log(spark)
-    log.adopt(input_path(sf_dir, "employee_log"))
+    log = _adopted_log(spark, sf_dir, store)
     log.merge(*read_inputs(spark, sf_dir, "login_feed", "employees"), load_time)
     return log.read()
 
 
-def clustered_layout(spark: SparkSession, sf_dir: str, newest_keys: int = 1_000) -> DataFrame:
+def clustered_layout(
+    spark: SparkSession, sf_dir: str, newest_keys: int = 1_000, store: str | None = None
+) -> DataFrame:
     """Store the log in key order, and read the newest range of keys back from it."""
-    log = _scratch_log(spark)
-    log.load(read_input(spark, sf_dir, "employee_log"))
+    log = _sorted_log(spark, sf_dir, store)
     last = log.last_log_id()
     return log.key_range(last - newest_keys, last)
 
 
 def login_lookup_tuning(
-    spark: SparkSession, sf_dir: str, employee_id: int = LOOKUP_EMPLOYEE
+    spark: SparkSession, sf_dir: str, employee_id: int = LOOKUP_EMPLOYEE, store: str | None = None
 ) -> DataFrame:
     """Give the log a covering copy, and look one employee up by both access paths."""
-    log = _scratch_log(spark)
-    log.load(read_input(spark, sf_dir, "employee_log"))
+    log = _sorted_log(spark, sf_dir, store)
     log.create_covering_copy()
     log.verify(employee_id)
     base = log.lookup(employee_id, force_base=True).select(F.lit("base").alias("access_path"), "*")
@@ -172,12 +184,12 @@ def login_lookup_tuning(
 
 
 def covering_layout_refresh(
-    spark: SparkSession, sf_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, sf_dir: str, load_time: datetime = LOAD_TIME, store: str | None = None
 ) -> DataFrame:
     """Apply the feed, unvetted, to the log and its covering copy, and return the copy."""
-    log = _scratch_log(spark)
-    log.load(read_input(spark, sf_dir, "employee_log"))
-    log.create_covering_copy()
+    log = _sorted_log(spark, sf_dir, store)
+    if not log.has_covering_copy():
+        log.create_covering_copy()
     feed = read_input(spark, sf_dir, "login_feed")
     log.merge(feed, employees=None, load_time=load_time, max_notes_length=None)
     log.verify()
@@ -192,7 +204,7 @@ def covering_layout_size(spark: SparkSession, sf_dir: str) -> DataFrame:
 def layout_scan_savings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files, rows, bytes and time of a lookup with and without a covering copy."""
     logins, employees = read_inputs(spark, sf_dir, "employee_log", "employees")
-    return tuning.covering_copy_payoff(_scratch_log(spark), logins, employees)
+    return tuning.covering_copy_payoff(LoginLog(Store(spark)), logins, employees)
 
 
 def parameter_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -227,9 +239,11 @@ def rolling_active_employees(spark: SparkSession, sf_dir: str, days: int = 30) -
     return activity.trailing_activity(read_input(spark, sf_dir, "employee_log"), days)
 
 
-def approx_active_employees(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_active_employees(
+    spark: SparkSession, sf_dir: str, store: str | None = None
+) -> DataFrame:
     """Estimated active employees per day, month and year, from stored daily sketches."""
-    sketches = activity.ActivitySketches(spark, scratch_folder(spark, "activity"))
+    sketches = activity.ActivitySketches(Store(spark, store))
     sketches.summarise(read_input(spark, sf_dir, "employee_log"))
     return sketches.estimates()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from operator import index
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.times import load_clock
@@ -41,8 +41,8 @@ class LoginLog:
     and a rerun after a stop applies each change exactly once.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.store = Store(spark, path)
+    def __init__(self, store: Store) -> None:
+        self.store = store
 
     def load(self, logins: DataFrame) -> None:
         """Make `logins` the whole log, written in `log_id` order."""
@@ -67,6 +67,9 @@ class LoginLog:
         with self.store.change() as change:
             change.drop(COVERING)
 
+    def has_covering_copy(self) -> bool:
+        return self.store.current().has(COVERING)
+
     def read(self) -> DataFrame:
         return self.store.read(BASE)
 

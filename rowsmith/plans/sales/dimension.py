@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.plans.sales.tables import PRODUCTS
@@ -20,8 +20,8 @@ _ATTRIBUTES = ("product_name", "category", "price")
 class ProductDimension:
     """The stored product dimension, with one row per `product_id`."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.store = Store(spark, path)
+    def __init__(self, store: Store) -> None:
+        self.store = store
 
     def adopt(self, path: str) -> None:
         """Make the Parquet files at `path` the dimension, without copying or changing them."""

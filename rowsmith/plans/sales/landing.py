@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.operators.constraints import broken_rules, does_not_fit, flag_orphans
@@ -57,8 +57,8 @@ def check_lines(lines: DataFrame, products: DataFrame, customers: DataFrame) ->
 class SalesFacts:
     """The stored fact table, published together with its loaded batches and its quarantine."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.store = Store(spark, path)
+    def __init__(self, store: Store) -> None:
+        self.store = store
 
     def adopt(self, path: str) -> None:
         """Make the Parquet files at `path` the fact table, without copying or changing them."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.money import MONEY, MONEY_TOTAL
@@ -41,8 +41,8 @@ def publish_wide_table(
 class MonthlySummary:
     """Stored sales totals per month and product, which landed lines keep up to date."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.store = Store(spark, path)
+    def __init__(self, store: Store) -> None:
+        self.store = store
 
     def read(self) -> DataFrame:
         return self.store.read(SUMMARY)

@@ -16,7 +16,6 @@ from rowsmith.plans.sales.dimension import ProductDimension
 from rowsmith.plans.sales.tables import SALES
 from rowsmith.sources.catalog import scratch_namespace
 from rowsmith.sources.inputs import input_path, read_input, read_inputs
-from rowsmith.sources.scratch import scratch_folder
 from rowsmith.sources.store import Store
 
 
@@ -61,33 +60,37 @@ def conform_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     return conformed.select("line_id", "sale_date", "quantity", "total_amount", "fits")
 
 
-def sales_batch_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sales_batch_load(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
     """Load the clean landed batches into a copy of the fact table, and return the new sales."""
-    facts = landing.SalesFacts(spark, scratch_folder(spark, "sales"))
-    facts.adopt(input_path(sf_dir, "star_sales"))
+    facts = landing.SalesFacts(Store(spark, store))
+    if facts.store.is_new():
+        facts.adopt(input_path(sf_dir, "star_sales"))
     tables = read_inputs(spark, sf_dir, "sale_landing", "star_products", "star_customers")
     return facts.load_batches(*tables)
 
 
-def product_dimension_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def product_dimension_upsert(
+    spark: SparkSession, sf_dir: str, store: str | None = None
+) -> DataFrame:
     """Merge the warehouse products into a copy of the product dimension, and return all of it."""
-    dimension = ProductDimension(spark, scratch_folder(spark, "products"))
-    dimension.adopt(input_path(sf_dir, "star_products"))
+    dimension = ProductDimension(Store(spark, store))
+    if dimension.store.is_new():
+        dimension.adopt(input_path(sf_dir, "star_products"))
     return dimension.upsert(read_input(spark, sf_dir, "warehouse_products"))
 
 
-def sales_summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sales_summary_refresh(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
     """Store monthly sales totals, then refresh the months that landed lines touch."""
-    summary = marts.MonthlySummary(spark, scratch_folder(spark, "summary"))
-    summary.rebuild(read_input(spark, sf_dir, "star_sales"))
+    summary = marts.MonthlySummary(Store(spark, store))
+    if summary.store.is_new():
+        summary.rebuild(read_input(spark, sf_dir, "star_sales"))
     summary.refresh(read_input(spark, sf_dir, "sale_landing"))
     return summary.read()
 
 
-def sales_wide_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sales_wide_table(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
     """The star schema flattened into one stored table, divided by month."""
-    store = Store(spark, scratch_folder(spark, "wide_sales"))
-    return marts.publish_wide_table(store, *_star(spark, sf_dir))
+    return marts.publish_wide_table(Store(spark, store), *_star(spark, sf_dir))
 
 
 def sales_cube(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,16 +10,16 @@ from rowsmith.plans.defaults import CUTOVER, DATABASE_NAME
 from rowsmith.plans.workload import causality, changes, latency, models, sessions
 from rowsmith.plans.workload.runtime_stats import RuntimeStats
 from rowsmith.sources.inputs import read_input
-from rowsmith.sources.scratch import scratch_folder
+from rowsmith.sources.store import Store
 
 
 def _trace(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_input(spark, sf_dir, "trace_events")
 
 
-def query_runtime_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_runtime_stats(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
     """Take the trace into a store of how often each query ran and how long it took."""
-    statistics = RuntimeStats(spark, scratch_folder(spark, "runtime_stats"))
+    statistics = RuntimeStats(Store(spark, store))
     statistics.take_in(_trace(spark, sf_dir))
     return statistics.read()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.operators.spells import joint_span
@@ -25,8 +25,8 @@ STATISTICS = StoredTable(
 class RuntimeStats:
     """Per-query statistics in a store, published together with the runs that they count."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.store = Store(spark, path)
+    def __init__(self, store: Store) -> None:
+        self.store = store
 
     def read(self) -> DataFrame:
         return self.store.read(STATISTICS)

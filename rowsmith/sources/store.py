@@ -22,7 +22,9 @@ from pyspark.sql.types import StructType
 from rowsmith.operators.joins import join_aggregate
 from rowsmith.sources import folders
 from rowsmith.sources.layouts import DataFile, Unsorted
+from rowsmith.sources.scratch import scratch_folder
 
+RETENTION = timedelta(hours=6)
 ROWS_PER_FILE = 16_000_000
 SMALL_FILE_BYTES = 16 << 20
 MERGED_FILE_BYTES = 256 << 20
@@ -169,19 +171,19 @@ class Change(Version):
 
 
 class Store:
-    """The tables under one folder on shared storage.
+    """The tables under one folder on shared storage, or in scratch space if no `path` is given.
 
     Replaced files stay for `retention`, so that running readers can finish. After that a later
     change deletes those that this process wrote.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, retention: timedelta = timedelta(hours=6)
+        self, spark: SparkSession, path: str | None = None, retention: timedelta = RETENTION
     ) -> None:
         self.spark = spark
-        self.path = path
+        self.path = path or scratch_folder(spark, "store")
         self.retention = retention
-        self._versions = f"{path}/versions"
+        self._versions = f"{self.path}/versions"
         self._retired: deque[tuple[float, set[str]]] = deque()
 
     def current(self) -> Version:
@@ -190,6 +192,10 @@ class Store:
         tables = {name: list(map(DataFile._make, files)) for name, files in listing.items()}
         return Version(self.spark, number, tables)
 
+    def is_new(self) -> bool:
+        """Whether nothing has been published yet."""
+        return folders.latest_number(self.spark, self._versions) == 0
+
     def read(self, table: StoredTable) -> DataFrame:
         return self.current().read(table)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowsmith.operators.limits import greatest_distinct
 from rowsmith.plans.workload.events import is_user_call
 from rowsmith.sources import folders
-from rowsmith.sources.store import Change, StoredTable
+from rowsmith.sources.store import Change, Store, StoredTable
 from rowsmith.streaming.jobs import StreamJob, triggered
 
 _CALL_SCHEMA = (
@@ -78,8 +78,8 @@ class RecentCalls(StreamJob):
 
     output = BUFFER
 
-    def __init__(self, spark: SparkSession, path: str, database: str, size: int = 100) -> None:
-        super().__init__(spark, path)
+    def __init__(self, store: Store, database: str, size: int = 100) -> None:
+        super().__init__(store)
         self.database = database
         self.size = size
 

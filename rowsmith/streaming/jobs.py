@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowsmith.sources.store import Change, Store, StoredTable
@@ -23,12 +23,12 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
 
 
 class StreamJob(ABC):
-    """A stream whose tables and checkpoint lie under one folder on shared storage."""
+    """A stream whose tables and checkpoint lie in one store."""
 
     output: StoredTable
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.store = Store(spark, path)
+    def __init__(self, store: Store) -> None:
+        self.store = store
 
     @abstractmethod
     def select(self, source: DataFrame) -> DataFrame:
@@ -48,9 +48,9 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", f"{self.store.path}/checkpoint")
         return triggered(writer, every).start()
 
-    def catch_up(self, source: DataFrame) -> DataFrame:
-        """Work off everything that has arrived, stop, and return the result."""
-        self.start(source, every=None).awaitTermination()
+    def run(self, source: DataFrame, every: str | None = None) -> DataFrame:
+        """Work off what has arrived, or with `every` go on until stopped. Return the result."""
+        self.start(source, every).awaitTermination()
         return self.read()
 
     def backfill(self, rows: DataFrame) -> None:

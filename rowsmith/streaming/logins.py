@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.plans.logins.feed import (
@@ -15,7 +15,7 @@ from rowsmith.plans.logins.feed import (
 from rowsmith.sources.inputs import SCHEMAS
 from rowsmith.sources.layouts import Clustered, Daily, Unsorted
 from rowsmith.sources.scratch import temporary_snapshot
-from rowsmith.sources.store import Change, StoredTable
+from rowsmith.sources.store import Change, Store, StoredTable
 from rowsmith.streaming.jobs import StreamJob
 
 ACCEPTED_CHANGES = StoredTable("accepted", SCHEMAS["login_feed"], Unsorted("change_id"))
@@ -44,10 +44,8 @@ class FeedValidation(StreamJob):
 
     output = ACCEPTED_CHANGES
 
-    def __init__(
-        self, spark: SparkSession, path: str, log: DataFrame, employees: DataFrame
-    ) -> None:
-        super().__init__(spark, path)
+    def __init__(self, store: Store, log: DataFrame, employees: DataFrame) -> None:
+        super().__init__(store)
         self.log = log
         self.employees = employees
 
@@ -100,13 +98,12 @@ class LoginRates(StreamJob):
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        store: Store,
         employees: DataFrame,
         window: str = "60 minutes",
         slide: str = "15 minutes",
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(store)
         self.levels = employees.select("employee_id", "permission_level")
         self.window = window
         self.slide = slide

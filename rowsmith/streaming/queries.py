@@ -1,4 +1,8 @@
-"""The streams as named queries: each works off an input table and returns its final result."""
+"""The streams as named queries over a folder of input tables.
+
+Each works off the files that have arrived and returns its result. Given a trigger interval in
+`every`, such as "1 minute", it keeps running instead. Given a `store` folder, it resumes there.
+"""
 
 from __future__ import annotations
 
@@ -9,70 +13,97 @@ from pyspark.sql import DataFrame, SparkSession
 from rowsmith.plans.defaults import CUTOVER, DATABASE_NAME
 from rowsmith.sources.inputs import read_input, read_inputs, stream_input
 from rowsmith.sources.scratch import scratch_folder
+from rowsmith.sources.store import Store
 from rowsmith.streaming import capture, logins, trace
 
 
 def stream_event_capture(
-    spark: SparkSession, sf_dir: str, database: str = DATABASE_NAME
+    spark: SparkSession,
+    sf_dir: str,
+    database: str = DATABASE_NAME,
+    store: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """One database's finished user calls, captured from the event stream into a table."""
-    session = capture.EventCapture(spark, scratch_folder(spark, "captures"), "user_calls")
-    session.create(database)
-    session.start(stream_input(spark, sf_dir, "trace_events"), every=None).awaitTermination()
+    session = capture.EventCapture(spark, store or scratch_folder(spark, "captures"), database)
+    if not session.exists():
+        session.create(database)
+    session.start(stream_input(spark, sf_dir, "trace_events"), every).awaitTermination()
     return session.read()
 
 
 def stream_recent_events(
-    spark: SparkSession, sf_dir: str, database: str = DATABASE_NAME, size: int = 100
+    spark: SparkSession,
+    sf_dir: str,
+    database: str = DATABASE_NAME,
+    size: int = 100,
+    store: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """The latest 100 user calls of the event stream, kept like a ring buffer."""
-    job = capture.RecentCalls(spark, scratch_folder(spark, "recent_calls"), database, size)
-    return job.catch_up(stream_input(spark, sf_dir, "trace_events"))
+    job = capture.RecentCalls(Store(spark, store), database, size)
+    return job.run(stream_input(spark, sf_dir, "trace_events"), every)
 
 
-def stream_query_interval_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_query_interval_stats(
+    spark: SparkSession, sf_dir: str, store: str | None = None, every: str | None = None
+) -> DataFrame:
     """Hourly runtime statistics per query, maintained from the event stream."""
-    job = trace.HourlyQueryStats(spark, scratch_folder(spark, "hourly_stats"))
-    return job.catch_up(stream_input(spark, sf_dir, "trace_events"))
+    job = trace.HourlyQueryStats(Store(spark, store))
+    return job.run(stream_input(spark, sf_dir, "trace_events"), every)
 
 
-def stream_session_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_session_activity(
+    spark: SparkSession, sf_dir: str, store: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each connection's events split into spells of activity, since pooled ids are reused."""
-    job = trace.SessionSpells(spark, scratch_folder(spark, "session_spells"))
-    return job.catch_up(stream_input(spark, sf_dir, "trace_events"))
+    job = trace.SessionSpells(Store(spark, store))
+    return job.run(stream_input(spark, sf_dir, "trace_events"), every)
 
 
 def stream_regression_alerts(
-    spark: SparkSession, sf_dir: str, cutover: datetime = CUTOVER
+    spark: SparkSession,
+    sf_dir: str,
+    cutover: datetime = CUTOVER,
+    store: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """An alert for each call that is far slower than its query was before a change."""
-    job = trace.RegressionAlerts(spark, scratch_folder(spark, "alerts"), cutover)
-    job.store_baselines(read_input(spark, sf_dir, "trace_events"))
-    return job.catch_up(stream_input(spark, sf_dir, "trace_events"))
+    job = trace.RegressionAlerts(Store(spark, store), cutover)
+    if job.store.is_new():
+        job.store_baselines(read_input(spark, sf_dir, "trace_events"))
+    return job.run(stream_input(spark, sf_dir, "trace_events"), every)
 
 
-def stream_causal_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_causal_pairs(
+    spark: SparkSession, sf_dir: str, store: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each event of the stream paired with the event that caused it."""
-    job = trace.CausalPairs(spark, scratch_folder(spark, "causal_pairs"))
-    return job.catch_up(stream_input(spark, sf_dir, "trace_events"))
+    job = trace.CausalPairs(Store(spark, store))
+    return job.run(stream_input(spark, sf_dir, "trace_events"), every)
 
 
-def stream_login_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_login_validation(
+    spark: SparkSession, sf_dir: str, store: str | None = None, every: str | None = None
+) -> DataFrame:
     """The verdict on each change of the login feed, routed to an accepted or quarantine table."""
     log, employees = read_inputs(spark, sf_dir, "employee_log", "employees")
-    job = logins.FeedValidation(spark, scratch_folder(spark, "feed_validation"), log, employees)
-    job.catch_up(stream_input(spark, sf_dir, "login_feed"))
+    job = logins.FeedValidation(Store(spark, store), log, employees)
+    job.run(stream_input(spark, sf_dir, "login_feed"), every)
     return job.verdicts().select("change_id", "log_id", "employee_id", "verdict")
 
 
-def stream_login_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_login_updates(
+    spark: SparkSession, sf_dir: str, store: str | None = None, every: str | None = None
+) -> DataFrame:
     """The current version of each updated log row, from a feed that repeats and reorders."""
-    job = logins.CurrentLoginRows(spark, scratch_folder(spark, "current_rows"))
-    return job.catch_up(stream_input(spark, sf_dir, "login_feed"))
+    job = logins.CurrentLoginRows(Store(spark, store))
+    return job.run(stream_input(spark, sf_dir, "login_feed"), every)
 
 
-def stream_logins_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_logins_by_level(
+    spark: SparkSession, sf_dir: str, store: str | None = None, every: str | None = None
+) -> DataFrame:
     """The login rate per permission level over a sliding hour."""
-    employees = read_input(spark, sf_dir, "employees")
-    job = logins.LoginRates(spark, scratch_folder(spark, "login_rates"), employees)
-    return job.catch_up(stream_input(spark, sf_dir, "login_feed"))
+    job = logins.LoginRates(Store(spark, store), read_input(spark, sf_dir, "employees"))
+    return job.run(stream_input(spark, sf_dir, "login_feed"), every)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.times import floor_time, micros, micros_between, timestamp
@@ -12,7 +12,7 @@ from rowsmith.operators.spells import SLOT, SPELL, joint_span, label_spells, tim
 from rowsmith.plans.workload.events import is_run, runs
 from rowsmith.plans.workload.runtime_stats import COUNTED_RUNS
 from rowsmith.sources.layouts import Daily, Unsorted
-from rowsmith.sources.store import Change, StoredTable
+from rowsmith.sources.store import Change, Store, StoredTable
 from rowsmith.streaming.jobs import StreamJob
 
 HOURLY_STATS = StoredTable(
@@ -76,10 +76,8 @@ class SessionSpells(StreamJob):
 
     output = SPELLS
 
-    def __init__(
-        self, spark: SparkSession, path: str, pause: timedelta = timedelta(minutes=30)
-    ) -> None:
-        super().__init__(spark, path)
+    def __init__(self, store: Store, pause: timedelta = timedelta(minutes=30)) -> None:
+        super().__init__(store)
         self.pause = pause
 
     def select(self, source: DataFrame) -> DataFrame:
@@ -121,8 +119,8 @@ class RegressionAlerts(StreamJob):
 
     output = ALERTS
 
-    def __init__(self, spark: SparkSession, path: str, cutover: datetime, factor: int = 3) -> None:
-        super().__init__(spark, path)
+    def __init__(self, store: Store, cutover: datetime, factor: int = 3) -> None:
+        super().__init__(store)
         self.cutover = cutover
         self.factor = factor
 
@@ -167,10 +165,8 @@ class CausalPairs(StreamJob):
 
     output = PAIRS
 
-    def __init__(
-        self, spark: SparkSession, path: str, max_lag: timedelta = timedelta(minutes=10)
-    ) -> None:
-        super().__init__(spark, path)
+    def __init__(self, store: Store, max_lag: timedelta = timedelta(minutes=10)) -> None:
+        super().__init__(store)
         self.max_lag = max_lag
 
     def select(self, source: DataFrame) -> DataFrame:
