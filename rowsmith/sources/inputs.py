@@ -72,7 +72,10 @@ def stream_input(
     spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Read an input table as a stream that picks up files as they arrive."""
+    # Under a path that looks like a pattern, Spark reads each file of a batch several times.
+    if literal_path(str(folder)) != str(folder):
+        raise ValueError(f"cannot stream from a folder with pattern characters: {folder}")
     # The file source refuses the path of a single file but takes a pattern that matches one.
-    pattern = f"{literal_path(str(folder))}/{{{name}.parquet}}"
+    pattern = f"{folder}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)

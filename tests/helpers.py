@@ -7,10 +7,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -95,6 +97,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_before_publishing(seen_as: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Make the job in the block die after it has written its files, and expect it to."""
+    with patch("rowsmith.sources.folders.publish_record", side_effect=InterruptedError):
+        with pytest.raises(seen_as):
+            yield
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, which is the final one if the frame has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
