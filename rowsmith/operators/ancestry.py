@@ -10,12 +10,16 @@ execution splits.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.sources.scratch import counted_snapshot, snapshot
 
+# Deep levels are tiny, and are kept from being written as thousands of almost empty files.
+_MIN_ROWS_PER_FILE = 50_000
+
 
 @dataclass(frozen=True)
 class Ancestry:
@@ -50,7 +54,8 @@ class Ancestry:
             starts = _jumps(level).select("node", "weight", F.col("ancestor").alias("via"))
             doubled = starts.join(_hops(level), "via", "left").drop("via")
             previous_count = count
-            level, count = counted_snapshot(doubled, "ancestor IS NOT NULL")
+            tasks = ceil(count / _MIN_ROWS_PER_FILE)
+            level, count = counted_snapshot(doubled.coalesce(tasks), "ancestor IS NOT NULL")
             levels.append(level)
         return cls(levels)
 

@@ -29,7 +29,7 @@ def k_means(
     points, count = counted_snapshot(points)
     if count == 0:
         return points.withColumn(CLUSTER, F.lit(0))
-    numbered = number_in_order(points, [features[0], key])
+    numbered = number_in_order(points, [features[0], key], count=count)
     start = _equal_groups(F.col(NUMBER) - 1, count, clusters)
     centres = _means(_summarise(numbered, features, start, start))
     settled: Centres | None = None

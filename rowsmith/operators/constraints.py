@@ -8,6 +8,9 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from rowsmith.functions.bitmaps import word_base, word_mask
 
 
 def broken_rules(rules: Mapping[str, Column]) -> Column:
@@ -54,6 +57,21 @@ def key_conflicts(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
     )
 
 
+def surplus_keys(keys: DataFrame) -> DataFrame:
+    """Counts, named `surplus`, that add up to the number of rows whose key is not its first use.
+
+    Rows with a null are passed over. A whole-number key is packed into bit masks before the
+    shuffle, so proving a dense key unique moves a small fraction of it.
+    """
+    rows = F.count("*")
+    if len(keys.columns) == 1 and isinstance(keys.schema[0].dataType, IntegralType):
+        [key] = keys.columns
+        groups, different = keys.dropna().groupBy(word_base(key)), F.bit_count(word_mask(key))
+    else:
+        groups, different = keys.dropna().groupBy(*keys.columns), F.lit(1)
+    return groups.agg((rows - different).alias("surplus")).where("surplus > 0").select("surplus")
+
+
 def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null `key` is not in the parent's column of the same name."""
     return rows.where(F.isnotnull(key)).join(parent.select(key), key, "left_anti")

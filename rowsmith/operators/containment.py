@@ -44,7 +44,7 @@ def _by_listing_subsets(inner: DataFrame, outer: DataFrame, group: Sequence[str]
     chosen = F.filter("members", lambda _, place: F.getbit("mask", place) == 1)
     subsets = outer.withColumn("mask", F.explode(masks)).withColumn("members", chosen)
     # The listed subsets are far larger than the planner expects, so it must not broadcast them.
-    matches = subsets.join(inner.hint("shuffle_merge"), [*group, "members"])
+    matches = subsets.join(inner.hint("merge"), [*group, "members"])
     return matches.select(*group, "inner", "outer")
 
 

@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.functions.bitmaps import WORD_BITS, word_base, word_mask
 from rowsmith.operators.windows import Previous, split_window
 
-_WORD_BITS = 64
-
 
 def find_gaps(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Each stretch of absent numbers between two present ones, per group of `keys`.
@@ -18,22 +17,20 @@ def find_gaps(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     Numbers are packed into 64-bit masks before the shuffle, which removes repeats and shrinks a
     dense sequence 64-fold. Returns the keys, `gap_start`, `gap_end` and `missing_ids`.
     """
-    bit = F.pmod(column, F.lit(_WORD_BITS))
-    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
     words = (
         rows.dropna(subset=[column])
-        .groupBy(*keys, (F.col(column) - bit).alias("base"))
-        .agg(F.bit_or(flag).alias("mask"))
+        .groupBy(*keys, word_base(column).alias("base"))
+        .agg(word_mask(column).alias("mask"))
     )
     base, mask, before = F.col("base"), F.col("mask"), F.col("before")
     highest = base + (F.length(F.bin(mask)) - 1)
     words = split_window(words, keys, ["base"], before=Previous(highest))
 
-    offsets = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
+    offsets = F.sequence(F.lit(0), F.lit(WORD_BITS - 1))
     present = F.transform(
         F.filter(offsets, lambda offset: F.getbit(mask, offset) == 1), lambda offset: base + offset
     )
-    with_holes = words.where((F.bit_count(mask) < _WORD_BITS) | (before + 1 < base))
+    with_holes = words.where((F.bit_count(mask) < WORD_BITS) | (before + 1 < base))
     listed = with_holes.select(*keys, "before", present.alias("present"))
     neighbours = F.zip_with(
         F.concat(F.array(before), "present"),

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.operators.slicing import SLICE, sample_cuts
 from rowsmith.sources.scratch import snapshot
 
 PAIRS_PER_TASK = 4_000_000
@@ -28,6 +29,23 @@ def join_aggregate(
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
+def narrow_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Those unique keys of a large table that occur in `rows`, ready to be joined back to them.
+
+    An outer or anti join cannot broadcast `rows`, so it would shuffle the table even for a handful
+    of them. This semi join can.
+    """
+    named = rows.select(key).dropna().distinct()
+    return table.select(key).join(named, key, "semi").hint("rebalance")
+
+
+def join_in_ranges(rows: DataFrame, per_key: DataFrame, key: str, count: int) -> DataFrame:
+    """Left-join `count` rows on a unique key, leaving one range of keys in each partition."""
+    cuts = sample_cuts(rows, [key], count)
+    joined = cuts.spread(rows).join(cuts.spread(per_key).hint("merge"), [key, SLICE], "left")
+    return joined.drop(SLICE)
+
+
 def join_many_to_many(
     left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int = PAIRS_PER_TASK
 ) -> DataFrame:
@@ -85,7 +103,7 @@ def grid(first: DataFrame, *axes: DataFrame) -> DataFrame:
     for axis in axes:
         tiled = cells.withColumn("_tile", F.pmod(F.hash(*cells.columns), F.lit(tiles)))
         offered = axis.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        cells = tiled.join(offered.hint("shuffle_merge"), "_tile").drop("_tile")
+        cells = tiled.join(offered.hint("merge"), "_tile").drop("_tile")
     return cells
 
 

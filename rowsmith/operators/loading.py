@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.times import timestamp
-from rowsmith.operators.constraints import broken_rules, does_not_fit, key_conflicts, orphans
+from rowsmith.operators.constraints import broken_rules, does_not_fit, orphans, surplus_keys
 from rowsmith.sources.definitions import LOAD_TIME, Field, Identity, TableDefinition
 
 
@@ -105,8 +105,8 @@ def checked_rows(
     }
     found = _offenders(given, conversions) + _offenders(rows, _value_rules(table))
     if table.primary_key:
-        conflicts = key_conflicts(rows, stored, table.primary_key).where("NOT is_null_key")
-        found.append(conflicts.select(F.lit("primary key is not unique"), "batch_rows"))
+        repeats = surplus_keys(rows.union(stored).select(*table.primary_key))
+        found.append(repeats.select(F.lit("primary key is not unique"), "surplus"))
     for key, allowed in parent_keys.items():
         missing = orphans(rows.groupBy(key).count(), allowed.toDF(key), key)
         found.append(missing.select(F.lit(f"{key} has no parent"), "count"))

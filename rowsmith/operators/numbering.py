@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators.slicing import SLICE, array_literal, sample_cuts, task_count
@@ -22,20 +22,24 @@ def numbers(spark: SparkSession, count: int) -> DataFrame:
     return spark.range(1, count + 1, numPartitions=task_count(spark, count)).toDF(NUMBER)
 
 
-def _rows_before(part: Column, sizes: Sequence[int]) -> Column:
-    return F.get(array_literal(list(accumulate(sizes, initial=0))), part.cast("int"))
+def _number(part: Column, sizes: Sequence[int], place: Column) -> Column:
+    """A row's number, from its part, the parts' sizes and its `monotonically_increasing_id`."""
+    rows_before = F.get(array_literal(list(accumulate(sizes, initial=0))), part.cast("int"))
+    return rows_before + place.bitwiseAND((1 << _POSITION_BITS) - 1) + 1
 
 
-def number_in_order(rows: DataFrame, order: Sequence[str], name: str = NUMBER) -> DataFrame:
+def number_in_order(
+    rows: DataFrame, order: Sequence[str], name: str = NUMBER, count: int | None = None
+) -> DataFrame:
     """Number rows from 1 by ascending `order`, nulls first, with ties falling in any order.
 
     The rows are shuffled once. Their keys are read twice before that, so `rows` must hold the
-    same rows each time it is evaluated, as stored tables and snapshots do.
+    same rows each time it is evaluated, as stored tables and snapshots do. A known or estimated
+    `count` of the rows saves counting them.
     """
-    cuts = sample_cuts(rows, order, rows.count())
-    within = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    number = _rows_before(F.col(SLICE), cuts.sizes(rows)) + within
-    return cuts.spread(rows).withColumn(name, number).drop(SLICE)
+    cuts = sample_cuts(rows, order, rows.count() if count is None else count)
+    number = _number(F.col(SLICE), cuts.sizes(rows), F.monotonically_increasing_id())
+    return cuts.spread(rows).sortWithinPartitions(*order).withColumn(name, number).drop(SLICE)
 
 
 def number_in_any_order(rows: DataFrame, name: str = NUMBER) -> DataFrame:
@@ -48,5 +52,4 @@ def number_in_any_order(rows: DataFrame, name: str = NUMBER) -> DataFrame:
     partition = F.shiftright(name, _POSITION_BITS)
     counts = dict(placed.groupBy(partition).count().collect())
     sizes = [counts.get(index, 0) for index in range(max(counts, default=0))]
-    position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    return placed.withColumn(name, _rows_before(partition, sizes) + position + 1)
+    return placed.withColumn(name, _number(partition, sizes, F.col(name)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,15 @@ def draw_like(observed: DataFrame, count: int, seed: int) -> DataFrame:
     its owner by an equi-join on blocks of tickets. Blocks are drawn evenly however skewed the
     values are, and a column may have any number of different values.
     """
-    cells = F.array(
-        *(
-            F.struct(F.lit(name).alias("name"), F.col(name).cast("bigint").alias("value"))
+    frequencies = reduce(
+        DataFrame.union,
+        (
+            observed.groupBy(F.col(name).cast("bigint").alias("value"))
+            .count()
+            .withColumn("name", F.lit(name))
             for name in observed.columns
-        )
+        ),
     )
-    frequencies = observed.select(F.inline(cells)).groupBy("name", "value").count()
     owners = snapshot(
         split_window(frequencies, ["name"], ["value"], end=RunningSum(F.col("count")))
     )

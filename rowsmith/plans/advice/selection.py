@@ -6,6 +6,8 @@ all advice costs no more than its number of different column sets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,30 +67,36 @@ def greedy_picks(advice: DataFrame, groups: DataFrame, per_table: int) -> DataFr
         .agg(F.min("index_handle").alias("handle"), F.sum("seeks").alias("seeks"))
     )
     pairs = snapshot(containing_pairs(sets, TABLE).where(F.col("inner.seeks") > 0))
-    picks, count = counted_snapshot(_best_pick(pairs, 1))
-    for pick_no in range(2, per_table + 1):
+    unserved = pairs.withColumn("picked", F.array().cast("array<array<int>>"))
+    picks = []
+    for _ in range(per_table):
+        latest, count = counted_snapshot(_next_picks(unserved))
+        picks.append(latest)
         if count == 0:
             break
-        latest, count = counted_snapshot(_best_pick(_unserved(pairs, picks), pick_no))
-        picks = picks.union(latest)
-    return picks.drop("members")
+        unserved = pairs.join(latest.select(*TABLE, "picked"), TABLE).where(~_is_served())
+    return reduce(DataFrame.union, picks).select(
+        *TABLE, F.size("picked").alias("pick_no"), "index_handle", "gained_seeks"
+    )
 
 
-def _best_pick(pairs: DataFrame, pick_no: int) -> DataFrame:
-    gains = pairs.groupBy(*TABLE, "outer.handle", "outer.members").agg(
+def _next_picks(unserved: DataFrame) -> DataFrame:
+    """Each table's best candidate, with its columns added to the table's `picked` column sets."""
+    gains = unserved.groupBy(*TABLE, "picked", "outer.handle", "outer.members").agg(
         F.sum("inner.seeks").alias("gain")
     )
     best = F.min(F.struct(-F.col("gain"), "handle", "gain", "members"))
-    return gains.groupBy(*TABLE).agg(
-        F.lit(pick_no).alias("pick_no"),
-        best["handle"].alias("index_handle"),
-        best["gain"].alias("gained_seeks"),
-        best["members"].alias("members"),
+    return (
+        gains.groupBy(*TABLE, "picked")
+        .agg(best.alias("best"))
+        .select(
+            *TABLE,
+            F.array_append("picked", F.col("best.members")).alias("picked"),
+            F.col("best.handle").alias("index_handle"),
+            F.col("best.gain").alias("gained_seeks"),
+        )
     )
 
 
-def _unserved(pairs: DataFrame, picks: DataFrame) -> DataFrame:
-    # A table has made one pick per pass, so these lists are as short as the number of passes.
-    picked = picks.groupBy(*TABLE).agg(F.collect_list("members").alias("picked"))
-    served = F.exists("picked", lambda pick: F.size(F.array_except("inner.members", pick)) == 0)
-    return join_aggregate(pairs, picked, TABLE).where(~served)
+def _is_served() -> Column:
+    return F.exists("picked", lambda pick: F.size(F.array_except("inner.members", pick)) == 0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.times import load_clock
 from rowsmith.operators.bags import same_rows, subtract_rows
+from rowsmith.operators.joins import narrow_keys
 from rowsmith.operators.loading import assign_identity, complete_rows
 from rowsmith.operators.numbering import number_in_order
 from rowsmith.operators.slicing import task_count
@@ -28,6 +29,9 @@ COVERING = StoredTable(
 JOURNAL = StoredTable("journal", JUDGED_SCHEMA, Unsorted("change_id"))
 QUARANTINE = StoredTable("quarantine", JUDGED_SCHEMA, Unsorted("change_id"))
 
+# Editing a file of the covering copy costs about three times as much as writing it anew.
+REBUILD_SHARE = 1 / 3
+
 
 class CopyMismatchError(RuntimeError):
     """The covering copy and the base table do not hold the same logins."""
@@ -47,7 +51,7 @@ class LoginLog:
     def load(self, logins: DataFrame) -> None:
         """Make `logins` the whole log, written in `log_id` order."""
         with self.store.change() as change:
-            change.replace(BASE, logins, task_count(change.spark, logins.count()))
+            change.replace(BASE, logins, tasks=task_count(change.spark, logins.count()))
             if change.has(COVERING):
                 _write_covering_copy(change)
 
@@ -109,10 +113,12 @@ class LoginLog:
     ) -> DataFrame:
         """Append the feed's valid new logins and return them as stored. Updates are passed over."""
         with self.store.change() as change:
-            new_logins = change.unseen(JOURNAL, feed.where(F.isnull("log_id")).distinct())
-            no_rows = change.read(BASE).limit(0)
-            accepted = _record(change, judge_changes(new_logins, no_rows, employees))
-            return change.append(BASE, _new_rows(change, accepted, load_clock(load_time)))
+            new_logins = change.unseen(JOURNAL, feed.where(F.isnull("log_id")), distinct=True)
+            accepted = _record(change, judge_changes(new_logins, change.read(BASE, []), employees))
+            appended = _insert(change, accepted, load_clock(load_time))
+            if change.has(COVERING):
+                _refresh_covering_copy(change, removed=appended.limit(0), added=appended)
+            return appended
 
     def merge(
         self,
@@ -128,25 +134,31 @@ class LoginLog:
         with self.store.change() as change:
             earlier = change.read(JOURNAL).where(is_accepted())
             nearby = change.read_near(BASE, feed)
-            fresh = change.unseen(JOURNAL, feed.distinct())
-            accepted = _record(change, judge_changes(fresh, nearby, employees, max_notes_length))
-            inserts = _new_rows(change, accepted, load_clock(load_time))
+            fresh = change.unseen(JOURNAL, feed, distinct=True)
+            known = narrow_keys(nearby, feed, "log_id")
+            accepted = _record(change, judge_changes(fresh, known, employees, max_notes_length))
             updates = _winning_updates(accepted, earlier)
-            change.rewrite(BASE, accepted, lambda old: _updated(old, updates).union(inserts))
+            change.update(BASE, updates, _take_winner)
+            appended = _insert(change, accepted, load_clock(load_time))
             if change.has(COVERING):
-                removed = nearby.join(updates, "log_id", "semi").select(*LOGIN_CONTENT)
-                added = updates.select("winner.*").select(*LOGIN_CONTENT)
-                added = added.union(accepted.where(F.isnull("log_id")).select(*LOGIN_CONTENT))
-                change.rewrite(
-                    COVERING,
-                    removed.union(added),
-                    lambda old: subtract_rows(old, removed).union(added),
-                )
+                added = updates.select("winner.*").unionByName(appended, allowMissingColumns=True)
+                _refresh_covering_copy(change, nearby.join(updates, "log_id", "semi"), added)
 
 
 def _write_covering_copy(change: Change) -> None:
-    rows = sum(file.rows for file in change.files(BASE))
-    change.replace(COVERING, change.read(BASE), task_count(change.spark, rows))
+    rows = sum(part.rows for part in change.parts(BASE))
+    change.replace(COVERING, change.read(BASE), tasks=task_count(change.spark, rows))
+
+
+def _refresh_covering_copy(change: Change, removed: DataFrame, added: DataFrame) -> None:
+    """Edit the files of the touched employees, or rebuild the copy where that is cheaper."""
+    removed, added = COVERING.conform(removed), COVERING.conform(added)
+    if len(change.parts_near(COVERING, added)) > REBUILD_SHARE * len(change.parts(COVERING)):
+        _write_covering_copy(change)
+    else:
+        change.rewrite(
+            COVERING, removed.union(added), lambda old: subtract_rows(old, removed).union(added)
+        )
 
 
 def _record(change: Change, judged: DataFrame) -> DataFrame:
@@ -156,11 +168,12 @@ def _record(change: Change, judged: DataFrame) -> DataFrame:
     return journalled.where(is_accepted())
 
 
-def _new_rows(change: Change, accepted: DataFrame, load_time: datetime) -> DataFrame:
+def _insert(change: Change, accepted: DataFrame, load_time: datetime) -> DataFrame:
+    """Append the new logins among accepted changes, keyed in the order of the feed."""
     logins = accepted.where(F.isnull("log_id")).select("change_id", *LOGIN_CONTENT)
     numbered = number_in_order(logins, ["change_id"], "log_id")
     keyed = assign_identity(numbered, EMPLOYEE_LOG.identity, change.greatest_key(BASE))
-    return complete_rows(keyed, EMPLOYEE_LOG, load_time)
+    return change.append(BASE, complete_rows(keyed, EMPLOYEE_LOG, load_time), arranged=True)
 
 
 def _winning_updates(accepted: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -171,11 +184,9 @@ def _winning_updates(accepted: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _updated(logins: DataFrame, updates: DataFrame) -> DataFrame:
+def _take_winner(logins: DataFrame) -> DataFrame:
     winner = F.col("winner")
     sources = {name: name for name in LOGIN_CONTENT} | {"modified_date": "changed_at"}
-    replaced = {
-        name: F.when(winner.isNotNull(), winner[source]).otherwise(F.col(name))
-        for name, source in sources.items()
-    }
-    return logins.join(updates, "log_id", "left").withColumns(replaced).select(*logins.columns)
+    return logins.withColumns(
+        {name: F.nvl2(winner, winner[source], name) for name, source in sources.items()}
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.plans.logins.stored_log import BASE, COVERING, LoginLog
+from rowsmith.sources.layouts import Part
 from rowsmith.sources.store import StoredTable
 
 FIXED_WIDTH_BYTES = {"bigint": 8, "timestamp_ntz": 8, "double": 8, "int": 4, "date": 4}
@@ -23,7 +24,7 @@ PAYOFF_SCHEMA = (
 
 
 def lookup_sizes(log: DataFrame, parameters: DataFrame) -> DataFrame:
-    """What the login lookup returns for each `employee_id` of a list, from one pass over the log."""
+    """What the login lookup returns for each `employee_id` of a list, all in one pass."""
     counts = log.groupBy("employee_id").agg(
         F.count("*").alias("rows_returned"), F.count("notes").alias("noted_rows")
     )
@@ -86,7 +87,8 @@ def covering_copy_payoff(
         COVERING: _seconds(log.create_covering_copy),
     }
     spread = [(step + 0.5) / timed_lookups for step in range(timed_lookups)]
-    lookups, timed = parameters.agg(F.count("*"), F.percentile_approx("employee_id", spread)).first()
+    spread_ids = F.percentile_approx("employee_id", spread)
+    lookups, timed = parameters.agg(F.count("*"), spread_ids).first()
     base, covering = (
         {
             "access_path": table.name,
@@ -104,17 +106,20 @@ def covering_copy_payoff(
 
 
 def _scan_needs(log: LoginLog, table: StoredTable, parameters: DataFrame, lookups: int) -> dict:
-    version, by_employee = log.store.current(), COVERING.layout
-    files = version.files(table)
-    if files and table.layout != by_employee:
-        files = by_employee.describe(version.read(table))
-    opened = list(zip(files, by_employee.hits(files, parameters)))
+    version = log.store.current()
+    files = []
+    if version.parts(table):
+        per_file = version.read(table).groupBy("_metadata.file_path", "_metadata.file_size")
+        low, high = F.min("employee_id").alias("low"), F.max("employee_id").alias("high")
+        files = per_file.agg(low, high, F.count("*").alias("rows")).collect()
+    ranges = [Part(file.low, file.high, file.file_path) for file in files]
+    opened = list(zip(files, COVERING.layout.hits(ranges, parameters)))
     return {
         "stored_files": len(files),
-        "stored_bytes": sum(file.size for file in files),
+        "stored_bytes": sum(file.file_size for file in files),
         "files_per_lookup": sum(times for _, times in opened) / lookups,
         "rows_per_lookup": sum(file.rows * times for file, times in opened) / lookups,
-        "bytes_per_lookup": sum(file.size * times for file, times in opened) / lookups,
+        "bytes_per_lookup": sum(file.file_size * times for file, times in opened) / lookups,
     }
 
 

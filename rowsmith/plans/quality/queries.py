@@ -72,7 +72,9 @@ def foreign_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     missing = {}
     for child, key, parent in FOREIGN_KEYS:
         orphans = constraints.orphans(*read_inputs(spark, sf_dir, child, parent), key)
-        missing[f"{child}.{key}"] = orphans.select(ROW_IDS[child], key).toDF("row_id", "missing_key")
+        missing[f"{child}.{key}"] = orphans.select(
+            F.col(ROW_IDS[child]).alias("row_id"), F.col(key).alias("missing_key")
+        )
     return _labelled("child_column", missing).distinct()
 
 

@@ -62,11 +62,11 @@ def _changes(warehouse_products: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.max(candidate).alias("new"))
     )
     known = stored.select("product_id", F.struct(*_ATTRIBUTES).alias("old"))
-    merged = F.struct(*(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in _ATTRIBUTES))
+    merged = [F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in _ATTRIBUTES]
     outcome = F.when(F.isnull("old"), "inserted").when(F.col("merged") != F.col("old"), "updated")
     return (
         chosen.join(known, "product_id", "left")
-        .withColumn("merged", merged)
+        .withColumn("merged", F.struct(*merged))
         .select("product_id", "merged.*", outcome.alias("outcome"))
         .where(F.isnotnull("outcome"))
     )

@@ -35,7 +35,7 @@ def _misfits() -> dict[str, Column]:
 
 
 def conform_lines(lines: DataFrame) -> DataFrame:
-    """Convert landed values to the fact's types. One out of range becomes null and clears `fits`."""
+    """Convert landed values to the fact's types. One out of range turns null and clears `fits`."""
     converted = {name: F.col(name).try_cast(SALES[name].type) for name in _NARROWED_COLUMNS}
     return lines.withColumns(
         {

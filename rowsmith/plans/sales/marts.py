@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowsmith.functions.money import MONEY, MONEY_TOTAL
 from rowsmith.plans.sales.landing import conform_lines

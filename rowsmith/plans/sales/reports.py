@@ -105,7 +105,8 @@ def best_sellers(
         .groupBy("region", "product_id")
         .agg(total_money("total_amount").alias("revenue"))
     )
-    rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("revenue"), "product_id"))
+    best_first = Window.partitionBy("region").orderBy(F.desc("revenue"), "product_id")
+    rank = F.row_number().over(best_first)
     return (
         revenue.join(products, "product_id")
         .select("region", rank.alias("rank_no"), "product_id", "product_name", "revenue")

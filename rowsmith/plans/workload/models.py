@@ -15,6 +15,11 @@ from rowsmith.operators.joins import join_aggregate
 from rowsmith.plans.workload.events import runs
 
 WORK_COLUMNS = ("logical_reads", "row_count")
+COST_FEATURES = {
+    "log_duration": "duration_us",
+    "log_reads": "logical_reads",
+    "log_rows": "row_count",
+}
 
 # A query's own effect counts for half once it has this many runs, and for little before that.
 PRIOR_RUNS = 5
@@ -26,7 +31,8 @@ MAX_LOG_DURATION = 43.6
 
 def measured_runs(trace: DataFrame) -> DataFrame:
     """The runs whose duration and work are all known and not negative."""
-    return runs(trace.where("duration_us >= 0 AND logical_reads >= 0 AND row_count >= 0"), *WORK_COLUMNS)
+    measured = trace.where("duration_us >= 0 AND logical_reads >= 0 AND row_count >= 0")
+    return runs(measured, *WORK_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,7 @@ class LatencyModel:
 
 
 def _line(intercept: float, slopes: tuple[float, ...]) -> Column:
-    return sum((F.log1p(name) * slope for name, slope in zip(WORK_COLUMNS, slopes)), F.lit(intercept))
+    return intercept + sum(F.log1p(name) * slope for name, slope in zip(WORK_COLUMNS, slopes))
 
 
 def predict_later_runs(trace: DataFrame, train_until: datetime) -> DataFrame:
@@ -72,14 +78,13 @@ def predict_later_runs(trace: DataFrame, train_until: datetime) -> DataFrame:
     is_earlier = F.col("ts") < timestamp(train_until)
     model = LatencyModel.fit(measured_runs(trace.where(is_earlier)))
     later = measured_runs(trace.where(~is_earlier))
-    predicted = model.predict(later) if model else later.limit(0).withColumn("predicted_us", F.lit(0.0))
-    return predicted.select("event_id", "duration_us", "predicted_us")
+    if model is None:
+        return later.limit(0).select("event_id", "duration_us", F.lit(0.0).alias("predicted_us"))
+    return model.predict(later).select("event_id", "duration_us", "predicted_us")
 
 
 def cost_classes(trace: DataFrame, classes: int) -> DataFrame:
     """Each query's mean duration, reads and rows on a log scale, and its class of similar ones."""
-    features = {"log_duration": "duration_us", "log_reads": "logical_reads", "log_rows": "row_count"}
-    profiles = measured_runs(trace).groupBy("query_hash").agg(
-        *(F.log1p(F.avg(source)).alias(name) for name, source in features.items())
-    )
-    return k_means(profiles, list(features), "query_hash", classes)
+    means = [F.log1p(F.avg(source)).alias(name) for name, source in COST_FEATURES.items()]
+    profiles = measured_runs(trace).groupBy("query_hash").agg(*means)
+    return k_means(profiles, list(COST_FEATURES), "query_hash", classes)

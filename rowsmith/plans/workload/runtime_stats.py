@@ -21,6 +21,8 @@ STATISTICS = StoredTable(
     "max_us bigint, first_ts timestamp_ntz, last_ts timestamp_ntz",
 )
 
+_DURATIONS = ("total_us", "mean_us", "min_us", "max_us")
+
 
 class RuntimeStats:
     """Per-query statistics in a store, published together with the runs that they count."""
@@ -37,7 +39,7 @@ class RuntimeStats:
             single_runs = change.admit(COUNTED_RUNS, trace.where(is_run())).select(
                 "query_hash",
                 F.lit(1).alias("runs"),
-                *(F.col("duration_us").alias(f"{name}_us") for name in ("total", "mean", "min", "max")),
+                *(F.col("duration_us").alias(name) for name in _DURATIONS),
                 *(F.col("ts").alias(name) for name in ("first_ts", "last_ts")),
             )
             change.fold(STATISTICS, single_runs, _combine)

@@ -11,17 +11,18 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import starmap
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.times import load_clock, timestamp
 from rowsmith.operators.loading import assign_identity, bind_columns, checked_rows, last_identity
 from rowsmith.operators.numbering import number_in_any_order
 from rowsmith.sources.definitions import Field, TableDefinition, quote
-from rowsmith.sources.folders import discard, literal_path, new_folder
+from rowsmith.sources.folders import discard, new_folder, read_parquet
 from rowsmith.sources.scratch import scratch_folder, scratch_root, snapshot
 
 # The comment that marks a namespace as made by this library. No other namespace is ever dropped.
@@ -58,8 +59,9 @@ class Table:
         return quote(self.namespace.name, self.definition.name)
 
     def read(self) -> DataFrame:
-        stored = self.spark.table(self.name)
-        return stored.select(*(stored[quote(name)].alias(name, metadata={}) for name in stored.columns))
+        """The table's rows, free of the lengths and defaults that only the table should carry."""
+        plain = (F.col(quote(name)).alias(name, metadata={}) for name in self.definition.columns)
+        return self.spark.table(self.name).select(*plain)
 
     def insert(
         self,
@@ -98,13 +100,10 @@ class Table:
     ) -> None:
         """Append literal rows, which bind to `columns` by position."""
 
-        def literal(value: object):
-            return timestamp(value) if isinstance(value, datetime) else F.lit(value)
+        def literal(value: object, name: str) -> Column:
+            return (timestamp(value) if isinstance(value, datetime) else F.lit(value)).alias(name)
 
-        rows = [
-            F.struct(*(literal(value).alias(name) for value, name in zip(row, columns, strict=True)))
-            for row in values
-        ]
+        rows = [F.struct(*starmap(literal, zip(row, columns, strict=True))) for row in values]
         if rows:
             literals = self.spark.tvf.inline(F.array(*rows))
             self.insert(literals, columns, load_time, repeatable=True)
@@ -132,7 +131,7 @@ class SessionTable(Table):
 
     def _append(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.folder)
-        stored = self.spark.read.schema(self.definition.schema).parquet(literal_path(self.folder))
+        stored = read_parquet(self.spark, self.definition.schema, self.folder)
         stored.createOrReplaceTempView(self.name)
 
 
@@ -207,8 +206,7 @@ class Namespace:
     def session_table(self, definition: TableDefinition) -> SessionTable:
         """Create an empty session table, replacing any of the same name."""
         table = SessionTable(self, definition, scratch_folder(self.spark, "session"))
-        empty = self.spark.createDataFrame([], definition.schema).limit(0)
-        empty.createOrReplaceTempView(table.name)
+        read_parquet(self.spark, definition.schema).createOrReplaceTempView(table.name)
         return table
 
     @contextmanager

@@ -11,7 +11,8 @@ import re
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _own_folders: set[str] = set()
 
@@ -27,6 +28,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Read the Parquet files at or under some paths. Without any path there are no rows."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*map(literal_path, paths))
+
+
 def new_folder(
     spark: SparkSession, parent: str, label: str, create: bool = False, until_exit: bool = False
 ) -> str:

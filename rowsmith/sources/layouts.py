@@ -1,11 +1,13 @@
-"""How a stored table's rows are arranged in files, so that reads and changes touch few of them.
+"""How a stored table's rows are arranged on disk, so that reads and changes touch little of it.
 
-A layout gives every row a whole-number position. The least and greatest position in each file
-are recorded when it is written, and files whose range misses the wanted positions are skipped.
+A layout gives every row a whole-number position. A table consists of parts, each a Parquet file
+or folder whose least and greatest position were noted when it was written. Parts whose range
+misses the wanted positions are never opened.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -15,34 +17,46 @@ from operator import index
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowsmith.functions.times import EPOCH, month_of
 from rowsmith.operators.slicing import SLICE, Cuts
+from rowsmith.sources.folders import read_parquet
 
 NULL_POSITION = -(2**63)
 
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-class DataFile(NamedTuple):
-    """A Parquet file with its range of positions, its row count and its size in bytes."""
+
+class Part(NamedTuple):
+    """A file or folder with its range of positions and, where it was counted, its rows."""
 
     low: int
     high: int
-    rows: int
-    size: int
     path: str
+    rows: int | None = None
 
 
 @dataclass(frozen=True)
-class Unsorted:
-    """Rows stay as they arrive. Ranges of a `key` that rises over time still tell loads apart."""
+class Layout(ABC):
+    """An arrangement by `key`. Unless a layout says otherwise, the key is itself the position."""
 
     key: str | None = None
 
+    @abstractmethod
+    def arrange(self, rows: DataFrame, tasks: int | None) -> DataFrame:
+        """Share rows out for writing, among `tasks` tasks if that is given."""
+
+    @abstractmethod
+    def write(self, arranged: DataFrame, folder: str, kept: Sequence[Part]) -> list[Part]:
+        """Write rows into a new folder, as parts to go beside the `kept` ones."""
+
     def position(self) -> Column:
         """A row's position."""
-        return F.coalesce(self._place(), F.lit(NULL_POSITION))
+        key = F.col(self.key) if self.key else F.lit(None)
+        return F.coalesce(key.cast("bigint"), F.lit(NULL_POSITION))
 
     def position_of(self, value: int | date) -> int:
         """The position of the rows whose key is `value`."""
@@ -52,41 +66,43 @@ class Unsorted:
         """Whether a row's key is from `low` to `high`, in a form that reaches the file scan."""
         return F.col(self.key).between(low, high)
 
-    def writer(self, rows: DataFrame, kept: list[DataFile], tasks: int | None) -> DataFrameWriter:
-        """Arrange rows for writing beside the `kept` files, in `tasks` tasks if that is given."""
-        return (rows.coalesce(tasks) if tasks else rows).write
-
-    def describe(self, scan: DataFrame) -> list[DataFile]:
-        """Measure the files behind a scan. One entry per non-empty file is fetched."""
-        files = scan.groupBy("_metadata.file_path", "_metadata.file_size").agg(
-            F.min(self._first_position()), F.max(self.position()), F.count("*")
-        )
-        return sorted(
-            DataFile(low, high, rows, size, unquote(path))
-            for path, size, low, high, rows in files.collect()
+    def describe(self, scan: DataFrame) -> list[Part]:
+        """One part for each non-empty file behind a scan, found by reading the key column."""
+        files = scan.groupBy("_metadata.file_path").agg(
+            F.min(self.position()), F.max(self.position()), F.count("*")
         )
+        return [Part(low, high, unquote(path), rows) for path, low, high, rows in files.collect()]
 
-    def hits(self, files: Sequence[DataFile], wanted: DataFrame) -> list[int]:
-        """For each file, the number of `wanted` rows whose position lies in its range."""
-        if not files:
+    def hits(self, parts: Sequence[Part], wanted: DataFrame) -> list[int]:
+        """For each part, the number of `wanted` rows whose position lies in its range."""
+        if not parts:
             return []
-        edges = {file.high for file in files} | {file.low - 1 for file in files}
+        edges = {part.high for part in parts} | {part.low - 1 for part in parts}
         edges = sorted(edge for edge in edges if edge >= NULL_POSITION)
         before = list(accumulate(Cuts(self.position(), edges).sizes(wanted), initial=0))
         return [
-            before[bisect_left(edges, file.high) + 1] - before[bisect_left(edges, file.low)]
-            for file in files
+            before[bisect_left(edges, part.high) + 1] - before[bisect_left(edges, part.low)]
+            for part in parts
         ]
 
-    def _first_position(self) -> Column:
-        return self.position()
 
-    def _place(self) -> Column:
-        return (F.col(self.key) if self.key else F.lit(0)).cast("bigint")
+@dataclass(frozen=True)
+class Unsorted(Layout):
+    """Every write is one part. A `key` that rises over time still tells the parts apart."""
+
+    def arrange(self, rows: DataFrame, tasks: int | None) -> DataFrame:
+        return rows.coalesce(tasks) if tasks else rows
+
+    def write(self, arranged: DataFrame, folder: str, kept: Sequence[Part]) -> list[Part]:
+        tally = Observation()
+        low, high = F.min(self.position()).alias("low"), F.max(self.position()).alias("high")
+        arranged.observe(tally, low, high, F.count("*").alias("rows")).write.parquet(folder)
+        part = Part(path=folder, **tally.get)
+        return [part] if part.rows else []
 
 
 @dataclass(frozen=True)
-class Clustered(Unsorted):
+class Clustered(Layout):
     """Rows in the order of a whole-number key, in files whose key ranges do not overlap.
 
     If the key is not `unique`, a hot value is spread over as many neighbouring files as it needs.
@@ -94,30 +110,55 @@ class Clustered(Unsorted):
 
     unique: bool = True
 
-    def writer(self, rows: DataFrame, kept: list[DataFile], tasks: int | None) -> DataFrameWriter:
-        order = [self.key]
+    def arrange(self, rows: DataFrame, tasks: int | None) -> DataFrame:
+        order = [F.col(self.key)]
         if not self.unique:
             rows = rows.withColumn("_spread", F.xxhash64(*rows.columns, F.spark_partition_id()))
-            order.append("_spread")
+            order.append(F.col("_spread"))
         width = [tasks] if tasks else []
-        ranged = rows.repartitionByRange(*width, *order).drop("_spread")
-        if not kept:
-            return ranged.sortWithinPartitions(self.key).write
-        # A new file starts after each kept one, so that none reaches across a kept range.
-        fences = Cuts(self.position(), [max(file.high - 1, NULL_POSITION) for file in kept])
-        return fences.label(ranged).sortWithinPartitions(SLICE, self.key).write.partitionBy(SLICE)
+        return rows.repartitionByRange(*width, *order).drop("_spread")
+
+    def write(self, arranged: DataFrame, folder: str, kept: Sequence[Part]) -> list[Part]:
+        if kept:
+            # A new file starts after each kept one, so that none reaches across a kept range.
+            fences = Cuts(self.position(), [max(part.high - 1, NULL_POSITION) for part in kept])
+            fenced = fences.label(arranged).sortWithinPartitions(SLICE, self.key)
+            fenced.write.partitionBy(SLICE).parquet(folder)
+        else:
+            arranged.sortWithinPartitions(self.key).write.parquet(folder)
+        return self.describe(read_parquet(arranged.sparkSession, arranged.schema, folder))
 
 
 @dataclass(frozen=True)
-class Daily(Unsorted):
+class Daily(Layout):
     """One folder per day of a date or time column, and one for its nulls.
 
-    If rows are spans that begin in the column `since`, a file's range covers its spans whole.
+    If rows are spans that begin in the column `since`, a part's range covers its spans whole.
     """
 
     since: str | None = None
 
-    folder_name = "day"
+    period_name = "day"
+
+    def arrange(self, rows: DataFrame, tasks: int | None) -> DataFrame:
+        # Rebalancing gathers a quiet period into one file and splits a busy one among tasks.
+        return rows.withColumn(self.period_name, self.period()).hint("rebalance", self.period_name)
+
+    def write(self, arranged: DataFrame, folder: str, kept: Sequence[Part]) -> list[Part]:
+        tally = Observation()
+        start = replace(self, key=self.since or self.key).position()
+        # The calendar bounds this set, however many rows there are.
+        spans = F.collect_set(F.array(start, self.position())).alias("spans")
+        arranged.observe(tally, spans).write.partitionBy(self.period_name).parquet(folder)
+        earliest = {end: start for start, end in sorted(tally.get["spans"], reverse=True)}
+        return [Part(low, high, f"{folder}/{self._folder(high)}") for high, low in earliest.items()]
+
+    def period(self) -> Column:
+        """The first date of a row's period."""
+        return F.col(self.key).cast("date")
+
+    def position(self) -> Column:
+        return F.coalesce(F.unix_date(self.period()).cast("bigint"), F.lit(NULL_POSITION))
 
     def position_of(self, value: date) -> int:
         return value.toordinal() - EPOCH.toordinal()
@@ -125,29 +166,20 @@ class Daily(Unsorted):
     def between(self, low: date, high: date) -> Column:
         return F.col(self.key).cast("date").between(low, high)
 
-    def writer(self, rows: DataFrame, kept: list[DataFile], tasks: int | None) -> DataFrameWriter:
-        # Rebalancing gathers a quiet period into one file and splits a busy one among tasks.
-        dated = rows.withColumn(self.folder_name, self._period())
-        return dated.hint("rebalance", self.folder_name).write.partitionBy(self.folder_name)
-
-    def _period(self) -> Column:
-        return F.col(self.key).cast("date")
-
-    def _first_position(self) -> Column:
-        return replace(self, key=self.since or self.key).position()
-
-    def _place(self) -> Column:
-        return F.unix_date(self._period()).cast("bigint")
+    def _folder(self, position: int) -> str:
+        if position == NULL_POSITION:
+            return f"{self.period_name}={_NULL_FOLDER}"
+        return f"{self.period_name}={date.fromordinal(EPOCH.toordinal() + position)}"
 
 
 @dataclass(frozen=True)
 class Monthly(Daily):
     """One folder per month of a date or time column, and one for its nulls."""
 
-    folder_name = "month"
+    period_name = "month"
+
+    def period(self) -> Column:
+        return month_of(F.col(self.key))
 
     def position_of(self, value: date) -> int:
         return super().position_of(value.replace(day=1))
-
-    def _period(self) -> Column:
-        return month_of(F.col(self.key))

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.sources.folders import discard, literal_path, new_folder
+from rowsmith.sources.folders import discard, new_folder, read_parquet
 
 _application_folders: dict[str, str] = {}
 
@@ -68,4 +68,4 @@ def counted_snapshot(rows: DataFrame, condition: str = "true") -> tuple[DataFram
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+    return read_parquet(rows.sparkSession, rows.schema, folder)

@@ -19,16 +19,16 @@ from time import monotonic
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowsmith.operators.joins import join_aggregate
+from rowsmith.operators.joins import join_in_ranges, narrow_keys
 from rowsmith.sources import folders
-from rowsmith.sources.layouts import DataFile, Unsorted
+from rowsmith.sources.layouts import Layout, Part, Unsorted
 from rowsmith.sources.scratch import scratch_folder
 
 RETENTION = timedelta(hours=6)
-ROWS_PER_FILE = 16_000_000
-SMALL_FILE_BYTES = 16 << 20
-MERGED_FILE_BYTES = 256 << 20
-MAX_SMALL_FILES = 64
+SMALL_PART_ROWS = 1_000_000
+MAX_SMALL_PARTS = 30
+
+Edit = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -41,7 +41,7 @@ class StoredTable:
 
     name: str
     schema: str
-    layout: Unsorted = Unsorted()
+    layout: Layout = Unsorted()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns from `rows` by name, in its order and with its types."""
@@ -52,7 +52,7 @@ class StoredTable:
 class Version:
     """The tables of a store at one moment. A table that was never written is empty."""
 
-    def __init__(self, spark: SparkSession, number: int, tables: dict[str, list[DataFile]]) -> None:
+    def __init__(self, spark: SparkSession, number: int, tables: dict[str, list[Part]]) -> None:
         self.spark = spark
         self.number = number
         self.tables = tables
@@ -60,50 +60,45 @@ class Version:
     def has(self, table: StoredTable) -> bool:
         return table.name in self.tables
 
-    def files(self, table: StoredTable) -> list[DataFile]:
+    def parts(self, table: StoredTable) -> list[Part]:
         return self.tables.get(table.name, [])
 
+    def parts_near(self, table: StoredTable, wanted: DataFrame) -> list[Part]:
+        """The parts that could hold the layout key of a `wanted` row."""
+        parts = self.parts(table)
+        return [part for part, hits in zip(parts, table.layout.hits(parts, wanted)) if hits]
+
+    def paths(self) -> set[str]:
+        """Every part in use. Any other data in the store's folder is left over."""
+        return {part.path for parts in self.tables.values() for part in parts}
+
     def greatest_key(self, table: StoredTable) -> int | None:
         """The greatest value of the layout's whole-number key, known without reading a row."""
-        return max((file.high for file in self.files(table)), default=None)
+        return max((part.high for part in self.parts(table)), default=None)
 
-    def read(self, table: StoredTable) -> DataFrame:
-        return self._scan_files(table, self.files(table))
+    def read(self, table: StoredTable, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The whole table, or only some of its `parts`."""
+        chosen = self.parts(table) if parts is None else parts
+        return folders.read_parquet(self.spark, table.schema, *(part.path for part in chosen))
 
     def read_range(self, table: StoredTable, low: int | date, high: int | date) -> DataFrame:
-        """The rows whose layout key is from `low` to `high`. Other files are not opened."""
+        """The rows whose layout key is from `low` to `high`."""
         first, last = table.layout.position_of(low), table.layout.position_of(high)
-        files = [file for file in self.files(table) if file.high >= first and file.low <= last]
-        return self._scan_files(table, files).where(table.layout.between(low, high))
+        parts = [part for part in self.parts(table) if part.high >= first and part.low <= last]
+        return self.read(table, parts).where(table.layout.between(low, high))
 
     def read_near(self, table: StoredTable, wanted: DataFrame) -> DataFrame:
-        """The rows of every file that could hold the layout key of a `wanted` row."""
-        return self._scan_files(table, self._files_near(table, wanted))
-
-    def unseen(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """The rows whose layout key the table does not hold yet."""
-        key = table.layout.key
-        # Narrowing the stored keys first spares them a shuffle when the delivery is small.
-        delivered = rows.select(key).distinct()
-        seen = self.read_near(table, rows).select(key).distinct().join(delivered, key, "semi")
-        return join_aggregate(rows, seen, [key], "anti").select(*rows.columns)
+        """All rows of the parts that could hold the layout key of a `wanted` row."""
+        return self.read(table, self.parts_near(table, wanted))
 
-    def paths(self) -> set[str]:
-        """Every file in use. Any other data file in the store's folder is left over."""
-        return {file.path for files in self.tables.values() for file in files}
-
-    def _files_near(self, table: StoredTable, wanted: DataFrame) -> list[DataFile]:
-        files = self.files(table)
-        return [file for file, hits in zip(files, table.layout.hits(files, wanted)) if hits]
-
-    def _scan_files(self, table: StoredTable, files: Sequence[DataFile]) -> DataFrame:
-        return self._scan(table, *(file.path for file in files))
-
-    def _scan(self, table: StoredTable, *paths: str) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(folders.literal_path, paths))
+    def unseen(self, table: StoredTable, rows: DataFrame, distinct: bool = False) -> DataFrame:
+        """The rows, or the `distinct` rows, whose layout key is not in the table yet."""
+        key, nearby = table.layout.key, self.parts_near(table, rows)
+        candidates = rows.distinct() if distinct else rows
+        if not nearby:
+            return candidates
+        seen = narrow_keys(self.read(table, nearby), rows, key)
+        return candidates.join(seen, key, "anti").select(*rows.columns)
 
 
 class Change(Version):
@@ -119,55 +114,71 @@ class Change(Version):
 
         The files are never changed or deleted, and must stay where they are.
         """
-        self.tables[table.name] = table.layout.describe(self._scan(table, path))
+        scan = folders.read_parquet(self.spark, table.schema, path)
+        self.tables[table.name] = sorted(table.layout.describe(scan))
+
+    def replace(
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        parts: Sequence[Part] | None = None,
+        tasks: int | None = None,
+        arranged: bool = False,
+    ) -> DataFrame:
+        """Put `rows` in place of the whole table or of some `parts`, and return them as written.
 
-    def replace(self, table: StoredTable, rows: DataFrame, tasks: int | None = None) -> DataFrame:
-        """Make `rows` the table's whole content, and return them as written."""
-        return self._swap(table, self.files(table), rows, tasks)
+        Rows that are `arranged` in tasks as the layout wants them are not shuffled again.
+        """
+        kept = [] if parts is None else sorted(set(self.parts(table)) - set(parts))
+        rows = table.conform(rows) if arranged else table.layout.arrange(table.conform(rows), tasks)
+        folder = folders.new_folder(self.spark, self.path, table.name)
+        self.written_folders.append(folder)
+        new = table.layout.write(rows, folder, kept)
+        if not new:
+            folders.discard(self.spark, folder)
+        self.tables[table.name] = sorted(kept + new)
+        return self.read(table, new)
 
-    def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+    def append(self, table: StoredTable, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Add rows, and return them as written."""
-        if type(table.layout) is Unsorted:
-            self._merge_small_files(table)
-        return self._swap(table, [], rows)
+        if isinstance(table.layout, Unsorted):
+            self._merge_small_parts(table)
+        return self.replace(table, rows, parts=[], arranged=arranged)
 
     def admit(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add each row once, however often it is delivered, and return those that are new."""
-        return self.append(table, self.unseen(table, table.conform(rows).distinct()))
+        return self.append(table, self.unseen(table, table.conform(rows), distinct=True))
 
-    def rewrite(
-        self, table: StoredTable, near: DataFrame, edit: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the rows that `read_near` finds by `edit` of them. Other files stay."""
-        touched = self._files_near(table, near)
-        self._swap(table, touched, edit(self._scan_files(table, touched)))
+    def rewrite(self, table: StoredTable, near: DataFrame, edit: Edit) -> None:
+        """Replace the rows that `read_near` finds by `edit` of them. Other parts stay."""
+        touched = self.parts_near(table, near)
+        self.replace(table, edit(self.read(table, touched)), touched)
 
-    def fold(
-        self, table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def fold(self, table: StoredTable, rows: DataFrame, combine: Edit) -> None:
         """Add partial aggregates, using `combine` to merge them with the stored ones."""
         self.rewrite(table, rows, lambda stored: combine(stored.unionByName(rows)))
 
+    def update(self, table: StoredTable, per_key: DataFrame, resolve: Edit) -> None:
+        """Rewrite the touched parts of a clustered table, shuffling their rows only once.
+
+        `resolve` gets each of those rows beside its key's row in `per_key`, or beside nulls, and
+        must leave the key as it is.
+        """
+        touched = self.parts_near(table, per_key)
+        if touched:
+            count = sum(part.rows for part in touched)
+            joined = join_in_ranges(self.read(table, touched), per_key, table.layout.key, count)
+            self.replace(table, resolve(joined), touched, arranged=True)
+
     def drop(self, table: StoredTable) -> None:
         self.tables.pop(table.name, None)
 
-    def _merge_small_files(self, table: StoredTable) -> None:
-        small = [file for file in self.files(table) if file.size < SMALL_FILE_BYTES]
-        if len(small) > MAX_SMALL_FILES:
-            tasks = ceil(sum(file.size for file in small) / MERGED_FILE_BYTES)
-            self._swap(table, small, self._scan_files(table, small), tasks)
-
-    def _swap(
-        self, table: StoredTable, old: Sequence[DataFile], rows: DataFrame, tasks: int | None = None
-    ) -> DataFrame:
-        kept = sorted(set(self.files(table)) - set(old))
-        folder = folders.new_folder(self.spark, self.path, table.name)
-        self.written_folders.append(folder)
-        writer = table.layout.writer(table.conform(rows), kept, tasks)
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
-        new = table.layout.describe(self._scan(table, folder))
-        self.tables[table.name] = sorted(kept + new)
-        return self._scan_files(table, new)
+    def _merge_small_parts(self, table: StoredTable) -> None:
+        small = [part for part in self.parts(table) if part.rows < SMALL_PART_ROWS]
+        if len(small) > MAX_SMALL_PARTS:
+            neighbours = small[: MAX_SMALL_PARTS + 1]
+            tasks = ceil(sum(part.rows for part in neighbours) / SMALL_PART_ROWS)
+            self.replace(table, self.read(table, neighbours), neighbours, tasks)
 
 
 class Store:
@@ -189,7 +200,7 @@ class Store:
     def current(self) -> Version:
         """The latest published version."""
         number, listing = folders.latest_record(self.spark, self._versions)
-        tables = {name: list(map(DataFile._make, files)) for name, files in listing.items()}
+        tables = {name: list(map(Part._make, parts)) for name, parts in listing.items()}
         return Version(self.spark, number, tables)
 
     def is_new(self) -> bool:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.operators.joins import narrow_keys
 from rowsmith.plans.logins.feed import (
     ACCEPTED,
     JUDGED_SCHEMA,
@@ -53,10 +54,8 @@ class FeedValidation(StreamJob):
         return ACCEPTED_CHANGES.conform(source)
 
     def update(self, change: Change, batch: DataFrame) -> None:
-        fresh = change.unseen(QUARANTINE, change.unseen(ACCEPTED_CHANGES, batch.distinct()))
-        # The log is narrowed to the batch's ids first, so a small batch does not shuffle it.
-        named = batch.select("log_id").dropna().distinct()
-        known = self.log.select("log_id").join(named, "log_id", "semi").hint("rebalance")
+        fresh = change.unseen(ACCEPTED_CHANGES, change.unseen(QUARANTINE, batch, distinct=True))
+        known = narrow_keys(self.log, batch, "log_id")
         with temporary_snapshot(judge_changes(fresh, known, self.employees)) as judged:
             change.append(ACCEPTED_CHANGES, judged.where(is_accepted()))
             change.append(QUARANTINE, judged.where(~is_accepted()))

@@ -99,8 +99,9 @@ class SessionSpells(StreamJob):
     def _reach(self, slots: DataFrame) -> DataFrame:
         """The days on which a stored spell must be under way for the new events to join it."""
         pause = F.lit(self.pause)
-        first, last = (F.col("first_ts") - pause).cast("date"), (F.col("last_ts") + pause).cast("date")
-        return slots.select(F.explode(F.sequence(first, last)).alias("last_ts"))
+        first, last = F.col("first_ts") - pause, F.col("last_ts") + pause
+        days = F.sequence(first.cast("date"), last.cast("date"))
+        return slots.select(F.explode(days).alias(SPELLS.layout.key))
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         return (
@@ -136,7 +137,8 @@ class RegressionAlerts(StreamJob):
             change.replace(BASELINES, baselines)
 
     def select(self, source: DataFrame) -> DataFrame:
-        return COUNTED_RUNS.conform(source.where(is_run() & (F.col("ts") >= timestamp(self.cutover))))
+        is_watched = is_run() & (F.col("ts") >= timestamp(self.cutover))
+        return COUNTED_RUNS.conform(source.where(is_watched))
 
     def update(self, change: Change, batch: DataFrame) -> None:
         if not change.has(BASELINES):
@@ -148,7 +150,8 @@ class RegressionAlerts(StreamJob):
             .where(_exact_duration() * count > total * self.factor)
             .withColumn("baseline_us", total.cast("double") / count)
         )
-        change.admit(ALERTS, alerts)
+        # Without a shuffle in between, removing copies would stop Spark splitting the hot query.
+        change.admit(ALERTS, alerts.hint("rebalance"))
 
 
 def _exact_duration() -> Column:

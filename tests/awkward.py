@@ -94,6 +94,7 @@ def _login_tables(pick: Picker) -> dict[str, list[tuple]]:
 
 def _sales_tables(pick: Picker) -> dict[str, list[tuple]]:
     product_ids, customer_ids = pick.ids(30), pick.ids(40)
+    warehouse_ids = [*product_ids, *range(200, 215)]
     days = [date(1969, 12, 31), date(2022, 1, 31), date(2022, 3, 1), date(2023, 1, 1)]
     days += [date(2023, 3, 31), date(2023, 10, 9), date(2024, 1, 20)]
 
@@ -118,7 +119,7 @@ def _sales_tables(pick: Picker) -> dict[str, list[tuple]]:
     return {
         "star_products": [(key, *product()) for key in product_ids],
         "warehouse_products": pick.redelivered(
-            [(pick.maybe(pick.hot([*product_ids, *range(200, 215)])), *product()) for _ in range(90)]
+            [(pick.maybe(pick.hot(warehouse_ids)), *product()) for _ in range(90)]
         ),
         "star_customers": [
             (key, *(pick.maybe(pick.choice(texts)) for texts in (TEXTS, TEXTS, TEXTS[:5])))

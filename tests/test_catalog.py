@@ -22,7 +22,7 @@ from rowsmith.sources.catalog import (
 )
 from rowsmith.sources.definitions import LOAD_TIME, Field, Identity, TableDefinition
 from rowsmith.sources.inputs import read_input
-from tests.helpers import bag, frame, session_settings, tuples
+from tests.helpers import bag, session_settings, tuples
 
 NOON = datetime(2024, 2, 1, 12)
 NOTES = TableDefinition("notes", (Field("id", "int"), Field("text", "varchar(3)")))
@@ -125,7 +125,8 @@ def test_values_are_converted_and_never_wrap(spark, namespace, ansi):
 
 
 def test_select_into_leaves_an_existing_table_untouched(spark, namespace):
-    table = namespace.select_into("copied", spark.sql("SELECT 1 AS `a.b`, DATE '2024-01-01' AS day"))
+    query = spark.sql("SELECT 1 AS `a.b`, DATE '2024-01-01' AS day")
+    table = namespace.select_into("copied", query)
     with pytest.raises(TableExistsError):
         namespace.select_into("copied", spark.range(5))
     assert table.read().dtypes == [("a.b", "int"), ("day", "date")]
@@ -163,7 +164,10 @@ def test_staging_leaves_nothing_in_the_catalog(spark, small_dir, query):
 
 @pytest.mark.parametrize(
     "build, drop, sizes",
-    [(build_login_database, drop_login_database, (9, 5)), (build_star_schema, drop_star_schema, (2, 3, 5))],
+    [
+        (build_login_database, drop_login_database, (9, 5)),
+        (build_star_schema, drop_star_schema, (2, 3, 5)),
+    ],
 )
 def test_a_rebuild_starts_clean_and_teardown_removes_it(spark, tmp_path, build, drop, sizes):
     namespace = Namespace(spark, unique_name("rebuilt"), str(tmp_path / "with space"))

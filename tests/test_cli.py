@@ -29,6 +29,7 @@ def test_building_and_dropping_a_database(spark, tmp_path, capsys):
     sizes = ["--employee-count", "3", "--login-count", "40"]
     main(["build_login_database", name, str(tmp_path), *sizes, "--load-time", "2020-05-06"])
     assert "holds 40 rows" in capsys.readouterr().out
-    assert tuples(spark.sql(f"SELECT DISTINCT year(created_date) FROM {name}.employees")) == [(2020,)]
+    years = spark.sql(f"SELECT DISTINCT year(created_date) FROM {name}.employees")
+    assert tuples(years) == [(2020,)]
     main(["drop_login_database", name])
     assert not spark.catalog.databaseExists(name)

@@ -138,11 +138,12 @@ def test_latency_model_beats_a_line_through_the_reads(spark, sample_dir):
         return np.std(np.asarray(log_predicted) - np.log1p(later.duration_us.values), mean=0)
 
     assert found.iloc[:, :2].values.tolist() == later[["event_id", "duration_us"]].values.tolist()
-    assert error(np.log1p(found.predicted_us)) < error(np.polyval(line, np.log1p(later.logical_reads)))
+    by_line = np.polyval(line, np.log1p(later.logical_reads))
+    assert error(np.log1p(found.predicted_us)) < error(by_line)
 
 
 def test_latency_predictions_stay_finite_and_need_training_runs(spark, awkward_dir):
-    predicted = [row.predicted_us for row in workload.query_latency_model(spark, awkward_dir).collect()]
+    predicted = [row[2] for row in tuples(workload.query_latency_model(spark, awkward_dir))]
     assert predicted and all(0 <= value < float("inf") for value in predicted)
     assert workload.query_latency_model(spark, awkward_dir, datetime(1900, 1, 1)).count() == 0
 
@@ -197,7 +198,7 @@ def test_forecast_is_about_as_good_as_the_weekday_mean_or_better(spark, any_dir)
     )
 
     def weekday_mean(level, day):
-        return np.mean([counts[level, past] for past in training if past.weekday() == day.weekday()])
+        return np.mean([counts[level, past] for past in training if (day - past).days % 7 == 0])
 
     error = sum((predicted - actual) ** 2 for *_, actual, predicted in rows)
     assert error <= 1.2 * sum((weekday_mean(*row[:2]) - row[2]) ** 2 for row in rows)

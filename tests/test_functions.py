@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,7 +76,7 @@ def test_time_arithmetic_ignores_the_session_zone(spark, moment):
 
 
 def test_checksums_tell_nulls_and_columns_apart(spark):
-    contents = [(None, None), ("", None), (None, ""), ("a", None), (None, "a"), ("a", "b"), ("ab", "")]
+    contents = list(product([None, "", "a", "b", "ab"], repeat=2))
     sums = tuples(frame(spark, "x string, y string", contents * 2).select(checksum("x", "y")))
     assert sums[: len(contents)] == sums[len(contents) :]
     assert len(set(sums)) == len(contents)

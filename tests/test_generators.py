@@ -31,7 +31,8 @@ def assert_distributed_like(drawn, population):
     assert set(drawn) <= set(population)
     for value in set(population):
         share = bisect_right(drawn, value) / len(drawn)
-        assert abs(share - bisect_right(population, value) / len(population)) <= 3 / sqrt(len(drawn))
+        expected = bisect_right(population, value) / len(population)
+        assert abs(share - expected) <= 3 / sqrt(len(drawn))
 
 
 def generated_like(spark, folder, name, table):

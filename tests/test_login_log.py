@@ -19,7 +19,7 @@ def day(number):
 
 def assert_in_key_order(log, table):
     keys = []
-    for file in log.store.current().files(table):
+    for file in log.store.current().parts(table):
         stored = pq.ParquetFile(file.path.removeprefix("file:")).read([table.layout.key])
         keys += stored[0].to_pylist()
     assert keys == sorted(keys)
@@ -78,14 +78,22 @@ def test_a_stopped_merge_changes_nothing_and_the_rerun_keeps_order(spark, awkwar
 def test_one_update_rewrites_few_files_and_an_older_one_cannot_undo_it(spark, tuned_log):
     before = tuned_log.store.current()
     tuned_log.merge(frame(spark, "login_feed", [(1, 100, -70, None, "new", day(9))]), None)
-    assert len(set(before.files(BASE)) - set(tuned_log.store.current().files(BASE))) == 1
-    assert set(before.files(COVERING)) & set(tuned_log.store.current().files(COVERING))
+    assert len(set(before.parts(BASE)) - set(tuned_log.store.current().parts(BASE))) == 1
+    assert set(before.parts(COVERING)) & set(tuned_log.store.current().parts(COVERING))
     tuned_log.merge(frame(spark, "login_feed", [(2, 100, 1, None, "old", day(8))]), None)
     row = tuned_log.key_range(99, 100).first()
     assert (row.employee_id, row.notes, row.modified_date) == (-70, "new", day(9))
     tuned_log.verify()
 
 
+def test_an_append_reaches_the_covering_copy(spark, awkward_dir, tuned_log):
+    feed = frame(spark, "login_feed", [(1, None, -70, day(9), "appended", day(9))])
+    tuned_log.append(feed, read_input(spark, awkward_dir, "employees"))
+    assert (day(9), "appended") in tuples(tuned_log.lookup(-70))
+    assert_in_key_order(tuned_log, COVERING)
+    tuned_log.verify()
+
+
 def test_verify_notices_a_damaged_copy(tuned_log):
     with tuned_log.store.change() as change:
         change.replace(COVERING, change.read(COVERING).replace("ann", "Ann"))

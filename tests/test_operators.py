@@ -131,7 +131,8 @@ def test_gaps_at_the_edges_of_words_and_of_the_number_range(spark):
         "high": [0, 2**63 - 3, 2**63 - 1],
         "single": [9],
     }
-    rows = frame(spark, "name string, id bigint", [(n, i) for n, ids in groups.items() for i in ids])
+    members = [(name, key) for name, ids in groups.items() for key in ids]
+    rows = frame(spark, "name string, id bigint", members)
     expected = []
     for name, ids in groups.items():
         ids = sorted(set(ids) - {None})

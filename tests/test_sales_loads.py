@@ -37,11 +37,11 @@ def test_a_batch_loads_wholly_once_and_may_be_retried_after_rejection(spark):
 def test_upserting_the_same_products_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = queries.product_dimension_upsert(spark, awkward_dir, str(tmp_path))
     dimension = ProductDimension(Store(spark, str(tmp_path)))
-    files = dimension.store.current().files(DIMENSION)
+    files = dimension.store.current().parts(DIMENSION)
     again = queries.product_dimension_upsert(spark, awkward_dir, str(tmp_path))
     assert bag(again.drop("outcome")) == bag(first.drop("outcome")) == bag(dimension.read())
     assert set(bag(again.select("outcome"))) == {("unchanged",)}
-    assert dimension.store.current().files(DIMENSION) == files
+    assert dimension.store.current().parts(DIMENSION) == files
     without_id = read_input(spark, awkward_dir, "warehouse_products").where("product_id IS NULL")
     assert bag(dimension.set_aside()) == bag(without_id)
 
@@ -50,13 +50,14 @@ def test_a_refresh_rewrites_only_touched_months_and_counts_each_line_once(spark)
     days = [date(2023, 11, 5), date(2023, 12, 5), None]
     summary = MonthlySummary(Store(spark))
     summary.rebuild(frame(spark, "star_sales", [(0, 7, 1, day, 1, Decimal(10)) for day in days]))
-    before = set(summary.store.current().files(SUMMARY))
-    landing = frame(spark, "sale_landing", [(1, 1, 7, 1, datetime(2023, 12, 31), 2, Decimal("0.005"))])
+    before = set(summary.store.current().parts(SUMMARY))
+    late_line = (1, 1, 7, 1, datetime(2023, 12, 31), 2, Decimal("0.005"))
+    landing = frame(spark, "sale_landing", [late_line])
     with stopped_before_publishing():
         summary.refresh(landing)
     summary.refresh(landing)
     summary.refresh(landing)
-    [replaced] = before - set(summary.store.current().files(SUMMARY))
+    [replaced] = before - set(summary.store.current().parts(SUMMARY))
     assert "month=2023-12-01" in replaced.path
     assert bag(summary.read()) == {
         (date(2023, 11, 1), 7, 1, 1, Decimal("10.00")): 1,

@@ -65,7 +65,7 @@ def test_a_rewrite_keeps_other_files_and_disjoint_ranges(spark, store):
     with store.change() as change:
         change.rewrite(SORTED, added, lambda stored: stored.union(added))
     after = store.current()
-    files = after.files(SORTED)
+    files = after.parts(SORTED)
     assert len(before.paths() & after.paths()) == 3
     assert all(left.high < right.low for left, right in zip(files, files[1:]))
     assert ids(after.read(SORTED)) == sorted([*range(0, 2_000, 2), 1, 1_997, 5_000])
@@ -85,12 +85,12 @@ def test_a_monthly_table_keeps_undated_rows_and_reads_one_month(spark, store):
 
 
 def test_small_appends_are_merged(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_SMALL_FILES", 4)
+    monkeypatch.setattr(store_module, "MAX_SMALL_PARTS", 2)
     for start in range(0, 12, 3):
         with store.change() as change:
             change.append(LEDGER, spark.range(start, start + 3, 1, 3))
     assert ids(store.read(LEDGER)) == list(range(12))
-    assert len(store.current().files(LEDGER)) <= 4 + 3
+    assert len(store.current().parts(LEDGER)) == 2
 
 
 def test_replaced_files_are_deleted_but_adopted_ones_never(spark, tmp_path):

@@ -33,7 +33,8 @@ class Inbox:
 
     def deliver(self, part: int) -> str:
         for name in ("trace_events", "login_feed"):
-            rows, feed = pq.read_table(f"{self.source}/{name}.parquet"), self.folder / f"{name}.parquet"
+            rows = pq.read_table(f"{self.source}/{name}.parquet")
+            feed = self.folder / f"{name}.parquet"
             feed.mkdir(exist_ok=True)
             file = feed / f"{len(list(feed.iterdir()))}.parquet"
             pq.write_table(rows[part :: self.PARTS], file)
@@ -108,8 +109,9 @@ def test_a_late_event_joins_spells_stored_under_other_days(spark):
 
 
 def test_alerts_need_baselines(spark, awkward_dir):
+    job = RegressionAlerts(Store(spark), CUTOVER)
     with pytest.raises(LookupError):
-        RegressionAlerts(Store(spark), CUTOVER).backfill(read_input(spark, awkward_dir, "trace_events"))
+        job.backfill(read_input(spark, awkward_dir, "trace_events"))
 
 
 def test_a_live_capture_stops_resumes_and_is_replaced(spark, inbox, tmp_path):
