@@ -72,9 +72,12 @@ def _add_argument(command: ArgumentParser, parameter: inspect.Parameter) -> None
 def _run_in_namespace(
     spark: SparkSession, function: Callable, namespace: str, root: str | None = None, **options
 ) -> None:
-    built = function(Namespace(spark, namespace, root), **options)
+    target = Namespace(spark, namespace, root)
+    built = function(target, **options)
     if built:
         print(f"{built.name} holds {built.read().count()} rows")
+        for name in target.table_names():
+            print(f"{name}: {target.table_folder(name)}")
 
 
 def _run_query(

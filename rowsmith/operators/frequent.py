@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.operators.slicing import few_tasks
 from rowsmith.sources.definitions import quote
 
 # A sketch of m counters is off by at most about 3.5 / m of the rows, so this many counters per
@@ -21,7 +22,7 @@ def hot_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     of fixed size per task, so no key is shuffled however many there are.
     """
     most, counters = ceil(2 / share), ceil(_COUNTERS_PER_SHARE / share)
-    sketch = rows.dropna(subset=[column]).agg(
+    sketch = few_tasks(rows.select(column).dropna()).agg(
         F.expr(f"approx_top_k({quote(column)}, {most}, {counters})").alias("top"),
         F.count("*").alias("rows"),
     )

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.operators.slicing import Cuts, fetch_keys, sample_cuts
+from rowsmith.operators.slicing import Cuts, fetch_keys, few_tasks, sample_cuts
 
 _SCOUTING_FACTOR = 4
 
@@ -44,7 +44,7 @@ def greatest_distinct(rows: DataFrame, by: str, tie_break: Column, wanted: int)
     crowd the scout so that it finds no floor, all rows are compared.
     """
     order = [F.desc(by), tie_break]
-    scouted = rows.orderBy(*order).limit(wanted * _SCOUTING_FACTOR).distinct()
+    scouted = few_tasks(rows).orderBy(*order).limit(wanted * _SCOUTING_FACTOR).distinct()
     floor = scouted.agg(F.when(F.count("*") >= wanted, F.min(by))).scalar()
     contenders = rows.where(F.col(by) >= F.coalesce(floor, F.col(by)))
     return contenders.distinct().orderBy(*order).limit(wanted)

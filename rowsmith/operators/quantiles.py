@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.operators.slicing import SLICE, Cuts, array_literal
+from rowsmith.operators.slicing import SLICE, Cuts, array_literal, few_tasks
 from rowsmith.operators.windows import GroupSum, RunningSum, split_window
 
 
@@ -32,7 +32,7 @@ def exact_percentiles(
 
 
 def equal_depth_histogram(
-    rows: DataFrame, value: str, steps: int, accuracy: int = 10_000
+    rows: DataFrame, value: str, steps: int, accuracy: int = 4_000
 ) -> DataFrame:
     """Cut a whole-number column's non-null values into `steps` ranges of about equal row count.
 
@@ -41,7 +41,7 @@ def equal_depth_histogram(
     """
     values = rows.select(value).dropna()
     shares = [step / steps for step in range(1, steps + 1)]
-    estimates, greatest = values.agg(
+    estimates, greatest = few_tasks(values).agg(
         F.percentile_approx(value, shares, accuracy), F.max(value)
     ).first()
     bounds = [*estimates[:-1], greatest] if estimates else []

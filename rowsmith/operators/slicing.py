@@ -21,6 +21,7 @@ SLICE = "_slice"
 
 MIN_TASKS = 4
 MAX_TASKS = 50_000
+MAX_SUMMARY_TASKS = 10_000
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 4_000_000
 SAMPLES_PER_SLICE = 200
@@ -35,6 +36,14 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return min(MAX_TASKS, max(MIN_TASKS, busy, ceil(rows / MAX_TASK_ROWS)))
 
 
+def few_tasks(rows: DataFrame) -> DataFrame:
+    """Prepare rows for a sketch or top-k, whose per-task summaries one task has to merge.
+
+    Capping the tasks bounds that merge however large the table grows.
+    """
+    return rows.coalesce(MAX_SUMMARY_TASKS)
+
+
 def array_literal(values: Sequence, element: DataType = LongType()) -> Column:
     """A constant array, sent to the JVM in one piece instead of one call per value."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), ArrayType(element))

@@ -91,7 +91,7 @@ def split_window(
         {name: measure.carry(F.col(name), slices) for name, measure in measures.items()}
     )
 
-    within = Window.partitionBy(SLICE, *keys).orderBy(*order)
+    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
     results = [
         measure.evaluate(F.col(name), within).alias(name) for name, measure in measures.items()
     ]

@@ -178,7 +178,8 @@ def _insert(change: Change, accepted: DataFrame, load_time: datetime) -> DataFra
 
 def _winning_updates(accepted: DataFrame, earlier: DataFrame) -> DataFrame:
     fresh = accepted.where(F.isnotnull("log_id")).groupBy("log_id").agg(winning_change())
-    applied = earlier.groupBy("log_id").agg(winning_change().alias("applied"))
+    rivals = earlier.where(F.col("changed_at") >= accepted.agg(F.min("changed_at")).scalar())
+    applied = rivals.groupBy("log_id").agg(winning_change().alias("applied"))
     return fresh.join(applied, "log_id", "left").select(
         "log_id", F.greatest("winner", "applied").alias("winner")
     )

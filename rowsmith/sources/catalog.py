@@ -153,6 +153,10 @@ class Namespace:
         listing = self.spark.sql(f"SHOW TABLES IN {quote(self.name)}").collect()
         return [entry.tableName for entry in listing if not entry.isTemporary]
 
+    def table_folder(self, name: str) -> str:
+        """Where a table's files lie."""
+        return unquote(self._details(name)["Location"])
+
     def create(self) -> None:
         """Create the namespace unless it exists."""
         self.spark.sql(
@@ -170,15 +174,17 @@ class Namespace:
             self.drop_table(name, keep_files)
         self.spark.sql(f"DROP NAMESPACE {quote(self.name)}")
 
-    def create_table(self, definition: TableDefinition) -> Table:
-        """Create an empty table with declared types and defaults."""
+    def create_table(self, definition: TableDefinition, folder: str | None = None) -> Table:
+        """Create a table with declared types and defaults.
+
+        It starts empty, unless it is given the `folder` of a table that a catalog has forgotten.
+        """
         self._require_free(definition.name)
         table = Table(self, definition)
         columns = ", ".join(column.ddl for column in definition.fields)
-        folder = self._new_folder(definition.name, create=True)
         self.spark.sql(
             f"CREATE TABLE {table.name} ({columns}) USING parquet LOCATION :folder",
-            {"folder": folder},
+            {"folder": folder or self._new_folder(definition.name, create=True)},
         )
         return table
 
@@ -194,9 +200,7 @@ class Namespace:
         """Drop a table if it exists. With `keep_files`, frames read from it stay readable."""
         if not self.has_table(name):
             return
-        table = quote(self.name, name)
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-        details = {entry.col_name: entry.data_type for entry in described}
+        table, details = quote(self.name, name), self._details(name)
         if details.get("Type") != "EXTERNAL":
             raise ForeignObjectError(f"{table} was not created by this library")
         self.spark.sql(f"DROP TABLE {table}")
@@ -221,6 +225,10 @@ class Namespace:
         finally:
             self.drop_table(name, keep_files=True)
 
+    def _details(self, name: str) -> dict[str, str]:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quote(self.name, name)}").collect()
+        return {entry.col_name: entry.data_type for entry in described}
+
     def _require_free(self, name: str) -> None:
         if self.has_table(name):
             raise TableExistsError(f"{quote(self.name, name)} already exists")

@@ -1,20 +1,21 @@
 """Folders on the cluster's shared storage, reached through Hadoop's file system interface.
 
-This is the only module that deletes files, and it deletes only inside folders that `new_folder`
-handed out in this process.
+This is the only module that deletes files, and it deletes only what it made in this process.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Container
 from contextlib import closing
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_own_folders: set[str] = set()
+_own_paths: set[str] = set()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -49,17 +50,22 @@ def new_folder(
     if until_exit:
         system.deleteOnExit(location)
     folder = location.toString()
-    _own_folders.add(folder)
+    _own_paths.add(folder)
     return folder
 
 
+def enclosing(path: str, candidates: Container[str]) -> str | None:
+    """The outermost of the candidate paths that is `path` or contains it."""
+    prefixes = accumulate(path.split("/"), lambda parent, name: f"{parent}/{name}")
+    return next((prefix for prefix in prefixes if prefix in candidates), None)
+
+
 def discard(spark: SparkSession, path: str) -> None:
-    """Delete a folder made by this process, or a file inside one. Leave anything else alone."""
+    """Delete what this process made, or something inside it. Leave anything else alone."""
     system, location = _resolve(spark, path)
-    steps = location.toString().split("/")
-    if any("/".join(steps[: depth + 1]) in _own_folders for depth in range(len(steps))):
+    if enclosing(location.toString(), _own_paths):
         system.delete(location, True)
-        _own_folders.discard("/".join(steps))
+        _own_paths.discard(location.toString())
 
 
 def latest_number(spark: SparkSession, folder: str) -> int:
@@ -76,21 +82,23 @@ def latest_record(spark: SparkSession, folder: str) -> tuple[int, dict]:
     number = latest_number(spark, folder)
     if not number:
         return 0, {}
-    system, location = _resolve(spark, _record_path(folder, number))
+    system, location = _resolve(spark, record_path(folder, number))
     with closing(system.open(location)) as stream:
         return number, json.loads(bytes(stream.readAllBytes()))
 
 
 def publish_record(spark: SparkSession, folder: str, number: int, record: dict) -> None:
     """Write a small JSON file that appears whole or not at all. Fail if its number is taken."""
-    system, location = _resolve(spark, _record_path(folder, number))
+    system, location = _resolve(spark, record_path(folder, number))
     draft = location.suffix(f".{uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
         stream.write(json.dumps(record).encode())
     if system.exists(location) or not system.rename(draft, location):
         system.delete(draft, False)
         raise FileExistsError(location.toString())
+    _own_paths.add(location.toString())
 
 
-def _record_path(folder: str, number: int) -> str:
+def record_path(folder: str, number: int) -> str:
+    """Where a record lies. The names sort like the numbers."""
     return f"{folder}/{number:012d}.json"

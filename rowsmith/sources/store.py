@@ -185,7 +185,7 @@ class Store:
     """The tables under one folder on shared storage, or in scratch space if no `path` is given.
 
     Replaced files stay for `retention`, so that running readers can finish. After that a later
-    change deletes those that this process wrote.
+    change deletes those that were written through this object.
     """
 
     def __init__(
@@ -195,6 +195,7 @@ class Store:
         self.path = path or scratch_folder(spark, "store")
         self.retention = retention
         self._versions = f"{self.path}/versions"
+        self._written: set[str] = set()
         self._retired: deque[tuple[float, set[str]]] = deque()
 
     def current(self) -> Version:
@@ -225,10 +226,18 @@ class Store:
             raise
         if change.tables != base.tables:
             folders.publish_record(self.spark, self._versions, change.number, change.tables)
-            self._retire(base.paths() - change.paths())
-
-    def _retire(self, paths: set[str]) -> None:
-        self._retired.append((monotonic() + self.retention.total_seconds(), paths))
+            self._retire(base, change)
+
+    def _retire(self, base: Version, change: Change) -> None:
+        """Note what `change` has made obsolete, and delete what has been so for long enough."""
+        self._written.update(change.written_folders)
+        replaced = base.paths() - change.paths()
+        obsolete = {path for path in replaced if folders.enclosing(path, self._written)}
+        in_use = {folders.enclosing(path, self._written) for path in change.paths()}
+        obsolete |= self._written - in_use
+        obsolete.add(folders.record_path(self._versions, base.number))
+        self._written &= in_use
+        self._retired.append((monotonic() + self.retention.total_seconds(), obsolete))
         while self._retired and self._retired[0][0] <= monotonic():
             for path in self._retired.popleft()[1]:
                 folders.discard(self.spark, path)

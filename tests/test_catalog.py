@@ -63,6 +63,16 @@ def test_identity_continues_in_a_new_session(spark, namespace, seed, step):
     assert set(tuples(table.read())) == {(seed + n * step, text) for n, text in enumerate("aaabb")}
 
 
+def test_identity_continues_after_the_catalog_has_forgotten_the_table(namespace):
+    definition = TableDefinition("keyed", NOTES.fields, ("id",), Identity("id"))
+    namespace.create_table(definition).insert_values([("a",)], ["text"])
+    folder = namespace.table_folder("keyed")
+    namespace.drop_table("keyed", keep_files=True)
+    table = namespace.create_table(definition, folder)
+    table.insert_values([("b",)], ["text"])
+    assert sorted(tuples(table.read())) == [(1, "a"), (2, "b")]
+
+
 def test_customers_and_then_employees_share_one_key_sequence(spark, any_dir):
     people = sorted(tuples(identity_column(spark, any_dir)), key=lambda row: row[2])
     assert [row[2] for row in people] == list(range(1, len(people) + 1))

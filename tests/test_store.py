@@ -103,6 +103,17 @@ def test_replaced_files_are_deleted_but_adopted_ones_never(spark, tmp_path):
             change.replace(LEDGER, spark.range(size), tasks=1)
     assert spark.read.parquet(str(tmp_path / "theirs")).count() == 4
     assert len(list(tmp_path.glob("ledger-*/*.parquet"))) == 1
+    assert [len(list(tmp_path.glob(kept))) for kept in ("ledger-*", "versions/*.json")] == [1, 1]
+
+
+def test_files_adopted_from_scratch_space_are_not_deleted_either(spark):
+    [file] = snapshot(spark.range(0, 4, 1, 1)).inputFiles()
+    store = Store(spark, retention=timedelta(0))
+    with store.change() as change:
+        change.adopt(LEDGER, file)
+    with store.change() as change:
+        change.drop(LEDGER)
+    assert spark.read.parquet(file).count() == 4
 
 
 def test_snapshots_lie_in_the_shared_folder_and_hold_still(spark):
