@@ -7,13 +7,14 @@ line of its docstring becomes the help text.
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser
+from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowsmith.functions.times import load_clock
 from rowsmith.plans.logins.build import build_login_database, drop_login_database
 from rowsmith.plans.sales.build import build_star_schema, drop_star_schema
 from rowsmith.plans.warehouse.build import build_warehouse, drop_warehouse
@@ -56,17 +57,21 @@ def build_parser() -> ArgumentParser:
 
 
 def _add_argument(command: ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, help="the folder that holds the input tables")
-        return
+    flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     value_type = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=datetime.fromisoformat if value_type is datetime else value_type,
-        nargs="+" if get_origin(parameter.annotation) is Sequence else None,
-        default=parameter.default,
-        help="default: %(default)s",
-    )
+    if default is parameter.empty:
+        command.add_argument(parameter.name, help="the folder that holds the input tables")
+    elif value_type is bool:
+        command.add_argument(flag, action=BooleanOptionalAction, default=default)
+    else:
+        command.add_argument(
+            flag,
+            type=datetime.fromisoformat if value_type is datetime else value_type,
+            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+            # A load that somebody starts by hand or on a schedule is happening now.
+            default=load_clock() if parameter.name == "load_time" else default,
+            help="default: %(default)s",
+        )
 
 
 def _run_in_namespace(

@@ -1,140 +1,145 @@
-"""Walking parent links of any depth by doubling the length of each jump.
+"""Walking parent links of any depth in strides that grow fourfold from level to level.
 
-Level k lists every node that has an ancestor 2**k links up, with that ancestor. Joining a level
-to itself gives the next, so a chain of depth d takes about log2(d) joins, over tables that shrink
-as shallow nodes drop out. Each level is a snapshot, which cuts lineage and survives lost
-executors. An ancestor with very many descendants skews a join between snapshots, which adaptive
-execution splits.
+Level k lists every node that has an ancestor a stride of 4**k links up, with its ancestors at one
+to four such strides. The fourth is the next level's first, so a chain of depth d needs about
+log4(d) levels, which shrink as shallow nodes drop out. Each level is a snapshot, which cuts
+lineage and survives lost executors. An ancestor with very many descendants skews a join with a
+snapshot, which adaptive execution splits.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.sources.scratch import counted_snapshot, snapshot
 
-# Deep levels are tiny, and are kept from being written as thousands of almost empty files.
-_MIN_ROWS_PER_FILE = 50_000
+STRIDES = 4
 
 
 @dataclass(frozen=True)
 class Ancestry:
-    """The jump levels of a set of nodes.
+    """The levels of a set of nodes.
 
-    A row of `levels[k]` holds a `node`, its `weight`, its `ancestor` and whether that ancestor
-    `is_origin`, that is, names no parent. A null ancestor marks a node that could make the
-    previous level's jump but not this one's. The nodes that still jump in the last level will
-    never stop, since they lie on a loop or lead into one.
+    A stop is a struct of an `ancestor` and whether that ancestor `is_origin`, that is, names no
+    parent. `links` has every `node` with its `parent`, its `weight` and the `stop` at its parent,
+    which is null if there is no such node. A level has `node`, `weight` and the array `stops`.
     """
 
+    links: DataFrame
     levels: list[DataFrame]
 
     @classmethod
     def of(cls, nodes: DataFrame) -> Ancestry:
         """Build the levels from rows of (`node`, `parent`, `weight`), one per node."""
         stored = snapshot(nodes)
-        starts = stored.select("node", "weight", F.col("parent").alias("via"))
-        hops = stored.select(
-            F.col("node").alias("via"),
-            F.col("node").alias("ancestor"),
-            F.isnull("parent").alias("is_origin"),
-        )
-        linked = starts.where("via IS NOT NULL").join(hops, "via", "left").drop("via")
-        level, count = counted_snapshot(linked, "ancestor IS NOT NULL")
-        origins = starts.where("via IS NULL").drop("via").withColumn("is_origin", F.lit(True))
-        levels = [level.unionByName(origins, allowMissingColumns=True)]
-        previous_count = None
-        # If no node drops out of a level, none ever will: a finite chain would have one at
-        # exactly the depth reached so far.
-        while count not in (0, previous_count):
-            starts = _jumps(level).select("node", "weight", F.col("ancestor").alias("via"))
-            doubled = starts.join(_hops(level), "via", "left").drop("via")
-            previous_count = count
-            tasks = ceil(count / _MIN_ROWS_PER_FILE)
-            level, count = counted_snapshot(doubled.coalesce(tasks), "ancestor IS NOT NULL")
+        itself = F.struct(F.col("node").alias("ancestor"), F.isnull("parent").alias("is_origin"))
+        stops = stored.select("node", itself.alias("stop"))
+        links = snapshot(_look_up(stored, F.col("parent"), stops, "stop"))
+        jumps, levels = links.where("stop IS NOT NULL"), []
+        while True:
+            level, almost = counted_snapshot(_level(jumps), f"size(stops) = {STRIDES - 1}")
             levels.append(level)
-        return cls(levels)
+            # A chain that goes beyond this level and still ends has a node just one stride short.
+            if almost == 0:
+                return cls(links, levels)
+            jumps = level.where(_goes_further()).withColumn("stop", _last_stop())
 
     def endless(self) -> DataFrame:
-        """Every `node` whose chain of parents never ends."""
-        return _jumps(self.levels[-1]).select("node")
+        """Every `node` whose chain of parents never ends, as it is on a loop or leads into one."""
+        return self.levels[-1].where(_goes_further()).select("node")
 
     def roots(self) -> DataFrame:
         """For each `node` whose chain ends: its `root`, its `depth`, and if the root `is_origin`.
 
-        A node sets out at the longest jump it can make, and then takes each shorter one that is
-        open from where it stands.
+        A node sets out in the highest level that lists it. There and in each lower level it goes
+        to the last stop that is open from where it stands.
         """
-
-        def standing(level: DataFrame) -> DataFrame:
-            return level.where("ancestor IS NULL").select(
-                "node",
-                F.col("node").alias("via"),
-                F.lit(0).cast("bigint").alias("depth"),
-                F.coalesce("is_origin", F.lit(False)).alias("is_origin"),
+        walkers = None
+        for power, level in reversed(list(enumerate(self.levels))):
+            distance = F.size("stops").cast("bigint") * STRIDES**power
+            moves = level.where(~_goes_further()).select(
+                "node", _last_stop().alias("stop"), distance.alias("depth")
             )
-
-        walkers = standing(self.levels[-1])
-        for power, level in reversed(list(enumerate(self.levels[:-1]))):
-            hops = _hops(level).withColumnRenamed("is_origin", "lands_on_origin")
-            moved = walkers.join(hops, "via", "left").select(
-                "node",
-                F.coalesce("ancestor", "via").alias("via"),
-                (F.col("depth") + F.nvl2("ancestor", F.lit(1 << power), F.lit(0))).alias("depth"),
-                F.coalesce("lands_on_origin", "is_origin").alias("is_origin"),
-            )
-            walkers = moved.union(standing(level))
-        return walkers.withColumnRenamed("via", "root")
+            walkers = moves if walkers is None else _advance(walkers, moves).union(moves)
+        at_root = self.links.where("stop IS NULL").select(
+            "node", F.col("node").alias("root"), F.lit(0).alias("depth"), F.isnull("parent")
+        )
+        arrived = walkers.select("node", "stop.ancestor", "depth", "stop.is_origin")
+        return arrived.withColumnRenamed("ancestor", "root").union(at_root)
 
     def subtree_totals(self) -> DataFrame:
         """For each `node` whose chain ends: its `descendants`, and its `total` weight with theirs.
 
-        At each level, every node sends its own weight and all it has received up one jump. Each
-        distance is one sum of different powers of two, so a weight reaches each ancestor once.
-        What is sent is summed before the shuffle, so a hot ancestor is no hot key.
+        At each level, every node sends its own weight and all it has received up by one, two and
+        three strides. A distance has exactly one spelling in base four, so a weight reaches each
+        ancestor once. What is sent is summed before the shuffle, so a hot ancestor is no hot key.
         """
         # Weights circle on loops, so the sums get more room than the result needs.
-        received = self.levels[0].limit(0).select(
+        received = self.links.limit(0).select(
             "node",
             F.lit(0).cast("bigint").alias("descendants"),
             F.lit(0).cast("decimal(38,0)").alias("below"),
         )
-        node, descendants, below = F.col("node"), F.col("descendants"), F.col("below")
-        total = F.zeroifnull(below) + F.zeroifnull("weight")
-        kept = F.struct(node, descendants, below)
-        sent = F.struct(
-            F.col("ancestor").alias("node"),
-            (F.zeroifnull(descendants) + 1).alias("descendants"),
-            total.alias("below"),
-        )
-        for level in reversed(self.levels[:-1]):
+        descendants, below = F.zeroifnull("descendants"), F.zeroifnull("below")
+        total = below + F.zeroifnull("weight")
+        keeper = F.when(descendants > 0, F.col("node"))
+        recipients = F.array(keeper, *(F.get("stops.ancestor", i) for i in range(STRIDES - 1)))
+        is_kept = F.col("strides") == 0
+        for level in reversed(self.levels):
             received = (
-                _jumps(level)
-                .join(received, "node", "full")
-                .select(F.inline(F.array(kept, sent)))
-                .where(node.isNotNull() & descendants.isNotNull())
-                .groupBy("node")
-                .agg(F.sum(descendants).alias("descendants"), F.sum(below).alias("below"))
+                level.join(received, "node", "full")
+                .select("*", F.posexplode(recipients).alias("strides", "recipient"))
+                .where(F.isnotnull("recipient"))
+                .groupBy(F.col("recipient").alias("node"))
+                .agg(
+                    F.sum(descendants + (~is_kept).cast("int")).alias("descendants"),
+                    F.sum(F.when(is_kept, below).otherwise(total)).alias("below"),
+                )
             )
         return (
-            self.levels[0]
-            .join(self.endless(), "node", "anti")
+            self.links.join(self.endless(), "node", "anti")
             .join(received, "node", "left")
-            .select(
-                "node",
-                F.zeroifnull(descendants).alias("descendants"),
-                total.cast("bigint").alias("total"),
-            )
+            .select("node", descendants.alias("descendants"), total.cast("bigint").alias("total"))
         )
 
 
-def _jumps(level: DataFrame) -> DataFrame:
-    return level.where("ancestor IS NOT NULL")
+def _goes_further() -> Column:
+    return F.size("stops") == STRIDES
+
+
+def _last_stop() -> Column:
+    return F.element_at("stops", -1)
 
 
-def _hops(level: DataFrame) -> DataFrame:
-    return _jumps(level).select(F.col("node").alias("via"), "ancestor", "is_origin")
+def _look_up(rows: DataFrame, at: Column, jumps: DataFrame, name: str) -> DataFrame:
+    """Add the stop that `jumps` lists for the node `at`.
+
+    Rows with nothing to look up join on their own node, so that they do not pile up under null.
+    """
+    found = jumps.select(F.col("node").alias("_via"), F.col("stop").alias(name))
+    joined = rows.withColumn("_via", F.coalesce(at, "node")).join(found, "_via", "left")
+    return joined.select(*rows.columns, F.when(at.isNotNull(), F.col(name)).alias(name))
+
+
+def _level(jumps: DataFrame) -> DataFrame:
+    names = [f"stop{count}" for count in range(1, STRIDES + 1)]
+    walked = jumps.select("node", "weight", F.col("stop").alias(names[0]))
+    for previous, name in zip(names, names[1:]):
+        walked = _look_up(walked, F.col(f"{previous}.ancestor"), jumps, name)
+    return walked.select("node", "weight", F.array_compact(F.array(*names)).alias("stops"))
+
+
+def _advance(walkers: DataFrame, moves: DataFrame) -> DataFrame:
+    onward = moves.toDF("_via", "next_stop", "further")
+    return (
+        walkers.withColumn("_via", F.col("stop.ancestor"))
+        .join(onward, "_via", "left")
+        .select(
+            "node",
+            F.coalesce("next_stop", "stop").alias("stop"),
+            (F.col("depth") + F.zeroifnull("further")).alias("depth"),
+        )
+    )

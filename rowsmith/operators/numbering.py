@@ -31,7 +31,7 @@ def _number(part: Column, sizes: Sequence[int], place: Column) -> Column:
 def number_in_order(
     rows: DataFrame, order: Sequence[str], name: str = NUMBER, count: int | None = None
 ) -> DataFrame:
-    """Number rows from 1 by ascending `order`, nulls first, with ties falling in any order.
+    """Number rows from 1 by ascending `order`, nulls first, which should end in a unique column.
 
     The rows are shuffled once. Their keys are read twice before that, so `rows` must hold the
     same rows each time it is evaluated, as stored tables and snapshots do. A known or estimated

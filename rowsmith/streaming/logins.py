@@ -14,7 +14,7 @@ from rowsmith.plans.logins.feed import (
     winning_change,
 )
 from rowsmith.sources.inputs import SCHEMAS
-from rowsmith.sources.layouts import Clustered, Daily, Unsorted
+from rowsmith.sources.layouts import Clustered, Monthly, Unsorted
 from rowsmith.sources.scratch import temporary_snapshot
 from rowsmith.sources.store import Change, Store, StoredTable
 from rowsmith.streaming.jobs import StreamJob
@@ -36,7 +36,7 @@ SEEN_LOGINS = StoredTable(
 LOGIN_RATES = StoredTable(
     "login_rates",
     "window_start timestamp_ntz, permission_level int, logins bigint",
-    Daily("window_start"),
+    Monthly("window_start"),
 )
 
 

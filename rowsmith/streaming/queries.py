@@ -23,10 +23,14 @@ def stream_event_capture(
     database: str = DATABASE_NAME,
     store: str | None = None,
     every: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
-    """One database's finished user calls, captured from the event stream into a table."""
+    """One database's finished user calls, captured from the event stream into a table.
+
+    With `replace`, a capture of that database in `store` is given up and started afresh.
+    """
     session = capture.EventCapture(spark, store or scratch_folder(spark, "captures"), database)
-    if not session.exists():
+    if replace or not session.exists():
         session.create(database)
     session.start(stream_input(spark, sf_dir, "trace_events"), every).awaitTermination()
     return session.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -108,3 +109,10 @@ def stopped_before_publishing(seen_as: type[Exception] = InterruptedError) -> It
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, which is the final one if the frame has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No join compares all pairs, no row goes through Python, and no window spans a table."""
+    plan = plan_of(rows)
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^, ]+ (ASC|DESC))", plan)

@@ -107,6 +107,20 @@ def test_reloading_the_log_rebuilds_its_copy(spark, tuned_log):
     assert tuples(tuned_log.covering_copy()) == [(50, day(1), "only")]
 
 
+def test_the_covering_copy_scans_less_than_the_base_table(spark, sample_dir):
+    base, covering = queries.layout_scan_savings(spark, sample_dir).collect()
+    assert (base.access_path, covering.access_path, base.lookups) == ("base", "covering", 1_000)
+    assert base.rows_per_lookup > 29_000 and covering.rows_per_lookup < 10_000
+    assert covering.files_per_lookup < 1.01
+    assert covering.bytes_per_lookup < base.bytes_per_lookup / 4
+    assert 0 < covering.stored_bytes < base.stored_bytes and covering.write_seconds > 0
+
+
+def test_an_empty_log_has_no_savings(spark, empty_dir):
+    paths = queries.layout_scan_savings(spark, empty_dir)
+    assert tuples(paths.select("stored_files", "break_even_lookups")) == [(0, None)] * 2
+
+
 def test_a_rerun_appends_no_login_twice(spark, awkward_dir, tmp_path):
     first, again = (
         bag(queries.login_log_checked_append(spark, awkward_dir, store=str(tmp_path))) for _ in "12"

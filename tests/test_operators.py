@@ -163,6 +163,8 @@ def chain(nodes):
     [
         {1: None, 2: 77},
         {1: 1, 2: 3, 3: 2},
+        {0: None} | chain(range(4)),
+        {0: None} | chain(range(150)),
         {0: None} | chain(range(17)) | {20: 8, 21: 8, 22: 21},
         chain([999, *range(12)]) | chain([30, 31, 32, 30]) | chain([31, *range(40, 60)]),
     ],

@@ -3,7 +3,7 @@
 import pytest
 
 from rowsmith.registry import named_queries, plain_sql
-from tests.helpers import assert_same_result, run_sql
+from tests.helpers import assert_same_result, assert_scalable_plan, run_sql
 
 QUERIES = named_queries()
 STATEMENTS = plain_sql()
@@ -11,4 +11,6 @@ STATEMENTS = plain_sql()
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, any_dir, name):
-    assert_same_result(QUERIES[name](spark, any_dir), run_sql(any_dir, STATEMENTS[name]))
+    result = QUERIES[name](spark, any_dir)
+    assert_same_result(result, run_sql(any_dir, STATEMENTS[name]))
+    assert_scalable_plan(result)
