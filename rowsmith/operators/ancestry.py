@@ -40,7 +40,7 @@ class Ancestry:
         links = snapshot(_look_up(stored, F.col("parent"), stops, "stop"))
         jumps, levels = links.where("stop IS NOT NULL"), []
         while True:
-            level, almost = counted_snapshot(_level(jumps), f"size(stops) = {STRIDES - 1}")
+            level, almost = counted_snapshot(_level(jumps), F.size("stops") == STRIDES - 1)
             levels.append(level)
             # A chain that goes beyond this level and still ends has a node just one stride short.
             if almost == 0:

@@ -13,7 +13,7 @@ COPIES_PER_CHUNK = 100_000
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether both hold the same rows equally often, judged without shuffling them.
+    """Whether both hold the same rows equally often, found without shuffling them.
 
     The row counts and the sums of the rows' hashes are compared, so a difference goes unnoticed
     with a chance of about one in 2**56. `bag_difference` lists what differs.

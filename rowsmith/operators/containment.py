@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.operators.joins import join_aggregate, join_many_to_many
-from rowsmith.sources.scratch import counted_snapshot, snapshot
+from rowsmith.operators.slicing import task_count
+from rowsmith.sources.scratch import snapshot
 
 MAX_NARROW_MEMBERS = 10
 
@@ -16,31 +17,45 @@ MAX_NARROW_MEMBERS = 10
 _COMMON_MEMBER = 2**32
 
 
+def is_subset(inner: Column, outer: Column) -> Column:
+    """Whether every element of one array is in another."""
+    return F.size(F.array_except(inner, outer)) == 0
+
+
 def containing_pairs(
     sets: DataFrame, group: Sequence[str], max_narrow: int = MAX_NARROW_MEMBERS
 ) -> DataFrame:
     """Pair each set with every set of its group that contains it, itself included.
 
-    `sets` has one row per group and `members`, a sorted array of different integers. The result
-    has the group columns, and both sets' other columns as the structs `inner` and `outer`.
+    `sets` is read several times, and has one row per group and `members`, a sorted array of
+    different integers. The result has the group columns, and both sets' other columns as the
+    structs `inner` and `outer`.
 
     A narrow set lists its subsets, which are then looked up by an equi-join. A set with more than
     `max_narrow` members has too many subsets for that and is found through an index on its
     members instead. Both ways are exact.
     """
-    is_wide = f"size(members) > {max_narrow}"
-    sets, wide_count = counted_snapshot(sets, is_wide)
+    is_wide = F.size("members") > max_narrow
+    wide, subsets = sets.agg(F.count_if(is_wide), F.sum(F.when(~is_wide, _subset_count()))).first()
     details = F.struct(*(name for name in sets.columns if name not in group))
     inner = sets.select(*group, "members", details.alias("inner"))
     outer = sets.select(*group, "members", details.alias("outer"))
-    pairs = _by_listing_subsets(inner, outer.where(f"NOT {is_wide}"), group)
-    if wide_count:
-        pairs = pairs.union(_by_rarest_member(inner, outer.where(is_wide), group))
-    return pairs
+    narrow = outer.where(~is_wide).repartition(task_count(sets.sparkSession, subsets or 0))
+    pairs = _by_listing_subsets(inner, narrow, group)
+    return pairs.union(_by_rarest_member(inner, outer.where(is_wide), group)) if wide else pairs
+
+
+def _subset_count() -> Column:
+    return F.expr("shiftleft(1, size(members))")
+
+
+def _signature(members: str) -> Column:
+    """64 bits that a set shares with every set containing it, for rejecting the others cheaply."""
+    return F.expr(f"aggregate({members}, 0L, (bits, member) -> bits | shiftleft(1L, member & 63))")
 
 
 def _by_listing_subsets(inner: DataFrame, outer: DataFrame, group: Sequence[str]) -> DataFrame:
-    masks = F.expr("sequence(0, shiftleft(1, size(members)) - 1)")
+    masks = F.sequence(F.lit(0), _subset_count() - 1)
     chosen = F.filter("members", lambda _, place: F.getbit("mask", place) == 1)
     subsets = outer.withColumn("mask", F.explode(masks)).withColumn("members", chosen)
     # The listed subsets are far larger than the planner expects, so it must not broadcast them.
@@ -52,15 +67,18 @@ def _by_rarest_member(inner: DataFrame, outer: DataFrame, group: Sequence[str])
     """Compare each set only with the outer sets that have the member which fewest of them have."""
     member = F.explode(F.concat("members", F.array(F.lit(_COMMON_MEMBER)))).alias("member")
     entry = [*group, "member"]
-    index = outer.select(*group, "outer", member)
+    signed = outer.withColumn("has", _signature("members"))
+    index = snapshot(signed.select(*group, "outer", "has", member))
     frequency = index.groupBy(*entry).count()
     probes = (
         join_aggregate(inner.select(*group, "inner", member), frequency, entry, "left")
         .groupBy(*group, "inner")
         .agg(F.min_by("member", F.struct(F.zeroifnull("count"), "member")).alias("member"))
+        .withColumn("needs", _signature("inner.members"))
     )
+    is_contained = is_subset(F.col("inner.members"), F.col("outer.members"))
     return (
         join_many_to_many(snapshot(probes), index, entry)
-        .where(F.size(F.array_except("inner.members", "outer.members")) == 0)
+        .where(F.expr("needs & has = needs") & is_contained)
         .select(*group, "inner", "outer")
     )

@@ -51,7 +51,7 @@ def join_many_to_many(
 ) -> DataFrame:
     """An inner equi-join for keys that may repeat on both sides.
 
-    Adaptive execution judges skew by input size, so it misses a key with modest input and huge
+    Adaptive execution measures skew by input size, so it misses a key with modest input and huge
     output. Such a key's rows are dealt into bands on either side, and each pair of bands is
     joined on its own. Rows are dealt by position, so both sides must be read from files.
     """

@@ -105,7 +105,11 @@ def checked_rows(
     }
     found = _offenders(given, conversions) + _offenders(rows, _value_rules(table))
     if table.primary_key:
-        repeats = surplus_keys(rows.union(stored).select(*table.primary_key))
+        # The batch's key range reaches the scan, which skips stored data that cannot conflict.
+        leading = table.primary_key[0]
+        low, high = (rows.agg(end(leading)).scalar() for end in (F.min, F.max))
+        rivals = stored.where(F.col(leading).between(low, high))
+        repeats = surplus_keys(rows.union(rivals).select(*table.primary_key))
         found.append(repeats.select(F.lit("primary key is not unique"), "surplus"))
     for key, allowed in parent_keys.items():
         missing = orphans(rows.groupBy(key).count(), allowed.toDF(key), key)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.operators.containment import containing_pairs
+from rowsmith.operators.containment import containing_pairs, is_subset
 from rowsmith.operators.joins import join_aggregate
 from rowsmith.plans.advice.listing import EXTRA_USAGE, KEY_USAGES, entries_used_as
 from rowsmith.sources.scratch import counted_snapshot, snapshot
@@ -36,7 +36,7 @@ def widest_cover(advice: DataFrame) -> DataFrame:
         .where(F.isnotnull("table_name") & (F.size(F.concat(*keys)) > 0))
         .select("index_handle", *group, "members")
     )
-    sets = shapes.groupBy(*group, "members").agg(F.min("index_handle").alias("handle"))
+    sets = snapshot(shapes.groupBy(*group, "members").agg(F.min("index_handle").alias("handle")))
     widest = F.min_by("outer.handle", F.struct(-F.size("outer.members"), "outer.handle"))
     covers = (
         containing_pairs(sets, group)
@@ -59,44 +59,45 @@ def greedy_picks(advice: DataFrame, groups: DataFrame, per_table: int) -> DataFr
     if per_table < 1:
         raise ValueError("per_table must be at least 1")
     seeks = groups.where("user_seeks > 0").groupBy("index_handle").sum("user_seeks")
-    sets = (
+    sets = snapshot(
         advice.withColumn("members", _column_set(F.col("advised_columns")))
         .where(F.isnotnull("table_name") & (F.size("members") > 0))
         .join(seeks.toDF("index_handle", "seeks"), "index_handle", "left")
         .groupBy(*TABLE, "members")
         .agg(F.min("index_handle").alias("handle"), F.sum("seeks").alias("seeks"))
     )
-    pairs = snapshot(containing_pairs(sets, TABLE).where(F.col("inner.seeks") > 0))
-    unserved = pairs.withColumn("picked", F.array().cast("array<array<int>>"))
-    picks = []
-    for _ in range(per_table):
-        latest, count = counted_snapshot(_next_picks(unserved))
-        picks.append(latest)
+    serves = snapshot(
+        containing_pairs(sets, TABLE)
+        .where(F.col("inner.seeks") > 0)
+        .select(F.col("outer.handle").alias("handle"), F.col("inner.handle").alias("served"))
+    )
+    picks, count = counted_snapshot(_best_picks(sets, serves, pick_no=1))
+    for pick_no in range(2, per_table + 1):
         if count == 0:
             break
-        unserved = pairs.join(latest.select(*TABLE, "picked"), TABLE).where(~_is_served())
-    return reduce(DataFrame.union, picks).select(
-        *TABLE, F.size("picked").alias("pick_no"), "index_handle", "gained_seeks"
-    )
+        latest, count = counted_snapshot(_best_picks(_unserved(sets, picks), serves, pick_no))
+        picks = picks.union(latest)
+    return picks.drop("members")
 
 
-def _next_picks(unserved: DataFrame) -> DataFrame:
-    """Each table's best candidate, with its columns added to the table's `picked` column sets."""
-    gains = unserved.groupBy(*TABLE, "picked", "outer.handle", "outer.members").agg(
-        F.sum("inner.seeks").alias("gain")
-    )
+def _best_picks(unserved: DataFrame, serves: DataFrame, pick_no: int) -> DataFrame:
+    waiting = unserved.select(F.col("handle").alias("served"), "seeks")
+    gains = serves.join(waiting, "served").groupBy("handle").agg(F.sum("seeks").alias("gain"))
     best = F.min(F.struct(-F.col("gain"), "handle", "gain", "members"))
     return (
-        gains.groupBy(*TABLE, "picked")
-        .agg(best.alias("best"))
-        .select(
-            *TABLE,
-            F.array_append("picked", F.col("best.members")).alias("picked"),
-            F.col("best.handle").alias("index_handle"),
-            F.col("best.gain").alias("gained_seeks"),
+        unserved.join(gains, "handle")
+        .groupBy(*TABLE)
+        .agg(
+            F.lit(pick_no).alias("pick_no"),
+            best["handle"].alias("index_handle"),
+            best["gain"].alias("gained_seeks"),
+            best["members"].alias("members"),
         )
     )
 
 
-def _is_served() -> Column:
-    return F.exists("picked", lambda pick: F.size(F.array_except("inner.members", pick)) == 0)
+def _unserved(sets: DataFrame, picks: DataFrame) -> DataFrame:
+    picked = picks.select(F.struct(*TABLE, "members").alias("pick"))
+    same_table = [F.col(name) == F.col(f"pick.{name}") for name in TABLE]
+    is_served = is_subset(F.col("members"), F.col("pick.members"))
+    return sets.join(picked, [*same_table, is_served], "anti")

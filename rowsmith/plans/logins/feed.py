@@ -13,10 +13,10 @@ from rowsmith.plans.logins.tables import LOGIN_CONTENT, MAX_NOTES_LENGTH
 from rowsmith.sources.inputs import SCHEMAS
 
 ACCEPTED = "accepted"
-JUDGED_SCHEMA = f"{SCHEMAS['login_feed']}, verdict string"
+VETTED_SCHEMA = f"{SCHEMAS['login_feed']}, verdict string"
 
 
-def judge_changes(
+def vet_changes(
     changes: DataFrame,
     log: DataFrame,
     employees: DataFrame | None,
@@ -38,7 +38,7 @@ def judge_changes(
 
 
 def is_accepted() -> Column:
-    """Whether a judged change broke no rule."""
+    """Whether a vetted change broke no rule."""
     return F.col("verdict") == ACCEPTED
 
 

@@ -90,6 +90,11 @@ def point_lookup(spark: SparkSession, sf_dir: str, employee_id: int = LOOKUP_EMP
     return reports.logins_of_employee(read_input(spark, sf_dir, "employee_log"), employee_id)
 
 
+def bulk_login_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of every employee's login lookup, fetched by one join instead of one call each."""
+    return reports.logins_of_employees(*read_inputs(spark, sf_dir, "employee_log", "employees"))
+
+
 def employee_range_lookup(
     spark: SparkSession, sf_dir: str, above: int = 0, up_to: int = 100, limit: int = 100
 ) -> DataFrame:

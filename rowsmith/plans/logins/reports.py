@@ -32,6 +32,12 @@ def logins_of_employee(log: DataFrame, employee_id: int) -> DataFrame:
     return log.where(F.col("employee_id") == index(employee_id)).select("last_login", "notes")
 
 
+def logins_of_employees(log: DataFrame, parameters: DataFrame) -> DataFrame:
+    """The login lookup for every `employee_id` of a list at once, as one join."""
+    wanted = log.join(parameters.select("employee_id"), "employee_id", "semi")
+    return wanted.select(*LOGIN_CONTENT)
+
+
 def employees_in_range(employees: DataFrame, above: int, up_to: int, limit: int) -> DataFrame:
     """The names of the employees with `above` < `employee_id` <= `up_to`, lowest ids first."""
     return employees.sparkSession.sql(

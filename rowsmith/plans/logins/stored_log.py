@@ -14,8 +14,8 @@ from rowsmith.operators.joins import narrow_keys
 from rowsmith.operators.loading import assign_identity, complete_rows
 from rowsmith.operators.numbering import number_in_order
 from rowsmith.operators.slicing import task_count
-from rowsmith.plans.logins.feed import JUDGED_SCHEMA, is_accepted, judge_changes, winning_change
-from rowsmith.plans.logins.reports import logins_of_employee
+from rowsmith.plans.logins.feed import VETTED_SCHEMA, is_accepted, vet_changes, winning_change
+from rowsmith.plans.logins.reports import logins_of_employee, logins_of_employees
 from rowsmith.plans.logins.tables import EMPLOYEE_LOG, LOGIN_CONTENT, MAX_NOTES_LENGTH
 from rowsmith.sources.layouts import Clustered, Unsorted
 from rowsmith.sources.store import Change, Store, StoredTable
@@ -26,8 +26,8 @@ COVERING = StoredTable(
     "employee_id bigint, last_login timestamp_ntz, notes string",
     Clustered("employee_id", unique=False),
 )
-JOURNAL = StoredTable("journal", JUDGED_SCHEMA, Unsorted("change_id"))
-QUARANTINE = StoredTable("quarantine", JUDGED_SCHEMA, Unsorted("change_id"))
+JOURNAL = StoredTable("journal", VETTED_SCHEMA, Unsorted("change_id"))
+QUARANTINE = StoredTable("quarantine", VETTED_SCHEMA, Unsorted("change_id"))
 
 # Editing a file of the covering copy costs about three times as much as writing it anew.
 REBUILD_SHARE = 1 / 3
@@ -99,6 +99,13 @@ class LoginLog:
             return logins_of_employee(version.read(BASE), employee_id)
         return version.read_range(COVERING, employee_id, employee_id).drop("employee_id")
 
+    def lookup_many(self, parameters: DataFrame) -> DataFrame:
+        """The logins of a list of employees, far cheaper than looking up one after another."""
+        version = self.store.current()
+        if not version.has(COVERING):
+            return logins_of_employees(version.read(BASE), parameters)
+        return logins_of_employees(version.read_near(COVERING, parameters), parameters)
+
     def verify(self, employee_id: int | None = None) -> None:
         """Check that copy and base table agree on one employee, or on all of them."""
         if employee_id is None:
@@ -114,7 +121,7 @@ class LoginLog:
         """Append the feed's valid new logins and return them as stored. Updates are passed over."""
         with self.store.change() as change:
             new_logins = change.unseen(JOURNAL, feed.where(F.isnull("log_id")), distinct=True)
-            accepted = _record(change, judge_changes(new_logins, change.read(BASE, []), employees))
+            accepted = _record(change, vet_changes(new_logins, change.read(BASE, []), employees))
             appended = _insert(change, accepted, load_clock(load_time))
             if change.has(COVERING):
                 _refresh_covering_copy(change, removed=appended.limit(0), added=appended)
@@ -136,7 +143,7 @@ class LoginLog:
             nearby = change.read_near(BASE, feed)
             fresh = change.unseen(JOURNAL, feed, distinct=True)
             known = narrow_keys(nearby, feed, "log_id")
-            accepted = _record(change, judge_changes(fresh, known, employees, max_notes_length))
+            accepted = _record(change, vet_changes(fresh, known, employees, max_notes_length))
             updates = _winning_updates(accepted, earlier)
             change.update(BASE, updates, _take_winner)
             appended = _insert(change, accepted, load_clock(load_time))
@@ -161,9 +168,9 @@ def _refresh_covering_copy(change: Change, removed: DataFrame, added: DataFrame)
         )
 
 
-def _record(change: Change, judged: DataFrame) -> DataFrame:
-    """Journal judged changes, quarantine the rejected ones and return the others."""
-    journalled = change.append(JOURNAL, judged)
+def _record(change: Change, vetted: DataFrame) -> DataFrame:
+    """Journal vetted changes, quarantine the rejected ones and return the others."""
+    journalled = change.append(JOURNAL, vetted)
     change.append(QUARANTINE, journalled.where(~is_accepted()))
     return journalled.where(is_accepted())
 

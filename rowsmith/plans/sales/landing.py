@@ -84,8 +84,8 @@ class SalesFacts:
             pending = change.unseen(LOADED_BATCHES, landing)
             checked = check_lines(pending, products, customers)
             spoiled = checked.where(F.size("violations") > 0).groupBy("batch_id").count()
-            judged = snapshot(join_aggregate(checked, spoiled, ["batch_id"], "left"))
-            rejected, accepted = judged.where("count > 0"), judged.where("count IS NULL")
+            vetted = snapshot(join_aggregate(checked, spoiled, ["batch_id"], "left"))
+            rejected, accepted = vetted.where("count > 0"), vetted.where("count IS NULL")
             change.append(QUARANTINE, change.unseen(QUARANTINE, rejected))
             change.append(LOADED_BATCHES, accepted.select("batch_id").distinct())
             numbered = number_in_order(conform_lines(accepted), ["line_id"], "sale_id")

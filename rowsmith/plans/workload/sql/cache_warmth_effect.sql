@@ -1,7 +1,7 @@
 WITH runs AS (
     SELECT DISTINCT * FROM trace_events
     WHERE event_name = 'rpc_completed' AND query_hash IS NOT NULL AND duration_us IS NOT NULL
-), judged AS (
+), marked AS (
     SELECT *, coalesce(lag(ts) OVER same_call >= ts - INTERVAL 10 MINUTE, false) AS warm
     FROM runs
     WHERE parameter_text IS NOT NULL
@@ -13,5 +13,5 @@ SELECT
     count(*) FILTER (NOT warm) AS cold_runs,
     avg(duration_us) FILTER (warm) AS warm_mean_us,
     avg(duration_us) FILTER (NOT warm) AS cold_mean_us
-FROM judged
+FROM marked
 GROUP BY query_hash

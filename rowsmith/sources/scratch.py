@@ -7,7 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.sources.folders import discard, new_folder, read_parquet
@@ -59,10 +59,11 @@ def temporary_snapshot(rows: DataFrame) -> Iterator[DataFrame]:
         discard(rows.sparkSession, folder)
 
 
-def counted_snapshot(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """A snapshot, with the number of its rows that meet `condition`, counted while writing."""
+def counted_snapshot(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """A snapshot and the number of its rows, or of those that meet `condition`, from one pass."""
     tally = Observation()
-    written = snapshot(rows.observe(tally, F.count_if(F.expr(condition)).alias("rows")))
+    count = F.count("*") if condition is None else F.count_if(condition)
+    written = snapshot(rows.observe(tally, count.alias("rows")))
     return written, tally.get["rows"]
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rowsmith.operators.joins import narrow_keys
 from rowsmith.plans.logins.feed import (
     ACCEPTED,
-    JUDGED_SCHEMA,
+    VETTED_SCHEMA,
     is_accepted,
-    judge_changes,
+    vet_changes,
     winning_change,
 )
 from rowsmith.sources.inputs import SCHEMAS
@@ -20,7 +20,7 @@ from rowsmith.sources.store import Change, Store, StoredTable
 from rowsmith.streaming.jobs import StreamJob
 
 ACCEPTED_CHANGES = StoredTable("accepted", SCHEMAS["login_feed"], Unsorted("change_id"))
-QUARANTINE = StoredTable("quarantine", JUDGED_SCHEMA, Unsorted("change_id"))
+QUARANTINE = StoredTable("quarantine", VETTED_SCHEMA, Unsorted("change_id"))
 SEEN_UPDATES = StoredTable("seen_updates", SCHEMAS["login_feed"], Unsorted("change_id"))
 CURRENT_ROWS = StoredTable(
     "current_rows",
@@ -56,9 +56,9 @@ class FeedValidation(StreamJob):
     def update(self, change: Change, batch: DataFrame) -> None:
         fresh = change.unseen(ACCEPTED_CHANGES, change.unseen(QUARANTINE, batch, distinct=True))
         known = narrow_keys(self.log, batch, "log_id")
-        with temporary_snapshot(judge_changes(fresh, known, self.employees)) as judged:
-            change.append(ACCEPTED_CHANGES, judged.where(is_accepted()))
-            change.append(QUARANTINE, judged.where(~is_accepted()))
+        with temporary_snapshot(vet_changes(fresh, known, self.employees)) as vetted:
+            change.append(ACCEPTED_CHANGES, vetted.where(is_accepted()))
+            change.append(QUARANTINE, vetted.where(~is_accepted()))
 
     def quarantine(self) -> DataFrame:
         return self.store.read(QUARANTINE)

@@ -1,5 +1,6 @@
 """The stored login log: layouts, quarantine, reruns and stops."""
 
+from collections import Counter
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -44,6 +45,15 @@ def test_lookups_and_ranges_open_few_files(tuned_log):
     assert bag(tuned_log.lookup(-70)) == bag(covered) == bag(forced) != {}
 
 
+def test_a_list_of_lookups_gives_the_rows_of_the_single_ones(spark, tuned_log):
+    wanted = frame(spark, "employee_id bigint", [(-70,), (-1,), (-1,), (None,)])
+    singly = [(key, *row) for key in (-70, -1) for row in tuples(tuned_log.lookup(key))]
+    covered = tuned_log.lookup_many(wanted)
+    tuned_log.drop_covering_copy()
+    assert bag(covered) == bag(tuned_log.lookup_many(wanted)) == Counter(singly)
+    assert len(covered.inputFiles()) == 1
+
+
 def test_a_hot_employee_is_spread_over_files(tuned_log):
     assert len(tuned_log.lookup(50).inputFiles()) > 1
 

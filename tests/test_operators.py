@@ -144,7 +144,7 @@ def test_gaps_at_the_edges_of_words_and_of_the_number_range(spark):
 def test_containing_pairs_by_either_way(spark, max_narrow):
     pick = Random(3)
     sets = {
-        (pick.randint(1, 2), frozenset(pick.sample(range(-2, 6), pick.randint(0, 7))))
+        (pick.randint(1, 2), frozenset(pick.sample([*range(-2, 6), 62, 64], pick.randint(0, 7))))
         for _ in range(90)
     }
     rows = [(group, sorted(members), key) for key, (group, members) in enumerate(sets)]
