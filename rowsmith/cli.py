@@ -60,7 +60,7 @@ def _add_argument(command: ArgumentParser, parameter: inspect.Parameter) -> None
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     value_type = next(iter(get_args(parameter.annotation)), parameter.annotation)
     if default is parameter.empty:
-        command.add_argument(parameter.name, help="the folder that holds the input tables")
+        command.add_argument(parameter.name, metavar="input", help="the folder of input tables")
     elif value_type is bool:
         command.add_argument(flag, action=BooleanOptionalAction, default=default)
     else:

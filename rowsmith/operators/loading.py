@@ -85,17 +85,26 @@ def _value_rules(table: TableDefinition) -> dict[str, Column]:
     return rules
 
 
+def _with_stored_keys(keys: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """A batch's keys and the stored keys within their range, which reaches the file scan."""
+    if stored is None:
+        return keys
+    leading = keys.columns[0]
+    low, high = (keys.agg(end(leading)).scalar() for end in (F.min, F.max))
+    return keys.union(stored.where(F.col(leading).between(low, high)).select(*keys.columns))
+
+
 def checked_rows(
     given: DataFrame,
     table: TableDefinition,
-    stored: DataFrame,
+    stored: DataFrame | None,
     parent_keys: Mapping[str, DataFrame],
     load_time: datetime,
 ) -> DataFrame:
     """The completed rows of an insert, or a `ConstraintError` naming every rule they break.
 
-    `parent_keys` holds, for each foreign key, a frame with the allowed values. All rules are
-    checked by one query, which returns a single count per rule.
+    `stored` is the table's content, if it has any. `parent_keys` holds, for each foreign key, a
+    frame with the allowed values. One query checks all rules and returns a single count for each.
     """
     rows = complete_rows(given, table, load_time)
     conversions = {
@@ -105,11 +114,7 @@ def checked_rows(
     }
     found = _offenders(given, conversions) + _offenders(rows, _value_rules(table))
     if table.primary_key:
-        # The batch's key range reaches the scan, which skips stored data that cannot conflict.
-        leading = table.primary_key[0]
-        low, high = (rows.agg(end(leading)).scalar() for end in (F.min, F.max))
-        rivals = stored.where(F.col(leading).between(low, high))
-        repeats = surplus_keys(rows.union(rivals).select(*table.primary_key))
+        repeats = surplus_keys(_with_stored_keys(rows.select(*table.primary_key), stored))
         found.append(repeats.select(F.lit("primary key is not unique"), "surplus"))
     for key, allowed in parent_keys.items():
         missing = orphans(rows.groupBy(key).count(), allowed.toDF(key), key)

@@ -6,8 +6,6 @@ all advice costs no more than its number of different column sets.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

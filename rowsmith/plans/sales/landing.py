@@ -20,7 +20,7 @@ from rowsmith.sources.store import Store, StoredTable
 
 # `line_id` traces a sale to its landed line. It is null in sales that came another way.
 FACTS = StoredTable("sales", f"{SALES.schema}, line_id bigint", Unsorted("sale_id"))
-LOADED_BATCHES = StoredTable("loaded_batches", "batch_id bigint", Unsorted("batch_id"))
+LOADED_LINES = StoredTable("loaded_lines", SCHEMAS["sale_landing"], Unsorted("batch_id"))
 QUARANTINE = StoredTable(
     "quarantine", f"{SCHEMAS['sale_landing']}, violations array<string>", Unsorted("line_id")
 )
@@ -46,16 +46,24 @@ def conform_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_lines(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add each landed line's `violations`: the fact table's rules that it would break."""
+def check_batches(
+    lines: DataFrame, products: DataFrame, customers: DataFrame, loaded: DataFrame
+) -> DataFrame:
+    """Add the `violations` of each landed line, and whether its batch `is_clean` of any."""
+    closed = loaded.groupBy("batch_id").agg(F.lit(True).alias("batch_already_loaded"))
     flagged = flag_orphans(lines, products, "product_id", "unknown_product")
     flagged = flag_orphans(flagged, customers, "customer_id", "unknown_customer")
-    rules = _misfits() | {flag: F.col(flag) for flag in ("unknown_product", "unknown_customer")}
-    return flagged.select(*lines.columns, broken_rules(rules).alias("violations"))
+    flagged = join_aggregate(flagged, closed, ["batch_id"], "left")
+    flags = {name: F.col(name) for name in flagged.columns if name not in lines.columns}
+    checked = snapshot(flagged.withColumn("violations", broken_rules(_misfits() | flags)))
+    spoiled = snapshot(checked.where(F.size("violations") > 0).groupBy("batch_id").count())
+    return checked.join(spoiled, "batch_id", "left").select(
+        *lines.columns, "violations", F.isnull("count").alias("is_clean")
+    )
 
 
 class SalesFacts:
-    """The stored fact table, published together with its loaded batches and its quarantine."""
+    """The stored fact table, published together with the lines it has loaded and its quarantine."""
 
     def __init__(self, store: Store) -> None:
         self.store = store
@@ -77,17 +85,16 @@ class SalesFacts:
     ) -> DataFrame:
         """Append the batches without a bad line, in `line_id` order, and return the new sales.
 
-        A batch that was loaded before is passed over. A rejected one is checked again whenever it
-        is offered, since its missing products or customers may have arrived.
+        Lines that were loaded before are passed over. Further lines of a loaded batch may be
+        stragglers or a second delivery, so they are quarantined. A rejected batch is checked again
+        whenever it is offered, since its missing products or customers may have arrived.
         """
         with self.store.change() as change:
-            pending = change.unseen(LOADED_BATCHES, landing)
-            checked = check_lines(pending, products, customers)
-            spoiled = checked.where(F.size("violations") > 0).groupBy("batch_id").count()
-            vetted = snapshot(join_aggregate(checked, spoiled, ["batch_id"], "left"))
-            rejected, accepted = vetted.where("count > 0"), vetted.where("count IS NULL")
-            change.append(QUARANTINE, change.unseen(QUARANTINE, rejected))
-            change.append(LOADED_BATCHES, accepted.select("batch_id").distinct())
+            loaded = change.read_near(LOADED_LINES, landing)
+            pending = landing.join(loaded, "line_id", "anti")
+            checked = check_batches(pending, products, customers, loaded)
+            change.append(QUARANTINE, change.unseen(QUARANTINE, checked.where("NOT is_clean")))
+            accepted = change.append(LOADED_LINES, checked.where("is_clean"))
             numbered = number_in_order(conform_lines(accepted), ["line_id"], "sale_id")
             sales = assign_identity(numbered, SALES.identity, change.greatest_key(FACTS))
             return change.append(FACTS, sales).select("sale_id", "line_id", *SALES.columns[1:])

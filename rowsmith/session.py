@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot key's partition is split even where that costs a later stage another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream repeats the same plans in every batch, and they outnumber the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

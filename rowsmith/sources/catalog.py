@@ -79,20 +79,18 @@ class Table:
         """
         table = self.definition
         rows = bind_columns(rows, table, columns)
-        stored = self.read()
-        is_empty = not stored.inputFiles()
+        stored = self.read() if self.spark.table(self.name).inputFiles() else None
         if table.identity and table.identity.column not in rows.columns:
             rows = number_in_any_order(rows, table.identity.column)
         elif not repeatable:
             rows = snapshot(rows)
         if table.identity:
-            last = None if is_empty else last_identity(stored, table.identity)
+            last = None if stored is None else last_identity(stored, table.identity)
             rows = assign_identity(rows, table.identity, last)
         parent_keys = {
             key: Table(self.namespace, parent).read().select(*parent.primary_key)
             for key, parent in table.foreign_keys.items()
         }
-        stored = stored.limit(0) if is_empty else stored
         self._append(checked_rows(rows, table, stored, parent_keys, load_clock(load_time)))
 
     def insert_values(

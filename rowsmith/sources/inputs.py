@@ -51,6 +51,8 @@ SCHEMAS = {
 
 # A backlog is worked off in batches of this size, so a stop loses no more than one of them.
 BATCH_BYTES = 256 << 30
+# By default Spark would pass over a file that arrives with a date a week behind the others.
+MAX_FILE_AGE = "36500d"
 
 
 def input_path(folder: str, name: str) -> str:
@@ -77,5 +79,5 @@ def stream_input(
         raise ValueError(f"cannot stream from a folder with pattern characters: {folder}")
     # The file source refuses the path of a single file but takes a pattern that matches one.
     pattern = f"{folder}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=MAX_FILE_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)

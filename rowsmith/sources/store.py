@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from rowsmith.operators.joins import join_in_ranges, narrow_keys
 from rowsmith.sources import folders
+from rowsmith.sources.definitions import quote
 from rowsmith.sources.layouts import Layout, Part, Unsorted
 from rowsmith.sources.scratch import scratch_folder
 
@@ -45,8 +46,10 @@ class StoredTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns from `rows` by name, in its order and with its types."""
-        fields = StructType.fromDDL(self.schema)
-        return rows.select(*(rows[field.name].cast(field.dataType) for field in fields))
+        types = {quote(field.name): field.dataType for field in StructType.fromDDL(self.schema)}
+        return rows.selectExpr(
+            *(f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in types.items())
+        )
 
 
 class Version:
@@ -195,18 +198,21 @@ class Store:
         self.path = path or scratch_folder(spark, "store")
         self.retention = retention
         self._versions = f"{self.path}/versions"
+        self._current = Version(spark, 0, {})
         self._written: set[str] = set()
         self._retired: deque[tuple[float, set[str]]] = deque()
 
     def current(self) -> Version:
         """The latest published version."""
-        number, listing = folders.latest_record(self.spark, self._versions)
-        tables = {name: list(map(Part._make, parts)) for name, parts in listing.items()}
-        return Version(self.spark, number, tables)
+        if folders.latest_number(self.spark, self._versions) != self._current.number:
+            number, listing = folders.latest_record(self.spark, self._versions)
+            tables = {name: list(map(Part._make, parts)) for name, parts in listing.items()}
+            self._current = Version(self.spark, number, tables)
+        return self._current
 
     def is_new(self) -> bool:
         """Whether nothing has been published yet."""
-        return folders.latest_number(self.spark, self._versions) == 0
+        return self.current().number == 0
 
     def read(self, table: StoredTable) -> DataFrame:
         return self.current().read(table)
@@ -218,7 +224,7 @@ class Store:
         change = Change(self.path, base)
         try:
             yield change
-            if folders.latest_number(self.spark, self._versions) != base.number:
+            if self.current().number != base.number:
                 raise ConcurrentChangeError(f"{self.path} has moved on from version {base.number}")
         except Exception:
             for folder in change.written_folders:

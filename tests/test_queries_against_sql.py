@@ -1,4 +1,9 @@
-"""Every query whose result SQL can state returns what its SQL does."""
+"""Every query whose result SQL can state returns what its SQL does.
+
+The queries run several at a time. That is quicker, and shows that concurrent runs do not collide.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,8 +14,27 @@ QUERIES = named_queries()
 STATEMENTS = plain_sql()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, any_dir, name):
-    result = QUERIES[name](spark, any_dir)
-    assert_same_result(result, run_sql(any_dir, STATEMENTS[name]))
+def compare(spark, name, folder):
+    result = QUERIES[name](spark, folder)
+    assert_same_result(result, run_sql(folder, STATEMENTS[name]))
     assert_scalable_plan(result)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The comparisons that this test run has selected, already under way."""
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compare, spark, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[name, tables].result()

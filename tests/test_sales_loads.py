@@ -33,6 +33,10 @@ def test_a_batch_loads_wholly_once_and_may_be_retried_after_rejection(spark):
     assert load(1, 2) == [(3, 2), (4, 3)]
     assert facts.read().count() == 4
 
+    landing = frame(spark, "sale_landing", [*lines, (6, 10, 1)])
+    assert load(1, 2) == []
+    assert facts.quarantine().where("line_id = 6").first().violations == ["batch_already_loaded"]
+
 
 def test_upserting_the_same_products_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = queries.product_dimension_upsert(spark, awkward_dir, str(tmp_path))

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and restarts."""
 
+import os
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -62,6 +64,15 @@ def test_a_folder_whose_files_would_be_read_twice_is_refused(spark, tmp_path):
         stream_input(spark, str(tmp_path / "in [box]"), "trace_events")
 
 
+def test_a_file_with_an_old_date_is_still_taken_in(spark, inbox, tmp_path):
+    capture = partial(QUERIES["stream_event_capture"], spark, store=str(tmp_path / "store"))
+    inbox.deliver(0)
+    capture(inbox.deliver(1))
+    folder = inbox.deliver(2)
+    os.utime(f"{folder}/trace_events.parquet/2.parquet", (1e9, 1e9))
+    assert_same_result(capture(folder), run_sql(inbox.source, STATEMENTS["stream_event_capture"]))
+
+
 def test_a_batch_that_fails_or_comes_twice_counts_once(spark, inbox):
     def source():
         return stream_input(spark, str(inbox.folder), "trace_events", batch_bytes=1)
