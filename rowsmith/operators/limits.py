@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.operators.slicing import Cuts, fetch_keys, few_tasks, sample_cuts
+from rowsmith.sources.scratch import snapshot
+
+# The most keys that one task is asked to put in order.
+MAX_SORTED_KEYS = 250_000
 
 _SCOUTING_FACTOR = 4
 
@@ -19,21 +23,31 @@ def first_rows(
 ) -> DataFrame:
     """The first `wanted` rows by a unique ascending `order`, where `wanted` may be billions.
 
-    `limit` would gather them all in one task. This sorts only the keys of the slice in which the
-    last wanted row lies, and then filters on that row's key. `count` is the number of rows, if
-    the caller already knows it.
+    `limit` would gather them all in one task. This finds the key of the last wanted row and
+    filters on it, without any shuffle of the rows. `count` is their number, if it is known.
     """
     count = rows.count() if count is None else count
     if wanted <= 0:
         return rows.limit(0)
     if wanted >= count:
         return rows
-    cuts = sample_cuts(rows, order, count)
-    before = list(accumulate(cuts.sizes(rows), initial=0))
-    index = bisect_left(before, wanted) - 1
-    candidates = rows.select(*order).where(cuts.holds(index)).orderBy(*order)
-    last = fetch_keys(candidates.offset(wanted - before[index] - 1).limit(1), order)
-    return rows.where(Cuts(cuts.key, last, cuts.element).holds(0))
+    keys = rows.select(*order)
+    last = _nth_key(keys, wanted, count)
+    return rows.where(Cuts(F.struct(*order), [last], keys.schema).holds(0))
+
+
+def _nth_key(keys: DataFrame, place: int, count: int) -> dict:
+    """Close in on the key at a place from 1, slice within slice, until few enough are left."""
+    while count > MAX_SORTED_KEYS:
+        cuts = sample_cuts(keys, keys.columns, count)
+        sizes = cuts.sizes(keys)
+        index = bisect_left(list(accumulate(sizes)), place)
+        if sizes[index] == count:
+            raise ValueError(f"the order {keys.columns} is not unique")
+        keys = snapshot(keys.where(cuts.holds(index)))
+        place, count = place - sum(sizes[:index]), sizes[index]
+    [key] = fetch_keys(keys.orderBy(*keys.columns).offset(place - 1).limit(1), keys.columns)
+    return key
 
 
 def greatest_distinct(rows: DataFrame, by: str, tie_break: Column, wanted: int) -> DataFrame:

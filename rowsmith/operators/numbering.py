@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.operators.slicing import SLICE, array_literal, sample_cuts, task_count
+from rowsmith.operators.slicing import MAX_TASKS, SLICE, array_literal, sample_cuts, task_count
 from rowsmith.sources.scratch import snapshot
 
 NUMBER = "number"
@@ -48,7 +48,7 @@ def number_in_any_order(rows: DataFrame, name: str = NUMBER) -> DataFrame:
     Each row's place is written down first, so that counting the partitions and numbering their
     rows see the same placement.
     """
-    placed = snapshot(rows.withColumn(name, F.monotonically_increasing_id()))
+    placed = snapshot(rows.coalesce(MAX_TASKS).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS)
     counts = dict(placed.groupBy(partition).count().collect())
     sizes = [counts.get(index, 0) for index in range(max(counts, default=0))]

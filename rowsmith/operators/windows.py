@@ -80,7 +80,8 @@ def split_window(
 
     # Only a group that holds a cut spans slices. That bounds the carries at two rows per slice
     # whatever the table's size, which makes them safe to broadcast.
-    cut_groups = stored.where(F.col(_GROUP).isin({point[_GROUP] for point in cuts.points}))
+    hashes = ", ".join({str(point[_GROUP]) for point in cuts.points})
+    cut_groups = stored.where(f"{_GROUP} IN ({hashes or 'NULL'})")
     summaries = (
         cuts.label(cut_groups)
         .groupBy(F.struct(*keys).alias("_keys"), SLICE)

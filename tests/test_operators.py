@@ -86,7 +86,8 @@ def test_split_window_equals_a_plain_window(spark, keys):
 
 
 @pytest.mark.parametrize("wanted", [0, 1, 26, 27, 99, 100, 101])
-def test_first_rows_stops_inside_a_run_of_ties(spark, wanted):
+def test_first_rows_stops_inside_a_run_of_ties(spark, monkeypatch, wanted):
+    monkeypatch.setattr("rowsmith.operators.limits.MAX_SORTED_KEYS", 10)
     rows = [(None if key % 9 == 0 else key % 2, key) for key in range(100)]
     found = first_rows(frame(spark, "rank int, id bigint", rows), ["rank", "id"], wanted)
     assert bag(found) == Counter(sorted(rows, key=nulls_first)[:wanted])
