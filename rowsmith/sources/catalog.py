@@ -60,6 +60,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows, free of the lengths and defaults that only the table should carry."""
+        # A session remembers a table's files, and would miss what another has appended since.
+        self.spark.catalog.refreshTable(self.name)
         plain = (F.col(quote(name)).alias(name, metadata={}) for name in self.definition.columns)
         return self.spark.table(self.name).select(*plain)
 
@@ -79,7 +81,8 @@ class Table:
         """
         table = self.definition
         rows = bind_columns(rows, table, columns)
-        stored = self.read() if self.spark.table(self.name).inputFiles() else None
+        content = self.read()
+        stored = content if content.inputFiles() else None
         if table.identity and table.identity.column not in rows.columns:
             rows = number_in_any_order(rows, table.identity.column)
         elif not repeatable:

@@ -57,10 +57,12 @@ def test_a_wrong_column_list_is_refused(spark, namespace, columns):
 @pytest.mark.parametrize("seed, step", [(1, 1), (100, -10)])
 def test_identity_continues_in_a_new_session(spark, namespace, seed, step):
     definition = TableDefinition("keyed", NOTES.fields, ("id",), Identity("id", seed, step))
-    namespace.create_table(definition).insert_values([("a",)] * 3, ["text"])
-    table = Table(Namespace(spark.newSession(), namespace.name), definition)
-    table.insert_values([("b",)] * 2, ["text"])
-    assert set(tuples(table.read())) == {(seed + n * step, text) for n, text in enumerate("aaabb")}
+    here = namespace.create_table(definition)
+    elsewhere = Table(Namespace(spark.newSession(), namespace.name), definition)
+    for table, texts in [(here, "aaa"), (elsewhere, "bb"), (here, "c")]:
+        table.insert_values(list(zip(texts)), ["text"])
+        stored = bag(table.read())
+    assert stored == {(seed + place * step, text): 1 for place, text in enumerate("aaabbc")}
 
 
 def test_identity_continues_after_the_catalog_has_forgotten_the_table(namespace):
