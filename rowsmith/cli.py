@@ -7,6 +7,7 @@ line of its docstring becomes the help text.
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -21,6 +22,7 @@ from rowsmith.plans.warehouse.build import build_warehouse, drop_warehouse
 from rowsmith.registry import named_queries
 from rowsmith.session import get_session
 from rowsmith.sources.catalog import Namespace
+from rowsmith.sources.inputs import input_path
 
 BUILDS = (build_login_database, build_warehouse, build_star_schema)
 TEARDOWNS = (drop_login_database, drop_warehouse, drop_star_schema)
@@ -28,6 +30,8 @@ TEARDOWNS = (drop_login_database, drop_warehouse, drop_star_schema)
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rowsmith").setLevel(logging.INFO)
     spark = get_session(options.pop("local"))
     options.pop("runner")(spark, options.pop("function"), **options)
 
@@ -45,11 +49,13 @@ def build_parser() -> ArgumentParser:
             _add_argument(command, parameter)
         return command
 
-    for function in BUILDS + TEARDOWNS:
-        command = add_command(function, _run_in_namespace)
+    for function in BUILDS:
+        command = add_command(function, _run_build)
         command.add_argument("namespace", help="the catalog namespace")
-        if function in BUILDS:
-            command.add_argument("root", help="the folder under which the tables' files go")
+        command.add_argument("root", help="the folder under which the tables' files go")
+        command.add_argument("--export", help="also copy the tables here, as input for queries")
+    for function in TEARDOWNS:
+        add_command(function, _run_teardown).add_argument("namespace", help="the catalog namespace")
     for function in named_queries().values():
         command = add_command(function, _run_query)
         command.add_argument("--output", help="write the result to this new Parquet folder")
@@ -74,15 +80,19 @@ def _add_argument(command: ArgumentParser, parameter: inspect.Parameter) -> None
         )
 
 
-def _run_in_namespace(
-    spark: SparkSession, function: Callable, namespace: str, root: str | None = None, **options
+def _run_build(
+    spark: SparkSession, build: Callable, namespace: str, root: str, export: str | None, **options
 ) -> None:
     target = Namespace(spark, namespace, root)
-    built = function(target, **options)
-    if built:
-        print(f"{built.name} holds {built.read().count()} rows")
-        for name in target.table_names():
-            print(f"{name}: {target.table_folder(name)}")
+    for table in build(target, **options):
+        name, rows = table.definition.name, table.read()
+        print(f"{name}: {rows.count()} rows in {target.table_folder(name)}")
+        if export:
+            rows.write.parquet(input_path(export, name))
+
+
+def _run_teardown(spark: SparkSession, drop: Callable, namespace: str) -> None:
+    drop(Namespace(spark, namespace))
 
 
 def _run_query(

@@ -36,7 +36,7 @@ def first_rows(
     return rows.where(Cuts(F.struct(*order), [last], keys.schema).holds(0))
 
 
-def _nth_key(keys: DataFrame, place: int, count: int) -> dict:
+def _nth_key(keys: DataFrame, place: int, count: int) -> str:
     """Close in on the key at a place from 1, slice within slice, until few enough are left."""
     while count > MAX_SORTED_KEYS:
         cuts = sample_cuts(keys, keys.columns, count)
@@ -46,7 +46,7 @@ def _nth_key(keys: DataFrame, place: int, count: int) -> dict:
             raise ValueError(f"the order {keys.columns} is not unique")
         keys = snapshot(keys.where(cuts.holds(index)))
         place, count = place - sum(sizes[:index]), sizes[index]
-    [key] = fetch_keys(keys.orderBy(*keys.columns).offset(place - 1).limit(1), keys.columns)
+    [key] = fetch_keys(keys.orderBy(*keys.columns).offset(place - 1).limit(1))
     return key
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from math import ulp
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +46,21 @@ def equal_depth_histogram(
     estimates, greatest = few_tasks(values).agg(
         F.percentile_approx(value, shares, accuracy), F.max(value)
     ).first()
-    bounds = [*estimates[:-1], greatest] if estimates else []
-    counts = Cuts(F.col(value), bounds).label(values).groupBy(SLICE).count()
-    ranges = rows.sparkSession.tvf.posexplode(array_literal(bounds)).toDF(SLICE, "upper_bound")
-    return ranges.join(counts, SLICE, "left").select(
-        (F.col(SLICE) + 1).alias("step_no"), "upper_bound", F.zeroifnull("count").alias("step_rows")
+    # The sketch works in doubles, so a huge estimate may lie just beside the value it stands for.
+    reaches = [min(at + int(ulp(at) / 2), greatest) for at in estimates or []]
+    cuts = [*reaches[:-1], greatest] if reaches else []
+    slices = Cuts(F.col(value), cuts).label(values).groupBy(SLICE)
+    measured = slices.agg(F.max(value).alias("upper_bound"), F.count("*").alias("rows"))
+    # Steps with equal cuts share the first one's slice, whose rows only that step counts.
+    slice_of_step = array_literal([bisect_left(cuts, cut) for cut in cuts])
+    step = F.col("step")
+    return (
+        rows.sparkSession.tvf.posexplode(slice_of_step)
+        .toDF("step", SLICE)
+        .join(measured, SLICE)
+        .select(
+            (step + 1).alias("step_no"),
+            "upper_bound",
+            F.when(step == F.col(SLICE), F.col("rows")).otherwise(0).alias("step_rows"),
+        )
     )

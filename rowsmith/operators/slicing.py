@@ -27,7 +27,11 @@ MAX_TASK_ROWS = 4_000_000
 SAMPLES_PER_SLICE = 200
 MAX_SAMPLES = 1_000_000
 
-_EXACT_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
@@ -44,15 +48,14 @@ def few_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_SUMMARY_TASKS)
 
 
-def array_literal(values: Sequence, element: DataType = LongType()) -> Column:
-    """A constant array, sent to the JVM in one piece instead of one call per value."""
-    return F.from_json(F.lit(json.dumps(list(values), default=str)), ArrayType(element))
+def array_literal(values: Sequence[int | str], element: DataType = LongType()) -> Column:
+    """A constant array of whole numbers or JSON values, sent to the JVM in one piece."""
+    return F.from_json(F.lit(f"[{','.join(map(str, values))}]"), ArrayType(element))
 
 
-def fetch_keys(rows: DataFrame, order: Sequence[str]) -> list[dict]:
-    """The sort keys of a frame of bounded size, in a form that `array_literal` takes back."""
-    encoded = rows.select(F.to_json(F.struct(*order), _EXACT_JSON))
-    return [json.loads(text) for (text,) in encoded.collect()]
+def fetch_keys(keys: DataFrame) -> list[str]:
+    """The rows of a frame of bounded size as JSON, which `array_literal` takes back exactly."""
+    return [text for (text,) in keys.select(F.to_json(F.struct("*"), _EXACT_JSON)).collect()]
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,7 +63,7 @@ class Cuts:
     """Cut points on the values of `key`. Slice i ends with cut i, and the last slice is open."""
 
     key: Column
-    points: Sequence
+    points: Sequence[int | str]
     element: DataType = LongType()
 
     @property
@@ -109,7 +112,7 @@ def sample_cuts(rows: DataFrame, order: Sequence[str], count: int) -> Cuts:
     slices = task_count(rows.sparkSession, count)
     wanted = min(MAX_SAMPLES, slices * SAMPLES_PER_SLICE)
     keys = rows.select(*order)
-    sample = fetch_keys(keys.sample(min(1.0, wanted / max(count, 1)), seed=0), order)
-    sample.sort(key=lambda key: [(value is not None, value) for value in key.values()])
+    sample = fetch_keys(keys.sample(min(1.0, wanted / max(count, 1)), seed=0))
+    sample.sort(key=lambda key: [(value is not None, value) for value in json.loads(key).values()])
     picks = {len(sample) * index // slices for index in range(1, slices) if sample}
     return Cuts(F.struct(*order), [sample[pick] for pick in sorted(picks)], keys.schema)

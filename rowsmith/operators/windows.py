@@ -6,6 +6,7 @@ evaluates the window in each, and corrects it with what the group's other slices
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -80,7 +81,7 @@ def split_window(
 
     # Only a group that holds a cut spans slices. That bounds the carries at two rows per slice
     # whatever the table's size, which makes them safe to broadcast.
-    hashes = ", ".join({str(point[_GROUP]) for point in cuts.points})
+    hashes = ", ".join({str(json.loads(point)[_GROUP]) for point in cuts.points})
     cut_groups = stored.where(f"{_GROUP} IN ({hashes or 'NULL'})")
     summaries = (
         cuts.label(cut_groups)

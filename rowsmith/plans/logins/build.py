@@ -6,6 +6,7 @@ The generators turn each row of a numbers table into one row, with no shuffle.
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ NOTES_EVERY = 25
 NOTES_LAST_LETTER = 52
 
 
+class LoginDatabase(NamedTuple):
+    employees: Table
+    log: Table
+
+
 def generate_employees(numbered: DataFrame, seed: int) -> DataFrame:
     """One employee per number, with a dotted user name. Administrators are kept rare."""
     number = F.col(NUMBER)
@@ -92,8 +98,8 @@ def build_login_database(
     login_count: int = 3_000_000,
     seed: int = 1,
     load_time: datetime | None = None,
-) -> Table:
-    """Rebuild the namespace with numbers, employees and their logins, and return the log."""
+) -> LoginDatabase:
+    """Rebuild the namespace with numbers, employees and their logins."""
     load_time = load_clock(load_time)
     drop_login_database(namespace)
     namespace.create()
@@ -108,7 +114,7 @@ def build_login_database(
     employees.insert(staff, load_time=load_time, repeatable=True)
     logins = generate_logins(first(login_count), employee_count, seed)
     log.insert(logins, load_time=load_time, repeatable=True)
-    return log
+    return LoginDatabase(employees, log)
 
 
 def drop_login_database(namespace: Namespace) -> None:

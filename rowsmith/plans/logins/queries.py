@@ -76,7 +76,7 @@ def login_database_build(
     log, employees = read_inputs(spark, sf_dir, "employee_log", "employees")
     with scratch_namespace(spark, "logins") as namespace:
         sizes = employees.count(), log.count()
-        return build.build_login_database(namespace, *sizes, seed, load_time).read()
+        return build.build_login_database(namespace, *sizes, seed, load_time).log.read()
 
 
 def login_report(spark: SparkSession, sf_dir: str, levels: Sequence[int] = (1, 20)) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,12 @@ SALE_AGE_DAYS = (0, 364)
 QUANTITIES = (1, 5)
 
 
+class StarSchema(NamedTuple):
+    products: Table
+    customers: Table
+    sales: Table
+
+
 def generate_products(numbered: DataFrame, seed: int) -> DataFrame:
     """One product per number, with a numbered name, a category by turn and a uniform price."""
     number = F.col(NUMBER)
@@ -74,8 +81,8 @@ def build_star_schema(
     sale_count: int = 10_000,
     seed: int = 1,
     load_time: datetime | None = None,
-) -> Table:
-    """Rebuild the namespace with both dimensions and the fact table, and return the sales."""
+) -> StarSchema:
+    """Rebuild the namespace with both dimensions and the fact table."""
     spark, load_time = namespace.spark, load_clock(load_time)
     drop_star_schema(namespace)
     namespace.create()
@@ -85,7 +92,7 @@ def build_star_schema(
     numbered = numbers(spark, sale_count)
     facts = generate_sales(numbered, product_count, customer_count, seed, load_time)
     sales.insert(facts, repeatable=True)
-    return sales
+    return StarSchema(products, customers, sales)
 
 
 def drop_star_schema(namespace: Namespace) -> None:

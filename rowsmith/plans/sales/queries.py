@@ -51,7 +51,7 @@ def star_schema_build(
     sales, products, customers = (table.count() for table in _star(spark, sf_dir))
     with scratch_namespace(spark, "star") as namespace:
         built = build.build_star_schema(namespace, products, customers, sales, seed, load_time)
-        return built.read()
+        return built.sales.read()
 
 
 def conform_types(spark: SparkSession, sf_dir: str) -> DataFrame:

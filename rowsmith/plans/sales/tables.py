@@ -6,7 +6,7 @@ from rowsmith.sources.definitions import Field, Identity, TableDefinition
 _LABEL = "varchar(260)"
 
 PRODUCTS = TableDefinition(
-    "products",
+    "star_products",
     (
         Field("product_id", "bigint"),
         Field("product_name", _LABEL),
@@ -18,7 +18,7 @@ PRODUCTS = TableDefinition(
 )
 
 CUSTOMERS = TableDefinition(
-    "customers",
+    "star_customers",
     (
         Field("customer_id", "bigint"),
         Field("first_name", _LABEL),
@@ -30,7 +30,7 @@ CUSTOMERS = TableDefinition(
 )
 
 SALES = TableDefinition(
-    "sales",
+    "star_sales",
     (
         Field("sale_id", "bigint"),
         Field("product_id", "bigint"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ AMOUNT_BASES = (10, 99)
 NUMBERS_PER_PRODUCT = 10
 
 
+class Warehouse(NamedTuple):
+    numbers: Table
+    products: Table
+
+
 def draw_amount(draws: Draws, name: str) -> Column:
     """A whole amount of money in which small values are commoner than large ones."""
     base = draws.integer(f"{name} base", *AMOUNT_BASES)
@@ -35,8 +42,8 @@ def generate_products(numbered: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def build_warehouse(namespace: Namespace, product_count: int = 100_000, seed: int = 1) -> Table:
-    """Rebuild the numbers and products tables, and return the products.
+def build_warehouse(namespace: Namespace, product_count: int = 100_000, seed: int = 1) -> Warehouse:
+    """Rebuild the numbers and products tables.
 
     The namespace may be shared: it is created if need be, and its other tables are left alone.
     """
@@ -46,7 +53,7 @@ def build_warehouse(namespace: Namespace, product_count: int = 100_000, seed: in
     series.insert(numbers(namespace.spark, product_count * NUMBERS_PER_PRODUCT), repeatable=True)
     generated = generate_products(series.read().where(F.col(NUMBER) <= product_count), seed)
     products.insert(generated, PRODUCTS.columns, repeatable=True)
-    return products
+    return Warehouse(series, products)
 
 
 def drop_warehouse(namespace: Namespace) -> None:

@@ -26,8 +26,9 @@ def gen_warehouse_products(spark: SparkSession, sf_dir: str, seed: int = SEED) -
 
 def warehouse_build(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
     """Build a warehouse of the real one's size from a numbers table, and return its products."""
+    count = _products(spark, sf_dir).count()
     with scratch_namespace(spark, "warehouse") as namespace:
-        return build.build_warehouse(namespace, _products(spark, sf_dir).count(), seed).read()
+        return build.build_warehouse(namespace, count, seed).products.read()
 
 
 def recode_reprice(spark: SparkSession, sf_dir: str) -> DataFrame:

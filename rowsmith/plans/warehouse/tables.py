@@ -6,7 +6,7 @@ from rowsmith.sources.definitions import Field, TableDefinition
 NUMBERS = TableDefinition("numbers", (Field("number", "bigint"),))
 
 PRODUCTS = TableDefinition(
-    "products",
+    "warehouse_products",
     (
         Field("product_id", "bigint"),
         Field("product_name", "varchar(260)"),

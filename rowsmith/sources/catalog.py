@@ -23,7 +23,7 @@ from rowsmith.operators.loading import assign_identity, bind_columns, checked_ro
 from rowsmith.operators.numbering import number_in_any_order
 from rowsmith.sources.definitions import Field, TableDefinition, quote
 from rowsmith.sources.folders import discard, new_folder, read_parquet
-from rowsmith.sources.scratch import scratch_folder, scratch_root, snapshot
+from rowsmith.sources.scratch import scratch_root, snapshot
 
 # The comment that marks a namespace as made by this library. No other namespace is ever dropped.
 NAMESPACE_COMMENT = "Built by rowsmith"
@@ -126,14 +126,17 @@ class SessionTable(Table):
     def name(self) -> str:
         return quote(self.definition.name)
 
+    def read(self) -> DataFrame:
+        """This table's rows, even if another thread has since taken its name in the session."""
+        return read_parquet(self.spark, self.definition.schema, self.folder)
+
     def drop(self) -> None:
         """Remove the table from the session. Frames already read from it stay readable."""
         self.spark.catalog.dropTempView(self.definition.name)
 
     def _append(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.folder)
-        stored = read_parquet(self.spark, self.definition.schema, self.folder)
-        stored.createOrReplaceTempView(self.name)
+        self.read().createOrReplaceTempView(self.name)
 
 
 @dataclass(frozen=True)
@@ -210,8 +213,9 @@ class Namespace:
 
     def session_table(self, definition: TableDefinition) -> SessionTable:
         """Create an empty session table, replacing any of the same name."""
-        table = SessionTable(self, definition, scratch_folder(self.spark, "session"))
-        read_parquet(self.spark, definition.schema).createOrReplaceTempView(table.name)
+        folder = new_folder(self.spark, scratch_root(self.spark), definition.name, create=True)
+        table = SessionTable(self, definition, folder)
+        table.read().createOrReplaceTempView(table.name)
         return table
 
     @contextmanager

@@ -8,6 +8,7 @@ at a time; a writer that finds another's change in its way fails instead of over
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ RETENTION = timedelta(hours=6)
 SMALL_PART_ROWS = 1_000_000
 MAX_SMALL_PARTS = 30
 
+logger = logging.getLogger(__name__)
+
 Edit = Callable[[DataFrame], DataFrame]
 
 
@@ -140,6 +143,7 @@ class Change(Version):
         if not new:
             folders.discard(self.spark, folder)
         self.tables[table.name] = sorted(kept + new)
+        logger.info("%s: wrote %d parts and kept %d", table.name, len(new), len(kept))
         return self.read(table, new)
 
     def append(self, table: StoredTable, rows: DataFrame, arranged: bool = False) -> DataFrame:
@@ -173,6 +177,10 @@ class Change(Version):
             joined = join_in_ranges(self.read(table, touched), per_key, table.layout.key, count)
             self.replace(table, resolve(joined), touched, arranged=True)
 
+    def drop_below(self, table: StoredTable, key: int) -> None:
+        """Give up the parts that hold only keys below `key`."""
+        self.tables[table.name] = [part for part in self.parts(table) if part.high >= key]
+
     def drop(self, table: StoredTable) -> None:
         self.tables.pop(table.name, None)
 
@@ -232,6 +240,7 @@ class Store:
             raise
         if change.tables != base.tables:
             folders.publish_record(self.spark, self._versions, change.number, change.tables)
+            logger.info("published version %d of %s", change.number, self.path)
             self._retire(base, change)
 
     def _retire(self, base: Version, change: Change) -> None:

@@ -26,6 +26,7 @@ class StreamJob(ABC):
     """A stream whose tables and checkpoint lie in one store."""
 
     output: StoredTable
+    memory: tuple[StoredTable, ...] = ()
 
     def __init__(self, store: Store) -> None:
         self.store = store
@@ -57,6 +58,15 @@ class StreamJob(ABC):
         """Take in a plain table as if the stream had delivered it."""
         self._take_batch(self.select(rows))
 
+    def forget_before(self, row_id: int) -> None:
+        """Shrink the job's `memory` tables, once no lower id can be delivered or named any more.
+
+        Results are kept. Call this while the stream is stopped.
+        """
+        with self.store.change() as change:
+            for table in self.memory:
+                change.drop_below(table, row_id)
+
     def _take_batch(self, batch: DataFrame, batch_id: int | None = None) -> None:
         with self.store.change() as change:
             self.update(change, batch)

@@ -74,6 +74,7 @@ class CurrentLoginRows(StreamJob):
     """The latest version of each updated log row. An older change that comes late only counts."""
 
     output = CURRENT_ROWS
+    memory = (SEEN_UPDATES,)
 
     def select(self, source: DataFrame) -> DataFrame:
         return SEEN_UPDATES.conform(source.where(F.isnotnull("log_id")))
@@ -94,6 +95,7 @@ class LoginRates(StreamJob):
     """New logins per permission level in sliding windows, which late logins correct."""
 
     output = LOGIN_RATES
+    memory = (SEEN_LOGINS,)
 
     def __init__(
         self,

@@ -48,6 +48,7 @@ class HourlyQueryStats(StreamJob):
     """Runs and durations per query and clock hour. Late runs correct the hours that they touch."""
 
     output = HOURLY_STATS
+    memory = (COUNTED_RUNS,)
 
     def select(self, source: DataFrame) -> DataFrame:
         return COUNTED_RUNS.conform(source.where(is_run()))
@@ -75,6 +76,7 @@ class SessionSpells(StreamJob):
     """Each connection's spells of activity. A late event may extend a spell or join two."""
 
     output = SPELLS
+    memory = (SESSION_EVENTS,)
 
     def __init__(self, store: Store, pause: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(store)
@@ -167,6 +169,7 @@ class CausalPairs(StreamJob):
     """
 
     output = PAIRS
+    memory = (LINKED_EVENTS, EARLY_EFFECTS)
 
     def __init__(self, store: Store, max_lag: timedelta = timedelta(minutes=10)) -> None:
         super().__init__(store)

@@ -154,6 +154,7 @@ def test_a_session_table_is_a_private_snapshot(spark, namespace):
     assert tuples(spark.sql("SELECT * FROM staged_notes")) == [(1, "a")]
     assert not spark.newSession().catalog.tableExists("staged_notes")
     assert namespace.session_table(staged.definition).read().count() == 0
+    assert (spark.table("staged_notes").count(), staged.read().count()) == (0, 1)
     staged.drop()
     assert not spark.catalog.tableExists("staged_notes")
 
@@ -185,7 +186,7 @@ def test_a_rebuild_starts_clean_and_teardown_removes_it(spark, tmp_path, build,
     namespace = Namespace(spark, unique_name("rebuilt"), str(tmp_path / "with space"))
     namespace.create()
     namespace.create_table(NOTES)
-    assert [build(namespace, *sizes).read().count() for _ in range(2)] == [5, 5]
+    assert [build(namespace, *sizes)[-1].read().count() for _ in range(2)] == [5, 5]
     assert len(namespace.table_names()) == 3
     drop(namespace)
     drop(namespace)
@@ -194,7 +195,7 @@ def test_a_rebuild_starts_clean_and_teardown_removes_it(spark, tmp_path, build,
 
 def test_the_warehouse_shares_its_namespace(spark, namespace):
     namespace.create_table(NOTES)
-    assert [build_warehouse(namespace, size).read().count() for size in (4, 3)] == [4, 3]
+    assert [build_warehouse(namespace, size).products.read().count() for size in (4, 3)] == [4, 3]
     assert sorted(tuples(spark.table(f"{namespace.name}.numbers"))) == [(n,) for n in range(1, 31)]
     drop_warehouse(namespace)
     assert namespace.table_names() == ["notes"]

@@ -24,12 +24,14 @@ def test_a_query_writes_its_result_but_never_over_existing_files(spark, small_di
     assert bag(spark.read.parquet(output)) == bag(login_report(spark, small_dir, [3, 20]))
 
 
-def test_building_and_dropping_a_database(spark, tmp_path, capsys):
-    name = unique_name("cli")
-    sizes = ["--employee-count", "3", "--login-count", "40"]
-    main(["build_login_database", name, str(tmp_path), *sizes, "--load-time", "2020-05-06"])
-    assert "holds 40 rows" in capsys.readouterr().out
+def test_building_querying_and_dropping_a_database(spark, tmp_path, capsys):
+    name, tables = unique_name("cli"), str(tmp_path / "tables")
+    options = ["--employee-count", "2", "--login-count", "40", "--load-time", "2020-05-06"]
+    main(["build_login_database", name, str(tmp_path), *options, "--export", tables])
+    assert "employee_log: 40 rows" in capsys.readouterr().out
     years = spark.sql(f"SELECT DISTINCT year(created_date) FROM {name}.employees")
     assert tuples(years) == [(2020,)]
     main(["drop_login_database", name])
     assert not spark.catalog.databaseExists(name)
+    main(["parameter_sweep", tables])
+    assert "|2|40|1|" in capsys.readouterr().out.replace(" ", "")

@@ -11,6 +11,7 @@ import pytest
 
 from rowsmith.operators.clustering import k_means
 from rowsmith.operators.frequent import hot_values
+from rowsmith.operators.quantiles import equal_depth_histogram
 from rowsmith.operators.sampling import stratified_sample
 from rowsmith.plans.logins import queries as logins
 from rowsmith.plans.logins.activity import ActivitySketches
@@ -105,6 +106,12 @@ def test_histogram_bounds_are_close_and_counts_exact(spark, any_dir):
     assert covered == len(times)
 
 
+def test_histogram_bounds_are_real_values_beyond_the_precision_of_doubles(spark):
+    values = [2**60 + 1, 2**61 - 1, 2**62 + 3, 2**63 - 1]
+    steps = equal_depth_histogram(frame(spark, "value bigint", zip(values * 5)), "value", 4)
+    assert sorted(tuples(steps)) == [(step, value, 5) for step, value in enumerate(values, 1)]
+
+
 def test_stratified_sample_has_exact_sizes_and_no_bias(spark, any_dir):
     everyone, drawn = defaultdict(list), defaultdict(list)
     for row in sorted(read_input(spark, any_dir, "employees").collect()):

@@ -93,6 +93,14 @@ def test_first_rows_stops_inside_a_run_of_ties(spark, monkeypatch, wanted):
     assert bag(found) == Counter(sorted(rows, key=nulls_first)[:wanted])
 
 
+@pytest.mark.parametrize(
+    "key", ["1234567890123456.00 + id * 0.01", "timestamp_micros(id)", "0.1D * id", "string(id)"]
+)
+def test_first_rows_keeps_every_digit_of_its_key(spark, key):
+    rows = spark.range(10).selectExpr("id", f"{key} AS key")
+    assert sorted(tuples(first_rows(rows, ["key"], 4).select("id"))) == [(0,), (1,), (2,), (3,)]
+
+
 @pytest.mark.parametrize("copies", [1, 500])
 def test_greatest_distinct_is_not_crowded_out_by_copies(spark, copies):
     rows = [(99, 0)] * copies + [(key // 10, key) for key in range(1, 60)]

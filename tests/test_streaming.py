@@ -119,6 +119,20 @@ def test_a_late_event_joins_spells_stored_under_other_days(spark):
     assert tuples(job.read()) == [(51, start, start + 199 * pause, 200, 0)]
 
 
+def test_forgetting_old_ids_keeps_the_result_and_the_recent_ids(spark):
+    def calls(event_ids):
+        run = {"ts": CUTOVER, "event_name": "rpc_completed", "query_hash": "q", "duration_us": 2}
+        return frame(spark, "trace_events", [run | {"event_id": key} for key in event_ids])
+
+    job = HourlyQueryStats(Store(spark))
+    job.backfill(calls([1, 2]))
+    job.backfill(calls([3, 4]))
+    job.forget_before(4)
+    job.backfill(calls([4, 5]))
+    assert tuples(job.read()) == [("q", CUTOVER, 5, 10, 2)]
+    assert [job.store.read(table).count() for table in job.memory] == [3]
+
+
 def test_alerts_need_baselines(spark, awkward_dir):
     job = RegressionAlerts(Store(spark), CUTOVER)
     with pytest.raises(LookupError):
