@@ -13,6 +13,11 @@ from pyspark.sql.types import IntegralType
 from rowsmith.functions.bitmaps import word_base, word_mask
 
 
+def breaks_any(rules: Mapping[str, Column]) -> Column:
+    """Whether the condition of any rule is true."""
+    return reduce(or_, rules.values())
+
+
 def broken_rules(rules: Mapping[str, Column]) -> Column:
     """The names of the rules whose condition is true, as an array."""
     return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
@@ -21,7 +26,7 @@ def broken_rules(rules: Mapping[str, Column]) -> Column:
 def missing_values(rows: DataFrame, row_id: str, required: Sequence[str]) -> DataFrame:
     """One (`row_id`, `column_name`) per null in a required column."""
     nulls = {name: F.isnull(name) for name in required}
-    return rows.where(reduce(or_, nulls.values())).select(
+    return rows.where(breaks_any(nulls)).select(
         F.col(row_id).alias("row_id"), F.explode(broken_rules(nulls)).alias("column_name")
     )
 

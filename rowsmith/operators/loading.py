@@ -5,13 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.times import timestamp
-from rowsmith.operators.constraints import broken_rules, does_not_fit, orphans, surplus_keys
+from rowsmith.operators.constraints import (
+    breaks_any,
+    broken_rules,
+    does_not_fit,
+    orphans,
+    surplus_keys,
+)
 from rowsmith.sources.definitions import LOAD_TIME, Field, Identity, TableDefinition
 
 
@@ -71,7 +76,7 @@ def complete_rows(rows: DataFrame, table: TableDefinition, load_time: datetime)
 def _offenders(rows: DataFrame, rules: Mapping[str, Column]) -> list[DataFrame]:
     if not rules:
         return []
-    broken = rows.where(reduce(or_, rules.values()))
+    broken = rows.where(breaks_any(rules))
     return [broken.select(F.explode(broken_rules(rules)), F.lit(1))]
 
 

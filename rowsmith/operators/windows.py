@@ -85,12 +85,14 @@ def split_window(
     cut_groups = stored.where(f"{_GROUP} IN ({hashes or 'NULL'})")
     summaries = (
         cuts.label(cut_groups)
-        .groupBy(F.struct(*keys).alias("_keys"), SLICE)
+        .groupBy(*keys, SLICE)
         .agg(*(measure.summarise(order).alias(name) for name, measure in measures.items()))
     )
-    slices = Window.partitionBy("_keys").orderBy(SLICE)
-    carries = summaries.withColumns(
-        {name: measure.carry(F.col(name), slices) for name, measure in measures.items()}
+    slices = Window.partitionBy(*keys).orderBy(SLICE)
+    carries = summaries.select(
+        F.struct(*keys).alias("_keys"),
+        SLICE,
+        *(measure.carry(F.col(name), slices).alias(name) for name, measure in measures.items()),
     )
 
     within = Window.partitionBy(*keys, SLICE).orderBy(*order)

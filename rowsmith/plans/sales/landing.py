@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.operators.constraints import broken_rules, does_not_fit, flag_orphans
+from rowsmith.operators.constraints import breaks_any, broken_rules, does_not_fit, flag_orphans
 from rowsmith.operators.joins import join_aggregate
 from rowsmith.operators.loading import assign_identity
 from rowsmith.operators.numbering import number_in_order
@@ -40,7 +37,7 @@ def conform_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns(
         {
             "sale_date": F.col("sold_at").cast("date"),
-            "fits": ~reduce(or_, _misfits().values()),
+            "fits": ~breaks_any(_misfits()),
             **converted,
         }
     )
@@ -53,12 +50,11 @@ def check_batches(
     closed = loaded.groupBy("batch_id").agg(F.lit(True).alias("batch_already_loaded"))
     flagged = flag_orphans(lines, products, "product_id", "unknown_product")
     flagged = flag_orphans(flagged, customers, "customer_id", "unknown_customer")
-    flagged = join_aggregate(flagged, closed, ["batch_id"], "left")
-    flags = {name: F.col(name) for name in flagged.columns if name not in lines.columns}
-    checked = snapshot(flagged.withColumn("violations", broken_rules(_misfits() | flags)))
-    spoiled = snapshot(checked.where(F.size("violations") > 0).groupBy("batch_id").count())
-    return checked.join(spoiled, "batch_id", "left").select(
-        *lines.columns, "violations", F.isnull("count").alias("is_clean")
+    flagged = snapshot(join_aggregate(flagged, closed, ["batch_id"], "left"))
+    rules = _misfits() | {flag: F.col(flag) for flag in flagged.drop(*lines.columns).columns}
+    spoiled = snapshot(flagged.where(breaks_any(rules)).groupBy("batch_id").count())
+    return flagged.join(spoiled, "batch_id", "left").select(
+        *lines.columns, broken_rules(rules).alias("violations"), F.isnull("count").alias("is_clean")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.times import MICROS_PER_MINUTE, timestamp
 from rowsmith.operators.joins import join_aggregate
 from rowsmith.plans.workload.events import runs
+from rowsmith.sources.scratch import snapshot
 
 READ_KIND = "select"
 WRITE_KINDS = ("insert", "update")
@@ -61,7 +62,7 @@ def payoff_per_table(trace: DataFrame, catalog: DataFrame, cutover: datetime) ->
 
 def plan_comparison(trace: DataFrame) -> DataFrame:
     """For queries that ran under several plans, how much slower each plan is than their best."""
-    plans = (
+    plans = snapshot(
         runs(trace.where(F.isnotnull("plan_hash")), "plan_hash", "ts")
         .groupBy("query_hash", "plan_hash")
         .agg(
