@@ -7,6 +7,7 @@ shuffles otherwise.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,41 +56,51 @@ def join_many_to_many(
     output. Such a key's rows are dealt into bands on either side, and each pair of bands is
     joined on its own. Rows are dealt by position, so both sides must be read from files.
     """
-    keys = list(keys)
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
-        right.select(*keys, F.lit(False))
-    )
+    crowded = _crowded_keys(left, right, keys, pairs_per_task)
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+    crowded = snapshot(crowded)
+    bands = ["_left_band", "_right_band"]
+    tile, tasks = [*keys, *bands], shuffle_tasks(left)
+    dealt_left = _deal(left, crowded, keys, *bands).repartition(tasks, *tile)
+    dealt_right = _deal(right, crowded, keys, *reversed(bands)).repartition(tasks, *tile)
+    return dealt_left.join(dealt_right, tile).drop(*bands)
+
+
+def _crowded_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int
+) -> DataFrame:
+    """The keys with too many pairs for one task, and the number of bands that each side needs."""
     lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    band_rows = pairs_per_task**0.5
-    crowded = (
-        sides.dropna()
+    band_rows = sqrt(pairs_per_task)
+    return (
+        left.select(*keys, F.lit(True).alias("is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .dropna()
         .groupBy(*keys)
         .agg(
-            (lefts.cast("double") * rights).alias("pairs"),
+            (lefts.cast("double") * rights).alias("_pairs"),
             F.ceil(lefts / band_rows).alias("_left_bands"),
             F.ceil(rights / band_rows).alias("_right_bands"),
         )
-        .where(F.col("pairs") > pairs_per_task)
-        .drop("pairs")
+        .where(F.col("_pairs") > pairs_per_task)
     )
-    if crowded.isEmpty():
-        return left.join(right, keys)
 
-    crowded = snapshot(crowded)
-    tile = [*keys, "_left_band", "_right_band"]
 
-    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-        banded = rows.withColumn("_place", F.xxhash64(F.monotonically_increasing_id()))
-        banded = banded.join(crowded, keys, "left").fillna(1, [f"{own}s", f"{other}s"])
-        return banded.select(
+def _deal(
+    rows: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, other: str
+) -> DataFrame:
+    """Put each row in one band of its `own` side, and repeat it for every band of the `other`."""
+    return (
+        rows.withColumn("_place", F.xxhash64(F.monotonically_increasing_id()))
+        .join(crowded, list(keys), "left")
+        .fillna(1, [f"{own}s", f"{other}s"])
+        .select(
             *rows.columns,
             F.pmod("_place", f"{own}s").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
-        ).repartition(shuffle_tasks(rows), *tile)
-
-    dealt_left = deal(left, "_left_band", "_right_band")
-    dealt_right = deal(right, "_right_band", "_left_band")
-    return dealt_left.join(dealt_right, tile).drop("_left_band", "_right_band")
+        )
+    )
 
 
 def grid(first: DataFrame, *axes: DataFrame) -> DataFrame:

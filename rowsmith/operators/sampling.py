@@ -39,18 +39,7 @@ def draw_like(observed: DataFrame, count: int, seed: int) -> DataFrame:
     its owner by an equi-join on blocks of tickets. Blocks are drawn evenly however skewed the
     values are, and a column may have any number of different values.
     """
-    frequencies = reduce(
-        DataFrame.union,
-        (
-            observed.groupBy(F.col(name).cast("bigint").alias("value"))
-            .count()
-            .withColumn("name", F.lit(name))
-            for name in observed.columns
-        ),
-    )
-    owners = snapshot(
-        split_window(frequencies, ["name"], ["value"], end=RunningSum(F.col("count")))
-    )
+    owners = _ticket_owners(observed)
     extents = owners.groupBy("name").agg(F.sum("count"), F.count("*")).collect()
     drawn = numbers(observed.sparkSession, count)
     if not extents:
@@ -71,3 +60,15 @@ def draw_like(observed: DataFrame, count: int, seed: int) -> DataFrame:
             .select(*drawn.columns, F.col("value").alias(name))
         )
     return drawn.select(NUMBER, *observed.columns)
+
+
+def _ticket_owners(observed: DataFrame) -> DataFrame:
+    """Per column `name` and `value`, the `count` of its tickets and the `end` of their stretch."""
+    frequencies = [
+        observed.groupBy(F.col(name).cast("bigint").alias("value"))
+        .count()
+        .withColumn("name", F.lit(name))
+        for name in observed.columns
+    ]
+    stacked = reduce(DataFrame.union, frequencies)
+    return snapshot(split_window(stacked, ["name"], ["value"], end=RunningSum(F.col("count"))))

@@ -6,7 +6,8 @@ WITH runs AS (
     FROM runs WHERE client_app_name = 'load-driver'
     WINDOW query AS (PARTITION BY query_hash ORDER BY ts)
 ), numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY query_hash ORDER BY ts) AS test FROM marked
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY query_hash ORDER BY ts) AS test
+    FROM marked
 )
 SELECT
     query_hash,

@@ -24,6 +24,11 @@ def _resolve(spark: SparkSession, path: str):
     return system, system.makeQualified(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsmith.sources.folders import literal_path
+from rowsmith.sources.folders import exists, literal_path
 
 SCHEMAS = {
     "employees": (
@@ -77,6 +77,8 @@ def stream_input(
     # Under a path that looks like a pattern, Spark reads each file of a batch several times.
     if literal_path(str(folder)) != str(folder):
         raise ValueError(f"cannot stream from a folder with pattern characters: {folder}")
+    if not exists(spark, input_path(folder, name)):
+        raise FileNotFoundError(input_path(folder, name))
     # The file source refuses the path of a single file but takes a pattern that matches one.
     pattern = f"{folder}/{{{name}.parquet}}"
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=MAX_FILE_AGE)

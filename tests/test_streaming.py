@@ -64,6 +64,11 @@ def test_a_folder_whose_files_would_be_read_twice_is_refused(spark, tmp_path):
         stream_input(spark, str(tmp_path / "in [box]"), "trace_events")
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_input(spark, str(tmp_path), "trace_events")
+
+
 def test_a_file_with_an_old_date_is_still_taken_in(spark, inbox, tmp_path):
     capture = partial(QUERIES["stream_event_capture"], spark, store=str(tmp_path / "store"))
     inbox.deliver(0)
