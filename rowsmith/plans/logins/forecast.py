@@ -1,14 +1,14 @@
 """Forecasting daily logins per permission level.
 
-The log is reduced to one count per level and day, so every window below is bounded by the
-calendar. A forecast is the level's mean for that weekday, times the growth of the whole workload.
+The log is read once and reduced to a count per level and day. A forecast is the level's mean for
+that weekday, times the growth of the whole workload.
 """
 
 from __future__ import annotations
 
 from math import sqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.sources.scratch import snapshot
@@ -39,20 +39,23 @@ def forecast_logins(
     cutoff = last_day - horizon_days if hold_out else last_day
     training = daily.where(day <= cutoff)
 
-    calendar = F.explode(F.sequence(F.lit(first_day), F.lit(cutoff + horizon_days))).alias("day")
-    days = training.select("permission_level").distinct().select("*", calendar)
-    counts = days.join(daily, ["permission_level", "day"], "left").fillna(0, ["logins"])
-    same_weekday = Window.partitionBy("permission_level", F.pmod(day, F.lit(7)))
-    usual = F.avg(F.when(day <= cutoff, F.col("logins"))).over(same_weekday)
-    predicted = F.zeroifnull(usual) * _growth(training, first_day, cutoff)
+    weekday = F.pmod(day, F.lit(7)).alias("weekday")
+    history = training.groupBy("permission_level", weekday).agg(F.sum("logins").alias("total"))
+    # The number of training days, with logins or without, that fall on a forecast day's weekday.
+    like_days = F.floor((day - first_day) / 7) - F.floor((day - cutoff - 1) / 7)
+    usual = F.zeroifnull(F.try_divide(F.col("total"), like_days))
     return (
-        counts.withColumn("predicted_logins", predicted)
-        .where(day > cutoff)
+        training.select("permission_level")
+        .distinct()
+        .withColumn("day", F.explode(F.sequence(F.lit(cutoff + 1), F.lit(cutoff + horizon_days))))
+        .select("*", weekday)
+        .join(history, ["permission_level", "weekday"], "left")
+        .join(daily, ["permission_level", "day"], "left")
         .select(
             "permission_level",
             F.date_from_unix_date(day).alias("login_date"),
-            F.when(day <= last_day, F.col("logins")).alias("actual_logins"),
-            "predicted_logins",
+            F.when(day <= last_day, F.zeroifnull("logins")).alias("actual_logins"),
+            (usual * _growth(training, first_day, cutoff)).alias("predicted_logins"),
         )
     )
 

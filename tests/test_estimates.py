@@ -219,3 +219,13 @@ def test_forecast_follows_steady_growth_beyond_the_log(spark):
     forecast = sorted(tuples(forecast_logins(frame(spark, "employee_log", rows), employees, 7)))
     assert [row[:3] for row in forecast] == [(3, date(2023, 5, 22 + day), None) for day in range(7)]
     assert [row[3] for row in forecast] == pytest.approx(range(240, 247), rel=0.03)
+
+
+def test_forecast_counts_quiet_days_and_predicts_nothing_for_unseen_weekdays(spark):
+    def forecast(*days):
+        log = frame(spark, "employee_log", [(0, 1, datetime(2024, 1, day)) for day in days])
+        predicted = forecast_logins(log, frame(spark, "employees", [(1, "ann", 3)]), 7)
+        return [row[3] for row in sorted(tuples(predicted))]
+
+    assert forecast(1, 1, 3) == [0, 0, 0, 0, 2, 0, 1]
+    assert forecast(1, 3, 9, 9, 9) == [1, 0, 0, 0, 0, 0.5, 1.5]
