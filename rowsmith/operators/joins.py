@@ -30,6 +30,14 @@ def join_aggregate(
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
+def distinct_after_join(joined: DataFrame) -> DataFrame:
+    """Remove copies from the result of a join on a key that may be hot.
+
+    A plain `distinct` would reuse the join's partitions, and Spark would then not split them.
+    """
+    return joined.hint("rebalance").distinct()
+
+
 def narrow_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Those unique keys of a large table that occur in `rows`, ready to be joined back to them.
 

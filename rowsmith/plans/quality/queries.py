@@ -13,6 +13,7 @@ from rowsmith.functions.times import timestamp
 from rowsmith.operators import constraints
 from rowsmith.operators.frequent import hot_values
 from rowsmith.operators.gaps import find_gaps
+from rowsmith.operators.joins import distinct_after_join
 from rowsmith.plans.defaults import LOAD_TIME
 from rowsmith.plans.logins.tables import MAX_NOTES_LENGTH
 from rowsmith.plans.quality.tables import PEOPLE, STAMPED_LOG
@@ -75,7 +76,7 @@ def foreign_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
         missing[f"{child}.{key}"] = orphans.select(
             F.col(ROW_IDS[child]).alias("row_id"), F.col(key).alias("missing_key")
         )
-    return _labelled("child_column", missing).distinct()
+    return distinct_after_join(_labelled("child_column", missing))
 
 
 def varchar_length_check(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.times import floor_time, micros, micros_between, timestamp
+from rowsmith.operators.joins import distinct_after_join
 from rowsmith.operators.spells import SLOT, SPELL, joint_span, label_spells, time_slot, time_span
 from rowsmith.plans.workload.events import is_run, runs
 from rowsmith.plans.workload.runtime_stats import COUNTED_RUNS
@@ -152,8 +153,7 @@ class RegressionAlerts(StreamJob):
             .where(_exact_duration() * count > total * self.factor)
             .withColumn("baseline_us", total.cast("double") / count)
         )
-        # Without a shuffle in between, removing copies would stop Spark splitting the hot query.
-        change.admit(ALERTS, alerts.hint("rebalance"))
+        change.admit(ALERTS, distinct_after_join(ALERTS.conform(alerts)))
 
 
 def _exact_duration() -> Column:

@@ -7,8 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowsmith.operators.bags import subtract_rows
-from rowsmith.operators.constraints import flag_orphans
-from rowsmith.operators.joins import join_aggregate, join_many_to_many, narrow_keys
+from rowsmith.operators.constraints import flag_orphans, orphans
+from rowsmith.operators.joins import (
+    distinct_after_join,
+    join_aggregate,
+    join_many_to_many,
+    narrow_keys,
+)
 from rowsmith.operators.numbering import number_in_order, numbers
 from rowsmith.operators.windows import RunningSum, split_window
 from rowsmith.plans.logins.build import generate_logins
@@ -58,9 +63,10 @@ def test_a_plain_window_would_fail_these_checks(skewed):
         lambda rows: flag_orphans(
             rows, narrow_keys(rows.selectExpr("id AS key"), rows, "key"), "key", "is_orphan"
         ),
+        lambda rows: distinct_after_join(orphans(rows, rows.selectExpr("-id AS key"), "key")),
         lambda rows: subtract_rows(rows.select("key"), rows.select("key").limit(9), chunk=1_000),
     ],
-    ids=["window", "numbering", "aggregate join", "key check", "subtraction"],
+    ids=["window", "numbering", "aggregate join", "key check", "distinct orphans", "subtraction"],
 )
 def test_a_hot_key_is_shared_among_tasks(skewed, operator):
     assert busiest_task_share(operator(skewed)) < 0.2
