@@ -32,22 +32,26 @@ def k_means(
     numbered = number_in_order(points, [features[0], key], count=count)
     start = _equal_groups(F.col(NUMBER) - 1, count, clusters)
     centres = _means(_summarise(numbered, features, start, start))
-    settled: Centres | None = None
+    previous: Centres | None = None
     while True:
         assigned = _nearest(features, centres)
-        earlier = _nearest(features, settled) if settled else assigned
+        earlier = _nearest(features, previous) if previous else assigned
         summary = _summarise(points, features, assigned, earlier)
-        if settled and sum(cluster.moved for cluster in summary) <= tolerance * count:
+        if previous and sum(cluster.moved for cluster in summary) <= tolerance * count:
             return points.withColumn(CLUSTER, earlier)
-        settled, centres = centres, _means(summary)
+        previous, centres = centres, _means(summary)
         divisible = [cluster for cluster in summary if cluster.is_divisible]
         if len(centres) < clusters and divisible:
             donor = max(divisible, key=lambda cluster: cluster.size)
-            distance = F.expr(_distance(features, donor.mean))
-            outlier = F.max(F.struct(distance, F.array(*features).alias("point")))["point"]
             unused = min(set(range(clusters)) - set(centres))
-            centres[unused] = points.where(assigned == donor.cluster).agg(outlier).first()[0]
-            settled = None
+            members = points.where(assigned == donor.cluster)
+            centres[unused] = _farthest(members, features, donor.mean)
+            previous = None
+
+
+def _farthest(points: DataFrame, features: Sequence[str], centre: Sequence[float]) -> list[float]:
+    ranked = F.struct(F.expr(_distance(features, centre)), F.array(*features).alias("point"))
+    return points.agg(F.max(ranked)["point"]).first()[0]
 
 
 def _equal_groups(position: Column, count: int, groups: int) -> Column:

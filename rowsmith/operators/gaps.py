@@ -35,7 +35,7 @@ def find_gaps(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     neighbours = F.zip_with(
         F.concat(F.array(before), "present"),
         "present",
-        lambda low, high: F.when(low < high, F.when(low + 1 < high, F.array(low + 1, high - 1))),
+        lambda low, high: F.when(low < high - 1, F.array(low + 1, high - 1)),
     )
     gap = F.col("gap")
     return listed.select(*keys, F.explode(F.array_compact(neighbours)).alias("gap")).select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.sources.folders import discard, new_folder, read_parquet
 
-_application_folders: dict[str, str] = {}
+_scratch_roots: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,11 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_root(spark: SparkSession) -> str:
     """The application's own part of the shared folder, which is deleted when it ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = new_folder(spark, shared_folder(spark), "rowsmith", create=True, until_exit=True)
-        _application_folders[application] = folder
-    return _application_folders[application]
+    shared = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _scratch_roots:
+        _scratch_roots[owner] = new_folder(spark, shared, "rowsmith", create=True, until_exit=True)
+    return _scratch_roots[owner]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
