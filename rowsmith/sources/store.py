@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import lru_cache, partial
 from math import ceil
 from time import monotonic
 
@@ -62,6 +63,8 @@ class Version:
         self.spark = spark
         self.number = number
         self.tables = tables
+        # Parts never change, so repeated lookups need not list their files again.
+        self._scan = lru_cache(partial(folders.read_parquet, spark))
 
     def has(self, table: StoredTable) -> bool:
         return table.name in self.tables
@@ -85,7 +88,7 @@ class Version:
     def read(self, table: StoredTable, parts: Sequence[Part] | None = None) -> DataFrame:
         """The whole table, or only some of its `parts`."""
         chosen = self.parts(table) if parts is None else parts
-        return folders.read_parquet(self.spark, table.schema, *(part.path for part in chosen))
+        return self._scan(table.schema, *(part.path for part in chosen))
 
     def read_range(self, table: StoredTable, low: int | date, high: int | date) -> DataFrame:
         """The rows whose layout key is from `low` to `high`."""

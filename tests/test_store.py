@@ -1,12 +1,13 @@
 """Stores publish whole changes, skip files by their ranges, and delete only what they wrote."""
 
 from datetime import date, timedelta
+from itertools import combinations_with_replacement
 from types import SimpleNamespace
 
 import pytest
 
 from rowsmith.sources import store as store_module
-from rowsmith.sources.layouts import Clustered, Monthly, Unsorted
+from rowsmith.sources.layouts import Clustered, Monthly, Part, Unsorted
 from rowsmith.sources.scratch import shared_folder, snapshot
 from rowsmith.sources.store import ConcurrentChangeError, Store, StoredTable
 from tests.helpers import bag, frame, tuples
@@ -57,6 +58,14 @@ def test_each_row_is_admitted_once(spark, store):
     assert store.current().number == 2
 
 
+def test_keys_are_matched_to_ranges_that_overlap_or_reach_the_extremes(spark):
+    ends = [-(2**63), -3, 0, 1, 7, 2**63 - 1]
+    parts = [Part(low, high, "") for low, high in combinations_with_replacement(ends, 2)]
+    keys = [*ends, *range(-5, 9), 0]
+    expected = [sum(part.low <= key <= part.high for key in keys) for part in parts]
+    assert LEDGER.layout.hits(parts, frame(spark, "id bigint", zip(keys))) == expected
+
+
 def test_a_rewrite_keeps_other_files_and_disjoint_ranges(spark, store):
     added = frame(spark, "id bigint", [(1,), (1_997,), (5_000,)])
     with store.change() as change:
