@@ -17,8 +17,10 @@ from rowsmith.operators.joins import (
 from rowsmith.operators.numbering import number_in_order, numbers
 from rowsmith.operators.windows import RunningSum, split_window
 from rowsmith.plans.logins.build import generate_logins
+from rowsmith.plans.logins.reports import logins_at_levels
+from rowsmith.plans.sales.reports import flatten
 from rowsmith.registry import named_queries
-from tests.helpers import assert_scalable_plan, plan_of, session_settings, tuples
+from tests.helpers import assert_scalable_plan, bag, plan_of, session_settings, tuples
 
 QUERIES = named_queries()
 
@@ -72,6 +74,27 @@ def test_a_hot_key_is_shared_among_tasks(skewed, operator):
     assert busiest_task_share(operator(skewed)) < 0.2
 
 
+def test_the_login_report_splits_a_busy_account_in_its_join_and_its_sort(spark, skewed):
+    log = skewed.selectExpr(
+        "id AS log_id", "key AS employee_id", "0 AS last_login", "'' AS notes", "0 AS created_date"
+    )
+    employees = spark.range(5_003).selectExpr(
+        "id AS employee_id", "string(id) AS user_name", "20 AS permission_level"
+    )
+    report = logins_at_levels(log, employees, [20])
+    tasks = report.select(F.spark_partition_id())
+    assert max(bag(tasks).values()) < 0.2 * skewed.count()
+    assert "skew=true" in plan_of(tasks)
+
+
+def test_flattening_splits_a_hot_product_and_missing_customers(spark, skewed):
+    sales = skewed.selectExpr("id", "key AS product_id", "nullif(key, 7) AS customer_id")
+    products, customers = (spark.range(5_003).toDF(key) for key in ("product_id", "customer_id"))
+    wide = flatten(sales, products, customers)
+    assert len(tuples(wide)) == skewed.count()
+    assert plan_of(wide).count("skew=true") == 2
+
+
 def test_a_key_with_huge_output_is_shared_among_tasks(skewed):
     rows = skewed.where("id < 1500")
     pairs = join_many_to_many(rows, rows.toDF("other", "key"), ["key"], pairs_per_task=2_500)
