@@ -103,13 +103,15 @@ class Cuts:
         return [counts.get(index, 0) for index in range(self.slices)]
 
 
-def sample_cuts(rows: DataFrame, order: Sequence[str], count: int) -> Cuts:
-    """Choose cuts for `count` rows in ascending `order`, nulls first.
+def sample_cuts(
+    rows: DataFrame, order: Sequence[str], count: int, slices: int | None = None
+) -> Cuts:
+    """Choose cuts for `count` rows in ascending `order`, nulls first, into about `slices` slices.
 
     The sample holds about `MAX_SAMPLES` keys at most and affects only the balance of the slices.
     Rows with equal keys share a slice, so `order` should end with a unique column.
     """
-    slices = task_count(rows.sparkSession, count)
+    slices = slices or task_count(rows.sparkSession, count)
     wanted = min(MAX_SAMPLES, slices * SAMPLES_PER_SLICE)
     keys = rows.select(*order)
     sample = fetch_keys(keys.sample(min(1.0, wanted / max(count, 1)), seed=0))

@@ -29,6 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -59,6 +64,13 @@ def new_folder(
     return folder
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def enclosing(path: str, candidates: Container[str]) -> str | None:
     """The outermost of the candidate paths that is `path` or contains it."""
     prefixes = accumulate(path.split("/"), lambda parent, name: f"{parent}/{name}")

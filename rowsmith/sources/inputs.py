@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from rowsmith.sources.folders import exists, literal_path
+from rowsmith.sources.folders import exists, is_folder, literal_path
 
 SCHEMAS = {
     "employees": (
@@ -74,12 +77,21 @@ def stream_input(
     spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Read an input table as a stream that picks up files as they arrive."""
+    return stream_parquet(spark, input_path(folder, name), SCHEMAS[name], batch_bytes)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream one Parquet file, or a folder of them that may be partitioned and may grow."""
     # Under a path that looks like a pattern, Spark reads each file of a batch several times.
-    if literal_path(str(folder)) != str(folder):
-        raise ValueError(f"cannot stream from a folder with pattern characters: {folder}")
-    if not exists(spark, input_path(folder, name)):
-        raise FileNotFoundError(input_path(folder, name))
-    # The file source refuses the path of a single file but takes a pattern that matches one.
-    pattern = f"{folder}/{{{name}.parquet}}"
+    if literal_path(path) != path:
+        raise ValueError(f"cannot stream from a folder with pattern characters: {path}")
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=MAX_FILE_AGE)
-    return reader.schema(SCHEMAS[name]).parquet(pattern)
+    if not is_folder(spark, path):
+        # The file source refuses the path of a single file but takes a pattern that matches one.
+        parent, name = posixpath.split(path)
+        path = posixpath.join(parent, f"{{{name}}}")
+    return reader.schema(schema).parquet(path)

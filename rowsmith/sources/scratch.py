@@ -50,11 +50,15 @@ def snapshot(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_snapshot(rows: DataFrame) -> Iterator[DataFrame]:
-    """A snapshot that is deleted when the block ends, for applications that run indefinitely."""
+def temporary_snapshot(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """A snapshot that is deleted when the block ends, for applications that run indefinitely.
+
+    A stateful stream's batches belong to a session without adaptive execution. Naming another
+    session as the `reader` gets it back.
+    """
     folder = scratch_folder(rows.sparkSession, "snapshot")
     try:
-        yield _write(rows, folder)
+        yield _write(rows, folder, reader)
     finally:
         discard(rows.sparkSession, folder)
 
@@ -67,6 +71,6 @@ def counted_snapshot(rows: DataFrame, condition: Column | None = None) -> tuple[
     return written, tally.get["rows"]
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
+def _write(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(folder)
-    return read_parquet(rows.sparkSession, rows.schema, folder)
+    return read_parquet(reader or rows.sparkSession, rows.schema, folder)
