@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 from rowsmith.llm.arrays import Ragged, bounds_of, ranges
 
-WINDOWS_PER_STEP = 64
-LEARNING_RATE = 0.1
-# Logits are clipped to this size, so that their exponentials can neither overflow nor vanish.
-MAX_LOGIT = 25.0
+WINDOWS_PER_STEP = 128
+LEARNING_RATE = 0.2
+# Logits are in bits. Beyond this size their powers could overflow or vanish, so they are clipped.
+MAX_LOGIT = 40.0
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,11 @@ class Shape:
         if not 0 < self.stride <= self.window:
             raise ValueError("the stride must be from 1 to the window's length")
 
+    @cached_property
+    def causal_mask(self) -> np.ndarray:
+        """1 where one of a window's last `stride` places may look at a place, else 0."""
+        return np.tri(self.stride, self.window, self.window - self.stride, np.float32)
+
 
 class Windows(NamedTuple):
     """Rows of input ids, the ids that follow their last inputs, and which of those are real."""
@@ -67,16 +73,16 @@ class AttentionModel:
         shares = (counts + 0.5) / (counts + 0.5).sum()
         classes = _frequency_classes(shares, shape.classes)
         class_shares = np.bincount(classes, shares).astype(np.float32)
-        random_rows = len(counts) + shape.window + 3 * shape.width
+        random_rows = len(counts) + shape.window + 2 * shape.width
         table = np.zeros((random_rows + len(class_shares), shape.width), np.float32)
         table[:random_rows] = np.random.default_rng(0).normal(0, 0.2, (random_rows, shape.width))
         return cls(shape, start_id, np.log(shares), classes, class_shares, table)
 
+    @cached_property
     def parts(self) -> list[np.ndarray]:
-        """Views of the table: tokens, positions, queries, keys, values and output classes."""
-        sizes = [len(self.token_classes), self.shape.window, *[self.shape.width] * 3]
-        bounds = [*bounds_of(sizes).tolist(), len(self.table)]
-        return [self.table[start:end] for start, end in zip(bounds, bounds[1:])]
+        """Views of the table: tokens, positions, the query and value maps, and output classes."""
+        sizes = [len(self.token_classes), self.shape.window, self.shape.width, self.shape.width]
+        return np.split(self.table, np.cumsum(sizes))
 
     def windows(self, texts: Ragged) -> tuple[Windows, np.ndarray]:
         """Overlapping windows in which each token is a target once, and each window's text.
@@ -119,84 +125,87 @@ class AttentionModel:
 
 
 class ForwardPass:
-    """The model applied to a batch of windows, keeping what back-propagation needs."""
+    """The model applied to a batch of windows, keeping what back-propagation needs.
+
+    There is one head, so the key map is part of the query map, and the value map can follow the
+    weighted sum instead of preceding it.
+    """
 
     def __init__(self, model: AttentionModel, windows: Windows) -> None:
         self.model, self.windows = model, windows
-        tokens, positions, to_query, to_key, to_value, classes = self.parts = model.parts()
-        window, stride = model.shape.window, model.shape.stride
-        self.scale = model.shape.width**-0.5
+        tokens, positions, to_query, to_value, classes = model.parts
         self.embedded = tokens.take(windows.inputs, axis=0) + positions
-        self.asking = np.ascontiguousarray(self.embedded[:, -stride:])
-        self.queries = _times(self.asking, to_query * self.scale)
-        self.keys, self.values = _times(self.embedded, to_key), _times(self.embedded, to_value)
-        self.attention = _exponentiate(self.queries @ self.keys.swapaxes(1, 2))
-        self.attention *= np.tri(stride, window, window - stride, np.float32)
-        self.attention *= 1 / _times(self.attention, np.ones((window, 1), np.float32))
-        self.gathered = self.attention @ self.values
-        self.states = _flat(self.asking + self.gathered)
-        self.boosts = _exponentiate(self.states @ classes.T)
+        self.keys = _transposed(self.embedded)
+        self.asking = self.embedded[:, -model.shape.stride :]
+        self.queries = self.asking @ to_query
+        self.attention = _powers_of_two(self.queries @ self.keys)
+        self.attention *= model.shape.causal_mask
+        self.attention *= 1 / _row_sums(self.attention)
+        self.gathered = self.attention @ self.embedded
+        self.states = self.asking + self.gathered @ to_value
+        # By how much the context raises each class above its share of the corpus.
+        self.boosts = _powers_of_two(self.states @ _transposed(classes))
         self.totals = self.boosts @ model.class_shares
-        self.target_classes = model.token_classes[windows.targets].ravel()
-        self.target_cells = np.arange(0, self.boosts.size, len(classes)) + self.target_classes
+        self.target_classes = model.token_classes[windows.targets]
+        row_starts = np.arange(0, self.boosts.size, len(classes)).reshape(self.totals.shape)
+        self.target_cells = row_starts + self.target_classes
 
     def log_chances(self) -> np.ndarray:
-        """For each target, or zero where it is padding."""
-        _, targets, real = self.windows
-        boosts = (self.boosts.take(self.target_cells) / self.totals).reshape(real.shape)
-        return (self.model.token_log_shares[targets] + np.log(boosts)) * real
+        """The natural logarithm of each target's probability, or zero where it is padding."""
+        boosts = self.boosts.take(self.target_cells) / self.totals
+        log_shares = self.model.token_log_shares[self.windows.targets]
+        return (log_shares + np.log(boosts)) * self.windows.real
 
     def gradient(self) -> tuple[np.ndarray, np.ndarray]:
-        """The table rows that the summed loss depends on, and its slopes. Uses the pass up."""
-        tokens, _, to_query, to_key, to_value, classes = self.parts
+        """The table rows that the loss in bits depends on, and its slopes. Uses the pass up."""
+        tokens, _, to_query, to_value, classes = self.model.parts
         shares = self.model.class_shares
-        errors, weights = self.boosts, (self.windows.real.ravel() / self.totals)[:, None]
+        errors, weights = self.boosts, (self.windows.real / self.totals)[..., None]
         errors.ravel()[self.target_cells] -= self.totals / shares[self.target_classes]
-        d_classes = shares[:, None] * (errors.T @ (self.states * weights))
-        d_states = (errors @ (shares[:, None] * classes) * weights).reshape(self.asking.shape)
-
-        d_logits = d_states @ self.values.swapaxes(1, 2)
-        d_logits -= np.einsum("wtd,wtd->wt", d_states, self.gathered)[..., None]
+        d_states = errors @ (shares[:, None] * classes) * weights
+        d_gathered = d_states @ _transposed(to_value)
+        d_logits = d_gathered @ self.keys
+        d_logits -= _row_sums(d_gathered * self.gathered)
         d_logits *= self.attention
-        d_queries = d_logits @ self.keys * self.scale
-        d_keys = d_logits.swapaxes(1, 2) @ self.queries
-        d_values = self.attention.swapaxes(1, 2) @ d_states
-
-        d_embedded = _times(d_keys, to_key.T) + _times(d_values, to_value.T)
-        d_embedded[:, -self.model.shape.stride :] += d_states + _times(d_queries, to_query.T)
-        seen, d_tokens = _sum_by_id(self.windows.inputs.ravel(), _flat(d_embedded), len(tokens))
+        d_queries = d_logits @ self.embedded
+        d_embedded = self.attention.mT @ d_gathered + d_logits.mT @ self.queries
+        d_embedded[:, -self.model.shape.stride :] += d_states + d_queries @ _transposed(to_query)
+        seen, d_tokens = _sum_by_id(self.windows.inputs.ravel(), d_embedded, len(tokens))
         slopes = [
             d_tokens,
             d_embedded.sum(axis=0),
-            _flat(self.asking).T @ _flat(d_queries),
-            _flat(self.embedded).T @ _flat(d_keys),
-            _flat(self.embedded).T @ _flat(d_values),
-            d_classes,
+            (self.asking.mT @ d_queries).sum(axis=0),
+            (self.gathered.mT @ d_states).sum(axis=0),
+            (errors.mT @ (self.states * weights)).sum(axis=0) * shares[:, None],
         ]
         return np.append(seen, np.arange(len(tokens), len(self.model.table))), np.vstack(slopes)
 
 
-def _flat(stack: np.ndarray) -> np.ndarray:
-    return stack.reshape(-1, stack.shape[-1])
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A contiguous transpose, with which small products are much faster than with a view."""
+    return matrices.mT.copy()
 
 
-def _times(stack: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Multiply every window by one matrix, as a single product."""
-    return (_flat(stack) @ matrix).reshape(*stack.shape[:-1], -1)
+def _row_sums(matrices: np.ndarray) -> np.ndarray:
+    return matrices @ np.ones((matrices.shape[-1], 1), matrices.dtype)
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+def _powers_of_two(logits: np.ndarray) -> np.ndarray:
+    if max(logits.max(), -logits.min()) > MAX_LOGIT:
+        logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits)
+    return np.exp2(logits, out=logits)
 
 
 def _sum_by_id(ids: np.ndarray, rows: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The different ids, and the sum of the rows that belong to each."""
     places, own = np.empty(limit, np.intp), np.arange(len(ids))
     places[ids] = own
-    different, width = ids[places[ids] == own], rows.shape[1]
-    places[different] = np.arange(len(different)) * width
-    sums = np.bincount((places[ids][:, None] + np.arange(width)).ravel(), rows.ravel())
-    return different, sums.reshape(-1, width).astype(rows.dtype)
+    different = ids[places[ids] == own]
+    places[different] = own[: len(different)]
+    sums = np.zeros((len(different), rows.shape[-1]), rows.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(places[ids], axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), rows.ravel())
+    return different, sums
 
 
 def _frequency_classes(shares: np.ndarray, count: int) -> np.ndarray:
