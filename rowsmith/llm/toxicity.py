@@ -29,10 +29,11 @@ MAX_FEATURES = 20_000
 DEFAULT_PRIOR = 0.1
 
 # A word is a feature if the log-likelihood ratio of its surplus in toxic texts reaches this.
-MIN_EVIDENCE = 4.0
+MIN_EVIDENCE = 5.0
 STEPS = 400
 LEARNING_RATE = 0.1
-WEIGHT_COST = 0.25
+# What a unit of weight must save to be worth it, counted in misjudged confirmed texts.
+WEIGHT_COST = 0.02
 
 
 @dataclass(frozen=True)
@@ -98,8 +99,8 @@ def train_toxicity(
     """Fit a model on a sample of `max_training_rows` texts, half from either table.
 
     `prior` is the share of toxic texts among the unlabelled. Spark counts the sample's words and
-    picks the features, so only each text's feature numbers are collected. Without confirmed
-    texts, or without telling words, every text scores about the prior.
+    picks the features, so only each text's feature numbers are collected. If either table has
+    no text, every text scores the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
@@ -144,16 +145,15 @@ def minimise_risk(
 
 
 def risk_slopes(log_odds: np.ndarray, is_confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """Per text, the slope of the non-negative risk under the logistic loss.
+    """Per text, the slope of the non-negative risk under the sigmoid loss.
 
     Where the estimated risk on clean texts is negative, the slopes are those that raise it.
     """
     toxic_shares = is_confirmed * prior / is_confirmed.sum()
     clean_shares = ~is_confirmed / (~is_confirmed).sum() - toxic_shares
-    chances = sigmoid(log_odds)
-    if clean_shares @ np.logaddexp(0, log_odds) < 0:
-        return -clean_shares * chances
-    return toxic_shares * (chances - 1) + clean_shares * chances
+    scores = sigmoid(log_odds)
+    shares = clean_shares - toxic_shares if clean_shares @ scores >= 0 else -clean_shares
+    return shares * scores * (1 - scores)
 
 
 def _telling_words(sample: DataFrame, confirmed_share: float) -> pa.Array:
@@ -173,22 +173,22 @@ def _telling_words(sample: DataFrame, confirmed_share: float) -> pa.Array:
     return best.toArrow()["word"].combine_chunks().cast(pa.large_binary())
 
 
-def _word_sets(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+def _word_sets(texts: pa.Array) -> tuple[Words, Ragged]:
     """The batch's lower-case runs of letters and digits, and which of them each text has."""
     folded = fold_characters(texts, str.isalnum).to_binary().to_pylist()
     words = Words.of(pa.array([text.decode("utf-32-le") for text in folded], pa.large_string()))
-    return words.different, words.codes.tally(len(words.different))[0]
+    return words, words.codes.tally(len(words.different))[0]
 
 
 def _different_words(texts: pa.Array) -> Columns:
-    different, sets = _word_sets(texts)
-    return {"words": pa.LargeListArray.from_arrays(sets.bounds, different.take(sets.values))}
+    words, sets = _word_sets(texts)
+    return {"words": words.listed(sets)}
 
 
 def _present(vocabulary: pa.Array, texts: pa.Array) -> Ragged:
     """For each text, the ascending places in `vocabulary` of the words that it has."""
-    different, sets = _word_sets(texts)
-    places = pc.index_in(different, vocabulary).fill_null(-1).to_numpy()[sets.values]
+    words, sets = _word_sets(texts)
+    places = pc.index_in(words.different, vocabulary).fill_null(-1).to_numpy()[sets.values]
     return sets.with_values(places).where(places >= 0).tally(len(vocabulary))[0]
 
 
