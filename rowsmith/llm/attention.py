@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -36,8 +37,8 @@ class Shape:
     classes: int = 128
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.window:
-            raise ValueError("the stride must be from 1 to the window's length")
+        if self.width % 2 or not 0 < self.stride <= self.window:
+            raise ValueError("the width must be even, and the stride from 1 to the window's length")
 
     @cached_property
     def causal_mask(self) -> np.ndarray:
@@ -76,6 +77,10 @@ class AttentionModel:
         random_rows = len(counts) + shape.window + 2 * shape.width
         table = np.zeros((random_rows + len(class_shares), shape.width), np.float32)
         table[:random_rows] = np.random.default_rng(0).normal(0, 0.2, (random_rows, shape.width))
+        # Positions start as sine waves, so that one query map can look a fixed distance back.
+        speeds = np.geomspace(np.pi / shape.window, 0.8 * np.pi, shape.width // 2)
+        angles = np.arange(shape.window)[:, None] * speeds
+        table[len(counts) :][: shape.window] = np.hstack([np.sin(angles), np.cos(angles)]) / 2
         return cls(shape, start_id, np.log(shares), classes, class_shares, table)
 
     @cached_property
@@ -164,8 +169,9 @@ class ForwardPass:
         errors.ravel()[self.target_cells] -= self.totals / shares[self.target_classes]
         d_states = errors @ (shares[:, None] * classes) * weights
         d_gathered = d_states @ _transposed(to_value)
-        d_logits = d_gathered @ self.keys
-        d_logits -= _row_sums(d_gathered * self.gathered)
+        per_bit = d_gathered * log(2)
+        d_logits = per_bit @ self.keys
+        d_logits -= _row_sums(per_bit * self.gathered)
         d_logits *= self.attention
         d_queries = d_logits @ self.embedded
         d_embedded = self.attention.mT @ d_gathered + d_logits.mT @ self.queries
