@@ -43,8 +43,10 @@ FEATURE_BITS = 16
 ERROR_COST = 10.0
 MAX_PASSES = 30
 TOLERANCE = 0.05
-# Turns margins into log-odds: a text right on a machine's margin scores 0.98.
+# Turns margins into log-odds.
 SHARPNESS = 4.0
+# A text in an unknown language has margins near zero, so a family must clear this one.
+FAMILY_MARGIN = 0.25
 
 _ROLL = np.uint32(0x9E3779B1)
 
@@ -93,7 +95,7 @@ class LanguageIdentifier:
             for index, family in enumerate(self.families):
                 rows = np.flatnonzero(chosen == index)
                 languages[rows], within = family.vote(vectors.take(rows))
-                both_steps = np.stack([margins[rows, index], within])
+                both_steps = np.stack([margins[rows, index] - FAMILY_MARGIN, within])
                 scores[rows] = sigmoid(SHARPNESS * both_steps).prod(axis=0)
         return {"lang_pred": languages, "score": scores}
 
