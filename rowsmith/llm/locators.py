@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import posixpath
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +32,10 @@ class ParquetTable:
     @classmethod
     def holding(cls, rows: DataFrame) -> ParquetTable:
         """The table that a frame plainly reads, or else a copy of the frame in scratch space."""
-        spark = rows.sparkSession
-        for file in rows.inputFiles()[:1]:
-            if file.endswith(".parquet"):
-                for path in (unquote(posixpath.dirname(file)), unquote(file)):
-                    table = cls(path, rows.schema)
-                    if literal_path(path) == path and rows.sameSemantics(table._scan(spark)):
-                        return table
-        copy = cls(scratch_folder(spark, "table"), rows.schema)
+        path = _plainly_read_path(rows)
+        if path and literal_path(path) == path:
+            return cls(path, rows.schema)
+        copy = cls(scratch_folder(rows.sparkSession, "table"), rows.schema)
         rows.write.parquet(copy.path)
         return copy
 
@@ -83,6 +77,15 @@ def _marked(located: DataFrame, packed: DataFrame, how: str) -> DataFrame:
     return joined.select(*located.columns, is_set.alias("marked"))
 
 
+def _plainly_read_path(rows: DataFrame) -> str | None:
+    """The path of a frame that is nothing but `spark.read.parquet(path)`."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    options = plan.relation().options()
+    return options.apply("path") if options.size() == 1 and options.contains("path") else None
+
+
 def _located(scan: DataFrame) -> DataFrame:
     origin = scan.metadataColumn("_metadata")
     return scan.select(
