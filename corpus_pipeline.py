@@ -19,7 +19,7 @@ from rowsmith.llm.tables import WORD_TOKENIZER, read_documents, vocabulary_path
 from rowsmith.sources.folders import literal_path
 from rowsmith.sources.scratch import scratch_folder
 
-# A text that resembles none of several related languages scores about 0.25.
+# A text that resembles no learned language scores about 0.25 or less.
 MIN_LANGUAGE_SCORE = 0.4
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
