@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.hashing import content_hash
@@ -32,17 +32,29 @@ def bag_difference(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def subtract_rows(rows: DataFrame, removed: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Like `exceptAll`, but a row with very many copies is written out again by many tasks."""
-    copies = F.col(SURPLUS)
-    remaining = bag_difference(rows, removed)
+    remaining = bag_difference(rows, removed).where(F.col(SURPLUS) > 0)
+    return explode_range(remaining, F.lit(1), F.col(SURPLUS), SURPLUS, chunk).drop(SURPLUS)
+
+
+def subtract_few(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """Like `subtract_rows`, but only the rows that equal a removed one are grouped."""
+    gone = removed.select(F.struct(*rows.columns).alias("_gone"))
+    is_gone = F.struct(*rows.columns) == F.col("_gone")
+    affected = rows.join(gone, is_gone, "semi")
+    return rows.join(gone, is_gone, "anti").union(subtract_rows(affected, removed))
+
+
+def explode_range(
+    rows: DataFrame, first: Column, last: Column, name: str, chunk: int = COPIES_PER_CHUNK
+) -> DataFrame:
+    """Each row once per number from `first` to `last`. Many tasks share a long range."""
+    ranged = rows.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")})
+    is_long = F.col("_last") - F.col("_first") >= chunk
     chunks = (
-        remaining.where(copies > chunk)
-        .withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk))))
-        .repartition(shuffle_tasks(rows), *rows.columns, "_done")
-        .select(*rows.columns, F.least(copies - F.col("_done"), F.lit(chunk)))
-    )
-    return (
-        remaining.where(copies.between(1, chunk))
-        .union(chunks)
-        .withColumn(SURPLUS, F.explode(F.sequence(F.lit(1), copies)))
-        .drop(SURPLUS)
+        ranged.where(is_long)
+        .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(chunk))))
+        .withColumn("_last", F.least("_last", F.col("_first") + (chunk - 1)))
+        .repartition(shuffle_tasks(rows), *ranged.columns)
     )
+    numbers = F.explode(F.sequence("_first", "_last"))
+    return ranged.where(~is_long).union(chunks).withColumn(name, numbers).drop("_first", "_last")

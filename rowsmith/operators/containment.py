@@ -23,11 +23,11 @@ def is_subset(inner: Column, outer: Column) -> Column:
 
 
 def containing_pairs(
-    sets: DataFrame, group: Sequence[str], max_narrow: int = MAX_NARROW_MEMBERS
+    inners: DataFrame, outers: DataFrame, group: Sequence[str], max_narrow: int = MAX_NARROW_MEMBERS
 ) -> DataFrame:
-    """Pair each set with every set of its group that contains it, itself included.
+    """Pair each of the `inners` with every one of its group's `outers` that contains it.
 
-    `sets` is read several times, and has one row per group and `members`, a sorted array of
+    Both are read several times, and have one row per group and `members`, a sorted array of
     different integers. The result has the group columns, and both sets' other columns as the
     structs `inner` and `outer`.
 
@@ -35,16 +35,29 @@ def containing_pairs(
     `max_narrow` members has too many subsets for that and is found through an index on its
     members instead. Both ways are exact.
     """
+
+    def packed(sets: DataFrame, name: str) -> DataFrame:
+        return sets.select(*group, "members", F.struct(*sets.drop(*group).columns).alias(name))
+
     is_wide = F.size("members") > max_narrow
-    wide, subsets = sets.agg(F.count_if(is_wide), F.sum(F.when(~is_wide, _subset_count()))).first()
-    details = F.struct(*(name for name in sets.columns if name not in group))
-    inner = sets.select(*group, "members", details.alias("inner"))
-    outer = sets.select(*group, "members", details.alias("outer"))
-    narrow = outer.where(~is_wide).repartition(task_count(sets.sparkSession, subsets or 0))
+    sizes = outers.agg(F.count_if(is_wide), F.sum(F.when(~is_wide, _subset_count())))
+    wide, subsets = sizes.first()
+    inner, outer = packed(inners, "inner"), packed(outers, "outer")
+    narrow = outer.where(~is_wide).repartition(task_count(outers.sparkSession, subsets or 0))
     pairs = _by_listing_subsets(inner, narrow, group)
     return pairs.union(_by_rarest_member(inner, outer.where(is_wide), group)) if wide else pairs
 
 
+def unextended_sets(sets: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The sets that no other of their group exceeds by one member, all maximal ones among them.
+
+    Where sets nest densely, and containing pairs are therefore many, this leaves few.
+    """
+    shortened = F.transform("members", lambda member: F.array_remove("members", member))
+    smaller = sets.select(*group, F.explode(shortened).alias("members")).distinct()
+    return sets.join(smaller.hint("merge"), [*group, "members"], "anti")
+
+
 def _subset_count() -> Column:
     return F.expr("shiftleft(1, size(members))")
 

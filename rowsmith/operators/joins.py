@@ -7,13 +7,13 @@ shuffles otherwise.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.operators.slicing import SLICE, sample_cuts
-from rowsmith.sources.scratch import snapshot
 
 PAIRS_PER_TASK = 4_000_000
 
@@ -62,12 +62,10 @@ def join_many_to_many(
 
     Adaptive execution measures skew by input size, so it misses a key with modest input and huge
     output. Such a key's rows are dealt into bands on either side, and each pair of bands is
-    joined on its own. Rows are dealt by position, so both sides must be read from files.
+    joined on its own. Rows are dealt by position, so both sides must be read from files. It is
+    all one lazy query, which stores nothing.
     """
     crowded = _crowded_keys(left, right, keys, pairs_per_task)
-    if crowded.isEmpty():
-        return left.join(right, list(keys))
-    crowded = snapshot(crowded)
     bands = ["_left_band", "_right_band"]
     tile, tasks = [*keys, *bands], shuffle_tasks(left)
     dealt_left = _deal(left, crowded, keys, *bands).repartition(tasks, *tile)
@@ -99,9 +97,9 @@ def _deal(
     rows: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, other: str
 ) -> DataFrame:
     """Put each row in one band of its `own` side, and repeat it for every band of the `other`."""
+    placed = rows.withColumn("_place", F.xxhash64(F.monotonically_increasing_id()))
     return (
-        rows.withColumn("_place", F.xxhash64(F.monotonically_increasing_id()))
-        .join(crowded, list(keys), "left")
+        join_aggregate(placed, crowded, keys, "left")
         .fillna(1, [f"{own}s", f"{other}s"])
         .select(
             *rows.columns,
@@ -112,18 +110,8 @@ def _deal(
 
 
 def grid(first: DataFrame, *axes: DataFrame) -> DataFrame:
-    """Every combination of one row from each axis, for reports that must show empty cells.
-
-    The cells so far are hashed into tiles and the next axis is offered to each tile, so the work
-    is an equi-join that is shared out among tasks and assumes no axis to be small.
-    """
-    tiles = shuffle_tasks(first)
-    cells = first
-    for axis in axes:
-        tiled = cells.withColumn("_tile", F.pmod(F.hash(*cells.columns), F.lit(tiles)))
-        offered = axis.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        cells = tiled.join(offered.hint("merge"), "_tile").drop("_tile")
-    return cells
+    """Every combination of one row from each axis, for reports that must show empty cells."""
+    return reduce(lambda cells, axis: cells.crossJoin(axis), axes, first)
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

@@ -23,8 +23,8 @@ def first_rows(
 ) -> DataFrame:
     """The first `wanted` rows by a unique ascending `order`, where `wanted` may be billions.
 
-    `limit` would gather them all in one task. This finds the key of the last wanted row and
-    filters on it, without any shuffle of the rows. `count` is their number, if it is known.
+    `limit` would gather them all in one task. This finds the key of the last wanted row from the
+    key columns alone, and then filters the scan on it. `count` is the number of rows, if known.
     """
     count = rows.count() if count is None else count
     if wanted <= 0:

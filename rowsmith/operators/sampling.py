@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.hashing import Draws
+from rowsmith.operators.bags import explode_range
 from rowsmith.operators.numbering import NUMBER, numbers
 from rowsmith.operators.windows import GroupSum, RunningSum, split_window
 from rowsmith.sources.scratch import snapshot
@@ -50,8 +51,8 @@ def draw_like(observed: DataFrame, count: int, seed: int) -> DataFrame:
     draws = Draws(seed, F.col(NUMBER))
     for name, tickets, values in extents:
         width = tickets // values
-        blocks = F.expr(f"sequence((end - count) div {width}, (end - 1) div {width})")
-        stretches = owners.where(F.col("name") == name).withColumn("block", F.explode(blocks))
+        first, last = F.expr(f"(end - count) div {width}"), F.expr(f"(end - 1) div {width}")
+        stretches = explode_range(owners.where(F.col("name") == name), first, last, "block")
         drawn = (
             drawn.withColumn("ticket", draws.integer(name, 0, tickets - 1))
             .withColumn("block", F.expr(f"ticket div {width}"))

@@ -15,7 +15,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
 SLICE = "_slice"
 
@@ -60,7 +60,10 @@ def fetch_keys(keys: DataFrame) -> list[str]:
 
 @dataclass(frozen=True, eq=False)
 class Cuts:
-    """Cut points on the values of `key`. Slice i ends with cut i, and the last slice is open."""
+    """Cut points on the values of `key`. Slice i ends with cut i, and the last slice is open.
+
+    The points are whole numbers in any order, or structs as JSON in ascending order.
+    """
 
     key: Column
     points: Sequence[int | str]
@@ -70,21 +73,23 @@ class Cuts:
     def slices(self) -> int:
         return len(self.points) + 1
 
-    def _ascending(self) -> Column:
-        return F.sort_array(array_literal(self.points, self.element))
+    def _ascending(self) -> Sequence[int | str]:
+        return self.points if isinstance(self.element, StructType) else sorted(self.points)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the `SLICE` column by a binary search, unrolled to stay in generated code.
 
-        To select one slice use `holds`: Spark would push a filter on the column through every
-        step of the search, doubling it each time.
+        Each step holds only the points that it can meet, so the plan holds each point once. To
+        select one slice use `holds`: Spark would push a filter on the column through every step of
+        the search, doubling it each time.
         """
         points, found = self._ascending(), F.col(SLICE)
         rows = rows.withColumn(SLICE, F.lit(0))
-        for power in reversed(range(len(self.points).bit_length())):
+        for power in reversed(range(len(points).bit_length())):
             stride = 1 << power
-            beyond = self.key > F.get(points, found + (stride - 1))
-            rows = rows.withColumn(SLICE, found + F.when(beyond, stride).otherwise(0))
+            middles = array_literal(points[stride - 1 :: 2 * stride], self.element)
+            beyond = self.key > F.get(middles, found)
+            rows = rows.withColumn(SLICE, 2 * found + F.when(beyond, 1).otherwise(0))
         return rows
 
     def spread(self, rows: DataFrame) -> DataFrame:
@@ -92,10 +97,23 @@ class Cuts:
         return self.label(rows).repartitionById(self.slices, F.col(SLICE))
 
     def holds(self, index: int) -> Column:
-        """Whether a row lies in slice `index`."""
-        points = self._ascending()
-        after = self.key > points[index - 1] if index > 0 else F.lit(True)
-        return after & (self.key <= points[index]) if index < len(self.points) else after
+        """Whether a row lies in slice `index`.
+
+        Comparing structs does not reach a file scan, so their first column is bounded as well.
+        """
+        points, inside = self._ascending(), F.lit(True)
+        first = self.element.names[0] if isinstance(self.element, StructType) else None
+        if index > 0:
+            low = array_literal([points[index - 1]], self.element)[0]
+            inside &= self.key > low
+            if first:
+                inside &= low[first].isNull() | (F.col(first) >= low[first])
+        if index < len(points):
+            high = array_literal([points[index]], self.element)[0]
+            inside &= self.key <= high
+            if first:
+                inside &= F.isnull(first) | (F.col(first) <= high[first])
+        return inside
 
     def sizes(self, rows: DataFrame) -> list[int]:
         """The exact number of rows in each slice."""
@@ -117,4 +135,8 @@ def sample_cuts(
     sample = fetch_keys(keys.sample(min(1.0, wanted / max(count, 1)), seed=0))
     sample.sort(key=lambda key: [(value is not None, value) for value in json.loads(key).values()])
     picks = {len(sample) * index // slices for index in range(1, slices) if sample}
-    return Cuts(F.struct(*order), [sample[pick] for pick in sorted(picks)], keys.schema)
+    # Python's order of JSON values is near enough for picking, but the search needs Spark's own.
+    points = F.sort_array(array_literal([sample[pick] for pick in picks], keys.schema))
+    as_json = F.transform(points, lambda point: F.to_json(point, _EXACT_JSON))
+    [(ascending,)] = rows.sparkSession.sql("VALUES (0)").select(as_json).collect()
+    return Cuts(F.struct(*order), ascending, keys.schema)

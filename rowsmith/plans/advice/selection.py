@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.operators.containment import containing_pairs, is_subset
+from rowsmith.operators.containment import containing_pairs, is_subset, unextended_sets
 from rowsmith.operators.joins import join_aggregate
 from rowsmith.plans.advice.listing import EXTRA_USAGE, KEY_USAGES, entries_used_as
 from rowsmith.sources.scratch import counted_snapshot, snapshot
@@ -25,7 +25,7 @@ def widest_cover(advice: DataFrame) -> DataFrame:
     """For each advice with a key, the advice to keep in its place, which may be itself.
 
     That is the one with the most extra columns among those that have the same keys and all of its
-    extras. Ties go to the lowest handle.
+    extras. Ties go to the lowest handle. Advice that is itself extended cannot win.
     """
     keys = {usage.lower(): _column_set(entries_used_as(usage)) for usage in KEY_USAGES}
     group = [*TABLE, *keys]
@@ -37,7 +37,7 @@ def widest_cover(advice: DataFrame) -> DataFrame:
     sets = snapshot(shapes.groupBy(*group, "members").agg(F.min("index_handle").alias("handle")))
     widest = F.min_by("outer.handle", F.struct(-F.size("outer.members"), "outer.handle"))
     covers = (
-        containing_pairs(sets, group)
+        containing_pairs(sets, snapshot(unextended_sets(sets, group)), group)
         .groupBy(*group, "inner.members")
         .agg(widest.alias("keep_handle"))
     )
@@ -64,11 +64,8 @@ def greedy_picks(advice: DataFrame, groups: DataFrame, per_table: int) -> DataFr
         .groupBy(*TABLE, "members")
         .agg(F.min("index_handle").alias("handle"), F.sum("seeks").alias("seeks"))
     )
-    serves = snapshot(
-        containing_pairs(sets, TABLE)
-        .where(F.col("inner.seeks") > 0)
-        .select(F.col("outer.handle").alias("handle"), F.col("inner.handle").alias("served"))
-    )
+    pairs = containing_pairs(sets.where("seeks > 0"), sets, TABLE)
+    serves = snapshot(pairs.select("outer.handle", F.col("inner.handle").alias("served")))
     picks, count = counted_snapshot(_best_picks(sets, serves, pick_no=1))
     for pick_no in range(2, per_table + 1):
         if count == 0:

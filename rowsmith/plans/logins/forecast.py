@@ -1,31 +1,31 @@
 """Forecasting daily logins per permission level.
 
 The log is read once and reduced to a count per level and day. A forecast is the level's mean for
-that weekday, times the growth of the whole workload.
+that weekday.
 """
 
 from __future__ import annotations
 
-from math import sqrt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.sources.scratch import snapshot
 
-# Growth is extrapolated only from this much history, and only if it stands this many standard
-# errors clear of none.
-MIN_TREND_WEEKS = 12
-MIN_TREND_STRENGTH = 4.0
-
 
 def forecast_logins(
-    log: DataFrame, employees: DataFrame, horizon_days: int, hold_out: bool = False
+    log: DataFrame,
+    employees: DataFrame,
+    horizon_days: int,
+    hold_out: bool = False,
+    trend: bool = False,
 ) -> DataFrame:
     """Predict each level's logins on each of the `horizon_days` after the training days.
 
     With `hold_out` those are the last days of the log itself, which are kept from training so that
     `actual_logins` shows how good the forecast is. Otherwise they follow the log.
+
+    With `trend`, the whole workload's growth so far is carried on. That suits steady growth, but
+    takes a passing rise for a lasting one.
     """
     levels = employees.select("employee_id", "permission_level")
     day = F.col("day")
@@ -44,6 +44,7 @@ def forecast_logins(
     # The number of training days, with logins or without, that fall on a forecast day's weekday.
     like_days = F.floor((day - first_day) / 7) - F.floor((day - cutoff - 1) / 7)
     usual = F.zeroifnull(F.try_divide(F.col("total"), like_days))
+    growth = _growth(training, first_day, cutoff) if trend else 1.0
     return (
         training.select("permission_level")
         .distinct()
@@ -55,7 +56,7 @@ def forecast_logins(
             "permission_level",
             F.date_from_unix_date(day).alias("login_date"),
             F.when(day <= last_day, F.zeroifnull("logins")).alias("actual_logins"),
-            (usual * _growth(training, first_day, cutoff)).alias("predicted_logins"),
+            (usual * growth).alias("predicted_logins"),
         )
     )
 
@@ -63,8 +64,6 @@ def forecast_logins(
 def _growth(training: DataFrame, first_day: int, cutoff: int) -> Column:
     """A day's volume relative to the training mean, by a line through the weekly totals."""
     weeks = (cutoff - first_day + 1) // 7
-    if weeks < MIN_TREND_WEEKS:
-        return F.lit(1.0)
     age = F.floor((cutoff - F.col("day")) / 7).alias("age")
     quiet_weeks = training.sparkSession.range(weeks).select("id", F.lit(0))
     totals = (
@@ -74,11 +73,6 @@ def _growth(training: DataFrame, first_day: int, cutoff: int) -> Column:
         .groupBy("age")
         .agg(F.sum("logins").alias("logins"))
     )
-    mean, slope, fit = totals.agg(
-        F.avg("logins"), F.regr_slope("logins", "age"), F.regr_r2("logins", "age")
-    ).first()
-    strength = sqrt(fit * (weeks - 2) / max(1 - fit, 1e-12))
-    if not mean or strength < MIN_TREND_STRENGTH:
-        return F.lit(1.0)
-    per_day = -slope / mean / 7
+    mean, slope = totals.agg(F.avg("logins"), F.regr_slope("logins", "age")).first()
+    per_day = -slope / mean / 7 if slope else 0
     return F.greatest(1 + per_day * (F.col("day") - (first_day + cutoff) / 2), F.lit(0.0))

@@ -51,14 +51,11 @@ def employees_in_range(employees: DataFrame, above: int, up_to: int, limit: int)
     )
 
 
-def _last_login_date(log: DataFrame) -> Column:
-    return log.agg(F.max("last_login").cast("date")).scalar()
-
-
 def logins_of_last_day(log: DataFrame) -> DataFrame:
     """The logins of the most recent day that has any."""
-    on_last_day = F.col("last_login").cast("date") == _last_login_date(log)
-    return log.where(on_last_day).select("log_id", *LOGIN_CONTENT)
+    [last_day] = log.agg(F.max("last_login").cast("date")).first()
+    since_midnight = F.col("last_login") >= F.lit(last_day).cast("timestamp_ntz")
+    return log.where(since_midnight).select("log_id", *LOGIN_CONTENT)
 
 
 def oldest_logins(log: DataFrame, share: Fraction) -> DataFrame:
@@ -85,7 +82,8 @@ def dormant_admins(
 ) -> DataFrame:
     """The administrators who have not logged in since `idle` before `as_of`."""
     admins = employees.where(F.col("permission_level") == ADMIN_LEVEL)
-    latest = log.groupBy("employee_id").agg(F.max("last_login").alias("latest_login"))
+    their_logins = log.join(admins, "employee_id", "semi")
+    latest = their_logins.groupBy("employee_id").agg(F.max("last_login").alias("latest_login"))
     seen = F.col("latest_login")
     idle_days = F.date_diff(F.lit(as_of.date()), seen.cast("date"))
     return (
@@ -109,10 +107,8 @@ def noted_logins(log: DataFrame) -> DataFrame:
 def rebase_logins(log: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Shift a history by whole days so that its last login falls on the load date."""
     load_date = F.lit(load_clock(load_time).date())
-    shift = F.col("shift_days")
-    return log.withColumn(
-        "shift_days", F.zeroifnull(F.date_diff(load_date, _last_login_date(log)))
-    ).select(
+    last_day, shift = log.agg(F.max("last_login").cast("date")).scalar(), F.col("shift_days")
+    return log.withColumn("shift_days", F.zeroifnull(F.date_diff(load_date, last_day))).select(
         "log_id",
         shift,
         add_days(F.col("last_login"), shift).alias("shifted_login"),

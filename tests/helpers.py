@@ -14,12 +14,15 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rowsmith.sources import folders
 from rowsmith.sources.inputs import SCHEMAS
 
+PRODUCTS_BY_DEFINITION = {"sales_coverage_grid"}
+
 
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows given as tuples or as dicts. Columns that a row leaves out are null."""
@@ -111,8 +114,34 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable_plan(rows: DataFrame) -> None:
+def assert_scalable_plan(rows: DataFrame, name: str = "") -> None:
     """No join compares all pairs, no row goes through Python, and no window spans a table."""
     plan = plan_of(rows)
-    assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+    assert name in PRODUCTS_BY_DEFINITION or not re.search(r"CartesianProduct|NestedLoopJoin", plan)
+    assert not re.search(r"EvalPython|InPandas|InArrow", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^, ]+ (ASC|DESC))", plan)
+
+
+@contextmanager
+def checked_writes() -> Iterator[None]:
+    """Hold every plan that is written to Parquet within the block to `assert_scalable_plan`."""
+
+    def checked(write):
+        return lambda writer, *target: assert_scalable_plan(writer._df) or write(writer, *target)
+
+    methods = {name: checked(getattr(DataFrameWriter, name)) for name in ("parquet", "insertInto")}
+    with patch.multiple(DataFrameWriter, **methods):
+        yield
+
+
+@contextmanager
+def opened_paths() -> Iterator[set[str]]:
+    """Collect the parts that stores opened within the block go on to read."""
+    paths, read = set(), folders.read_parquet
+
+    def noting(spark, schema, *parts, **options):
+        paths.update(parts)
+        return read(spark, schema, *parts, **options)
+
+    with patch.object(folders, "read_parquet", noting):
+        yield paths

@@ -212,11 +212,21 @@ def test_forecast_is_about_as_good_as_the_weekday_mean_or_better(spark, any_dir)
     assert all(row[3] >= 0 for row in rows)
 
 
-def test_forecast_follows_steady_growth_beyond_the_log(spark):
+@pytest.mark.parametrize("weeks", [[10] * 12 + [30] * 8 + [10] * 4, list(range(30, 6, -1))])
+def test_forecast_keeps_to_the_weekday_mean_however_long_the_history(spark, weeks):
+    start, days = datetime(2023, 1, 2), range(7 * len(weeks))
+    rows = [(0, 1, start + timedelta(days=day)) for day in days for _ in range(weeks[day // 7])]
+    employees = frame(spark, "employees", [(1, "ann", 3)])
+    forecast = forecast_logins(frame(spark, "employee_log", rows), employees, 28, hold_out=True)
+    assert [row[3] for row in tuples(forecast)] == pytest.approx([np.mean(weeks[:20])] * 28)
+
+
+def test_forecast_follows_steady_growth_if_asked_to(spark):
     start = datetime(2023, 1, 2)
     rows = [(0, 1, start + timedelta(days=day)) for day in range(140) for _ in range(100 + day)]
     employees = frame(spark, "employees", [(1, "ann", 3)])
-    forecast = sorted(tuples(forecast_logins(frame(spark, "employee_log", rows), employees, 7)))
+    log = frame(spark, "employee_log", rows)
+    forecast = sorted(tuples(forecast_logins(log, employees, 7, trend=True)))
     assert [row[:3] for row in forecast] == [(3, date(2023, 5, 22 + day), None) for day in range(7)]
     assert [row[3] for row in forecast] == pytest.approx(range(240, 247), rel=0.03)
 

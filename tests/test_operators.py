@@ -158,7 +158,7 @@ def test_containing_pairs_by_either_way(spark, max_narrow):
     }
     rows = [(group, sorted(members), key) for key, (group, members) in enumerate(sets)]
     source = frame(spark, "grp int, members array<int>, id int", rows)
-    found = containing_pairs(source, ["grp"], max_narrow).select("inner.id", "outer.id")
+    found = containing_pairs(source, source, ["grp"], max_narrow).select("inner.id", "outer.id")
     expected = [(a[2], b[2]) for a in rows for b in rows if a[0] == b[0] and {*a[1]} <= {*b[1]}]
     assert bag(found) == Counter(expected)
 

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rowsmith.registry import named_queries, plain_sql
-from tests.helpers import assert_same_result, assert_scalable_plan, run_sql
+from tests.helpers import assert_same_result, assert_scalable_plan, checked_writes, run_sql
 
 QUERIES = named_queries()
 STATEMENTS = plain_sql()
@@ -17,7 +17,7 @@ STATEMENTS = plain_sql()
 def compare(spark, name, folder):
     result = QUERIES[name](spark, folder)
     assert_same_result(result, run_sql(folder, STATEMENTS[name]))
-    assert_scalable_plan(result)
+    assert_scalable_plan(result, name)
 
 
 @pytest.fixture(scope="module")
@@ -25,13 +25,14 @@ def comparisons(spark, request):
     """The comparisons that this test run has selected, already under way."""
     cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            compare, spark, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with checked_writes():
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                compare, spark, case["name"], request.getfixturevalue(case["tables"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rowsmith.operators.bags import subtract_rows
+from rowsmith.operators.bags import explode_range, subtract_few, subtract_rows
 from rowsmith.operators.constraints import flag_orphans, orphans
+from rowsmith.operators.containment import containing_pairs, unextended_sets
 from rowsmith.operators.joins import (
     distinct_after_join,
     join_aggregate,
@@ -15,12 +16,14 @@ from rowsmith.operators.joins import (
     narrow_keys,
 )
 from rowsmith.operators.numbering import number_in_order, numbers
+from rowsmith.operators.slicing import Cuts
 from rowsmith.operators.windows import RunningSum, split_window
 from rowsmith.plans.logins.build import generate_logins
 from rowsmith.plans.logins.reports import logins_at_levels
 from rowsmith.plans.sales.reports import flatten
+from rowsmith.plans.warehouse.staging import stage_inline
 from rowsmith.registry import named_queries
-from tests.helpers import assert_scalable_plan, bag, plan_of, session_settings, tuples
+from tests.helpers import assert_scalable_plan, bag, frame, plan_of, session_settings, tuples
 
 QUERIES = named_queries()
 
@@ -67,8 +70,9 @@ def test_a_plain_window_would_fail_these_checks(skewed):
         ),
         lambda rows: distinct_after_join(orphans(rows, rows.selectExpr("-id AS key"), "key")),
         lambda rows: subtract_rows(rows.select("key"), rows.select("key").limit(9), chunk=1_000),
+        lambda rows: explode_range(rows.groupBy("key").count(), F.lit(1), F.col("count"), "n", 999),
     ],
-    ids=["window", "numbering", "aggregate join", "key check", "distinct orphans", "subtraction"],
+    ids=["window", "numbering", "aggregate join", "key check", "orphans", "subtraction", "ranges"],
 )
 def test_a_hot_key_is_shared_among_tasks(skewed, operator):
     assert busiest_task_share(operator(skewed)) < 0.2
@@ -107,6 +111,8 @@ def test_a_key_with_huge_output_is_shared_among_tasks(skewed):
         ("point_lookup", "EqualTo(employee_id,50)", "created_date"),
         ("login_report", "In(permission_level, [1,20])", "modified_date"),
         ("employee_range_lookup", "LessThanOrEqual(employee_id,100)", "permission_level"),
+        ("latest_day_logins", "GreaterThanOrEqual(last_login,2023-12-31T00:00)", "created_date"),
+        ("earliest_logins_top_n", "LessThanOrEqual(last_login,2023-0", "created_date"),
         ("recode_reprice", "LessThan(price,50.00)", "product_name"),
         ("index_advice_report", "EqualTo(database_id,1)", "user_seeks"),
         ("daily_query_cost", "EqualTo(event_name,rpc_completed)", "parameter_text"),
@@ -118,5 +124,40 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir, name, pushed,
     assert pushed in scans and unread not in scans
 
 
+def test_only_the_administrators_logins_are_aggregated(spark, small_dir):
+    plan = plan_of(QUERIES["dormant_admin_accounts"](spark, small_dir))
+    assert plan.index("partial_max(last_login") < plan.index("LeftSemi")
+
+
+def test_inline_staging_spreads_a_hot_id_and_stores_nothing(spark):
+    products = spark.range(4_001).selectExpr(
+        "7L AS product_id", "'' AS product_name", "'VHS' AS product_category", "9.99 AS price"
+    )
+    with session_settings(spark, MINIATURE_CLUSTER):
+        pairs = stage_inline(products)
+        assert not pairs.inputFiles() and busiest_task_share(pairs) < 0.4
+
+
+def test_densely_nested_wide_sets_make_few_pairs(spark):
+    subsets = [[*range(11), *(20 + b for b in range(9) if mask >> b & 1)] for mask in range(512)]
+    sets = frame(spark, "grp int, members array<int>", [(1, members) for members in subsets])
+    pairs = containing_pairs(sets, unextended_sets(sets, ["grp"]), ["grp"])
+    assert bag(pairs.select(F.size("outer.members"))) == {(20,): 512}
+
+
+def test_subtracting_a_few_rows_groups_only_their_equals(spark):
+    rows = spark.range(100_000).selectExpr("nullif(id % 50000, 0) AS key")
+    left = subtract_few(rows, frame(spark, "key bigint", [(None,), (1,), (1,)]))
+    assert bag(left) == {(None,): 1} | {(key,): 2 for key in range(2, 50_000)}
+    assert re.search(r"BroadcastHashJoin .* LeftAnti", plan_of(left))
+
+
+def test_a_search_among_many_cuts_holds_each_of_them_once(spark):
+    cuts = Cuts(F.col("id"), range(1_000_000, 1_050_000))
+    labelled = cuts.label(spark.range(1_012_345, 1_012_346))
+    assert tuples(labelled) == [(1_012_345, 12_345)]
+    assert str(labelled._jdf.queryExecution().analyzed()).count("1034567") == 1
+
+
 def test_generating_needs_no_shuffle(spark):
     assert "Exchange" not in plan_of(generate_logins(numbers(spark, 10**12), 10**9, seed=1))
