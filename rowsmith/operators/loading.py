@@ -60,33 +60,36 @@ def complete_rows(rows: DataFrame, table: TableDefinition, load_time: datetime)
     Values are converted to their column's type. An omitted column takes its default, or null
     without one, while a null that was given stays null.
     """
+    values = _stored_values(rows, table, load_time)
+    return rows.select(*(value.alias(name) for name, value in values.items()))
 
+
+def _stored_values(
+    given: DataFrame, table: TableDefinition, load_time: datetime
+) -> dict[str, Column]:
     def value(column: Field) -> Column:
-        if column.name in rows.columns:
+        if column.name in given.columns:
             return F.col(column.name)
         if column.default == LOAD_TIME:
             return timestamp(load_time)
         return F.expr(column.default or "NULL")
 
-    return rows.select(
-        *(value(column).try_cast(column.value_type).alias(column.name) for column in table.fields)
-    )
-
-
-def _offenders(rows: DataFrame, rules: Mapping[str, Column]) -> list[DataFrame]:
-    if not rules:
-        return []
-    broken = rows.where(breaks_any(rules))
-    return [broken.select(F.explode(broken_rules(rules)), F.lit(1))]
+    return {column.name: value(column).try_cast(column.value_type) for column in table.fields}
 
 
-def _value_rules(table: TableDefinition) -> dict[str, Column]:
-    rules = {}
-    for column in table.fields:
-        if column.required or column.name in table.primary_key:
-            rules[f"{column.name} is null"] = F.isnull(column.name)
-        if column.max_length is not None:
-            rules[f"{column.name} is too long"] = F.length(column.name) > column.max_length
+def _row_rules(given: DataFrame, table: TableDefinition, load_time: datetime) -> dict[str, Column]:
+    """All rules that a given row can break on its own, so that one pass checks them."""
+    values = _stored_values(given, table, load_time)
+    rules = {
+        f"{name} does not fit {table[name].type}": does_not_fit(name, table[name].value_type)
+        for name, given_type in given.dtypes
+        if given_type != table[name].value_type
+    }
+    for name, value in values.items():
+        if table[name].required or name in table.primary_key:
+            rules[f"{name} is null"] = value.isNull()
+        if table[name].max_length is not None:
+            rules[f"{name} is too long"] = F.length(value) > table[name].max_length
     return rules
 
 
@@ -111,13 +114,10 @@ def checked_rows(
     `stored` is the table's content, if it has any. `parent_keys` holds, for each foreign key, a
     frame with the allowed values. One query checks all rules and returns a single count for each.
     """
-    rows = complete_rows(given, table, load_time)
-    conversions = {
-        f"{name} does not fit {table[name].type}": does_not_fit(name, table[name].value_type)
-        for name, given_type in given.dtypes
-        if given_type != table[name].value_type
-    }
-    found = _offenders(given, conversions) + _offenders(rows, _value_rules(table))
+    rows, found = complete_rows(given, table, load_time), []
+    if rules := _row_rules(given, table, load_time):
+        broken = given.where(breaks_any(rules))
+        found.append(broken.select(F.explode(broken_rules(rules)), F.lit(1)))
     if table.primary_key:
         repeats = surplus_keys(_with_stored_keys(rows.select(*table.primary_key), stored))
         found.append(repeats.select(F.lit("primary key is not unique"), "surplus"))

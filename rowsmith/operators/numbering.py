@@ -7,7 +7,9 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from rowsmith.functions.bitmaps import word_base, word_mask
 from rowsmith.operators.slicing import MAX_TASKS, SLICE, array_literal, sample_cuts, task_count
 from rowsmith.sources.scratch import snapshot
 
@@ -42,6 +44,19 @@ def number_in_order(
     return cuts.spread(rows).sortWithinPartitions(*order).withColumn(name, number).drop(SLICE)
 
 
+def is_numbering(rows: DataFrame, column: str) -> bool:
+    """Whether a column holds each number from 1 to the number of rows. Little is shuffled."""
+    if not isinstance(rows.schema[column].dataType, IntegralType):
+        return False
+    words = rows.groupBy(word_base(column).alias("base")).agg(
+        F.count("*"), F.bit_count(word_mask(column)), F.min(column), F.max(column)
+    )
+    totals = words.toDF("base", "rows", "different", "least", "most").selectExpr(
+        "min(least) = 1 AND max(most) = sum(rows) AND sum(different) = sum(rows)"
+    )
+    return bool(totals.first()[0])
+
+
 def number_in_any_order(rows: DataFrame, name: str = NUMBER) -> DataFrame:
     """Number rows from 1 without a shuffle. Equal rows get different numbers.
 

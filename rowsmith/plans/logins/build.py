@@ -111,12 +111,12 @@ def build_login_database(
 
     employees, log = namespace.create_table(EMPLOYEES), namespace.create_table(EMPLOYEE_LOG)
     staff = generate_employees(first(employee_count), seed)
-    employees.insert(staff, load_time=load_time, repeatable=True)
+    employees.insert(staff, load_time=load_time, repeatable=True, order_by="employee_id")
     logins = generate_logins(first(login_count), employee_count, seed)
-    log.insert(logins, load_time=load_time, repeatable=True)
+    log.insert(logins, load_time=load_time, repeatable=True, order_by="log_id")
     return LoginDatabase(employees, log)
 
 
 def drop_login_database(namespace: Namespace) -> None:
     """Drop the namespace if it exists."""
-    namespace.drop(first=[EMPLOYEE_LOG.name])
+    namespace.drop()

@@ -75,7 +75,9 @@ def login_database_build(
     """Build a login database of the real one's size under its constraints, and return its log."""
     log, employees = read_inputs(spark, sf_dir, "employee_log", "employees")
     with scratch_namespace(spark, "logins") as namespace:
-        sizes = employees.count(), log.count()
+        # Without employees, the foreign key would refuse every login.
+        employee_count = employees.count()
+        sizes = employee_count, log.count() if employee_count else 0
         return build.build_login_database(namespace, *sizes, seed, load_time).log.read()
 
 
@@ -206,10 +208,12 @@ def covering_layout_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tuning.column_sizes(read_input(spark, sf_dir, "employee_log"), LOGIN_CONTENT)
 
 
-def layout_scan_savings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The files, rows, bytes and time of a lookup with and without a covering copy."""
+def layout_scan_savings(
+    spark: SparkSession, sf_dir: str, employee_id: int = LOOKUP_EMPLOYEE
+) -> DataFrame:
+    """The files, rows, bytes and time that lookups take with and without a covering copy."""
     logins, employees = read_inputs(spark, sf_dir, "employee_log", "employees")
-    return tuning.covering_copy_payoff(LoginLog(Store(spark)), logins, employees)
+    return tuning.covering_copy_payoff(logins, employees, employee_id)
 
 
 def parameter_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -253,7 +257,9 @@ def approx_active_employees(
     return sketches.estimates()
 
 
-def login_volume_forecast(spark: SparkSession, sf_dir: str, horizon_days: int = 28) -> DataFrame:
+def login_volume_forecast(
+    spark: SparkSession, sf_dir: str, horizon_days: int = 28, trend: bool = False
+) -> DataFrame:
     """Daily logins per level over the last four weeks, beside a forecast made before them."""
     log, employees = read_inputs(spark, sf_dir, "employee_log", "employees")
-    return forecast.forecast_logins(log, employees, horizon_days, hold_out=True)
+    return forecast.forecast_logins(log, employees, horizon_days, hold_out=True, trend=trend)

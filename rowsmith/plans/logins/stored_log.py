@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.times import load_clock
-from rowsmith.operators.bags import same_rows, subtract_rows
+from rowsmith.operators.bags import same_rows
 from rowsmith.operators.joins import narrow_keys
 from rowsmith.operators.loading import assign_identity, complete_rows
 from rowsmith.operators.numbering import number_in_order
@@ -17,21 +17,16 @@ from rowsmith.operators.slicing import task_count
 from rowsmith.plans.logins.feed import VETTED_SCHEMA, is_accepted, vet_changes, winning_change
 from rowsmith.plans.logins.reports import logins_of_employee, logins_of_employees
 from rowsmith.plans.logins.tables import EMPLOYEE_LOG, LOGIN_CONTENT, MAX_NOTES_LENGTH
+from rowsmith.sources.covering import CoveringCopy
 from rowsmith.sources.layouts import Clustered, Unsorted
-from rowsmith.sources.store import Change, Store, StoredTable
+from rowsmith.sources.scratch import snapshot
+from rowsmith.sources.store import Change, Store, StoredTable, Version
 
 BASE = StoredTable("base", EMPLOYEE_LOG.schema, Clustered("log_id"))
-COVERING = StoredTable(
-    "covering",
-    "employee_id bigint, last_login timestamp_ntz, notes string",
-    Clustered("employee_id", unique=False),
-)
+BY_EMPLOYEE = CoveringCopy.of(BASE, EMPLOYEE_LOG, "covering", "employee_id", LOGIN_CONTENT)
 JOURNAL = StoredTable("journal", VETTED_SCHEMA, Unsorted("change_id"))
 QUARANTINE = StoredTable("quarantine", VETTED_SCHEMA, Unsorted("change_id"))
 
-# Editing a file of the covering copy costs about three times as much as writing it anew.
-REBUILD_SHARE = 1 / 3
-
 
 class CopyMismatchError(RuntimeError):
     """The covering copy and the base table do not hold the same logins."""
@@ -52,33 +47,36 @@ class LoginLog:
         """Make `logins` the whole log, written in `log_id` order."""
         with self.store.change() as change:
             change.replace(BASE, logins, tasks=task_count(change.spark, logins.count()))
-            if change.has(COVERING):
-                _write_covering_copy(change)
+            if BY_EMPLOYEE.exists(change):
+                BY_EMPLOYEE.rebuild(change)
 
     def adopt(self, path: str) -> None:
         """Make the Parquet files at `path` the whole log, without copying or changing them."""
         with self.store.change() as change:
             change.adopt(BASE, path)
-            if change.has(COVERING):
-                _write_covering_copy(change)
+            if BY_EMPLOYEE.exists(change):
+                BY_EMPLOYEE.rebuild(change)
 
     def create_covering_copy(self) -> None:
-        """Write the narrow copy that serves lookups by employee, in place of any earlier one."""
+        """Write the narrow copy that serves lookups by employee, in place of any earlier one.
+
+        Merges only note their changes beside the copy. Calling this now and then takes those in.
+        """
         with self.store.change() as change:
-            _write_covering_copy(change)
+            BY_EMPLOYEE.rebuild(change)
 
     def drop_covering_copy(self) -> None:
         with self.store.change() as change:
-            change.drop(COVERING)
+            BY_EMPLOYEE.drop(change)
 
     def has_covering_copy(self) -> bool:
-        return self.store.current().has(COVERING)
+        return BY_EMPLOYEE.exists(self.store.current())
 
     def read(self) -> DataFrame:
         return self.store.read(BASE)
 
     def covering_copy(self) -> DataFrame:
-        return self.store.read(COVERING)
+        return BY_EMPLOYEE.read(self.store.current())
 
     def quarantine(self) -> DataFrame:
         """The rejected changes, each with the `verdict` that says why."""
@@ -92,19 +90,24 @@ class LoginLog:
         """The greatest `log_id`, or 0 for an empty log."""
         return self.store.current().greatest_key(BASE) or 0
 
-    def lookup(self, employee_id: int, force_base: bool = False) -> DataFrame:
-        """One employee's login times and notes, from the covering copy if there is one."""
-        version = self.store.current()
-        if force_base or not version.has(COVERING):
+    def lookup(
+        self, employee_id: int, force_base: bool = False, version: Version | None = None
+    ) -> DataFrame:
+        """One employee's login times and notes, from the covering copy if there is one.
+
+        Pinning a `version` of the store saves each of many lookups the search for the latest.
+        """
+        version = version or self.store.current()
+        if force_base or not BY_EMPLOYEE.exists(version):
             return logins_of_employee(version.read(BASE), employee_id)
-        return version.read_range(COVERING, employee_id, employee_id).drop("employee_id")
+        return BY_EMPLOYEE.read_range(version, employee_id, employee_id).drop("employee_id")
 
-    def lookup_many(self, parameters: DataFrame) -> DataFrame:
+    def lookup_many(self, parameters: DataFrame, force_base: bool = False) -> DataFrame:
         """The logins of a list of employees, far cheaper than looking up one after another."""
         version = self.store.current()
-        if not version.has(COVERING):
+        if force_base or not BY_EMPLOYEE.exists(version):
             return logins_of_employees(version.read(BASE), parameters)
-        return logins_of_employees(version.read_near(COVERING, parameters), parameters)
+        return logins_of_employees(BY_EMPLOYEE.read_near(version, parameters), parameters)
 
     def verify(self, employee_id: int | None = None) -> None:
         """Check that copy and base table agree on one employee, or on all of them."""
@@ -123,8 +126,7 @@ class LoginLog:
             new_logins = change.unseen(JOURNAL, feed.where(F.isnull("log_id")), distinct=True)
             accepted = _record(change, vet_changes(new_logins, change.read(BASE, []), employees))
             appended = _insert(change, accepted, load_clock(load_time))
-            if change.has(COVERING):
-                _refresh_covering_copy(change, removed=appended.limit(0), added=appended)
+            BY_EMPLOYEE.follow(change, appended)
             return appended
 
     def merge(
@@ -144,28 +146,11 @@ class LoginLog:
             fresh = change.unseen(JOURNAL, feed, distinct=True)
             known = narrow_keys(nearby, feed, "log_id")
             accepted = _record(change, vet_changes(fresh, known, employees, max_notes_length))
-            updates = _winning_updates(accepted, earlier)
+            updates = snapshot(_winning_updates(accepted, earlier))
             change.update(BASE, updates, _take_winner)
             appended = _insert(change, accepted, load_clock(load_time))
-            if change.has(COVERING):
-                added = updates.select("winner.*").unionByName(appended, allowMissingColumns=True)
-                _refresh_covering_copy(change, nearby.join(updates, "log_id", "semi"), added)
-
-
-def _write_covering_copy(change: Change) -> None:
-    rows = sum(part.rows for part in change.parts(BASE))
-    change.replace(COVERING, change.read(BASE), tasks=task_count(change.spark, rows))
-
-
-def _refresh_covering_copy(change: Change, removed: DataFrame, added: DataFrame) -> None:
-    """Edit the files of the touched employees, or rebuild the copy where that is cheaper."""
-    removed, added = COVERING.conform(removed), COVERING.conform(added)
-    if len(change.parts_near(COVERING, added)) > REBUILD_SHARE * len(change.parts(COVERING)):
-        _write_covering_copy(change)
-    else:
-        change.rewrite(
-            COVERING, removed.union(added), lambda old: subtract_rows(old, removed).union(added)
-        )
+            added = updates.select("winner.*").unionByName(appended, allowMissingColumns=True)
+            BY_EMPLOYEE.follow(change, added, removed=nearby.join(updates, "log_id", "semi"))
 
 
 def _record(change: Change, vetted: DataFrame) -> DataFrame:

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from statistics import median
 from time import perf_counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.plans.logins.stored_log import BASE, COVERING, LoginLog
-from rowsmith.sources.layouts import Part
-from rowsmith.sources.store import StoredTable
+from rowsmith.plans.logins.stored_log import LoginLog
+from rowsmith.sources.folders import data_size
+from rowsmith.sources.metering import measure_scan
+from rowsmith.sources.store import Store
 
 FIXED_WIDTH_BYTES = {"bigint": 8, "timestamp_ntz": 8, "double": 8, "int": 4, "date": 4}
 
 PAYOFF_SCHEMA = (
-    "access_path string, stored_files bigint, stored_bytes bigint, write_seconds double, "
-    "lookups bigint, files_per_lookup double, rows_per_lookup double, bytes_per_lookup double, "
-    "seconds_per_lookup double, break_even_lookups double"
+    "workload string, lookups bigint, access_path string, stored_files bigint, "
+    "stored_bytes bigint, write_seconds double, files_read bigint, rows_read bigint, "
+    "bytes_read bigint, seconds double, break_even_runs double"
 )
 
 
@@ -72,66 +72,38 @@ def column_sizes(rows: DataFrame, copied: Sequence[str]) -> DataFrame:
     )
 
 
-def covering_copy_payoff(
-    log: LoginLog, logins: DataFrame, parameters: DataFrame, timed_lookups: int = 3
-) -> DataFrame:
-    """Store `logins` in `log` with a covering copy, and compare the two access paths.
+def covering_copy_payoff(logins: DataFrame, parameters: DataFrame, employee_id: int) -> DataFrame:
+    """Store `logins` with a covering copy, and run two workloads by either access path.
 
-    Files, rows and bytes per lookup are exact means over every `employee_id` in `parameters`,
-    counting each file whose range of employees includes it. Time is the median of a few real
-    lookups, each for another employee so that no cache flatters it. `break_even_lookups` is how
-    many lookups repay the time spent on writing the copy, and is null if they are no faster.
+    The workloads are the lookup of one employee, and the lookups of every `employee_id` in
+    `parameters` as one job. Files, rows, bytes and seconds are those of the executed workload,
+    reading the list included. `break_even_runs` is how many runs of it repay the time spent on
+    writing the copy, and is null if the copy is no faster.
     """
-    write_seconds = {
-        BASE: _seconds(partial(log.load, logins)),
-        COVERING: _seconds(log.create_covering_copy),
+    spark = logins.sparkSession
+    log = LoginLog(Store(spark))
+    base_size = _write_cost(log.store, partial(log.load, logins))
+    copy_size = _write_cost(log.store, log.create_covering_copy)
+    workloads = {
+        ("whole_list", parameters.count()): partial(log.lookup_many, parameters),
+        ("one_employee", 1): partial(log.lookup, employee_id),
     }
-    spread = [(step + 0.5) / timed_lookups for step in range(timed_lookups)]
-    spread_ids = F.percentile_approx("employee_id", spread)
-    lookups, timed = parameters.agg(F.count("*"), spread_ids).first()
-    base, covering = (
-        {
-            "access_path": table.name,
-            "write_seconds": seconds,
-            "lookups": lookups,
-            "seconds_per_lookup": _lookup_seconds(log, table, timed),
-            **_scan_needs(log, table, parameters, max(lookups, 1)),
-        }
-        for table, seconds in write_seconds.items()
-    )
-    saved = base["seconds_per_lookup"] - covering["seconds_per_lookup"] if timed else 0
-    if saved > 0:
-        covering["break_even_lookups"] = covering["write_seconds"] / saved
-    return logins.sparkSession.createDataFrame([base, covering], PAYOFF_SCHEMA)
-
-
-def _scan_needs(log: LoginLog, table: StoredTable, parameters: DataFrame, lookups: int) -> dict:
-    version = log.store.current()
-    files = []
-    if version.parts(table):
-        per_file = version.read(table).groupBy("_metadata.file_path", "_metadata.file_size")
-        low, high = F.min("employee_id").alias("low"), F.max("employee_id").alias("high")
-        files = per_file.agg(low, high, F.count("*").alias("rows")).collect()
-    ranges = [Part(file.low, file.high, file.file_path) for file in files]
-    opened = list(zip(files, COVERING.layout.hits(ranges, parameters)))
-    return {
-        "stored_files": len(files),
-        "stored_bytes": sum(file.file_size for file in files),
-        "files_per_lookup": sum(times for _, times in opened) / lookups,
-        "rows_per_lookup": sum(file.rows * times for file, times in opened) / lookups,
-        "bytes_per_lookup": sum(file.file_size * times for file, times in opened) / lookups,
-    }
-
-
-def _lookup_seconds(log: LoginLog, table: StoredTable, ids: Sequence[int] | None) -> float | None:
-    def look_up(employee_id: int) -> None:
-        found = log.lookup(employee_id, force_base=table is BASE)
-        found.write.format("noop").mode("append").save()
-
-    return median(_seconds(partial(look_up, employee_id)) for employee_id in ids) if ids else None
-
-
-def _seconds(action: Callable[[], object]) -> float:
+    rows = []
+    for workload, look_up in workloads.items():
+        base = measure_scan(spark, partial(look_up, force_base=True))
+        covering = measure_scan(spark, look_up)
+        saved = base.seconds - covering.seconds
+        break_even = copy_size[-1] / saved if saved > 0 else None
+        rows.append((*workload, "base", *base_size, *base, None))
+        rows.append((*workload, "covering", *copy_size, *covering, break_even))
+    return spark.createDataFrame(rows, PAYOFF_SCHEMA)
+
+
+def _write_cost(store: Store, write: Callable[[], None]) -> tuple[int, int, float]:
+    """The files and bytes that a write adds to a store, and the seconds that it takes."""
+    old_files, old_bytes = data_size(store.spark, store.path)
     started = perf_counter()
-    action()
-    return perf_counter() - started
+    write()
+    seconds = perf_counter() - started
+    files, size = data_size(store.spark, store.path)
+    return files - old_files, size - old_bytes, seconds

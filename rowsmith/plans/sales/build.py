@@ -82,19 +82,22 @@ def build_star_schema(
     seed: int = 1,
     load_time: datetime | None = None,
 ) -> StarSchema:
-    """Rebuild the namespace with both dimensions and the fact table."""
+    """Rebuild the namespace with both dimensions and, unless one of them is empty, their sales."""
     spark, load_time = namespace.spark, load_clock(load_time)
     drop_star_schema(namespace)
     namespace.create()
     products, customers, sales = map(namespace.create_table, (PRODUCTS, CUSTOMERS, SALES))
-    products.insert(generate_products(numbers(spark, product_count), seed), repeatable=True)
-    customers.insert(generate_customers(numbers(spark, customer_count)), repeatable=True)
-    numbered = numbers(spark, sale_count)
-    facts = generate_sales(numbered, product_count, customer_count, seed, load_time)
-    sales.insert(facts, repeatable=True)
+    on_offer = generate_products(numbers(spark, product_count), seed)
+    products.insert(on_offer, repeatable=True, order_by="product_id")
+    buyers = generate_customers(numbers(spark, customer_count))
+    customers.insert(buyers, repeatable=True, order_by="customer_id")
+    if product_count and customer_count:
+        numbered = numbers(spark, sale_count)
+        facts = generate_sales(numbered, product_count, customer_count, seed, load_time)
+        sales.insert(facts, repeatable=True, order_by="sale_id")
     return StarSchema(products, customers, sales)
 
 
 def drop_star_schema(namespace: Namespace) -> None:
     """Drop the namespace if it exists, the fact table before the dimensions it depends on."""
-    namespace.drop(first=[SALES.name])
+    namespace.drop()

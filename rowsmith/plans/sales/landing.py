@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.functions.times import load_clock
 from rowsmith.operators.constraints import breaks_any, broken_rules, does_not_fit, flag_orphans
 from rowsmith.operators.joins import join_aggregate
-from rowsmith.operators.loading import assign_identity
+from rowsmith.operators.loading import assign_identity, complete_rows
 from rowsmith.operators.numbering import number_in_order
-from rowsmith.plans.sales.tables import SALES
+from rowsmith.plans.sales.tables import CUSTOMERS, PRODUCTS, SALES
+from rowsmith.sources.definitions import TableDefinition
 from rowsmith.sources.inputs import SCHEMAS
 from rowsmith.sources.layouts import Unsorted
 from rowsmith.sources.scratch import snapshot
-from rowsmith.sources.store import Store, StoredTable
+from rowsmith.sources.store import Change, Store, StoredTable
 
 # `line_id` traces a sale to its landed line. It is null in sales that came another way.
 FACTS = StoredTable("sales", f"{SALES.schema}, line_id bigint", Unsorted("sale_id"))
@@ -21,6 +23,8 @@ LOADED_LINES = StoredTable("loaded_lines", SCHEMAS["sale_landing"], Unsorted("ba
 QUARANTINE = StoredTable(
     "quarantine", f"{SCHEMAS['sale_landing']}, violations array<string>", Unsorted("line_id")
 )
+PRODUCT_COPY = StoredTable("products", PRODUCTS.schema, Unsorted("product_id"))
+CUSTOMER_COPY = StoredTable("customers", CUSTOMERS.schema, Unsorted("customer_id"))
 
 _NARROWED_COLUMNS = ("quantity", "total_amount")
 
@@ -69,6 +73,13 @@ class SalesFacts:
         with self.store.change() as change:
             change.adopt(FACTS, path)
 
+    def adopt_dimensions(self, products_path: str, customers_path: str) -> None:
+        """Start the copies of the dimensions to which `release` adds, unless they exist."""
+        with self.store.change() as change:
+            for table, path in ((PRODUCT_COPY, products_path), (CUSTOMER_COPY, customers_path)):
+                if not change.has(table):
+                    change.adopt(table, path)
+
     def read(self) -> DataFrame:
         return self.store.read(FACTS)
 
@@ -83,14 +94,61 @@ class SalesFacts:
 
         Lines that were loaded before are passed over. Further lines of a loaded batch may be
         stragglers or a second delivery, so they are quarantined. A rejected batch is checked again
-        whenever it is offered, since its missing products or customers may have arrived.
+        whenever it is offered, since its missing products or customers may have arrived. It then
+        leaves the quarantine, or stays with only the violations that still hold.
+        """
+        with self.store.change() as change:
+            return _load(change, landing, products, customers)
+
+    def release(self) -> DataFrame:
+        """Give the quarantine's unknown keys placeholders in the dimensions, and retry its batches.
+
+        Each line that was quarantined is returned with whether its keys got placeholders, its
+        `sale_id` if it was loaded, and whether it is still `in_quarantine`.
         """
         with self.store.change() as change:
-            loaded = change.read_near(LOADED_LINES, landing)
-            pending = landing.join(loaded, "line_id", "anti")
-            checked = check_batches(pending, products, customers, loaded)
-            change.append(QUARANTINE, change.unseen(QUARANTINE, checked.where("NOT is_clean")))
-            accepted = change.append(LOADED_LINES, checked.where("is_clean"))
-            numbered = number_in_order(conform_lines(accepted), ["line_id"], "sale_id")
-            sales = assign_identity(numbered, SALES.identity, change.greatest_key(FACTS))
-            return change.append(FACTS, sales).select("sale_id", "line_id", *SALES.columns[1:])
+            if not change.has(PRODUCT_COPY):
+                raise LookupError("the dimensions must be adopted before a release")
+            held = change.read(QUARANTINE)
+            products = _add_placeholders(change, PRODUCT_COPY, PRODUCTS, held)
+            customers = _add_placeholders(change, CUSTOMER_COPY, CUSTOMERS, held)
+            dimensions = change.read(PRODUCT_COPY), change.read(CUSTOMER_COPY)
+            sales = _load(change, held.drop("violations"), *dimensions)
+            marks = {
+                "placeholder_product": products,
+                "placeholder_customer": customers,
+                "in_quarantine": change.read(QUARANTINE).select("line_id"),
+            }
+        report = held.join(sales.select("line_id", "sale_id"), "line_id", "left")
+        for name, keys in marks.items():
+            report = report.join(keys.withColumn(name, F.lit(True)), keys.columns, "left")
+        return report.fillna(False, list(marks)).select(
+            "line_id",
+            "batch_id",
+            "placeholder_product",
+            "placeholder_customer",
+            "sale_id",
+            "in_quarantine",
+        )
+
+
+def _load(change: Change, lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    loaded = change.read_near(LOADED_LINES, lines)
+    checked = check_batches(lines.join(loaded, "line_id", "anti"), products, customers, loaded)
+    rejected = QUARANTINE.conform(checked.where("NOT is_clean"))
+    change.rewrite(
+        QUARANTINE, checked, lambda held: held.join(checked, "line_id", "anti").union(rejected)
+    )
+    accepted = change.append(LOADED_LINES, checked.where("is_clean"))
+    numbered = number_in_order(conform_lines(accepted), ["line_id"], "sale_id")
+    sales = assign_identity(numbered, SALES.identity, change.greatest_key(FACTS))
+    return change.append(FACTS, sales).select("sale_id", "line_id", *SALES.columns[1:])
+
+
+def _add_placeholders(
+    change: Change, dimension: StoredTable, definition: TableDefinition, lines: DataFrame
+) -> DataFrame:
+    """Add a row that is null but for its key for each key that is missing, and return the keys."""
+    key = dimension.layout.key
+    missing = change.unseen(dimension, lines.select(key).dropna(), distinct=True)
+    return change.append(dimension, complete_rows(missing, definition, load_clock())).select(key)

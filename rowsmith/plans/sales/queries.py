@@ -69,6 +69,17 @@ def sales_batch_load(spark: SparkSession, sf_dir: str, store: str | None = None)
     return facts.load_batches(*tables)
 
 
+def sales_quarantine_release(
+    spark: SparkSession, sf_dir: str, store: str | None = None
+) -> DataFrame:
+    """Load the landed batches, then release rejected ones by adding their missing keys."""
+    facts = landing.SalesFacts(Store(spark, store))
+    sales_batch_load(spark, sf_dir, facts.store.path)
+    dimensions = input_path(sf_dir, "star_products"), input_path(sf_dir, "star_customers")
+    facts.adopt_dimensions(*dimensions)
+    return facts.release()
+
+
 def product_dimension_upsert(
     spark: SparkSession, sf_dir: str, store: str | None = None
 ) -> DataFrame:

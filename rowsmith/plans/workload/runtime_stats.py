@@ -25,13 +25,16 @@ _DURATIONS = ("total_us", "mean_us", "min_us", "max_us")
 
 
 class RuntimeStats:
-    """Per-query statistics in a store, published together with the runs that they count."""
+    """Per-query statistics in a store, published together with the runs that they count.
+
+    A delivery only appends its own statistics, which a read adds up until they are compacted.
+    """
 
     def __init__(self, store: Store) -> None:
         self.store = store
 
     def read(self) -> DataFrame:
-        return self.store.read(STATISTICS)
+        return _combine(self.store.read(STATISTICS))
 
     def take_in(self, trace: DataFrame) -> None:
         """Count the runs of a delivery that no earlier delivery held."""
@@ -42,7 +45,12 @@ class RuntimeStats:
                 *(F.col("duration_us").alias(name) for name in _DURATIONS),
                 *(F.col("ts").alias(name) for name in ("first_ts", "last_ts")),
             )
-            change.fold(STATISTICS, single_runs, _combine)
+            change.append(STATISTICS, _combine(single_runs))
+
+    def compact(self) -> None:
+        """Merge the deliveries' statistics into one row per query."""
+        with self.store.change() as change:
+            change.replace(STATISTICS, _combine(change.read(STATISTICS)))
 
 
 def _combine(statistics: DataFrame) -> DataFrame:

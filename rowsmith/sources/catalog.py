@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
+from graphlib import TopologicalSorter
 from itertools import starmap
 from urllib.parse import unquote
 from uuid import uuid4
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.times import load_clock, timestamp
 from rowsmith.operators.loading import assign_identity, bind_columns, checked_rows, last_identity
-from rowsmith.operators.numbering import number_in_any_order
+from rowsmith.operators.numbering import is_numbering, number_in_any_order, number_in_order
 from rowsmith.sources.definitions import Field, TableDefinition, quote
-from rowsmith.sources.folders import discard, new_folder, read_parquet
+from rowsmith.sources.folders import new_folder, read_parquet, release
 from rowsmith.sources.scratch import scratch_root, snapshot
 
 # The comment that marks a namespace as made by this library. No other namespace is ever dropped.
 NAMESPACE_COMMENT = "Built by rowsmith"
+# The table property that lists the tables which a table refers to, separated by spaces.
+REFERENCES = "rowsmith.references"
 
 
 class TableExistsError(RuntimeError):
@@ -37,6 +40,10 @@ class ForeignObjectError(RuntimeError):
     """A namespace or table that this library did not create was to be dropped."""
 
 
+class ReferencedTableError(RuntimeError):
+    """A table was to be dropped while another still refers to it."""
+
+
 def unique_name(label: str) -> str:
     """A name that no concurrent run will choose."""
     return f"{label}_{uuid4().hex}"
@@ -71,28 +78,35 @@ class Table:
         columns: Sequence[str] | None = None,
         load_time: datetime | None = None,
         repeatable: bool = False,
+        order_by: str | None = None,
     ) -> None:
         """Append rows, or raise `ConstraintError` and write nothing.
 
         Values bind to `columns` by position, or by their own names without it. The table assigns
-        identity keys in any order; to choose the order, give each row's position 1..n in the
-        identity column. Rows are snapshotted so that what is checked is what is written, unless
-        they are `repeatable`: the same each time they are computed.
+        identity keys, in the order of the column `order_by` or else in any order. Values for the
+        identity column are refused, unless they are named as that order. Rows are snapshotted so
+        that what is checked is what is written, unless they are `repeatable`: the same each time
+        they are computed.
         """
         table = self.definition
         rows = bind_columns(rows, table, columns)
+        key = table.identity and table.identity.column
+        if key in rows.columns and order_by != key:
+            raise ValueError(f"{table.name} assigns {key} itself and takes no values for it")
         content = self.read()
         stored = content if content.inputFiles() else None
-        if table.identity and table.identity.column not in rows.columns:
-            rows = number_in_any_order(rows, table.identity.column)
+        if key and not order_by:
+            rows = number_in_any_order(rows, key)
         elif not repeatable:
             rows = snapshot(rows)
+        if key and order_by:
+            rows = _numbered_by(rows, order_by, key)
         if table.identity:
             last = None if stored is None else last_identity(stored, table.identity)
             rows = assign_identity(rows, table.identity, last)
         parent_keys = {
-            key: Table(self.namespace, parent).read().select(*parent.primary_key)
-            for key, parent in table.foreign_keys.items()
+            column: Table(self.namespace, parent).read().select(*parent.primary_key)
+            for column, parent in table.foreign_keys.items()
         }
         self._append(checked_rows(rows, table, stored, parent_keys, load_clock(load_time)))
 
@@ -113,6 +127,13 @@ class Table:
         rows.write.insertInto(self.name)
 
 
+def _numbered_by(rows: DataFrame, order: str, name: str) -> DataFrame:
+    if is_numbering(rows, order):
+        return rows.withColumn(name, F.col(order))
+    # Ties may fall differently each time, so the numbers are written down.
+    return snapshot(number_in_order(rows, [order], name))
+
+
 @dataclass(frozen=True)
 class SessionTable(Table):
     """A table that only one session sees: a temporary view over rows in scratch space.
@@ -168,14 +189,16 @@ class Namespace:
             {"mark": NAMESPACE_COMMENT, "folder": self._new_folder("namespace")},
         )
 
-    def drop(self, first: Sequence[str] = (), keep_files: bool = False) -> None:
-        """Drop the namespace, if it exists, and its tables, starting with those in `first`."""
+    def drop(self, keep_files: bool = False) -> None:
+        """Drop the namespace, if it exists, and its tables, each before those it refers to."""
         if not self.exists():
             return
         if self.spark.catalog.getDatabase(quote(self.name)).description != NAMESPACE_COMMENT:
             raise ForeignObjectError(f"namespace {self.name} was not created by this library")
-        for name in dict.fromkeys([*first, *self.table_names()]):
-            self.drop_table(name, keep_files)
+        references = self._references()
+        for name in reversed(list(TopologicalSorter(references).static_order())):
+            if name in references:
+                self._drop_table(name, keep_files)
         self.spark.sql(f"DROP NAMESPACE {quote(self.name)}")
 
     def create_table(self, definition: TableDefinition, folder: str | None = None) -> Table:
@@ -183,33 +206,41 @@ class Namespace:
 
         It starts empty, unless it is given the `folder` of a table that a catalog has forgotten.
         """
+        if definition.clustered_by or definition.covering:
+            raise ValueError(f"{definition.name} declares a layout, so it must be an IndexedTable")
         self._require_free(definition.name)
         table = Table(self, definition)
         columns = ", ".join(column.ddl for column in definition.fields)
         self.spark.sql(
-            f"CREATE TABLE {table.name} ({columns}) USING parquet LOCATION :folder",
-            {"folder": folder or self._new_folder(definition.name, create=True)},
+            f"CREATE TABLE {table.name} ({columns}) USING parquet LOCATION :folder "
+            f"TBLPROPERTIES ('{REFERENCES}' = :parents)",
+            {
+                "folder": folder or self._new_folder(definition.name, create=True),
+                "parents": " ".join(parent.name for parent in definition.foreign_keys.values()),
+            },
         )
         return table
 
-    def select_into(self, name: str, rows: DataFrame) -> Table:
-        """Create and fill a table whose columns are those of a query."""
+    def select_into(self, name: str, rows: DataFrame, refers_to: Sequence[str] = ()) -> Table:
+        """Create and fill a table whose columns are those of a query.
+
+        The tables that it `refers_to` cannot be dropped before it. Its keys are not checked.
+        """
         self._require_free(name)
         fields = tuple(Field(column, data_type) for column, data_type in rows.dtypes)
         table = Table(self, TableDefinition(name, fields))
-        rows.write.saveAsTable(table.name, "parquet", "errorifexists", path=self._new_folder(name))
+        writer = rows.writeTo(table.name).using("parquet").option("path", self._new_folder(name))
+        writer.tableProperty(REFERENCES, " ".join(refers_to)).create()
         return table
 
     def drop_table(self, name: str, keep_files: bool = False) -> None:
         """Drop a table if it exists. With `keep_files`, frames read from it stay readable."""
         if not self.has_table(name):
             return
-        table, details = quote(self.name, name), self._details(name)
-        if details.get("Type") != "EXTERNAL":
-            raise ForeignObjectError(f"{table} was not created by this library")
-        self.spark.sql(f"DROP TABLE {table}")
-        if not keep_files:
-            discard(self.spark, unquote(details["Location"]))
+        users = [user for user, parents in self._references().items() if name.lower() in parents]
+        if users:
+            raise ReferencedTableError(f"{name} cannot be dropped before {', '.join(users)}")
+        self._drop_table(name, keep_files)
 
     def session_table(self, definition: TableDefinition) -> SessionTable:
         """Create an empty session table, replacing any of the same name."""
@@ -228,7 +259,24 @@ class Namespace:
         try:
             yield replace(self, root=None).create_table(replace(definition, name=name))
         finally:
-            self.drop_table(name, keep_files=True)
+            if self.has_table(name):
+                self._drop_table(name, keep_files=True)
+
+    def _drop_table(self, name: str, keep_files: bool) -> None:
+        table, details = quote(self.name, name), self._details(name)
+        if details.get("Type") != "EXTERNAL":
+            raise ForeignObjectError(f"{table} was not created by this library")
+        self.spark.sql(f"DROP TABLE {table}")
+        if not keep_files:
+            release(self.spark, unquote(details["Location"]))
+
+    def _references(self) -> dict[str, set[str]]:
+        """For each table, the other tables that it was declared to refer to."""
+        references = {}
+        for name in self.table_names():
+            properties = self.spark.sql(f"SHOW TBLPROPERTIES {quote(self.name, name)}").collect()
+            references[name] = set(dict(properties).get(REFERENCES, "").lower().split()) - {name}
+        return references
 
     def _details(self, name: str) -> dict[str, str]:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quote(self.name, name)}").collect()

@@ -55,17 +55,24 @@ class Field:
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """A table. `foreign_keys` maps a column to the table whose primary key it must match."""
+    """A table. `foreign_keys` maps a column to the table whose primary key it must match.
+
+    An `IndexedTable` is stored in the order of `clustered_by`, and has a copy for each key of
+    `covering` with the columns listed there. These keys are whole numbers or dates.
+    """
 
     name: str
     fields: tuple[Field, ...]
     primary_key: tuple[str, ...] = ()
     identity: Identity | None = None
     foreign_keys: dict[str, TableDefinition] = field(default_factory=dict)
+    clustered_by: str | None = None
+    covering: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        assigned = [self.identity.column] if self.identity else []
-        unknown = {*self.primary_key, *self.foreign_keys, *assigned} - set(self.columns)
+        keys = {*self.primary_key, *self.foreign_keys, *self.covering, self.clustered_by}
+        named = keys.union([self.identity and self.identity.column], *self.covering.values())
+        unknown = named - {None, *self.columns}
         if unknown:
             raise ValueError(f"{self.name} has no column {sorted(unknown)}")
         for parent in self.foreign_keys.values():
@@ -75,6 +82,11 @@ class TableDefinition:
     def __getitem__(self, name: str) -> Field:
         return {column.name: column for column in self.fields}[name]
 
+    def unchecked(self) -> TableDefinition:
+        """The same columns without any rule, to hold rows just as they are."""
+        fields = tuple(Field(column.name, column.value_type) for column in self.fields)
+        return TableDefinition(self.name, fields)
+
     @property
     def columns(self) -> list[str]:
         return [column.name for column in self.fields]

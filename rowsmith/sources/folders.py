@@ -6,6 +6,8 @@ This is the only module that deletes files, and it deletes only what it made in
 from __future__ import annotations
 
 import json
+import logging
+import os
 import re
 from collections.abc import Container
 from contextlib import closing
@@ -15,6 +17,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 _own_paths: set[str] = set()
 
 
@@ -39,12 +43,34 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
-    """Read the Parquet files at or under some paths. Without any path there are no rows."""
+def read_parquet(
+    spark: SparkSession, schema: StructType | str, *paths: str, table: str | None = None
+) -> DataFrame:
+    """Read the Parquet files at or under some paths. Without any path there are no rows.
+
+    Files of the `table` at that path get the partition columns that their folders' names hold.
+    """
     if not paths:
         return spark.createDataFrame([], schema).limit(0)
-    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(*map(literal_path, paths))
+    reader, patterns = spark.read.schema(schema), map(literal_path, paths)
+    if table and is_folder(spark, table):
+        return in_schema_order(reader.option("basePath", table).parquet(*patterns), schema)
+    return reader.option("recursiveFileLookup", True).parquet(*patterns)
+
+
+def in_schema_order(scan: DataFrame, schema: StructType | str) -> DataFrame:
+    """Put partition columns, which a scan returns last, back in their declared places."""
+    names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+    return scan if scan.columns == names else scan.select(*names)
+
+
+def data_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number and bytes of the Parquet files that lie under a folder, in use or not."""
+    if not exists(spark, folder):
+        return 0, 0
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    files = reader.format("binaryFile").load(literal_path(folder))
+    return tuple(files.selectExpr("count(*)", "zeroifnull(sum(length))").first())
 
 
 def new_folder(
@@ -77,45 +103,73 @@ def enclosing(path: str, candidates: Container[str]) -> str | None:
     return next((prefix for prefix in prefixes if prefix in candidates), None)
 
 
-def discard(spark: SparkSession, path: str) -> None:
-    """Delete what this process made, or something inside it. Leave anything else alone."""
+def discard(spark: SparkSession, path: str) -> bool:
+    """Delete what this process made, or something inside it, and tell whether the path is gone.
+
+    Anything else is left alone.
+    """
     system, location = _resolve(spark, path)
-    if enclosing(location.toString(), _own_paths):
-        system.delete(location, True)
-        _own_paths.discard(location.toString())
+    if not enclosing(location.toString(), _own_paths):
+        return not system.exists(location)
+    system.delete(location, True)
+    _own_paths.discard(location.toString())
+    return True
+
+
+def release(spark: SparkSession, path: str) -> None:
+    """Discard data that is no longer used, or say where it stays if another run wrote it."""
+    if not discard(spark, path):
+        logger.warning("%s is no longer used, and stays because this run did not write it", path)
 
 
 def latest_number(spark: SparkSession, folder: str) -> int:
     """The number of the latest record published in a folder, or 0 if there is none."""
-    system, pattern = _resolve(spark, f"{literal_path(folder)}/*.json")
-    records = system.globStatus(pattern)
-    if not records:
-        return 0
-    return int(records[len(records) - 1].getPath().getName().removesuffix(".json"))
+    records = _records(spark, folder)
+    return _number(records[len(records) - 1]) if records else 0
 
 
 def latest_record(spark: SparkSession, folder: str) -> tuple[int, dict]:
     """The number and content of the latest record published in a folder, or 0 and nothing."""
     number = latest_number(spark, folder)
-    if not number:
-        return 0, {}
+    return number, read_record(spark, folder, number) if number else {}
+
+
+def read_record(spark: SparkSession, folder: str, number: int) -> dict:
     system, location = _resolve(spark, record_path(folder, number))
     with closing(system.open(location)) as stream:
-        return number, json.loads(bytes(stream.readAllBytes()))
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+def record_times(spark: SparkSession, folder: str) -> dict[int, float]:
+    """By ascending number, when each record in a folder was published, in Unix seconds."""
+    return {_number(file): file.getModificationTime() / 1e3 for file in _records(spark, folder)}
 
 
 def publish_record(spark: SparkSession, folder: str, number: int, record: dict) -> None:
     """Write a small JSON file that appears whole or not at all. Fail if its number is taken."""
     system, location = _resolve(spark, record_path(folder, number))
     draft = location.suffix(f".{uuid4().hex}.draft")
-    with closing(system.create(draft, False)) as stream:
-        stream.write(json.dumps(record).encode())
-    if system.exists(location) or not system.rename(draft, location):
+    write_bytes(spark, draft.toString(), json.dumps(record).encode())
+    try:
+        # A POSIX rename would replace a rival's record. A link refuses, as a rename on HDFS does.
+        if location.toUri().getScheme() == "file":
+            os.link(draft.toUri().getPath(), location.toUri().getPath())
+        elif not system.rename(draft, location):
+            raise FileExistsError(location.toString())
+    finally:
         system.delete(draft, False)
-        raise FileExistsError(location.toString())
     _own_paths.add(location.toString())
 
 
 def record_path(folder: str, number: int) -> str:
     """Where a record lies. The names sort like the numbers."""
     return f"{folder}/{number:012d}.json"
+
+
+def _records(spark: SparkSession, folder: str):
+    system, pattern = _resolve(spark, f"{literal_path(folder)}/*.json")
+    return system.globStatus(pattern) or []
+
+
+def _number(record) -> int:
+    return int(record.getPath().getName().removesuffix(".json"))

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowsmith.sources.folders import exists, is_folder, literal_path
+from rowsmith.sources.folders import exists, in_schema_order, is_folder, literal_path
 
 SCHEMAS = {
     "employees": (
@@ -65,7 +65,8 @@ def input_path(folder: str, name: str) -> str:
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(input_path(folder, name)))
+    scan = spark.read.schema(SCHEMAS[name]).parquet(literal_path(input_path(folder, name)))
+    return in_schema_order(scan, SCHEMAS[name])
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -77,7 +78,8 @@ def stream_input(
     spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Read an input table as a stream that picks up files as they arrive."""
-    return stream_parquet(spark, input_path(folder, name), SCHEMAS[name], batch_bytes)
+    stream = stream_parquet(spark, input_path(folder, name), SCHEMAS[name], batch_bytes)
+    return in_schema_order(stream, SCHEMAS[name])
 
 
 def stream_parquet(

@@ -25,18 +25,26 @@ from rowsmith.operators.slicing import SLICE, Cuts
 from rowsmith.sources.folders import read_parquet
 
 NULL_POSITION = -(2**63)
+MAX_FOLDER_PART_ROWS = 4_000_000
+
+# Small row groups and pages, so that a lookup skips most of even the file that it opens.
+_FINE_GRAINED = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 2_000}
 
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Part(NamedTuple):
-    """A file or folder with its range of positions and, where it was counted, its rows."""
+    """A file or folder with its range of positions and, where it was counted, its rows.
+
+    A file that the store did not write names the table that it was `adopted_from`.
+    """
 
     low: int
     high: int
     path: str
     rows: int | None = None
+    adopted_from: str | None = None
 
 
 @dataclass(frozen=True)
@@ -88,7 +96,10 @@ class Layout(ABC):
 
 @dataclass(frozen=True)
 class Unsorted(Layout):
-    """Every write is one part. A `key` that rises over time still tells the parts apart."""
+    """Rows as they come. A `key` that rises over time still tells the parts apart.
+
+    A small write is one part, and each file of a large one is a part of its own.
+    """
 
     def arrange(self, rows: DataFrame, tasks: int | None) -> DataFrame:
         return rows.coalesce(tasks) if tasks else rows
@@ -98,17 +109,29 @@ class Unsorted(Layout):
         low, high = F.min(self.position()).alias("low"), F.max(self.position()).alias("high")
         arranged.observe(tally, low, high, F.count("*").alias("rows")).write.parquet(folder)
         part = Part(path=folder, **tally.get)
+        if self.key and part.rows > MAX_FOLDER_PART_ROWS:
+            return self.describe(read_parquet(arranged.sparkSession, arranged.schema, folder))
         return [part] if part.rows else []
 
 
 @dataclass(frozen=True)
 class Clustered(Layout):
-    """Rows in the order of a whole-number key, in files whose key ranges do not overlap.
+    """Rows in the order of a whole-number or `dated` key, in files whose ranges do not overlap.
 
     If the key is not `unique`, a hot value is spread over as many neighbouring files as it needs.
+    In an `overlapping` table, each write is in order only within itself.
     """
 
     unique: bool = True
+    dated: bool = False
+    overlapping: bool = False
+    max_file_rows: int | None = None
+
+    def position(self) -> Column:
+        return Daily(self.key).position() if self.dated else super().position()
+
+    def position_of(self, value: int | date) -> int:
+        return Daily(self.key).position_of(value) if self.dated else super().position_of(value)
 
     def arrange(self, rows: DataFrame, tasks: int | None) -> DataFrame:
         order = [F.col(self.key)]
@@ -119,13 +142,14 @@ class Clustered(Layout):
         return rows.repartitionByRange(*width, *order).drop("_spread")
 
     def write(self, arranged: DataFrame, folder: str, kept: Sequence[Part]) -> list[Part]:
-        if kept:
+        if kept and not self.overlapping:
             # A new file starts after each kept one, so that none reaches across a kept range.
             fences = Cuts(self.position(), [max(part.high - 1, NULL_POSITION) for part in kept])
             fenced = fences.label(arranged).sortWithinPartitions(SLICE, self.key)
-            fenced.write.partitionBy(SLICE).parquet(folder)
+            writer = fenced.write.partitionBy(SLICE)
         else:
-            arranged.sortWithinPartitions(self.key).write.parquet(folder)
+            writer = arranged.sortWithinPartitions(self.key).write
+        writer.options(maxRecordsPerFile=self.max_file_rows or 0, **_FINE_GRAINED).parquet(folder)
         return self.describe(read_parquet(arranged.sparkSession, arranged.schema, folder))
 
 
@@ -161,7 +185,7 @@ class Daily(Layout):
         return F.coalesce(F.unix_date(self.period()).cast("bigint"), F.lit(NULL_POSITION))
 
     def position_of(self, value: date) -> int:
-        return value.toordinal() - EPOCH.toordinal()
+        return date.toordinal(value) - EPOCH.toordinal()
 
     def between(self, low: date, high: date) -> Column:
         return F.col(self.key).cast("date").between(low, high)

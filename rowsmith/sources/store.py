@@ -9,19 +9,22 @@ at a time; a writer that finds another's change in its way fails instead of over
 from __future__ import annotations
 
 import logging
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
+from itertools import pairwise
 from math import ceil
-from time import monotonic
+from time import monotonic, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowsmith.operators.joins import join_in_ranges, narrow_keys
+from rowsmith.operators.slicing import task_count
 from rowsmith.sources import folders
 from rowsmith.sources.definitions import quote
 from rowsmith.sources.layouts import Layout, Part, Unsorted
@@ -81,14 +84,20 @@ class Version:
         """Every part in use. Any other data in the store's folder is left over."""
         return {part.path for parts in self.tables.values() for part in parts}
 
+    def adopted_paths(self) -> set[str]:
+        return {part.path for parts in self.tables.values() for part in parts if part.adopted_from}
+
     def greatest_key(self, table: StoredTable) -> int | None:
         """The greatest value of the layout's whole-number key, known without reading a row."""
         return max((part.high for part in self.parts(table)), default=None)
 
     def read(self, table: StoredTable, parts: Sequence[Part] | None = None) -> DataFrame:
         """The whole table, or only some of its `parts`."""
-        chosen = self.parts(table) if parts is None else parts
-        return self._scan(table.schema, *(part.path for part in chosen))
+        by_origin = defaultdict(list)
+        for part in self.parts(table) if parts is None else parts:
+            by_origin[part.adopted_from].append(part.path)
+        scans = [self._scan(table.schema, *paths, table=key) for key, paths in by_origin.items()]
+        return reduce(DataFrame.union, scans) if scans else self._scan(table.schema)
 
     def read_range(self, table: StoredTable, low: int | date, high: int | date) -> DataFrame:
         """The rows whose layout key is from `low` to `high`."""
@@ -106,7 +115,8 @@ class Version:
         candidates = rows.distinct() if distinct else rows
         if not nearby:
             return candidates
-        seen = narrow_keys(self.read(table, nearby), rows, key)
+        bounds = table.layout.between(*rows.agg(F.min(key), F.max(key)).first())
+        seen = narrow_keys(self.read(table, nearby).where(bounds), rows, key)
         return candidates.join(seen, key, "anti").select(*rows.columns)
 
 
@@ -119,12 +129,12 @@ class Change(Version):
         self.written_folders: list[str] = []
 
     def adopt(self, table: StoredTable, path: str) -> None:
-        """Start a table as a copy of existing Parquet files, without copying them.
+        """Start a table as a copy of a Parquet table, partitioned or not, without copying it.
 
         The files are never changed or deleted, and must stay where they are.
         """
-        scan = folders.read_parquet(self.spark, table.schema, path)
-        self.tables[table.name] = sorted(table.layout.describe(scan))
+        parts = table.layout.describe(self._scan(table.schema, path, table=path))
+        self.tables[table.name] = sorted(part._replace(adopted_from=path) for part in parts)
 
     def replace(
         self,
@@ -180,6 +190,21 @@ class Change(Version):
             joined = join_in_ranges(self.read(table, touched), per_key, table.layout.key, count)
             self.replace(table, resolve(joined), touched, arranged=True)
 
+    def compact(self, table: StoredTable, rows_per_file: int) -> None:
+        """Rewrite a clustered table as one ordered run of files, on average half full or more.
+
+        A table that is in that state already is left as it is.
+        """
+        parts = self.parts(table)
+        sizes = [part.rows for part in parts]
+        in_order = all(left.high <= right.low for left, right in pairwise(parts))
+        few_enough = len(parts) <= 1 + 2 * sum(sizes) / rows_per_file
+        if not (in_order and few_enough and max(sizes, default=0) <= rows_per_file):
+            # Each task leaves one file partly filled, so there are no more tasks than full files.
+            tasks = max(1, min(task_count(self.spark, sum(sizes)), sum(sizes) // rows_per_file))
+            sized = replace(table, layout=replace(table.layout, max_file_rows=rows_per_file))
+            self.replace(sized, self.read(table), tasks=tasks)
+
     def drop_below(self, table: StoredTable, key: int) -> None:
         """Give up the parts that hold only keys below `key`."""
         self.tables[table.name] = [part for part in self.parts(table) if part.high >= key]
@@ -199,7 +224,7 @@ class Store:
     """The tables under one folder on shared storage, or in scratch space if no `path` is given.
 
     Replaced files stay for `retention`, so that running readers can finish. After that a later
-    change deletes those that were written through this object.
+    change deletes those that were written through this object, and `clean_up` finds the others.
     """
 
     def __init__(
@@ -216,9 +241,7 @@ class Store:
     def current(self) -> Version:
         """The latest published version."""
         if folders.latest_number(self.spark, self._versions) != self._current.number:
-            number, listing = folders.latest_record(self.spark, self._versions)
-            tables = {name: list(map(Part._make, parts)) for name, parts in listing.items()}
-            self._current = Version(self.spark, number, tables)
+            self._current = self._version(*folders.latest_record(self.spark, self._versions))
         return self._current
 
     def is_new(self) -> bool:
@@ -238,14 +261,44 @@ class Store:
             if self.current().number != base.number:
                 raise ConcurrentChangeError(f"{self.path} has moved on from version {base.number}")
         except Exception:
-            for folder in change.written_folders:
-                folders.discard(self.spark, folder)
+            self._abandon(change)
             raise
         if change.tables != base.tables:
-            folders.publish_record(self.spark, self._versions, change.number, change.tables)
+            try:
+                folders.publish_record(self.spark, self._versions, change.number, change.tables)
+            except FileExistsError as taken:
+                self._abandon(change)
+                raise ConcurrentChangeError(f"another writer published {taken} first") from taken
             logger.info("published version %d of %s", change.number, self.path)
             self._retire(base, change)
 
+    def unused_paths(self) -> list[str]:
+        """The store's own parts that no version has listed within the retention time.
+
+        Adopted files, and files that no version ever listed, are never among them.
+        """
+        published = folders.record_times(self.spark, self._versions)
+        cutoff = time() - self.retention.total_seconds()
+        expired = {number for number, later in pairwise(published) if published[later] <= cutoff}
+        listed, spared = set(), set()
+        for number in published:
+            version = self._version(number, folders.read_record(self.spark, self._versions, number))
+            listed |= version.paths()
+            spared |= version.adopted_paths() if number in expired else version.paths()
+        return sorted(listed - spared)
+
+    def clean_up(self) -> list[str]:
+        """Delete the unused parts that this process wrote, and return those that still remain."""
+        return [path for path in self.unused_paths() if not folders.discard(self.spark, path)]
+
+    def _version(self, number: int, listing: dict) -> Version:
+        tables = {name: [Part(*part) for part in parts] for name, parts in listing.items()}
+        return Version(self.spark, number, tables)
+
+    def _abandon(self, change: Change) -> None:
+        for folder in change.written_folders:
+            folders.discard(self.spark, folder)
+
     def _retire(self, base: Version, change: Change) -> None:
         """Note what `change` has made obsolete, and delete what has been so for long enough."""
         self._written.update(change.written_folders)
@@ -253,7 +306,9 @@ class Store:
         obsolete = {path for path in replaced if folders.enclosing(path, self._written)}
         in_use = {folders.enclosing(path, self._written) for path in change.paths()}
         obsolete |= self._written - in_use
-        obsolete.add(folders.record_path(self._versions, base.number))
+        # A listing is the only trace of parts that another run wrote, so it stays while they do.
+        if replaced - base.adopted_paths() <= obsolete:
+            obsolete.add(folders.record_path(self._versions, base.number))
         self._written &= in_use
         self._retired.append((monotonic() + self.retention.total_seconds(), obsolete))
         while self._retired and self._retired[0][0] <= monotonic():

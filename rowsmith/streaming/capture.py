@@ -21,7 +21,7 @@ BUFFER = StoredTable("buffer", _CALL_SCHEMA)
 
 
 class EventCapture:
-    """A named capture under `root`, which can be created, started, stopped and replaced.
+    """A named capture under `root`, which can be created, started, stopped, replaced and dropped.
 
     Spark's file sink writes each input row exactly once across restarts. A replaced capture starts
     again from the beginning of its source, in a new folder.
@@ -32,17 +32,21 @@ class EventCapture:
         self.path = f"{root}/{name}"
 
     def exists(self) -> bool:
-        return self._latest()[0] > 0
+        return bool(self._latest()[1])
+
+    def state(self) -> str:
+        """One of 'running' in this session, 'stopped' and 'absent'."""
+        return "running" if self._running() else "stopped" if self.exists() else "absent"
 
     def create(self, database: str) -> None:
         """Define the capture, stopping and replacing any of the same name."""
-        self.stop()
-        number, replaced = self._latest()
         folder = folders.new_folder(self.spark, self.path, "events", create=True)
-        definition = {"database": database, "folder": folder}
-        folders.publish_record(self.spark, f"{self.path}/definitions", number + 1, definition)
-        if replaced:
-            folders.discard(self.spark, replaced["folder"])
+        self._redefine({"database": database, "folder": folder})
+
+    def drop(self) -> None:
+        """Stop the capture, if it exists, and give up its definition, events and progress."""
+        if self.exists():
+            self._redefine({})
 
     def start(self, trace: DataFrame, every: str | None = "3 seconds") -> StreamingQuery:
         """Start capturing, or resume where the capture stopped."""
@@ -54,22 +58,37 @@ class EventCapture:
 
     def stop(self) -> None:
         """Stop the capture if this session runs it."""
-        for query in self.spark.streams.active:
-            if query.name == self.path:
-                query.stop()
+        for query in self._running():
+            query.stop()
 
     def read(self) -> DataFrame:
         """The calls captured so far."""
         folder = folders.literal_path(self._definition()["folder"])
         return self.spark.read.schema(CAPTURED.schema).parquet(folder)
 
+    def stored_events(self) -> DataFrame:
+        """All events in storage under this name, even those left by a dropped or replaced one."""
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return reader.schema(CAPTURED.schema).parquet(folders.literal_path(self.path))
+
+    def _running(self) -> list[StreamingQuery]:
+        return [query for query in self.spark.streams.active if query.name == self.path]
+
+    def _redefine(self, definition: dict) -> None:
+        self.stop()
+        number, replaced = self._latest()
+        folders.publish_record(self.spark, f"{self.path}/definitions", number + 1, definition)
+        if replaced:
+            folders.release(self.spark, replaced["folder"])
+            folders.discard(self.spark, folders.record_path(f"{self.path}/definitions", number))
+
     def _latest(self) -> tuple[int, dict]:
         return folders.latest_record(self.spark, f"{self.path}/definitions")
 
     def _definition(self) -> dict:
-        number, definition = self._latest()
-        if not number:
-            raise LookupError(f"no capture has been created at {self.path}")
+        _, definition = self._latest()
+        if not definition:
+            raise LookupError(f"there is no capture at {self.path}")
         return definition
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.operators.joins import narrow_keys
+from rowsmith.operators.slicing import task_count
 from rowsmith.plans.logins.feed import (
     ACCEPTED,
     VETTED_SCHEMA,
@@ -21,6 +22,7 @@ from rowsmith.streaming.jobs import StreamJob
 
 ACCEPTED_CHANGES = StoredTable("accepted", SCHEMAS["login_feed"], Unsorted("change_id"))
 QUARANTINE = StoredTable("quarantine", VETTED_SCHEMA, Unsorted("change_id"))
+LOG_IDS = StoredTable("log_ids", "log_id bigint", Clustered("log_id"))
 SEEN_UPDATES = StoredTable("seen_updates", SCHEMAS["login_feed"], Unsorted("change_id"))
 CURRENT_ROWS = StoredTable(
     "current_rows",
@@ -28,6 +30,7 @@ CURRENT_ROWS = StoredTable(
     "changed_at timestamp_ntz, versions bigint",
     Clustered("log_id"),
 )
+RECENT_WINNERS = StoredTable("recent_winners", CURRENT_ROWS.schema)
 SEEN_LOGINS = StoredTable(
     "seen_logins",
     "change_id bigint, employee_id bigint, last_login timestamp_ntz",
@@ -41,21 +44,26 @@ LOGIN_RATES = StoredTable(
 
 
 class FeedValidation(StreamJob):
-    """Routes each change, once, to the accepted table or with its verdict to the quarantine."""
+    """Routes each change, once, to the accepted table or with its verdict to the quarantine.
+
+    The log's ids are stored in order once per job object, so that a batch opens only the files
+    near the ids that it names.
+    """
 
     output = ACCEPTED_CHANGES
 
     def __init__(self, store: Store, log: DataFrame, employees: DataFrame) -> None:
         super().__init__(store)
-        self.log = log
         self.employees = employees
+        with store.change() as change:
+            change.replace(LOG_IDS, log, tasks=task_count(store.spark, log.count()))
 
     def select(self, source: DataFrame) -> DataFrame:
         return ACCEPTED_CHANGES.conform(source)
 
     def update(self, change: Change, batch: DataFrame) -> None:
         fresh = change.unseen(ACCEPTED_CHANGES, change.unseen(QUARANTINE, batch, distinct=True))
-        known = narrow_keys(self.log, batch, "log_id")
+        known = narrow_keys(change.read_near(LOG_IDS, batch), batch, "log_id")
         with temporary_snapshot(vet_changes(fresh, known, self.employees)) as vetted:
             change.append(ACCEPTED_CHANGES, vetted.where(is_accepted()))
             change.append(QUARANTINE, vetted.where(~is_accepted()))
@@ -71,7 +79,11 @@ class FeedValidation(StreamJob):
 
 
 class CurrentLoginRows(StreamJob):
-    """The latest version of each updated log row. An older change that comes late only counts."""
+    """The latest version of each updated log row. An older change that comes late only counts.
+
+    Updates scatter over the whole table, so a batch only appends its winners. Reads resolve them,
+    and `compact` folds them into the table.
+    """
 
     output = CURRENT_ROWS
     memory = (SEEN_UPDATES,)
@@ -81,7 +93,18 @@ class CurrentLoginRows(StreamJob):
 
     def update(self, change: Change, batch: DataFrame) -> None:
         updates = change.admit(SEEN_UPDATES, batch).withColumn("versions", F.lit(1))
-        change.fold(CURRENT_ROWS, updates, self._combine)
+        change.append(RECENT_WINNERS, self._combine(updates))
+
+    def read(self) -> DataFrame:
+        version = self.store.current()
+        versions = version.read(CURRENT_ROWS).union(version.read(RECENT_WINNERS))
+        return CURRENT_ROWS.conform(self._combine(versions))
+
+    def compact(self) -> None:
+        """Rewrite the files that recent winners touch. Call this while the stream is stopped."""
+        with self.store.change() as change:
+            change.fold(CURRENT_ROWS, change.read(RECENT_WINNERS), self._combine)
+            change.drop(RECENT_WINNERS)
 
     @staticmethod
     def _combine(versions: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from rowsmith.plans.warehouse.queries import warehouse_scratch_run, warehouse_st
 from rowsmith.sources.catalog import (
     ForeignObjectError,
     Namespace,
+    ReferencedTableError,
     Table,
     TableExistsError,
     scratch_namespace,
@@ -75,6 +76,28 @@ def test_identity_continues_after_the_catalog_has_forgotten_the_table(namespace)
     assert sorted(tuples(table.read())) == [(1, "a"), (2, "b")]
 
 
+def test_identity_values_are_refused_unless_they_only_give_the_order(spark, namespace):
+    table = namespace.create_table(TableDefinition("keyed", NOTES.fields, (), Identity("id")))
+    with pytest.raises(ValueError, match="assigns id itself"):
+        table.insert_values([(7, "a")], ["id", "text"])
+    for values in ("(2, 'b'), (1, 'a')", "(50, 'd'), (7, 'c')", "(3, 'f'), (1, 'e'), (1, 'e')"):
+        table.insert(spark.sql(f"VALUES {values}"), ["id", "text"], order_by="id")
+    assert sorted(tuples(table.read())) == list(enumerate("abcdeef", 1))
+
+
+def test_a_parent_cannot_be_dropped_before_its_child(spark, namespace, log):
+    elsewhere = Namespace(spark.newSession(), namespace.name)
+    with pytest.raises(ReferencedTableError, match="employee_log"):
+        elsewhere.drop_table("Employees")
+    elsewhere.drop_table(log.definition.name)
+    elsewhere.drop_table("employees")
+    assert namespace.table_names() == []
+
+
+def test_a_star_schema_with_an_empty_dimension_has_no_sales(namespace):
+    assert [table.read().count() for table in build_star_schema(namespace, 2, 0, 5)] == [2, 0, 0]
+
+
 def test_customers_and_then_employees_share_one_key_sequence(spark, any_dir):
     people = sorted(tuples(identity_column(spark, any_dir)), key=lambda row: row[2])
     assert [row[2] for row in people] == list(range(1, len(people) + 1))

@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowsmith.plans.logins import queries
-from rowsmith.plans.logins.stored_log import BASE, COVERING, CopyMismatchError, LoginLog
+from rowsmith.plans.logins.stored_log import BASE, BY_EMPLOYEE, CopyMismatchError, LoginLog
 from rowsmith.registry import plain_sql
 from rowsmith.sources.inputs import read_input, read_inputs
 from rowsmith.sources.store import Store
 from tests.helpers import assert_same_result, bag, frame, run_sql, stopped_before_publishing, tuples
 
+COVERING = BY_EMPLOYEE.rows
+
 
 def day(number):
     return datetime(2024, 1, number)
@@ -117,18 +119,37 @@ def test_reloading_the_log_rebuilds_its_copy(spark, tuned_log):
     assert tuples(tuned_log.covering_copy()) == [(50, day(1), "only")]
 
 
+def test_a_whole_feed_leaves_the_copy_as_written_until_it_is_rebuilt(spark, awkward_dir, tuned_log):
+    written = tuned_log.store.current().parts(COVERING)
+    tuned_log.merge(read_input(spark, awkward_dir, "login_feed"), None)
+    assert tuned_log.store.current().parts(COVERING) == written
+    assert_in_key_order(tuned_log, BY_EMPLOYEE.added)
+    tuned_log.verify(50)
+    refreshed = bag(tuned_log.covering_copy())
+    tuned_log.create_covering_copy()
+    assert bag(tuned_log.store.read(COVERING)) == bag(tuned_log.covering_copy()) == refreshed
+
+
+def test_a_pinned_version_keeps_answering_as_it_was(spark, tuned_log):
+    pinned, before = tuned_log.store.current(), bag(tuned_log.lookup(50))
+    tuned_log.load(frame(spark, "employee_log", []))
+    assert bag(tuned_log.lookup(50, version=pinned)) == before != bag(tuned_log.lookup(50))
+
+
 def test_the_covering_copy_scans_less_than_the_base_table(spark, sample_dir):
-    base, covering = queries.layout_scan_savings(spark, sample_dir).collect()
-    assert (base.access_path, covering.access_path, base.lookups) == ("base", "covering", 1_000)
-    assert base.rows_per_lookup > 29_000 and covering.rows_per_lookup < 10_000
-    assert covering.files_per_lookup < 1.01
-    assert covering.bytes_per_lookup < base.bytes_per_lookup / 4
+    costs = queries.layout_scan_savings(spark, sample_dir).collect()
+    assert [row[1:3] for row in costs] == [(n, p) for n in (1_000, 1) for p in ("base", "covering")]
+    base_list, _, base, covering = costs
+    assert base_list.rows_read > 30_000 and base.rows_read > 25_000
+    assert covering.files_read == 1 and 0 < covering.rows_read <= 4_000
+    assert 0 < covering.bytes_read < base.bytes_read / 4
+    assert base.bytes_read < 0.8 * base.stored_bytes
     assert 0 < covering.stored_bytes < base.stored_bytes and covering.write_seconds > 0
 
 
-def test_an_empty_log_has_no_savings(spark, empty_dir):
-    paths = queries.layout_scan_savings(spark, empty_dir)
-    assert tuples(paths.select("stored_files", "break_even_lookups")) == [(0, None)] * 2
+def test_an_empty_log_has_nothing_to_read(spark, empty_dir):
+    costs = queries.layout_scan_savings(spark, empty_dir)
+    assert tuples(costs.select("stored_files", "rows_read")) == [(0, 0)] * 4
 
 
 def test_a_rerun_appends_no_login_twice(spark, awkward_dir, tmp_path):

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from rowsmith.plans.sales import queries
 from rowsmith.plans.sales.dimension import DIMENSION, ProductDimension
-from rowsmith.plans.sales.landing import SalesFacts
+from rowsmith.plans.sales.landing import PRODUCT_COPY, SalesFacts
 from rowsmith.plans.sales.marts import SUMMARY, WIDE_SALES, MonthlySummary
 from rowsmith.sources.inputs import read_input
 from rowsmith.sources.store import Store
@@ -32,12 +32,26 @@ def test_a_batch_loads_wholly_once_and_may_be_retried_after_rejection(spark):
     ]
     assert load(1, 2) == [(3, 2), (4, 3)]
     assert facts.read().count() == 4
+    assert tuples(facts.quarantine().select("line_id")) == [(5,)]
 
     landing = frame(spark, "sale_landing", [*lines, (6, 10, 1)])
     assert load(1, 2) == []
     assert facts.quarantine().where("line_id = 6").first().violations == ["batch_already_loaded"]
 
 
+def test_a_release_loads_each_line_once_and_keeps_only_lasting_violations(spark, awkward_dir):
+    facts = SalesFacts(Store(spark))
+    first = queries.sales_quarantine_release(spark, awkward_dir, facts.store.path).collect()
+    sales = bag(facts.read())
+    again = queries.sales_quarantine_release(spark, awkward_dir, facts.store.path).collect()
+    staying = {row.line_id for row in first if row.in_quarantine}
+    assert {row.line_id for row in again} == staying and 0 < len(staying) < len(first)
+    assert bag(facts.read()) == sales
+    violations = {rule for row in facts.quarantine().collect() for rule in row.violations}
+    assert all(rule.endswith("out_of_range") for rule in violations)
+    assert set(bag(facts.store.read(PRODUCT_COPY).select("product_id")).values()) == {1}
+
+
 def test_upserting_the_same_products_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = queries.product_dimension_upsert(spark, awkward_dir, str(tmp_path))
     dimension = ProductDimension(Store(spark, str(tmp_path)))

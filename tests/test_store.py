@@ -1,16 +1,20 @@
 """Stores publish whole changes, skip files by their ranges, and delete only what they wrote."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date, timedelta
 from itertools import combinations_with_replacement
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
 from rowsmith.sources import store as store_module
+from rowsmith.sources.folders import latest_record, publish_record
 from rowsmith.sources.layouts import Clustered, Monthly, Part, Unsorted
 from rowsmith.sources.scratch import shared_folder, snapshot
 from rowsmith.sources.store import ConcurrentChangeError, Store, StoredTable
-from tests.helpers import bag, frame, tuples
+from tests.helpers import bag, frame, plan_of, tuples
 
 LEDGER = StoredTable("ledger", "id bigint", Unsorted("id"))
 SORTED = StoredTable("sorted", "id bigint", Clustered("id"))
@@ -48,6 +52,29 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert ids(store.read(LEDGER)) == [5]
 
 
+def test_of_writers_that_publish_at_the_same_moment_only_one_succeeds(spark, tmp_path):
+    def publish(number, writer):
+        together.wait()
+        with suppress(FileExistsError):
+            publish_record(spark, str(tmp_path), number, {"writer": writer})
+            return writer
+
+    together = Barrier(6)
+    with ThreadPoolExecutor(6) as pool:
+        for number in range(1, 11):
+            [winner] = filter(None, pool.map(publish, [number] * 6, "abcdef"))
+            assert latest_record(spark, str(tmp_path)) == (number, {"writer": winner})
+
+
+def test_a_repeated_id_opens_one_file_of_a_large_delivery(spark, store, monkeypatch):
+    monkeypatch.setattr("rowsmith.sources.layouts.MAX_FOLDER_PART_ROWS", 100)
+    with store.change() as change:
+        change.append(LEDGER, spark.range(0, 1_000, 1, 10))
+    fresh = store.current().unseen(LEDGER, frame(spark, "id bigint", [(555,), (1_000,)]))
+    assert ids(fresh) == [1_000] and len(fresh.inputFiles()) == 1
+    assert "GreaterThanOrEqual(id,555)" in plan_of(fresh)
+
+
 def test_each_row_is_admitted_once(spark, store):
     deliveries = [[1, 1, 5, -(2**63)], [5, 3, 3, 2**63 - 1], [2**63 - 1, -(2**63), 1]]
     admitted = []

@@ -10,13 +10,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowsmith.plans.defaults import CUTOVER
-from rowsmith.plans.workload.runtime_stats import RuntimeStats
+from rowsmith.plans.workload.runtime_stats import STATISTICS, RuntimeStats
 from rowsmith.registry import named_queries, plain_sql
 from rowsmith.sources.inputs import read_input, stream_input
 from rowsmith.sources.store import Store
 from rowsmith.streaming.capture import EventCapture, RecentCalls
+from rowsmith.streaming.logins import CURRENT_ROWS, LOG_IDS, CurrentLoginRows, FeedValidation
 from rowsmith.streaming.trace import HourlyQueryStats, RegressionAlerts, SessionSpells
-from tests.helpers import assert_same_result, bag, frame, run_sql, stopped_before_publishing, tuples
+from tests.helpers import (
+    assert_same_result,
+    bag,
+    frame,
+    opened_paths,
+    run_sql,
+    stopped_before_publishing,
+    tuples,
+)
 
 QUERIES = named_queries()
 STATEMENTS = plain_sql()
@@ -48,7 +57,7 @@ def inbox(awkward_dir, tmp_path):
     return Inbox(awkward_dir, tmp_path / "in box")
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name.startswith("stream_")])
 def test_shuffled_parts_with_restarts_give_the_batch_answer(spark, inbox, tmp_path, name):
     store = str(tmp_path / "store")
     if name == "stream_regression_alerts":
@@ -99,6 +108,42 @@ def test_runtime_stats_count_overlapping_deliveries_once(spark, inbox, tmp_path)
         statistics = RuntimeStats(Store(spark, str(tmp_path / "store")))
         statistics.take_in(read_input(spark, inbox.deliver(part), "trace_events"))
     assert_same_result(statistics.read(), run_sql(inbox.source, STATEMENTS["query_runtime_stats"]))
+    assert len(statistics.store.current().parts(STATISTICS)) == Inbox.PARTS
+    combined = bag(statistics.read())
+    statistics.compact()
+    assert bag(statistics.store.read(STATISTICS)) == combined
+
+
+def scattered_updates(spark, log_ids, first_change):
+    rows = [(first_change + key, key, 1, None, None, CUTOVER) for key in log_ids]
+    return frame(spark, "login_feed", rows)
+
+
+def test_validating_a_small_batch_opens_few_of_many_files(spark, monkeypatch):
+    monkeypatch.setattr("rowsmith.operators.slicing.MAX_TASK_ROWS", 100)
+    log, employees = spark.range(2_000).toDF("log_id"), spark.range(2).toDF("employee_id")
+    with opened_paths() as opened:
+        job = FeedValidation(Store(spark), log, employees)
+        opened.clear()
+        job.backfill(scattered_updates(spark, [5, 1_010, 1_999, 7_000], 0))
+    files = {part.path for part in job.store.current().parts(LOG_IDS)}
+    assert (len(files), len(files & opened)) == (20, 3)
+    assert tuples(job.quarantine().select("log_id", "verdict")) == [(7_000, "unknown_log_row")]
+
+
+def test_scattered_updates_neither_read_nor_rewrite_the_stored_rows(spark):
+    job = CurrentLoginRows(Store(spark))
+    job.backfill(scattered_updates(spark, range(500), 0))
+    job.compact()
+    stored = job.store.current().parts(CURRENT_ROWS)
+    with opened_paths() as opened:
+        job.backfill(scattered_updates(spark, range(0, 500, 50), 1_000))
+    assert job.store.current().parts(CURRENT_ROWS) == stored
+    assert not opened & {part.path for part in stored}
+    resolved = bag(job.read())
+    job.compact()
+    assert bag(job.store.read(CURRENT_ROWS)) == bag(job.read()) == resolved
+    assert bag(job.read().select("versions")) == {(1,): 490, (2,): 10}
 
 
 def test_the_buffer_is_full_after_each_batch_and_ignores_repeats(spark, awkward_dir):
