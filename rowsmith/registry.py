@@ -15,6 +15,7 @@ PACKAGES = (
     "rowsmith.plans.quality",
     "rowsmith.plans.workload",
     "rowsmith.plans.advice",
+    "rowsmith.plans.upkeep",
     "rowsmith.streaming",
 )
 
