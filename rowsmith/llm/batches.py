@@ -22,6 +22,8 @@ from rowsmith.sources.scratch import scratch_folder
 
 # A task's working arrays are a few dozen times the size of the text that it handles at once.
 CHUNK_BYTES = 1 << 20
+# For light work that is done once per different word, which larger chunks make rarer.
+WORD_CHUNK_BYTES = 4 << 20
 # What a row counts for beside its content, so that a chunk of empty rows is bounded too.
 ROW_BYTES = 64
 
@@ -38,18 +40,22 @@ def column(name: str) -> Column:
 
 
 def per_text(
-    compute: Callable[..., Columns], schema: str, text: Column, *others: Column
+    compute: Callable[..., Columns],
+    schema: str,
+    text: Column,
+    *others: Column,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """A struct column that `compute` derives from each row's text or bytes, and from `others`.
 
-    `compute` gets Arrow arrays of about `CHUNK_BYTES`, in which a null text is an empty one. It
+    `compute` gets Arrow arrays of about `chunk_bytes`, in which a null text is an empty one. It
     never gets less than a whole row.
     """
     ship_library(SparkSession.active())
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in chunks(map(pa.RecordBatch.from_struct_array, batches), "0"):
+        for chunk in chunks(map(pa.RecordBatch.from_struct_array, batches), "0", chunk_bytes):
             yield _record_batch(compute(*chunk.columns), fields).to_struct_array()
 
     content = F.coalesce(text.cast("binary"), F.lit(b""))

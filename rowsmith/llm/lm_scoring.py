@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.arrays import Ragged
 from rowsmith.llm.attention import AttentionModel, Shape
-from rowsmith.llm.batches import Columns, chunks, column, per_partition, per_text
+from rowsmith.llm.batches import WORD_CHUNK_BYTES, Columns, chunks, column, per_partition, per_text
 from rowsmith.llm.subwords import WordEncoder, id_type
 from rowsmith.llm.vocabularies import SharedVocabulary
 from rowsmith.llm.word_counts import MAX_COMMON_WORDS, WordCounts, count_words
@@ -144,7 +144,8 @@ def _encode(
     """
     common = rows.sparkSession.sparkContext.broadcast(counts.common)
     schema = "ids binary, words bigint, common_gain double, other_words array<binary>"
-    fields = per_text(partial(_encode_texts, encoder, common), schema, F.col("text"))
+    encode = partial(_encode_texts, encoder, common)
+    fields = per_text(encode, schema, F.col("text"), chunk_bytes=WORD_CHUNK_BYTES)
     return rows.select("id", "training", fields.alias("fields")).select(
         "id",
         "training",

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.llm.batches import CHUNK_BYTES, Columns, chunks, per_partition
+from rowsmith.llm.batches import WORD_CHUNK_BYTES, Columns, chunks, per_partition
 from rowsmith.llm.words import Words, lower_ascii
 from rowsmith.sources.scratch import snapshot
 
@@ -55,6 +55,6 @@ def count_words(docs: DataFrame, max_common_words: int = MAX_COMMON_WORDS) -> Wo
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for chunk in chunks(batches, "text", 8 * CHUNK_BYTES):
+    for chunk in chunks(batches, "text", WORD_CHUNK_BYTES):
         words = Words.of(lower_ascii(chunk["text"]))
         yield {"word": words.different, "count": np.bincount(words.codes.values)}
