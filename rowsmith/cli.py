@@ -10,7 +10,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, timedelta
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +23,22 @@ from rowsmith.registry import named_queries
 from rowsmith.session import get_session
 from rowsmith.sources.catalog import Namespace
 from rowsmith.sources.inputs import input_path
+from rowsmith.sources.store import Store
 
 BUILDS = (build_login_database, build_warehouse, build_star_schema)
 TEARDOWNS = (drop_login_database, drop_warehouse, drop_star_schema)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, queries: Sequence[Callable] = ()) -> None:
+    """Run one of the library's commands, or one of `queries` if any are given."""
+    options = vars(build_parser(queries).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rowsmith").setLevel(logging.INFO)
     spark = get_session(options.pop("local"))
     options.pop("runner")(spark, options.pop("function"), **options)
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(queries: Sequence[Callable] = ()) -> ArgumentParser:
     parser = ArgumentParser("rowsmith", description=__doc__.splitlines()[0])
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -49,30 +51,38 @@ def build_parser() -> ArgumentParser:
             _add_argument(command, parameter)
         return command
 
-    for function in BUILDS:
+    for function in () if queries else BUILDS:
         command = add_command(function, _run_build)
         command.add_argument("namespace", help="the catalog namespace")
         command.add_argument("root", help="the folder under which the tables' files go")
         command.add_argument("--export", help="also copy the tables here, as input for queries")
-    for function in TEARDOWNS:
+    for function in () if queries else TEARDOWNS:
         add_command(function, _run_teardown).add_argument("namespace", help="the catalog namespace")
-    for function in named_queries().values():
+    if not queries:
+        add_command(list_unused_files, _run_plainly)
+    for function in queries or named_queries().values():
         command = add_command(function, _run_query)
         command.add_argument("--output", help="write the result to this new Parquet folder")
     return parser
 
 
+def list_unused_files(spark: SparkSession, store: str, retention_hours: float = 6) -> None:
+    """Print the replaced files of a store that no reader needs any more."""
+    for path in Store(spark, store, timedelta(hours=retention_hours)).unused_paths():
+        print(path)
+
+
 def _add_argument(command: ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     value_type = next(iter(get_args(parameter.annotation)), parameter.annotation)
     if default is parameter.empty:
-        command.add_argument(parameter.name, metavar="input", help="the folder of input tables")
+        command.add_argument(parameter.name, metavar="input", help="the folder to read")
     elif value_type is bool:
         command.add_argument(flag, action=BooleanOptionalAction, default=default)
     else:
         command.add_argument(
             flag,
-            type=datetime.fromisoformat if value_type is datetime else value_type,
+            type=value_type.fromisoformat if issubclass(value_type, date) else value_type,
             nargs="+" if get_origin(parameter.annotation) is Sequence else None,
             # A load that somebody starts by hand or on a schedule is happening now.
             default=load_clock() if parameter.name == "load_time" else default,
@@ -91,6 +101,10 @@ def _run_build(
             rows.write.parquet(input_path(export, name))
 
 
+def _run_plainly(spark: SparkSession, function: Callable, **options) -> None:
+    function(spark, **options)
+
+
 def _run_teardown(spark: SparkSession, drop: Callable, namespace: str) -> None:
     drop(Namespace(spark, namespace))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsmith.sources.scratch import temporary_snapshot
 from rowsmith.sources.store import Store, StoredTable
 
 # 2**14 registers make a sketch of about 8 KB with a standard error of 0.8%.
@@ -57,8 +58,8 @@ class ActivitySketches:
     def summarise(self, log: DataFrame) -> None:
         """Sketch the days in `log`, which must hold each of them whole. Other days are kept."""
         sketch = F.hll_sketch_agg("employee_id", SKETCH_PRECISION).alias("employees")
-        fresh = _login_days(log).groupBy("login_date").agg(F.count("*").alias("logins"), sketch)
-        with self.store.change() as change:
+        days = _login_days(log).groupBy("login_date").agg(F.count("*").alias("logins"), sketch)
+        with temporary_snapshot(days) as fresh, self.store.change() as change:
             kept = change.read(DAILY_SKETCHES).join(fresh, "login_date", "anti")
             change.replace(DAILY_SKETCHES, kept.union(fresh))
 

@@ -11,6 +11,7 @@ from rowsmith.functions import times
 from rowsmith.operators.spells import SLOT, SPELL, joint_span, label_spells, time_slot, time_span
 from rowsmith.operators.windows import Previous, RunningSum, split_window
 from rowsmith.plans.workload.events import distinct_events, is_user_call, runs
+from rowsmith.sources.scratch import snapshot
 
 
 def call_sequence(trace: DataFrame, database: str) -> DataFrame:
@@ -46,7 +47,7 @@ def parameter_spread(trace: DataFrame, database: str) -> DataFrame:
 
 def load_tests(trace: DataFrame, client_app: str, pause: timedelta) -> DataFrame:
     """One row per burst of a query from the load tool, with its size, latency and throughput."""
-    per_session = (
+    per_session = snapshot(
         runs(trace.where(F.col("client_app_name") == client_app), "session_id", "ts")
         .groupBy("query_hash", time_slot("ts", pause), "session_id")
         .agg(*time_span("ts"), F.count("*").alias("runs"), F.sum("duration_us").alias("total_us"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
@@ -20,9 +20,9 @@ PACKAGES = (
 )
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the `queries` modules. Each takes a session and a folder."""
-    modules = [import_module(f"{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"{package}.queries") for package in packages]
     return {
         name: member
         for module in modules
@@ -33,10 +33,10 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def plain_sql() -> dict[str, str]:
+def plain_sql(packages: Sequence[str] = PACKAGES) -> dict[str, str]:
     """By query name, DuckDB SQL over the input tables that gives the query's default result."""
     return {
         statement.name.removesuffix(".sql"): statement.read_text(encoding="utf-8")
-        for package in PACKAGES
+        for package in packages
         for statement in sorted(resources.files(package).joinpath("sql").iterdir(), key=str)
     }

@@ -285,7 +285,7 @@ class Store:
             version = self._version(number, folders.read_record(self.spark, self._versions, number))
             listed |= version.paths()
             spared |= version.adopted_paths() if number in expired else version.paths()
-        return sorted(listed - spared)
+        return [path for path in sorted(listed - spared) if folders.exists(self.spark, path)]
 
     def clean_up(self) -> list[str]:
         """Delete the unused parts that this process wrote, and return those that still remain."""

@@ -7,6 +7,7 @@ from rowsmith.cli import build_parser, main
 from rowsmith.plans.logins.queries import login_report
 from rowsmith.registry import named_queries
 from rowsmith.sources.catalog import unique_name
+from rowsmith.sources.store import Store, StoredTable
 from tests.helpers import bag, tuples
 
 
@@ -35,3 +36,12 @@ def test_building_querying_and_dropping_a_database(spark, tmp_path, capsys):
     assert not spark.catalog.databaseExists(name)
     main(["parameter_sweep", tables])
     assert "|2|40|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_replaced_files_of_a_store_are_listed(spark, tmp_path, capsys):
+    for _ in range(2):
+        with Store(spark, str(tmp_path)).change() as change:
+            replaced = change.paths()
+            change.replace(StoredTable("ids", "id bigint"), spark.range(3))
+    main(["list_unused_files", str(tmp_path), "--retention-hours", "0"])
+    assert capsys.readouterr().out.split() == list(replaced)
