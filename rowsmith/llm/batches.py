@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from io import BytesIO
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from rowsmith.llm.arrays import portions
 from rowsmith.sources.definitions import quote
 from rowsmith.sources.folders import write_bytes
-from rowsmith.sources.scratch import scratch_folder
+from rowsmith.sources.scratch import scratch_root
 
 # A task's working arrays are a few dozen times the size of the text that it handles at once.
 CHUNK_BYTES = 1 << 20
@@ -100,7 +101,7 @@ def ship_library(spark: SparkSession) -> None:
         with ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in package.rglob("*.py"):
                 archive.write(source, source.relative_to(package.parent))
-        path = f"{scratch_folder(spark, 'code')}/{package.name}-sources.zip"
+        path = f"{scratch_root(spark)}/{package.name}-{uuid4().hex}.zip"
         write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped_to.add(spark.sparkContext.applicationId)

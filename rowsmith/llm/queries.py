@@ -27,7 +27,6 @@ from rowsmith.llm.tables import (
     vocabulary_path,
 )
 from rowsmith.llm.token_counts import count_tokens
-from rowsmith.sources.inputs import input_path
 from rowsmith.sources.store import Store
 
 
@@ -102,7 +101,7 @@ def token_counts(
 
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
     """Each document's group of equal texts. With a store, a rerun takes in only new files."""
-    table = ParquetTable.at(spark, input_path(sf_dir, "documents"))
+    table = ParquetTable.holding(read_documents(spark, sf_dir))
     return ExactDeduplicator(table, Store(spark, store)).ingest().verdicts().drop("file", "row")
 
 

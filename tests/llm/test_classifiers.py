@@ -1,6 +1,7 @@
 """The toxicity and language classifiers are accurate on documents that they have not seen."""
 
 import zlib
+from itertools import product
 from statistics import mean
 
 import numpy as np
@@ -65,22 +66,25 @@ def test_without_confirmed_texts_every_text_scores_the_prior(spark):
 
 
 def test_a_sample_is_bounded_balanced_and_the_same_under_any_partitioning(spark):
-    rows = spark.range(30_000).selectExpr("id % 100 = 1 AS label", "string(id * sign(id % 3)) AS text")
+    a_third_equal = "string(id * sign(id % 3)) AS text"
+    rows = spark.range(30_000).selectExpr("id % 100 = 1 AS label", a_third_equal)
     sample = bag(balanced_sample(rows, 200))
     assert sample == bag(balanced_sample(rows.repartition(3), 200)) and set(sample.values()) == {1}
     assert all(70 < sum(label == wanted for label, _ in sample) < 130 for wanted in (True, False))
 
 
 def test_languages_of_held_out_documents(spark, sample_dir):
-    docs, rows = stored_documents(sample_dir), queries.document_languages(spark, sample_dir).collect()
-    assert len(rows) == len(docs)
-    assert all(row.held_out == (remainder(row.doc_id, 4) == 2) and 0 <= row.score <= 1 for row in rows)
+    docs = stored_documents(sample_dir)
+    rows = queries.document_languages(spark, sample_dir).collect()
+    assert len(rows) == len(docs) and all(0 <= row.score <= 1 for row in rows)
+    assert all(row.held_out == (remainder(row.doc_id, 4) == 2) for row in rows)
     assert mean(row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out) > 0.98
 
 
 def test_close_relatives_are_told_apart_and_strangers_score_low(spark):
     def examples(seeds):
-        return [(lang, prose(30, seed, parts.split())) for lang, parts in SYLLABLES.items() for seed in seeds]
+        cases = product(SYLLABLES, seeds)
+        return [(lang, prose(30, seed, SYLLABLES[lang].split())) for lang, seed in cases]
 
     labelled = [*examples(range(30)), (None, "sken"), ("xx", None), ("xx", "123")]
     model = train_language_identifier(frame(spark, "lang string, text string", labelled))

@@ -21,8 +21,9 @@ def test_a_stored_corpus(spark, sample_dir):
 
 
 def test_odd_texts_with_null_and_repeated_ids(spark, tmp_path):
-    rows = [*enumerate(ODD_TEXTS), (4, "ONE"), (4, "ONE"), (20, "É"), (21, "é"), (22, "Éa"), (-5, "ÉA")]
-    folder = write_documents(tmp_path, [*rows, (None, "one"), (None, "x"), (None, "X"), (None, "y")])
+    cased = [(4, "ONE"), (4, "ONE"), (20, "É"), (21, "é"), (22, "Éa"), (-5, "ÉA")]
+    unnamed = [(None, "one"), (None, "x"), (None, "X"), (None, "y")]
+    folder = write_documents(tmp_path, [*enumerate(ODD_TEXTS), *cased, *unnamed])
     assert_matches_sql(exact_duplicate_groups(spark, folder), folder)
 
 

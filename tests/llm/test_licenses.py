@@ -42,7 +42,8 @@ def test_the_increasing_subsequence_is_a_longest_one(size):
 )
 def test_common_words_align_between_unique_ones(text, template, aligned):
     pairs = align(text, template)
-    assert rises(pairs) and [(text[a], template[b]) for a, b in pairs] == list(zip(aligned, aligned))
+    assert rises(pairs)
+    assert [(text[a], template[b]) for a, b in pairs] == list(zip(aligned, aligned))
 
 
 def test_every_template_is_found_as_itself_at_its_place(spark):

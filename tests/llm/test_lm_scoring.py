@@ -50,15 +50,15 @@ def test_back_propagation_equals_finite_differences(model):
     windows, _ = model.windows(id_rows([[1, 2, 3, 1, 0], [3, 3]]))
     rows, slopes = ForwardPass(model, windows).gradient()
     steps = np.eye(model.table.size).reshape(-1, *model.table.shape) * 1e-6
-    numeric = np.array([loss(model.table + step) - loss(model.table - step) for step in steps]) / 2e-6
+    numeric = [(loss(model.table + step) - loss(model.table - step)) / 2e-6 for step in steps]
     assert sorted(rows) == list(range(len(model.table)))
-    assert slopes == pytest.approx(numeric.reshape(model.table.shape)[rows], abs=1e-5)
+    assert slopes == pytest.approx(np.reshape(numeric, model.table.shape)[rows], abs=1e-5)
 
 
 def test_attention_learns_to_copy_a_token_from_further_back():
     # Only a look past the previous token can tell the fourth of each five.
-    random = np.random.default_rng(0)
-    texts = [np.array([[k, 1, 2, k, 3] for k in random.integers(4, 12, 40)]).ravel() for _ in range(3_000)]
+    draws = np.random.default_rng(0).integers(4, 12, (3_000, 40))
+    texts = [np.ravel([[token, 1, 2, token, 3] for token in row]) for row in draws]
     blank = AttentionModel.untrained(Shape(), np.bincount(np.concatenate(texts)), start_id=0)
     trained, _ = blank.trained_on([id_rows(texts[100:])] * 2)
     nats_per_five = -trained.log_chances(id_rows(texts[:100])).mean() / 40
@@ -71,7 +71,8 @@ def test_the_baseline_of_a_stored_corpus(spark, small_dir):
 
 
 def test_the_baseline_of_odd_texts_with_most_words_joined(spark, tmp_path):
-    rows = [*enumerate([*ODD_TEXTS, *(prose(60, seed) for seed in range(20))]), (None, "one"), (3, "one")]
+    texts = [*ODD_TEXTS, *(prose(60, seed) for seed in range(20))]
+    rows = [*enumerate(texts), (None, "one"), (3, "one")]
     folder, held_out = write_documents(tmp_path, rows), in_fold(1, 5)
     result = score_texts(read_documents(spark, folder), MODEL, ~held_out, max_common_words=5)
     expected = run_corpus_sql(folder, "word_frequency_scores").drop_columns("held_out")
@@ -83,7 +84,8 @@ def test_unlike_the_baseline_the_model_notices_word_order(spark):
     phrases = ["the cat sat down", "a dog ran off", "some birds fly south", "we like warm tea"]
     texts = [" ".join(pick.choices(phrases, k=100)) for _ in range(301)]
     texts.append(" ".join(pick.sample(texts[-1].split(), 400)))
-    *_, fluent, shuffled = in_order(score_texts(numbered(spark, texts), MODEL, F.col("doc_id") < 300))
+    scores = score_texts(numbered(spark, texts), MODEL, is_training=F.col("doc_id") < 300)
+    *_, fluent, shuffled = in_order(scores)
     assert fluent.base_score == pytest.approx(shuffled.base_score)
     assert shuffled.score < shuffled.base_score < 2 * fluent.score
 

@@ -30,7 +30,8 @@ def along_sequences(pieces):
 
 def assert_packs(pieces, texts, sequence_length):
     """The pieces form one gapless run of full sequences that holds each text's ids in order."""
-    expected, done, position = {key: ids_of(text) for key, text in texts.items()}, defaultdict(int), 0
+    expected = {key: ids_of(text) for key, text in texts.items()}
+    done, position = defaultdict(int), 0
     for piece in along_sequences(pieces):
         ids = expected[piece.doc_id]
         assert (piece.sequence_id, piece.offset) == divmod(position, sequence_length)
@@ -70,7 +71,7 @@ def test_documents_of_one_topic_are_packed_together(spark):
 
 
 def test_a_large_group_of_copies_is_shared_among_tasks(spark):
-    pieces = pack_along_curve(spark.range(4_000).selectExpr("id AS doc_id", "'same' AS text"), PATH, 1)
+    pieces = pack_along_curve(numbered(spark, ["same"] * 4_000), PATH, 1)
     assert max(bag(pieces.select(F.spark_partition_id())).values()) < 1_400
 
 

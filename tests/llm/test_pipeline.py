@@ -11,8 +11,8 @@ SCHEMA = "doc_id bigint, text string, lang string"
 STAGES = dict(corpus_pipeline.STAGES)
 LONG = prose(50_000, 99)
 CLEAN = [
-    (key, prose(60, key, ["la", "ci", "os", "qu"]), "es") if key % 2 else (key, prose(60, key), "en")
-    for key in range(20)
+    *((key, prose(60, key), "en") for key in range(10)),
+    *((key, prose(60, key, ["la", "ci", "os", "qu"]), "es") for key in range(10, 20)),
 ]
 FOREIGN = (40, prose(60, 40, ["чу", "жо", "яз", "ык"]), None)
 UNNAMED = (None, prose(60, 41), None)
@@ -20,7 +20,7 @@ UNNAMED = (None, prose(60, 41), None)
 
 def test_the_whole_pipeline_packs_exactly_the_documents_that_should_stay(spark, tmp_path):
     staying = [*CLEAN[1:], (30, CLEAN[0][1].upper(), "en"), (31, LONG, "en")]
-    going = [CLEAN[0], (32, f"{LONG} more", "en"), (33, None, "en"), (34, "th " * 50, "en"), FOREIGN]
+    going = [CLEAN[0], (32, f"{LONG} more", "en"), (33, None), (34, "th " * 50), FOREIGN]
     frame(spark, SCHEMA, staying + going).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert_packs(pieces, {key: text for key, text, _ in staying}, 2048)
@@ -45,7 +45,8 @@ def test_the_whole_pipeline_packs_exactly_the_documents_that_should_stay(spark,
     ],
 )
 def test_a_stage_keeps_whole_rows_whatever_their_ids_and_columns(spark, name, staying, going):
-    docs, expected = (with_clashing_columns(frame(spark, SCHEMA, rows)) for rows in (going + staying, staying))
+    docs = with_clashing_columns(frame(spark, SCHEMA, going + staying))
+    expected = with_clashing_columns(frame(spark, SCHEMA, staying))
     kept = STAGES[name](spark, docs, "unused")
     assert kept.dtypes == docs.dtypes and bag(kept) == bag(expected)
 

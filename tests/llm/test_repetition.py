@@ -63,8 +63,8 @@ def test_the_base_rule_lets_ties_pass(spark):
     assert [row.base_failed for row in rows] == [True, False, False, True]
 
 
-@pytest.mark.parametrize("rules, kept", [(RepetitionRules(), False), (RepetitionRules(max_ngram_shares={}), True)])
-def test_short_repeats_escape_the_base_rule_but_not_coverage(spark, rules, kept):
-    text = " ".join(f"click here to win big {number}" for number in range(30))
-    [row] = measure_repetition(numbered(spark, [text]), rules).collect()
+@pytest.mark.parametrize("limits, kept", [(NGRAM_LIMITS, False), ({}, True)])
+def test_short_repeats_escape_the_base_rule_but_not_coverage(spark, limits, kept):
+    docs = numbered(spark, [" ".join(f"click here to win big {number}" for number in range(30))])
+    [row] = measure_repetition(docs, RepetitionRules(max_ngram_shares=limits)).collect()
     assert (row.base_failed, row.kept) == (False, kept)

@@ -46,7 +46,9 @@ def test_odd_texts_and_near_copies_in_a_stored_corpus(spark, small_dir, tmp_path
     assert [groups[key] for key in range(6)] == [0, 0, 0, 3, 3, 3]
 
 
-@pytest.mark.parametrize("max_distance, block_size", [(0, 9), (1, 9), (3, 9), (4, 3), (4, 999), (5, 9)])
+@pytest.mark.parametrize(
+    "max_distance, block_size", [(0, 9), (1, 9), (3, 9), (4, 3), (4, 999), (5, 9)]
+)
 def test_no_link_is_missed_or_invented(spark, max_distance, block_size):
     def flipped(value, bits, count):
         return value ^ sum(1 << bit for bit in pick.sample(bits, count))

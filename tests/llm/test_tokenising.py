@@ -24,8 +24,9 @@ from tests.llm.corpora import ODD_TEXTS, in_order, numbered, prose, stored_docum
 
 MODEL = vocabulary_path(PIECE_MODEL)
 LIBRARY = SentencePieceProcessor(model_file=MODEL)
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\r", "▁", "the", "aa", "==", ");", "'s", "\x01", "<s>"])
-BATCHES = st.lists(st.lists(st.text(max_size=4) | FRAGMENTS).map("".join), min_size=1, max_size=5)
+FRAGMENTS = [" ", "  ", "\n", "\r", "▁", "the", "aa", "==", ");", "'s", "\x01", "<s>"]
+TEXTS = st.lists(st.text(max_size=4) | st.sampled_from(FRAGMENTS)).map("".join)
+BATCHES = st.lists(TEXTS, min_size=1, max_size=5)
 thoroughly = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
 
@@ -85,9 +86,9 @@ def test_any_text_survives_sampling_and_decoding(codec, texts):
 
 
 def test_counts_of_odd_texts(spark):
-    rows = tuples(count_tokens(numbered(spark, ODD_TEXTS), MODEL))
     texts = [text or "" for text in ODD_TEXTS]
-    assert sorted(rows) == [(at, len(t.encode()), len(LIBRARY.encode(t))) for at, t in enumerate(texts)]
+    sizes = [(key, len(text.encode()), len(LIBRARY.encode(text))) for key, text in enumerate(texts)]
+    assert sorted(tuples(count_tokens(numbered(spark, ODD_TEXTS), MODEL))) == sizes
 
 
 def test_counts_of_a_stored_corpus(spark, small_dir):
