@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.cli import main
 from rowsmith.llm.exact_dedup import drop_exact_duplicates
 from rowsmith.llm.language_id import has_letter, train_language_identifier
 from rowsmith.llm.packing import pack_along_curve
@@ -79,3 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(literal_path(folder))
     return docs
+
+
+if __name__ == "__main__":
+    main(queries=[run])
