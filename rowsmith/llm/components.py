@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.operators.joins import distinct_after_join
+from rowsmith.operators.slicing import task_count
 from rowsmith.sources.scratch import counted_snapshot, snapshot
 
 
@@ -21,11 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, left = counted_snapshot(_undirected(links).distinct())
     renamings = []
     while left:
-        names = snapshot(_lowest_neighbours(links, seed=len(renamings)))
+        # The graph soon becomes tiny, and should not be written as one file per shuffle partition.
+        tasks = task_count(links.sparkSession, left)
+        names = snapshot(_lowest_neighbours(links, seed=len(renamings)).coalesce(tasks))
         for end in ("a", "b"):
             links = links.join(names.toDF(end, "name"), end).withColumn(end, F.col("name"))
             links = links.select("a", "b")
-        links, left = counted_snapshot(distinct_after_join(_undirected(links)))
+        links, left = counted_snapshot(distinct_after_join(_undirected(links)).coalesce(tasks))
         renamings.append(names)
     components = renamings.pop() if renamings else links.toDF("node", "component")
     for names in reversed(renamings):
