@@ -54,7 +54,8 @@ class Windows(NamedTuple):
     real: np.ndarray
 
     def pick(self, rows: slice | np.ndarray) -> Windows:
-        return Windows(*(part[rows] for part in self))
+        ids = (part[rows].astype(np.intp) for part in (self.inputs, self.targets))
+        return Windows(*ids, self.real[rows])
 
 
 @dataclass(frozen=True)
@@ -97,8 +98,8 @@ class AttentionModel:
         window, stride = self.shape.window, self.shape.stride
         counts, lead = -(-texts.lengths // stride), window - stride + 1
         origins = bounds_of(counts * stride + lead)
-        padded = np.full(origins[-1] + window, self.start_id, np.intp)
-        padded[ranges(origins[:-1] + lead, texts.lengths)] = texts.values
+        fillers = lead + np.append(0, counts * stride - texts.lengths)
+        padded = np.insert(texts.values, np.repeat(texts.bounds, fillers), self.start_id)
         owners = np.repeat(np.arange(len(texts)), counts)
         done = ranges(np.zeros_like(counts), counts) * stride
         spans = np.lib.stride_tricks.sliding_window_view(padded, window + 1)[origins[owners] + done]

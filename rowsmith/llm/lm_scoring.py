@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import pairwise
 from math import log, log10
 
 import numpy as np
@@ -25,7 +25,7 @@ from rowsmith.llm.batches import WORD_CHUNK_BYTES, Columns, chunks, column, per_
 from rowsmith.llm.subwords import WordEncoder, id_type
 from rowsmith.llm.vocabularies import SharedVocabulary
 from rowsmith.llm.word_counts import MAX_COMMON_WORDS, WordCounts, count_words
-from rowsmith.llm.words import Words, lower_ascii
+from rowsmith.llm.words import Words, lower_ascii, places_in
 from rowsmith.sources.scratch import counted_snapshot
 
 # The share of the documents that has been seen after each phase. Early phases are short, because
@@ -159,8 +159,8 @@ def _encode_texts(
     encoder: SharedVocabulary[WordEncoder], common: Broadcast, texts: pa.Array
 ) -> Columns:
     words = Words.of(lower_ascii(texts))
-    different = words.different.to_numpy(zero_copy_only=False)
-    counts = np.fromiter(map(common.value.get, different, repeat(0)), np.int64, len(different))
+    places = places_in(common.value["word"], words.different)
+    counts = np.append(common.value["count"].to_numpy(), 0)[places]
     gains = np.log10(1 + counts / SMOOTHING)[words.codes.values]
     return {
         "ids": encoder.get().encode(words).to_binary(),

@@ -35,7 +35,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.size = self._tokenizer.get_vocab_size()
         self.dtype = id_type(self.size)
-        self._spellings = WordMemo(self._spell_together)
+        self._spellings = WordMemo(self._spell_together, pa.binary())
         self._divider, whole, *words = self._spell([_DIVIDER, _PROBE, *_PROBE.split()])
         self._word_by_word = whole == b"".join(words) and len(self._divider) == self.dtype.itemsize
 
@@ -75,7 +75,7 @@ class WordEncoder:
         self.end_id = self._processor.eos_id()
         if self.end_id < 0:
             raise ValueError("the model has no end-of-text piece")
-        self._spellings = WordMemo(self._spell)
+        self._spellings = WordMemo(self._spell, pa.binary())
 
     def encode(self, words: Words) -> Ragged:
         """The ids of each text's words, and then the end id."""

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rowsmith.llm.batches import Columns, beside_id, column, per_text
+from rowsmith.llm.batches import WORD_CHUNK_BYTES, Columns, beside_id, column, per_text
 from rowsmith.llm.pieces import SPACE_MARK, PieceVocabulary
 from rowsmith.llm.vocabularies import SharedVocabulary
 from rowsmith.llm.words import WordMemo
@@ -30,7 +30,8 @@ def count_tokens(
     its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     count = partial(_count, SharedVocabulary.load(model_path, TokenCounter))
-    counts = per_text(count, "n_bytes bigint, n_tokens bigint", column(text_column))
+    schema = "n_bytes bigint, n_tokens bigint"
+    counts = per_text(count, schema, column(text_column), chunk_bytes=WORD_CHUNK_BYTES)
     return beside_id(docs, id_column, counts)
 
 
@@ -47,12 +48,12 @@ class TokenCounter:
         if (scores % 1).any():
             raise ValueError("the model's scores are not merge ranks, so it is no byte-pair model")
         self._ranks = {text: -int(scores[at]) for text, at in self._vocabulary.text_ids.items()}
-        self._counts = WordMemo(partial(map, self._count_segment))
+        self._counts = WordMemo(partial(map, self._count_segment), pa.int32())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         # The library takes a space mark in the text for a space.
         segments = self._vocabulary.segment(pc.replace_substring(texts, SPACE_MARK, " "))
-        counts = np.array(self._counts(segments.different), np.int64)
+        counts = self._counts(segments.different).to_numpy()
         return segments.codes.sums(counts[segments.codes.values])
 
     def _count_segment(self, segment: bytes) -> int:

@@ -27,7 +27,7 @@ class WordCounts:
     takes most occurrences, and all hot keys, out of the join with the table of `rare` words.
     """
 
-    common: dict[bytes, int]
+    common: pa.Table
     rare: DataFrame
     total: int
     different: int
@@ -45,9 +45,8 @@ def count_words(docs: DataFrame, max_common_words: int = MAX_COMMON_WORDS) -> Wo
     sizes = [size for _, size, _ in bands]
     overflowing = (row[0] for row, size in zip(bands, accumulate(sizes)) if size > max_common_words)
     is_common = band > next(overflowing, -1)
-    common = counts.where(is_common).toArrow()
     return WordCounts(
-        common=dict(zip(common["word"].to_pylist(), common["count"].to_pylist())),
+        common=counts.where(is_common).toArrow(),
         rare=counts.where(~is_common),
         total=sum(occurrences for _, _, occurrences in bands),
         different=sum(sizes),

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rowsmith.llm.arrays import Ragged, bounds_of
 
 SPACE, NEWLINE = b" \n"
 
-# A full memo takes about 80 MB in each Python worker.
-MEMO_WORDS = 600_000
+# With their results, this many bytes of words take about 50 MB in each Python worker.
+MEMO_BYTES = 24 << 20
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -74,35 +75,46 @@ class Words:
         """The words that some rows of codes stand for, as lists."""
         return pa.LargeListArray.from_arrays(codes.bounds, self.different.take(codes.values))
 
-    def spell(self, spellings: list[bytes], dtype: np.dtype) -> Ragged:
+    def spell(self, spellings: pa.Array, dtype: np.dtype) -> Ragged:
         """Each text with its words replaced by runs of numbers, given for the different words."""
-        table = pa.array(spellings, pa.large_binary())
-        spelled = Ragged.from_binary(table.take(self.codes.values), dtype)
+        spelled = Ragged.from_binary(spellings.take(self.codes.values), dtype)
         return Ragged(spelled.values, spelled.bounds[self.codes.bounds])
 
 
+def places_in(vocabulary: pa.Array, different: pa.Array) -> np.ndarray:
+    """Each of some different words' place in a vocabulary, or -1.
+
+    The words are hashed and the vocabulary is run past them, as it may be much the larger.
+    """
+    matches = pc.index_in(vocabulary, different)
+    places = np.full(len(different), -1)
+    places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+    return places
+
+
 class WordMemo:
-    """Remembers what a function of many words gave for each of them, within a fixed capacity.
+    """Remembers what a function of many words gave for each, up to `capacity` bytes of words.
 
     Common words are met early, so a full memo makes room by forgetting its latest entries.
     """
 
     def __init__(
-        self, compute: Callable[[list[bytes]], Iterable], capacity: int = MEMO_WORDS
+        self,
+        compute: Callable[[list[bytes]], Iterable],
+        result_type: pa.DataType,
+        capacity: int = MEMO_BYTES,
     ) -> None:
-        self._compute = compute
-        self._capacity = capacity
-        self._known: dict[bytes, object] = {}
-
-    def __call__(self, different: pa.Array) -> list:
-        words = different.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, words))
-        new = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(new, self._compute([words[place] for place in new])):
-            results[place] = self._known[words[place]] = result
-        if len(self._known) > self._capacity:
-            for _ in range(len(self._known) - self._capacity * 7 // 8):
-                self._known.popitem()
-            # A dict never reuses the room of popped entries, but its copy is compact again.
-            self._known = dict(self._known.items())
-        return results
+        self._compute, self._capacity = compute, capacity
+        self._words, self._results = pa.array([], pa.large_binary()), pa.array([], result_type)
+
+    def __call__(self, different: pa.Array) -> pa.Array:
+        while self._words.nbytes > self._capacity:
+            kept = slice(len(self._words) * 7 // 8)
+            self._words, self._results = self._words[kept], self._results[kept]
+        places = places_in(self._words, different)
+        new = different.filter(places < 0)
+        results = pa.array(self._compute(new.to_pylist()), self._results.type)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._results = pa.concat_arrays([self._results, results])
+        return self._results.take(places)

@@ -99,11 +99,14 @@ def test_counts_of_a_stored_corpus(spark, small_dir):
 
 
 def test_a_full_memo_forgets_its_latest_words_and_stays_right():
-    asked = []
-    memo = WordMemo(lambda words: [asked.append(word) or len(word) for word in words], capacity=8)
-    for _ in range(2):
-        assert memo(batch(["x" * size for size in range(12)])) == list(range(12))
-    assert list(map(len, asked)) == [*range(12), *range(7, 12)]
+    def parse(words):
+        asked.extend(map(int, words))
+        return map(int, words)
+
+    asked, words = [], batch([f"{number:02d}" for number in range(12)]).cast(pa.large_binary())
+    memo = WordMemo(parse, pa.int32(), capacity=words[:7].nbytes)
+    assert memo(words).to_pylist() == memo(words).to_pylist() == list(range(12))
+    assert asked == [*range(12), *range(7, 12)]
 
 
 @pytest.mark.parametrize("alpha", [0, 0.2])
