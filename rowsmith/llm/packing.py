@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowsmith.llm.arrays import Ragged, SparseVectors, scramble, sigmoid
-from rowsmith.llm.batches import Columns, chunks, column, per_partition, per_text
+from rowsmith.llm.batches import WORD_CHUNK_BYTES, Columns, chunks, column, per_partition, per_text
 from rowsmith.llm.hilbert import hilbert_keys
 from rowsmith.llm.subwords import TextEncoder
 from rowsmith.llm.vocabularies import SharedVocabulary
 from rowsmith.operators.slicing import MAX_TASKS, SLICE, array_literal, sample_cuts, task_count
 from rowsmith.sources.scratch import snapshot
 
-TOKENS_PER_TASK = 16_000_000
+TOKENS_PER_TASK = 8_000_000
 OUTPUT_ID = np.dtype("<u4")
 
 _ORDER = ("curve_key", "id", "place")
@@ -75,8 +75,12 @@ def pack_along_curve(
     encoder = SharedVocabulary.load(tokenizer_path, TextEncoder)
     if not 0 <= end_id < encoder.get().size:
         raise ValueError(f"the vocabulary has no id {end_id}")
-    tokenise = partial(_tokenise, encoder, end_id, curve)
-    fields = per_text(tokenise, "curve_key bigint, tokens bigint, ids binary", column(text_column))
+    fields = per_text(
+        partial(_tokenise, encoder, end_id, curve),
+        "curve_key bigint, tokens bigint, ids binary",
+        column(text_column),
+        chunk_bytes=WORD_CHUNK_BYTES,
+    )
     placed = docs.select(column(id_column).alias("id"), fields.alias("fields")).select(
         "id", "fields.*", F.monotonically_increasing_id().alias("place")
     )
