@@ -46,8 +46,8 @@ LOGIN_RATES = StoredTable(
 class FeedValidation(StreamJob):
     """Routes each change, once, to the accepted table or with its verdict to the quarantine.
 
-    The log's ids are stored in order once per job object, so that a batch opens only the files
-    near the ids that it names.
+    The log's ids are stored once and in order, so that a batch opens only the files near the ids
+    that it names.
     """
 
     output = ACCEPTED_CHANGES
@@ -55,8 +55,13 @@ class FeedValidation(StreamJob):
     def __init__(self, store: Store, log: DataFrame, employees: DataFrame) -> None:
         super().__init__(store)
         self.employees = employees
-        with store.change() as change:
-            change.replace(LOG_IDS, log, tasks=task_count(store.spark, log.count()))
+        if not store.current().has(LOG_IDS):
+            self.store_log_ids(log)
+
+    def store_log_ids(self, log: DataFrame) -> None:
+        """Check later updates against this log. Call this while the stream is stopped."""
+        with self.store.change() as change:
+            change.replace(LOG_IDS, log, tasks=task_count(change.spark, log.count()))
 
     def select(self, source: DataFrame) -> DataFrame:
         return ACCEPTED_CHANGES.conform(source)
