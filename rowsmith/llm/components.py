@@ -8,27 +8,25 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.joins import distinct_after_join
 from rowsmith.operators.slicing import task_count
-from rowsmith.sources.scratch import counted_snapshot, snapshot
+from rowsmith.sources.scratch import snapshot
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, nodes: int) -> DataFrame:
     """For links between whole numbers `a` and `b`, each linked `node` and its `component`.
 
     A component is named after an arbitrary one of its nodes. In every step each node takes the
     name of whichever has the lowest hash among itself and its neighbours, and nodes of one name
     merge (Łącki et al. 2018). A constant share of the nodes goes per step, even on a long chain.
-    Each step is written down, so a lost executor costs one step at most.
+    Each step is written down, so a lost executor costs one step at most. `nodes` is a rough
+    number of them, which only sizes the first step.
     """
-    links, left = counted_snapshot(_undirected(links).distinct())
-    renamings = []
-    while left:
-        # The graph soon becomes tiny, and should not be written as one file per shuffle partition.
-        tasks = task_count(links.sparkSession, left)
-        names = snapshot(_lowest_neighbours(links, seed=len(renamings)).coalesce(tasks))
+    links, renamings = sized_snapshot(_undirected(links).distinct(), nodes), []
+    while left := links.count():
+        names = sized_snapshot(_lowest_neighbours(links, seed=len(renamings)), left)
         for end in ("a", "b"):
             links = links.join(names.toDF(end, "name"), end).withColumn(end, F.col("name"))
             links = links.select("a", "b")
-        links, left = counted_snapshot(distinct_after_join(_undirected(links)).coalesce(tasks))
+        links = sized_snapshot(distinct_after_join(_undirected(links)), left)
         renamings.append(names)
     components = renamings.pop() if renamings else links.toDF("node", "component")
     for names in reversed(renamings):
@@ -37,6 +35,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def sized_snapshot(rows: DataFrame, count: int) -> DataFrame:
+    """A snapshot of about `count` narrow rows, in as many files as they need and no more."""
+    return snapshot(rows.coalesce(task_count(rows.sparkSession, count)))
+
+
 def spanning_stars(links: np.ndarray) -> np.ndarray:
     """Within a task, replace two rows of link ends by one link per node, connecting the same."""
     nodes, ends = np.unique(links, return_inverse=True)

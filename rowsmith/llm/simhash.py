@@ -20,11 +20,11 @@ from xxhash import xxh64_intdigest
 
 from rowsmith.llm.arrays import Ragged, bounds_of, portions, ranges
 from rowsmith.llm.batches import Columns, column, per_partition, per_text
-from rowsmith.llm.components import connected_components, spanning_stars
+from rowsmith.llm.components import connected_components, sized_snapshot, spanning_stars
 from rowsmith.llm.locators import ParquetTable, records_except
 from rowsmith.llm.words import NOT_WHITESPACE, SPACE, lower_ascii
 from rowsmith.operators.joins import join_aggregate, shuffle_tasks
-from rowsmith.sources.scratch import snapshot
+from rowsmith.sources.scratch import counted_snapshot
 
 BITS = 64
 HASH_SEED = 42
@@ -49,11 +49,13 @@ def group_near_duplicates(
     the group are. Other columns are ignored, and an empty table gives no rows.
     """
     fingerprint = fingerprint_of(column(text_column), shingle_words)
-    rows = snapshot(docs.select(column(id_column).alias("id"), fingerprint.alias("fingerprint")))
-    classes = snapshot(rows.groupBy("fingerprint").agg(F.min("id").alias("least_id")))
-    components = connected_components(near_links(classes, max_distance))
+    rows = docs.select(column(id_column).alias("id"), fingerprint.alias("fingerprint"))
+    rows, count = counted_snapshot(rows)
+    classes = sized_snapshot(rows.groupBy("fingerprint").agg(F.min("id").alias("least_id")), count)
+    components = connected_components(near_links(classes, max_distance), count)
     classes = classes.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-    classes = snapshot(classes.withColumn("component", F.coalesce("component", "fingerprint")))
+    classes = classes.withColumn("component", F.coalesce("component", "fingerprint"))
+    classes = sized_snapshot(classes, count)
     names = classes.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = rows.join(join_aggregate(classes, names, ["component"]), "fingerprint")
     return named.select(F.col("id").alias(id_column), "fingerprint", "component_id")
@@ -95,7 +97,9 @@ def near_links(
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must be from 0 to {BITS - 1}")
-    blocks = snapshot(_segment_blocks(fingerprints, max_distance // 2 + 1, block_size))
+    segments = max_distance // 2 + 1
+    blocks = _segment_blocks(fingerprints, segments, block_size)
+    blocks = sized_snapshot(blocks, segments * fingerprints.count())
     left, right = _variants(blocks, bit=0).alias("left"), _variants(blocks, bit=1).alias("right")
     # Blocks with equal values meet once, and a lone fingerprint need not meet itself.
     is_new = F.expr(

@@ -74,7 +74,7 @@ def test_a_dense_crowd_gives_far_fewer_links_than_pairs(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     links = [*pairwise(range(120)), *((-1, -leaf) for leaf in range(2, 50)), (500, 501), (501, 500)]
-    found = tuples(connected_components(frame(spark, "a bigint, b bigint", links)))
+    found = tuples(connected_components(frame(spark, "a bigint, b bigint", links), nodes=200))
     least = {name: min(node for node, other in found if other == name) for _, name in found}
     expected = least_reachable({node for link in links for node in link}, links)
     assert sorted((node, least[name]) for node, name in found) == sorted(expected.items())
