@@ -24,7 +24,7 @@ from rowsmith.sources.scratch import scratch_root
 # A task's working arrays are a few dozen times the size of the text that it handles at once.
 CHUNK_BYTES = 1 << 20
 # For light work that is done once per different word, which larger chunks make rarer.
-WORD_CHUNK_BYTES = 4 << 20
+WORD_CHUNK_BYTES = 2 << 20
 # What a row counts for beside its content, so that a chunk of empty rows is bounded too.
 ROW_BYTES = 64
 
@@ -90,6 +90,8 @@ def chunks(
         sizes = pc.binary_length(batch[sized_by]).to_numpy() + ROW_BYTES
         for rows in portions(sizes, chunk_bytes):
             yield batch[rows]
+        # Arrow's allocator would keep its peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -27,6 +27,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One bounded cache per executor, however many state partitions it holds.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Batches are few and large, so the state need not occupy the executors between them.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     # RocksDB would otherwise reserve megabytes of disk for every partition, however small.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }

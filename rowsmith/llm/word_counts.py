@@ -54,6 +54,6 @@ def count_words(docs: DataFrame, max_common_words: int = MAX_COMMON_WORDS) -> Wo
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for chunk in chunks(batches, "text", WORD_CHUNK_BYTES):
+    for chunk in chunks(batches, "text", 2 * WORD_CHUNK_BYTES):
         words = Words.of(lower_ascii(chunk["text"]))
         yield {"word": words.different, "count": np.bincount(words.codes.values)}

@@ -13,8 +13,8 @@ from rowsmith.llm.arrays import Ragged, bounds_of
 
 SPACE, NEWLINE = b" \n"
 
-# With their results, this many bytes of words take about 50 MB in each Python worker.
-MEMO_BYTES = 24 << 20
+# With their results, this many bytes of words take about 35 MB in each Python worker.
+MEMO_BYTES = 18 << 20
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -105,12 +105,13 @@ class WordMemo:
         capacity: int = MEMO_BYTES,
     ) -> None:
         self._compute, self._capacity = compute, capacity
-        self._words, self._results = pa.array([], pa.large_binary()), pa.array([], result_type)
+        self._words, self._results = pa.array([], pa.binary()), pa.array([], result_type)
 
     def __call__(self, different: pa.Array) -> pa.Array:
         while self._words.nbytes > self._capacity:
             kept = slice(len(self._words) * 7 // 8)
             self._words, self._results = self._words[kept], self._results[kept]
+        different = different.cast(self._words.type)
         places = places_in(self._words, different)
         new = different.filter(places < 0)
         results = pa.array(self._compute(new.to_pylist()), self._results.type)
