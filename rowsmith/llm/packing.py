@@ -23,7 +23,15 @@ from rowsmith.llm.batches import WORD_CHUNK_BYTES, Columns, chunks, column, per_
 from rowsmith.llm.hilbert import hilbert_keys
 from rowsmith.llm.subwords import TextEncoder
 from rowsmith.llm.vocabularies import SharedVocabulary
-from rowsmith.operators.slicing import MAX_TASKS, SLICE, array_literal, sample_cuts, task_count
+from rowsmith.operators.slicing import (
+    MAX_TASKS,
+    SAMPLES_PER_SLICE,
+    SLICE,
+    Cuts,
+    array_literal,
+    sample_cuts,
+    task_count,
+)
 from rowsmith.sources.scratch import snapshot
 
 TOKENS_PER_TASK = 8_000_000
@@ -121,15 +129,23 @@ def _sort_into_slices(placed: DataFrame) -> DataFrame:
     """One sorted range of the curve per partition, with the `tokens_before` that range."""
     totals, measures = Observation(), [F.count("*").alias("rows"), F.sum("tokens").alias("tokens")]
     stored = snapshot(placed.observe(totals, *measures))
-    rows, tokens = totals.get["rows"], totals.get["tokens"] or 0
-    slices = max(task_count(stored.sparkSession, rows), ceil(tokens / TOKENS_PER_TASK))
-    cuts = sample_cuts(stored, _ORDER, rows, min(slices, MAX_TASKS))
+    cuts = _cuts_by_tokens(stored, totals.get["rows"], totals.get["tokens"] or 0)
     sizes = dict(cuts.label(stored).groupBy(SLICE).sum("tokens").collect())
     before = list(accumulate((sizes.get(index, 0) for index in range(cuts.slices)), initial=0))
     ordered = cuts.spread(stored).sortWithinPartitions(*_ORDER)
     return ordered.withColumn("tokens_before", F.get(array_literal(before), F.col(SLICE)))
 
 
+def _cuts_by_tokens(stored: DataFrame, rows: int, tokens: int) -> Cuts:
+    """Long documents gather on the curve, so cuts are sampled in proportion to length."""
+    needed = min(ceil(tokens / TOKENS_PER_TASK), MAX_TASKS)
+    slices = max(needed, task_count(stored.sparkSession, rows))
+    draws = slices * SAMPLES_PER_SLICE
+    spacing = F.lit(tokens // draws + 1)
+    drawn = stored.where(F.pmod(F.xxhash64("place"), spacing) < F.col("tokens"))
+    return sample_cuts(drawn, _ORDER, draws, slices)
+
+
 def _cut_pieces(
     dtype: np.dtype, sequence_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:

@@ -75,6 +75,13 @@ def test_a_large_group_of_copies_is_shared_among_tasks(spark):
     assert max(bag(pieces.select(F.spark_partition_id())).values()) < 1_400
 
 
+def test_a_few_long_copies_are_shared_among_tasks_too(spark):
+    texts = [*["cat " * 5_000] * 40, *(prose(5, seed) for seed in range(1_000))]
+    pieces = pack_along_curve(numbered(spark, texts), PATH, 1)
+    tokens = [total for _, total in pieces.groupBy(F.spark_partition_id()).sum("length").collect()]
+    assert max(tokens) < 0.4 * sum(tokens)
+
+
 @pytest.mark.parametrize("words, padding", [(9, 0), (10, 5)])
 def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, words, padding):
     pieces = pack_along_curve(numbered(spark, ["cat " * words]), PATH, 1, sequence_length=8)
