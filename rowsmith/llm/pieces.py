@@ -15,7 +15,7 @@ from rowsmith.llm.words import SPACE, starts_character
 SPACE_MARK = "▁"
 
 # Any normalisation beyond marking the spaces would change this text.
-_PROBE = " ﬁne  Ａ\tb é "
+_PROBE = " ﬁne  Ａ\tb\u00a0e\u0301 "
 
 
 @dataclass(frozen=True)

@@ -25,8 +25,8 @@ ODD_TEXTS = [
     "one",
     "One",
     "  two  words ",
-    "a b c \x1f \x00 \x01 d\x01e",
-    "Ünï ünï İstanbul ΣΑΣ café ﬁ ① 漢字かな 🔑🔑",
+    "a\u00a0b\u2003c \x1f \x00 \x01 d\x01e",
+    "Ünï ünï İstanbul ΣΑΣ cafe\u0301 ﬁ ① 漢字かな 🔑🔑",
     "<s> </s> <unk> <0x41> <|endoftext|> x<|startoftext|>y ▁ a▁b ▁▁",
     "line\r\nline\r\n\n\nline\n \n \nline",
     "# * $ % & | < > it's 12,345.67",

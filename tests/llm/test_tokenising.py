@@ -145,7 +145,8 @@ def test_decoding_nulls_control_ids_and_broken_bytes(spark):
     the, lone_byte = LIBRARY.piece_to_id(["▁the", "<0xFF>"])
     lists = [None, [], [1, the, None, 2], [lone_byte]]
     encoded = frame(spark, "doc_id int, piece_ids array<bigint>", enumerate(lists))
-    assert [row.text for row in in_order(decode_pieces(encoded, MODEL))] == [None, "", "the", "�"]
+    decoded = in_order(decode_pieces(encoded, MODEL))
+    assert [row.text for row in decoded] == [None, "", "the", "\ufffd"]
 
 
 def test_a_stored_corpus_decodes_with_the_library(spark, small_dir):
