@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
-from math import log
+from math import gcd, log
 from typing import NamedTuple
 
 import numpy as np
@@ -148,27 +148,26 @@ class ForwardPass:
         self.attention *= model.shape.causal_mask
         self.attention *= 1 / _row_sums(self.attention)
         self.gathered = self.attention @ self.embedded
-        self.states = self.asking + self.gathered @ to_value
-        # By how much the context raises each class above its share of the corpus.
-        self.boosts = _powers_of_two(self.states @ _transposed(classes))
-        self.totals = self.boosts @ model.class_shares
-        self.target_classes = model.token_classes[windows.targets]
+        self.states = _grouped(self.asking + self.gathered @ to_value)
+        self.boosts, self.totals = _class_boosts(self.states, classes, model.class_shares)
+        self.target_classes = model.token_classes[windows.targets].reshape(self.totals.shape)
         row_starts = np.arange(0, self.boosts.size, len(classes)).reshape(self.totals.shape)
         self.target_cells = row_starts + self.target_classes
 
     def log_chances(self) -> np.ndarray:
         """The natural logarithm of each target's probability, or zero where it is padding."""
-        boosts = self.boosts.take(self.target_cells) / self.totals
+        boosts = np.maximum(self.boosts.take(self.target_cells) / self.totals, 4.0**-MAX_LOGIT)
         log_shares = self.model.token_log_shares[self.windows.targets]
-        return (log_shares + np.log(boosts)) * self.windows.real
+        return (log_shares + np.log(boosts).reshape(log_shares.shape)) * self.windows.real
 
     def gradient(self) -> tuple[np.ndarray, np.ndarray]:
         """The table rows that the loss in bits depends on, and its slopes. Uses the pass up."""
         tokens, _, to_query, to_value, classes = self.model.parts
         shares = self.model.class_shares
-        errors, weights = self.boosts, (self.windows.real / self.totals)[..., None]
+        errors = self.boosts
+        weights = _grouped(self.windows.real[..., None]) / self.totals[..., None]
         errors.ravel()[self.target_cells] -= self.totals / shares[self.target_classes]
-        d_states = errors @ (shares[:, None] * classes) * weights
+        d_states = (errors @ (shares[:, None] * classes) * weights).reshape(self.asking.shape)
         d_gathered = d_states @ _transposed(to_value)
         per_bit = d_gathered * log(2)
         d_logits = per_bit @ self.keys
@@ -188,6 +187,28 @@ class ForwardPass:
         return np.append(seen, np.arange(len(tokens), len(self.model.table))), np.vstack(slopes)
 
 
+def _class_boosts(
+    states: np.ndarray, classes: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """By how much each state raises each class above its share, and the raised shares' total.
+
+    Extreme logits are rare, and are cheaper to notice in the totals than to search for.
+    """
+    logits = states @ _transposed(classes)
+    with np.errstate(all="ignore"):
+        boosts = np.exp2(logits, out=logits)
+        totals = boosts @ shares
+        if np.abs(np.log2(totals)).max() <= MAX_LOGIT:
+            return boosts, totals
+    boosts = _powers_of_two(states @ classes.T)
+    return boosts, boosts @ shares
+
+
+def _grouped(windows: np.ndarray) -> np.ndarray:
+    """Stack the rows of up to 16 windows, the size at which the output's products are fastest."""
+    return windows.reshape(len(windows) // gcd(len(windows), 16), -1, windows.shape[-1])
+
+
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     """A contiguous transpose, with which small products are much faster than with a view."""
     return matrices.mT.copy()

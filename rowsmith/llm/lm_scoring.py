@@ -67,7 +67,7 @@ def score_texts(
     encoder = SharedVocabulary.load(model_path, WordEncoder)
     encoded, training_rows = counted_snapshot(_encode(rows, encoder, counts), F.col("training"))
     model = train_model(encoded.where("training"), encoder.get().size, encoder.get().end_id, shape)
-    scored = encoded.withColumn("score", log10_probability(model, F.col("ids")))
+    scored = encoded.join(log10_probabilities(model, encoded), "row")
     return _with_baseline(scored, _rare_word_gains(encoded, counts), counts, training_rows).select(
         F.col("id").alias(id_column), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
@@ -92,14 +92,15 @@ def train_model(
     return model
 
 
-def log10_probability(model: AttentionModel, ids: Column) -> Column:
-    """The model's log10 probability of each row's ids, however many there are."""
+def log10_probabilities(model: AttentionModel, encoded: DataFrame) -> DataFrame:
+    """Each `row` number with the model's `score` of its `ids`, however many there are."""
 
-    def score(rows: pa.Array) -> Columns:
-        texts = Ragged.from_binary(rows, id_type(len(model.token_classes)))
-        return {"score": model.log_chances(texts) / log(10)}
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks(batches, "ids"):
+            texts = Ragged.from_binary(chunk["ids"], id_type(len(model.token_classes)))
+            yield {"row": chunk["row"], "score": model.log_chances(texts) / log(10)}
 
-    return per_text(score, "score double", ids)["score"]
+    return per_partition(encoded.select("row", "ids"), score, "row bigint, score double")
 
 
 def _train_phase(model: AttentionModel, texts: DataFrame) -> AttentionModel:

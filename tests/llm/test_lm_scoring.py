@@ -43,6 +43,12 @@ def test_the_chances_of_all_texts_of_a_length_sum_to_one(model):
     assert np.exp(model.log_chances(texts)).sum() == pytest.approx(1)
 
 
+def test_huge_weights_still_give_finite_scores(model):
+    extreme = replace(model, table=(100 * model.table).astype(np.float32))
+    scores = extreme.log_chances(id_rows(list(product(range(4), repeat=3))))
+    assert np.isfinite(scores).all() and np.exp(scores).sum() == pytest.approx(1, rel=1e-4)
+
+
 def test_back_propagation_equals_finite_differences(model):
     def loss(table):
         return -ForwardPass(replace(model, table=table), windows).log_chances().sum() / np.log(2)
