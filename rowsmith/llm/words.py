@@ -86,9 +86,10 @@ def places_in(vocabulary: pa.Array, different: pa.Array) -> np.ndarray:
 
     The words are hashed and the vocabulary is run past them, as it may be much the larger.
     """
-    matches = pc.index_in(vocabulary, different)
+    matches = pc.index_in(vocabulary, different).fill_null(-1).to_numpy()
+    found = np.flatnonzero(matches >= 0)
     places = np.full(len(different), -1)
-    places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+    places[matches[found]] = found
     return places
 
 

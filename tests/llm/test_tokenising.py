@@ -103,7 +103,7 @@ def test_a_full_memo_forgets_its_latest_words_and_stays_right():
         asked.extend(map(int, words))
         return map(int, words)
 
-    asked, words = [], batch([f"{number:02d}" for number in range(12)]).cast(pa.large_binary())
+    asked, words = [], batch([f"{number:02d}" for number in range(12)])
     memo = WordMemo(parse, pa.int32(), capacity=words[:7].nbytes)
     assert memo(words).to_pylist() == memo(words).to_pylist() == list(range(12))
     assert asked == [*range(12), *range(7, 12)]
