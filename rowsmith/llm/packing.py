@@ -141,8 +141,9 @@ def _cuts_by_tokens(stored: DataFrame, rows: int, tokens: int) -> Cuts:
     needed = min(ceil(tokens / TOKENS_PER_TASK), MAX_TASKS)
     slices = max(needed, task_count(stored.sparkSession, rows))
     draws = slices * SAMPLES_PER_SLICE
-    spacing = F.lit(tokens // draws + 1)
-    drawn = stored.where(F.pmod(F.xxhash64("place"), spacing) < F.col("tokens"))
+    spacing = tokens // draws + 1
+    times = F.expr(f"int((tokens + pmod(xxhash64(place), {spacing})) div {spacing})")
+    drawn = stored.select(*_ORDER, F.explode(F.array_repeat(F.lit(0), times)))
     return sample_cuts(drawn, _ORDER, draws, slices)
 
 
