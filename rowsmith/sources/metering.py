@@ -15,6 +15,7 @@ from rowsmith.sources.folders import literal_path, new_folder
 from rowsmith.sources.scratch import scratch_root
 
 _RUN_PROPERTY = "rowsmith_metered_run"
+_VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
 _EVENT_SCHEMA = (
     f"`Stage IDs` array<int>, Properties struct<{_RUN_PROPERTY}: string>, `Stage ID` int, "
     "`Task Metrics` struct<`Input Metrics`: struct<`Records Read`: bigint, `Bytes Read`: bigint>>"
@@ -22,7 +23,7 @@ _EVENT_SCHEMA = (
 
 
 class ScanCost(NamedTuple):
-    """What a query read after all skipping of files, row groups, pages and columns."""
+    """What a query read after all skipping of files, pages and columns, read-ahead included."""
 
     files_read: int
     rows_read: int
@@ -33,7 +34,7 @@ class ScanCost(NamedTuple):
 def measure_scan(spark: SparkSession, query: Callable[[], DataFrame]) -> ScanCost:
     """Build and run a query, discarding its rows. Other threads' jobs are not counted."""
     folder, run = new_folder(spark, scratch_root(spark), "events", create=True), uuid4().hex
-    with _event_log(spark, folder, run):
+    with _event_log(spark, folder, run), _plain_reads(spark):
         started = perf_counter()
         rows = query()
         rows.write.format("noop").mode("append").save()
@@ -65,3 +66,17 @@ def _event_log(spark: SparkSession, folder: str, run: str) -> Iterator[None]:
         context.setLocalProperty(_RUN_PROPERTY, None)
         context.removeSparkListener(listener)
         listener.stop()
+
+
+@contextmanager
+def _plain_reads(spark: SparkSession) -> Iterator[None]:
+    """Vectored reads happen on other threads, and so would be missing from a task's bytes."""
+    previous = spark.conf.get(_VECTORED_READS, None)
+    spark.conf.set(_VECTORED_READS, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_VECTORED_READS)
+        else:
+            spark.conf.set(_VECTORED_READS, previous)

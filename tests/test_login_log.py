@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -136,14 +137,16 @@ def test_a_pinned_version_keeps_answering_as_it_was(spark, tuned_log):
     assert bag(tuned_log.lookup(50, version=pinned)) == before != bag(tuned_log.lookup(50))
 
 
-def test_the_covering_copy_scans_less_than_the_base_table(spark, sample_dir):
-    costs = queries.layout_scan_savings(spark, sample_dir).collect()
-    assert [row[1:3] for row in costs] == [(n, p) for n in (1_000, 1) for p in ("base", "covering")]
+def test_the_covering_copy_scans_less_than_the_base_table(spark, large_dir):
+    # In smaller files, the reader's read-ahead would outweigh the columns that it skips.
+    costs = queries.layout_scan_savings(spark, large_dir).collect()
+    assert [row[1:3] for row in costs] == list(product((10_000, 1), ("base", "covering")))
     base_list, _, base, covering = costs
-    assert base_list.rows_read > 30_000 and base.rows_read > 25_000
+    assert base_list.rows_read > 300_000 and base.rows_read > 250_000
     assert covering.files_read == 1 and 0 < covering.rows_read <= 4_000
     assert 0 < covering.bytes_read < base.bytes_read / 4
     assert base.bytes_read < 0.8 * base.stored_bytes
+    assert base_list.bytes_read > 0.3 * base.stored_bytes
     assert 0 < covering.stored_bytes < base.stored_bytes and covering.write_seconds > 0
 
 
