@@ -129,6 +129,8 @@ class SparseVectors:
     dimensions: Ragged
     entries: np.ndarray
 
+    SCHEMA = "dimensions array<int>, entries array<float>"
+
     @classmethod
     def from_features(cls, features: Ragged, limit: int) -> SparseVectors:
         """Unit vectors of the square roots of feature counts, which damps the commonest ones."""
@@ -136,6 +138,16 @@ class SparseVectors:
         totals = np.repeat(features.lengths.astype(np.float32), dimensions.lengths)
         return cls(dimensions, np.sqrt(counts.astype(np.float32) / totals))
 
+    @classmethod
+    def from_columns(cls, rows: pa.Table) -> SparseVectors:
+        """The vectors in a table that has the columns of `SCHEMA`."""
+        dimensions = Ragged.from_lists(rows["dimensions"].combine_chunks())
+        return cls(dimensions, Ragged.from_lists(rows["entries"].combine_chunks()).values)
+
+    def to_columns(self) -> dict[str, pa.Array]:
+        entries = self.dimensions.with_values(self.entries.astype(np.float32))
+        return {"dimensions": self.dimensions.to_lists(), "entries": entries.to_lists()}
+
     def __len__(self) -> int:
         return len(self.dimensions)
 

@@ -127,14 +127,10 @@ def train_language_identifier(
         column(text_column).cast("string").alias("text"),
     )
     sample = balanced_sample(examples.where(has_letter(F.col("text"))), max_training_rows)
-    vector = per_text(_vector_columns, "dimensions array<int>, entries array<float>", F.col("text"))
+    vector = per_text(_vector_columns, SparseVectors.SCHEMA, F.col("text"))
     rows = sample.withColumns({"order": F.xxhash64("label", "text"), "vector": vector})
     rows = rows.select("label", "order", "vector.*").toArrow().sort_by("order")
-    vectors = SparseVectors(
-        Ragged.from_lists(rows["dimensions"].combine_chunks()),
-        Ragged.from_lists(rows["entries"].combine_chunks()).values,
-    )
-    labels = rows["label"].to_numpy()
+    vectors, labels = SparseVectors.from_columns(rows), rows["label"].to_numpy()
     learned = set(labels)
     groups = [sorted(learned.intersection(members)) for members in families.values()]
     groups += [[language] for language in learned.difference(*groups)]
@@ -194,6 +190,4 @@ def _fit_family(vectors: SparseVectors, labels: np.ndarray, languages: list[str]
 
 
 def _vector_columns(texts: pa.Array) -> Columns:
-    vectors = ngram_vectors(texts)
-    entries = vectors.dimensions.with_values(vectors.entries)
-    return {"dimensions": vectors.dimensions.to_lists(), "entries": entries.to_lists()}
+    return ngram_vectors(texts).to_columns()

@@ -3,11 +3,15 @@
 Nobody has to vouch that a text is clean. Unlabelled text is a mix of both classes, so the loss on
 clean texts can be estimated as the loss on unlabelled ones, less the toxic share of it. An
 overfitted model drives that estimate below zero, which no real loss can be; whenever it does,
-training steps back. The classifier is linear in the presence of words.
+training steps back.
+
+The classifier is linear in the terms of a text's different words. A word's terms are the word
+itself and its stems, so that what is learned from one inflection carries over to the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.llm.arrays import Ragged, sigmoid
-from rowsmith.llm.batches import Columns, beside_id, column, per_text
+from rowsmith.llm.arrays import Ragged, SparseVectors, sigmoid
+from rowsmith.llm.batches import Columns, beside_id, chunks, column, per_partition, per_text
 from rowsmith.llm.samples import balanced_sample
 from rowsmith.llm.words import Words, fold_characters
 from rowsmith.operators.slicing import few_tasks
@@ -28,7 +32,11 @@ MAX_TRAINING_ROWS = 40_000
 MAX_FEATURES = 20_000
 DEFAULT_PRIOR = 0.1
 
-# A word is a feature if the log-likelihood ratio of its surplus in toxic texts reaches this.
+# A stem is a word's beginning of one of these lengths, in characters.
+STEM_LENGTHS = range(4, 9)
+# A term is a feature if it is this many times as frequent in confirmed texts as in the others,
+# and if the log-likelihood ratio of that surplus reaches the evidence.
+MIN_LIFT = 2.0
 MIN_EVIDENCE = 5.0
 STEPS = 400
 LEARNING_RATE = 0.1
@@ -38,9 +46,9 @@ WEIGHT_COST = 0.02
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log-odds are `bias` plus the weights of the different `words` that it has."""
+    """A text's log-odds are `bias` plus, for each different word, the weights of its `terms`."""
 
-    words: pa.Array
+    terms: pa.Array
     weights: np.ndarray
     bias: float
 
@@ -49,8 +57,8 @@ class ToxicityModel:
         return per_text(self._score, "score double", text)["score"]
 
     def _score(self, texts: pa.Array) -> Columns:
-        present = _present(self.words, texts)
-        return {"score": sigmoid(self.bias + present.sums(self.weights[present.values]))}
+        [evidence] = _term_counts(self.terms, texts).project([self.weights]).T
+        return {"score": sigmoid(self.bias + evidence)}
 
 
 def score_toxicity(
@@ -98,8 +106,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model on a sample of `max_training_rows` texts, half from either table.
 
-    `prior` is the share of toxic texts among the unlabelled. Spark counts the sample's words and
-    picks the features, so only each text's feature numbers are collected. If either table has
+    `prior` is the share of toxic texts among the unlabelled. Spark counts the sample's terms and
+    picks the features, so only each text's feature counts are collected. If either table has
     no text, every text scores the prior.
     """
     if not 0 < prior < 1:
@@ -108,34 +116,33 @@ def train_toxicity(
     examples = confirmed.select(F.lit(True).alias("label"), text)
     examples = examples.union(unlabelled.select(F.lit(False), text))
     with temporary_snapshot(balanced_sample(examples, max_training_rows)) as sample:
-        sizes = dict(sample.groupBy("label").count().collect())
-        if len(sizes) < 2:
-            return ToxicityModel(pa.array([], pa.large_binary()), np.zeros(0), _log_odds(prior))
-        words = _telling_words(sample, sizes[True] / sum(sizes.values()))
-        features = per_text(partial(_features, words), "present array<int>", F.col("text"))
-        rows = sample.select("label", F.xxhash64("text").alias("order"), features["present"])
-        rows = rows.toDF("label", "order", "present").toArrow()
+        if sample.select("label").distinct().count() < 2:
+            return ToxicityModel(pa.array([], pa.string()), np.zeros(0), _log_odds(prior))
+        terms = _telling_terms(sample)
+        features = per_text(partial(_features, terms), SparseVectors.SCHEMA, F.col("text"))
+        rows = sample.withColumns({"order": F.xxhash64("text"), "features": features})
+        rows = rows.select("label", "order", "features.*").toArrow()
     rows = rows.sort_by([("label", "ascending"), ("order", "ascending")])
-    present = Ragged.from_lists(rows["present"].combine_chunks())
-    weights, bias = minimise_risk(present, rows["label"].to_numpy(), prior, len(words))
-    return ToxicityModel(words.filter(weights > 0), weights[weights > 0], bias)
+    counts = SparseVectors.from_columns(rows)
+    weights, bias = minimise_risk(counts, rows["label"].to_numpy(), prior, len(terms))
+    return ToxicityModel(terms.filter(weights > 0), weights[weights > 0], bias)
 
 
 def minimise_risk(
-    present: Ragged, is_confirmed: np.ndarray, prior: float, features: int
+    counts: SparseVectors, is_confirmed: np.ndarray, prior: float, features: int
 ) -> tuple[np.ndarray, float]:
     """The weights and bias of least non-negative risk, by projected Adam.
 
     Weights stay at or above zero, so padding a toxic text with harmless words cannot hide it.
     """
-    owners = present.owners()
+    owners, terms = counts.dimensions.owners(), counts.dimensions.values
     values = np.append(np.zeros(features), _log_odds(prior))
     mean, square = np.zeros_like(values), np.zeros_like(values)
     cost = WEIGHT_COST * prior / is_confirmed.sum()
     for step in range(1, STEPS + 1):
-        slopes = risk_slopes(values[-1] + present.sums(values[present.values]), is_confirmed, prior)
-        by_word = np.bincount(present.values, slopes[owners], features) + cost
-        gradient = np.append(by_word, slopes.sum())
+        slopes = risk_slopes(values[-1] + counts.project([values])[:, 0], is_confirmed, prior)
+        by_term = np.bincount(terms, slopes[owners] * counts.entries, features) + cost
+        gradient = np.append(by_term, slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         rate = LEARNING_RATE * (1 - step / STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -156,21 +163,37 @@ def risk_slopes(log_odds: np.ndarray, is_confirmed: np.ndarray, prior: float) ->
     return shares * scores * (1 - scores)
 
 
-def _telling_words(sample: DataFrame, confirmed_share: float) -> pa.Array:
-    """The words whose texts are confirmed ones clearly more often than the sample's are."""
-    words = per_text(_different_words, "words array<binary>", F.col("text"))["words"]
-    counts = (
-        sample.select("label", words.alias("words"))
-        .select("label", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.avg(F.col("label").cast("int")).alias("share"), F.count("*").alias("texts"))
-    )
-    share = F.col("share")
-    others = F.coalesce((1 - share) * F.log((1 - share) / (1 - confirmed_share)), F.lit(0))
-    evidence = F.col("texts") * (share * F.log(share / confirmed_share) + others)
-    telling = counts.where((share > confirmed_share) & (evidence >= MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "word").limit(MAX_FEATURES).select("word")
-    return best.toArrow()["word"].combine_chunks().cast(pa.large_binary())
+def _telling_terms(sample: DataFrame) -> pa.Array:
+    """The terms that occur in confirmed texts clearly more often than terms in general do."""
+    texts = sample.select("label", F.col("text").cast("binary"))
+    tallies = per_partition(texts, _tally_terms, "term string, uses bigint, confirmed bigint")
+    sums = [F.sum(name).alias(name) for name in ("uses", "confirmed")]
+    with temporary_snapshot(tallies.groupBy("term").agg(*sums)) as counts:
+        share = F.col("confirmed") / F.col("uses")
+        usual = F.lit(counts.agg(*sums).select(share).first()[0]).cast("double")
+        # A share of 0 or 1 leaves one of the two without a logarithm, and it then adds nothing.
+        evidence = F.col("uses") * sum(
+            F.zeroifnull(seen * (F.log(seen) - F.log(expected)))
+            for seen, expected in ((share, usual), (1 - share, 1 - usual))
+        )
+        is_lifted = share * (1 - usual) >= MIN_LIFT * (1 - share) * usual
+        telling = counts.where(is_lifted & (evidence >= MIN_EVIDENCE))
+        best = telling.orderBy(evidence.desc(), "term").limit(MAX_FEATURES).select("term")
+        return best.toArrow()["term"].combine_chunks().cast(pa.string())
+
+
+def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for chunk in chunks(batches, "text"):
+        words, sets = _word_sets(chunk["text"])
+        is_confirmed = chunk["label"].to_numpy(zero_copy_only=False)[sets.owners()]
+        uses = np.bincount(sets.values, minlength=len(words.different))
+        confirmed = np.bincount(sets.values[is_confirmed], minlength=len(words.different))
+        for terms in _terms_of(words.different):
+            table = pa.table({"term": terms, "uses": uses, "confirmed": confirmed}).drop_null()
+            groups = table.group_by("term", use_threads=False)
+            sums = groups.aggregate([("uses", "sum"), ("confirmed", "sum")])
+            for batch in sums.select(["term", "uses_sum", "confirmed_sum"]).to_batches():
+                yield dict(zip(table.column_names, batch.columns))
 
 
 def _word_sets(texts: pa.Array) -> tuple[Words, Ragged]:
@@ -180,20 +203,27 @@ def _word_sets(texts: pa.Array) -> tuple[Words, Ragged]:
     return words, words.codes.tally(len(words.different))[0]
 
 
-def _different_words(texts: pa.Array) -> Columns:
-    words, sets = _word_sets(texts)
-    return {"words": words.listed(sets)}
+def _terms_of(words: pa.Array) -> Iterator[pa.Array]:
+    """The whole words, each closed by a space, and per length their stems, null if too short."""
+    spelled = words.cast(pa.string())
+    yield pc.binary_join_element_wise(spelled, "", " ")
+    for length in STEM_LENGTHS:
+        is_long_enough = pc.greater_equal(pc.utf8_length(spelled), length)
+        yield pc.if_else(is_long_enough, pc.utf8_slice_codeunits(spelled, 0, length), None)
 
 
-def _present(vocabulary: pa.Array, texts: pa.Array) -> Ragged:
-    """For each text, the ascending places in `vocabulary` of the words that it has."""
+def _term_counts(vocabulary: pa.Array, texts: pa.Array) -> SparseVectors:
+    """For each text and term of `vocabulary`, how many of the text's different words have it."""
     words, sets = _word_sets(texts)
-    places = pc.index_in(words.different, vocabulary).fill_null(-1).to_numpy()[sets.values]
-    return sets.with_values(places).where(places >= 0).tally(len(vocabulary))[0]
+    found = [pc.index_in(terms, vocabulary).fill_null(-1) for terms in _terms_of(words.different)]
+    places = np.column_stack([kind.to_numpy() for kind in found])
+    telling = sets.where((places >= 0).any(axis=1)[sets.values])
+    terms = Ragged(places[telling.values].ravel(), telling.bounds * len(found))
+    return SparseVectors(*terms.where(terms.values >= 0).tally(len(vocabulary)))
 
 
 def _features(vocabulary: pa.Array, texts: pa.Array) -> Columns:
-    return {"present": _present(vocabulary, texts).to_lists()}
+    return _term_counts(vocabulary, texts).to_columns()
 
 
 def _log_odds(chance: float) -> float:

@@ -52,6 +52,23 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
     assert [row.predicted for row in rows] == [key % 5 == 0 for key in range(1_001)]
 
 
+def test_unseen_inflections_of_a_toxic_stem_are_found(spark):
+    # A made-up insult, with another ending in every text.
+    texts = [prose(50, key) + (f"Vürpak{key}" if key % 5 == 0 else "") for key in range(1_000)]
+    confirmed = frame(spark, "doc_id bigint, toxic int", [(key, 1) for key in range(0, 300, 5)])
+    model = train_from_labels(numbered(spark, texts), confirmed, prior=0.2)
+    unseen = ["VÜRPAKISCH!", prose(30_000, 1) + "vürpaken", "vür pak", prose(30_000, 1)]
+    rows = in_order(score_toxicity(numbered(spark, unseen), model))
+    assert [row.predicted for row in rows] == [1, 1, 0, 0]
+
+
+@pytest.mark.parametrize("texts", [["?!", "..."], ["?!", "a word"], ["a word", "?!"]])
+def test_training_takes_texts_without_any_word(spark, texts):
+    docs, labels = numbered(spark, texts), frame(spark, "doc_id bigint, toxic int", [(0, 1)])
+    first, second = score_toxicity(docs, train_from_labels(docs, labels)).collect()
+    assert 0 <= first.score == second.score < 0.5
+
+
 def test_training_steps_back_when_the_clean_risk_is_negative():
     is_confirmed = np.array([True, False, False])
     assert np.sign(risk_slopes(np.array([0.0, 0, 0]), is_confirmed, 0.3)).tolist() == [-1, 1, 1]
