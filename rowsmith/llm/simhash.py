@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from rowsmith.llm.arrays import Ragged, bounds_of, portions, ranges
+from rowsmith.llm.arrays import Ragged, bounds_of, portions, ranges, scramble
 from rowsmith.llm.batches import Columns, column, per_partition, per_text
 from rowsmith.llm.components import connected_components, sized_snapshot, spanning_stars
 from rowsmith.llm.locators import ParquetTable, records_except
@@ -29,7 +30,10 @@ from rowsmith.sources.scratch import counted_snapshot
 BITS = 64
 HASH_SEED = 42
 BLOCK_SIZE = 4096
+MEMBERS_AT_ONCE = 1 << 15
 PAIRS_AT_ONCE = 1 << 18
+# With fewer partners than this for each fingerprint, comparing them is cheaper than sorting them.
+MIN_SORTED_PARTNERS = 128
 
 
 def group_near_duplicates(
@@ -167,8 +171,7 @@ def _bit_range(low: int, high: int) -> int:
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         forest, found, unmerged = np.empty((2, 0), np.int64), [], 0
-        left, right = Ragged.from_lists(batch["left"]), Ragged.from_lists(batch["right"])
-        for links in _near_pairs(left, right, max_distance):
+        for links in _near_pairs(batch, max_distance):
             found.append(links)
             unmerged += links.size
             if unmerged > forest.size + PAIRS_AT_ONCE:
@@ -176,15 +179,51 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
         yield dict(zip("ab", spanning_stars(np.hstack([forest, *found]))))
 
 
-def _near_pairs(left: Ragged, right: Ragged, max_distance: int) -> Iterator[np.ndarray]:
+def _near_pairs(blocks: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
     """Compare each row's left block with its right one, a bounded number of pairs at a time."""
-    owners = left.owners()
-    starts, widths = right.bounds[owners], right.lengths[owners]
-    for members in portions(widths, PAIRS_AT_ONCE):
-        ones = np.repeat(left.values[members], widths[members])
-        others = right.values[ranges(starts[members], widths[members])]
-        is_near = np.bitwise_count((ones ^ others).view(np.uint64)) <= max_distance
-        yield np.stack([ones[is_near], others[is_near]])
+    sizes = sum(side.value_lengths().to_numpy() for side in blocks.columns)
+    for rows in portions(sizes, MEMBERS_AT_ONCE):
+        left, right = map(Ragged.from_lists, blocks[rows].columns)
+        for values, starts, widths in partner_ranges(left, right, max_distance):
+            for members in portions(widths, PAIRS_AT_ONCE):
+                ones = np.repeat(left.values[members], widths[members])
+                others = values[ranges(starts[members], widths[members])]
+                is_near = np.bitwise_count((ones ^ others).view(np.uint64)) <= max_distance
+                yield np.stack([ones[is_near], others[is_near]])
+
+
+class Partners(NamedTuple):
+    """For each left fingerprint, the range of `values` that it has to be compared with."""
+
+    values: np.ndarray
+    starts: np.ndarray
+    widths: np.ndarray
+
+
+def partner_ranges(left: Ragged, right: Ragged, max_distance: int) -> list[Partners]:
+    """Ranges that together hold every near fingerprint of the right block in the same row.
+
+    In a huge corpus blocks fill up with unrelated fingerprints. So the bits are dealt into one hand
+    more than may differ, and only those that agree in a whole hand meet, which near ones always
+    do. Blocks that are small, or so alike that most hands agree, are compared whole instead.
+    """
+    owners, hands = left.owners(), max_distance + 1
+    whole = Partners(right.values, right.bounds[owners], right.lengths[owners])
+    if whole.widths.mean() < MIN_SORTED_PARTNERS:
+        return [whole]
+    masks = [sum(1 << bit for bit in range(first, BITS, hands)) for first in range(hands)]
+    agreeing = [_agreeing(left, right, np.uint64(mask)) for mask in masks]
+    return min([whole], agreeing, key=lambda plan: sum(part.widths.sum() for part in plan))
+
+
+def _agreeing(left: Ragged, right: Ragged, mask: np.uint64) -> Partners:
+    """The fingerprints of the same row that are equal in the bits of `mask`."""
+    wanted, keys = (
+        scramble(side.owners()) ^ (side.values.view(np.uint64) & mask) for side in (left, right)
+    )
+    order = np.argsort(keys)
+    starts, ends = (np.searchsorted(keys[order], wanted, side) for side in ("left", "right"))
+    return Partners(right.values[order], starts, ends - starts)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> Columns:

@@ -3,12 +3,14 @@
 from itertools import combinations, pairwise
 from random import Random
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from rowsmith.llm.arrays import Ragged
 from rowsmith.llm.components import connected_components
 from rowsmith.llm.queries import near_duplicate_groups
-from rowsmith.llm.simhash import near_links
+from rowsmith.llm.simhash import near_links, partner_ranges
 from tests.helpers import frame, tuples
 from tests.llm.corpora import ODD_TEXTS, lowered, prose, stored_documents, words_of, write_documents
 
@@ -72,6 +74,32 @@ def test_a_dense_crowd_gives_far_fewer_links_than_pairs(spark):
     assert len(links) < 10 * len(crowd)
 
 
+def strangers_sharing_a_segment(count, seed):
+    pick = Random(seed)
+    return [pick.getrandbits(43) - 2**42 << 21 for _ in range(count)]
+
+
+def test_no_link_is_missed_in_full_blocks_of_strangers(spark):
+    pick, prints = Random(0), strangers_sharing_a_segment(1_000, 1)
+    for value in prints[:500]:
+        # Two bits differ in each other segment, so only the shared one can find these pairs.
+        bits = pick.sample(range(21, 42), 2) + pick.sample(range(42, 63), pick.randint(2, 3))
+        prints.append(value ^ sum(1 << bit for bit in bits))
+    links = near_links(frame(spark, "fingerprint bigint", zip(prints)), 4, block_size=500)
+    near = [pair for pair in combinations(prints, 2) if distance(*pair) <= 4]
+    assert len(near) > 200
+    assert least_reachable(prints, tuples(links)) == least_reachable(prints, near)
+
+
+def test_full_blocks_of_strangers_need_few_comparisons():
+    left, right = (
+        Ragged(np.array(strangers_sharing_a_segment(8_000, seed)), np.array([0, 4_000, 8_000]))
+        for seed in (1, 2)
+    )
+    compared = sum(part.widths.sum() for part in partner_ranges(left, right, 4))
+    assert compared < 2 * 4_000**2 / 60
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     links = [*pairwise(range(120)), *((-1, -leaf) for leaf in range(2, 50)), (500, 501), (501, 500)]
     found = tuples(connected_components(frame(spark, "a bigint, b bigint", links), nodes=200))
