@@ -24,6 +24,7 @@ from rowsmith.operators.loading import assign_identity, bind_columns, checked_ro
 from rowsmith.operators.numbering import is_numbering, number_in_any_order, number_in_order
 from rowsmith.sources.definitions import Field, TableDefinition, quote
 from rowsmith.sources.folders import new_folder, read_parquet, release
+from rowsmith.sources.layouts import Clustered
 from rowsmith.sources.scratch import scratch_root, snapshot
 
 # The comment that marks a namespace as made by this library. No other namespace is ever dropped.
@@ -86,7 +87,7 @@ class Table:
         identity keys, in the order of the column `order_by` or else in any order. Values for the
         identity column are refused, unless they are named as that order. Rows are snapshotted so
         that what is checked is what is written, unless they are `repeatable`: the same each time
-        they are computed.
+        they are computed. If the table is clustered, each insert is written in its key's order.
         """
         table = self.definition
         rows = bind_columns(rows, table, columns)
@@ -108,7 +109,11 @@ class Table:
             column: Table(self.namespace, parent).read().select(*parent.primary_key)
             for column, parent in table.foreign_keys.items()
         }
-        self._append(checked_rows(rows, table, stored, parent_keys, load_clock(load_time)))
+        rows = checked_rows(rows, table, stored, parent_keys, load_clock(load_time))
+        if order := table.clustered_by:
+            layout = Clustered(order, unique=table.primary_key == (order,))
+            rows = layout.arrange(rows, tasks=None).sortWithinPartitions(order)
+        self._append(rows)
 
     def insert_values(
         self, values: Sequence[Sequence], columns: Sequence[str], load_time: datetime | None = None
@@ -206,8 +211,8 @@ class Namespace:
 
         It starts empty, unless it is given the `folder` of a table that a catalog has forgotten.
         """
-        if definition.clustered_by or definition.covering:
-            raise ValueError(f"{definition.name} declares a layout, so it must be an IndexedTable")
+        if definition.covering:
+            raise ValueError(f"{definition.name} declares copies, so it must be an IndexedTable")
         self._require_free(definition.name)
         table = Table(self, definition)
         columns = ", ".join(column.ddl for column in definition.fields)

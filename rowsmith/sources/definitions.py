@@ -57,8 +57,8 @@ class Field:
 class TableDefinition:
     """A table. `foreign_keys` maps a column to the table whose primary key it must match.
 
-    An `IndexedTable` is stored in the order of `clustered_by`, and has a copy for each key of
-    `covering` with the columns listed there. These keys are whole numbers or dates.
+    Each insert is stored in the order of `clustered_by`. An `IndexedTable` also has a copy for each
+    key of `covering` with the columns listed there. These keys are whole numbers or dates.
     """
 
     name: str

@@ -1,8 +1,10 @@
 """Catalog tables: checked inserts, identity keys, defaults, and what dropping may touch."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from rowsmith.operators.loading import ConstraintError
@@ -241,3 +243,18 @@ def test_other_peoples_data_is_never_deleted(spark, tmp_path):
     theirs.drop_table("external")
     assert theirs.table_names() == ["managed"]
     assert spark.read.parquet(str(tmp_path / "files")).count() == 3
+
+
+@pytest.mark.parametrize("key", ["log_id", "employee_id"])
+def test_a_clustered_table_is_written_in_key_order_and_keeps_its_rules(spark, namespace, key):
+    employees = spark.range(100).selectExpr("'ann' AS user_name", "1 AS permission_level")
+    namespace.create_table(EMPLOYEES).insert(employees)
+    table = namespace.create_table(replace(EMPLOYEE_LOG, clustered_by=key))
+    a_third_equal = "if(id % 3 = 0, 7, pmod(hash(id), 100) + 1) AS employee_id"
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.insert(spark.range(9_000).selectExpr(a_third_equal))
+    files = sorted(pq.read_table(file)[key].to_pylist() for file in table.read().inputFiles())
+    keys = [value for file in files for value in file]
+    assert len(keys) == 9_000 and keys == sorted(keys) and max(map(len, files)) < 2_000
+    with pytest.raises(ConstraintError, match="has no parent"):
+        table.insert_values([(101,)], ["employee_id"])
