@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from array import array
 from collections.abc import Iterator
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from rowsmith.llm.arrays import Ragged
+from rowsmith.llm.byte_pairs import LETTERS, MARKS, PlainWordEncoder
 from rowsmith.llm.words import WordMemo, Words
 
 WORDS_PER_CALL = 256
@@ -38,13 +41,33 @@ class TextEncoder:
         self._spellings = WordMemo(self._spell_together, pa.binary())
         self._divider, whole, *words = self._spell([_DIVIDER, _PROBE, *_PROBE.split()])
         self._word_by_word = whole == b"".join(words) and len(self._divider) == self.dtype.itemsize
+        self._plain = self._plain_encoder(json.loads(definition)["model"])
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._word_by_word:
             words = Words.of(texts)
-            return words.spell(self._spellings(words.different), self.dtype)
+            return words.spell(self._spell_different(words.different), self.dtype)
         return Ragged.from_binary(pa.array(self._spell(texts.to_pylist()), pa.binary()), self.dtype)
 
+    def _plain_encoder(self, model: dict) -> PlainWordEncoder | None:
+        """The faster encoder, if it agrees with the tokenizer on every letter and mark."""
+        if not PlainWordEncoder.supports(model):
+            return None
+        encoder = PlainWordEncoder(model)
+        probe = " ".join(f"{a} {a}ing The{a}{mark}" for a, mark in zip(LETTERS, cycle(MARKS)))
+        ids = encoder.encode(pa.array(probe.split())).values.astype(self.dtype)
+        return encoder if [ids.tobytes()] == self._spell([probe.encode()]) else None
+
+    def _spell_different(self, words: pa.Array) -> pa.Array:
+        if not self._plain:
+            return self._spellings(words)
+        is_plain = self._plain.accepts(words)
+        ids = self._plain.encode(words.filter(is_plain))
+        plain = ids.with_values(ids.values.astype(self.dtype)).to_binary()
+        others = self._spellings(words.filter(~is_plain)).cast(plain.type)
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
     def _spell(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
